@@ -36,7 +36,7 @@ class _Write:
 class Destination:
     """A folder of tables together with the saved state of the sync that fills it.
 
-    `upsert`, `replace`, `append` and `report` queue a write. `flush` runs the queued writes concurrently,
+    `upsert`, `replace`, `append` and `quarantine` queue a write. `flush` runs the queued writes concurrently,
     each into a new folder. `commit` flushes, and then saves one small file with the state and the folders
     that belong to it. Data is thus always written before state, and a run that stops in between leaves the
     previous tables and state in force. Nothing is ever overwritten or removed.
@@ -52,16 +52,16 @@ class Destination:
         self.path = path or scratch_path(spark, "destination")
         self.now = now
         self._folder = Folder(spark, self.path)
+        self.reload()
+
+    def reload(self) -> None:
+        """Drop everything uncommitted and read the last commit, as a new process would."""
         self._queued: list[_Write] = []
         self._commits = self._folder.count("_commits/*.json")
         saved = json.loads(self._folder.read_text(_commit_file(self._commits))) if self._commits else {}
         self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
         self.state: dict[str, Any] = saved.get("state", {})
 
-    def reopen(self, now: datetime | None = None) -> "Destination":
-        """Return this destination as a new process would find it: without anything uncommitted."""
-        return Destination(self.spark, self.path, now or self.now)
-
     @property
     def table_names(self) -> list[str]:
         """The tables that are stored or queued."""
@@ -71,9 +71,12 @@ class Destination:
         """Read a table as this run has left it, first flushing if a write to it is queued."""
         if any(write.table == name for write in self._queued):
             self.flush()
-        entry = self._tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*(self._folder / folder for folder in entry["folders"]))
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*self.folders(name))
+
+    def folders(self, name: str) -> list[str]:
+        """Glob patterns for the folders that now make up a table. Any others under it are superseded."""
+        return [self._folder / folder for folder in self._tables[name]["folders"]]
 
     def stored(self, name: str) -> DataFrame | None:
         """Like `table`, but None if the table has never been written."""
@@ -83,7 +86,7 @@ class Destination:
         """Read the declared columns of a table."""
         return self.table(spec.name).select(*map(quoted, spec.columns))
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def upsert(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = (), routed_by: str | None = None) -> None:
         """Insert or replace rows by key, widening the stored table where the new rows need it.
 
         Among rows with one key, the last by the `order` columns wins. Without `order` keys must be unique.
@@ -93,8 +96,11 @@ class Destination:
         if order:
             typed = merge.latest(typed, spec.key, order).drop(*(set(order) - set(spec.columns)))
         typed = merge.stamp_sync(typed, self.now)
-        merged = merge.upsert(stored, typed, spec.key) if spec.key else merge.keyless_upsert(stored, typed)
-        self.replace(spec.name, merged)
+        if spec.key:
+            merged = merge.upsert(stored, merge.require_complete_key(typed, spec.key), spec.key)
+        else:
+            merged = merge.keyless_upsert(stored, typed)
+        self.replace(spec.name, merged, routed_by)
 
     def replace(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Make `rows` a table's whole content, in one folder per value of the column `routed_by` if given."""
@@ -104,9 +110,10 @@ class Destination:
         """Add rows to a table, in one folder per value of the column `routed_by` if given."""
         self._queued.append(_Write(name, rows, appends=True, routed_by=routed_by))
 
-    def report(self, name: str, rows: DataFrame, keep_earlier: bool = False) -> None:
-        """Write rejects or findings, gathered into few files since they are a trickle from many tasks."""
-        self._queued.append(_Write(name, rows.hint("rebalance"), appends=keep_earlier))
+    def quarantine(self, name: str, rejected: DataFrame) -> None:
+        """Add rejects to a table, except those it already has. That shuffle also gathers them into few files."""
+        stored = self.stored(name)
+        self.append(name, rejected.distinct() if stored is None else rejected.subtract(stored))
 
     def forget(self, *names: str) -> None:
         """Leave tables out from the next commit on, unless they are written anew. Their files stay."""

@@ -6,13 +6,16 @@ Intermediate results go to the shared folder named by `spark.checkpoint.dir`, wh
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tableferry.errors import MissingSettingError
 
@@ -44,6 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, for later steps that read few columns or join the rows.
+
+    Spark then knows the true size. A checkpoint keeps the estimate, which every self-join in a loop squares.
+    """
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
@@ -53,6 +66,13 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Sent as Arrow they become constants in the plan and start no Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure `rows` and mark them for broadcast if they fit; larger ones are joined by shuffle."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -17,6 +17,7 @@ from tableferry.functions.text import from_base64
 from tableferry.functions.times import iso_instant, iso_local_time, parse_date
 from tableferry.specs import spark_type
 
+CELLS_TYPE = "map<string, struct<kind: int, text: string>>"
 # The greatest size up to which a double holds every whole number exactly.
 MAX_EXACT_DOUBLE = 2**53
 
@@ -60,33 +61,38 @@ def narrowest_type_name(kinds: Column) -> Column:
 
 
 def make_cell(kind: Column | Kind, text: Column) -> Column:
-    """A cell of the given kind, or null if the text is null."""
+    """A cell of the given kind."""
     flags = F.lit(kind.value) if isinstance(kind, Kind) else kind
-    return F.when(text.isNotNull(), F.struct(flags.alias("kind"), text.alias("text")))
+    return F.struct(flags.alias("kind"), text.alias("text"))
 
 
 def json_cells(document: Column) -> Column:
-    """The cells of a JSON object; null for any other text."""
+    """The cells of a JSON object; null for any other text.
+
+    `from_json` keeps the order of nested members and the point in `2.0`, but does not tell `"7"` from `7`. The
+    strict parse does, because only strings convert to binary.
+    """
 
     def cell(_: Column, text: Column, string: Column) -> Column:
-        is_string = string.isNotNull()
-        kind = F.when(is_string, Kind.STRING.value).otherwise(_kind_of_json(text))
-        return make_cell(kind, F.when(is_string, text).otherwise(minimal_escapes(text)))
+        return (
+            F.when(F.isnotnull(string), make_cell(Kind.STRING, text))
+            .when(text.startswith("{") | text.startswith("["), make_cell(Kind.JSON, minimal_escapes(text)))
+            .when(F.isnotnull(text), make_cell(_kind_of_scalar(text), text))
+        )
 
     texts = F.from_json(document, "map<string,string>")
-    strings = read_json(document, "map<string,binary>")
-    return F.map_zip_with(texts, strings, cell)
+    return F.map_zip_with(texts, read_json(document, "map<string,binary>"), cell).cast(CELLS_TYPE)
 
 
-def _kind_of_json(text: Column) -> Column:
+def _kind_of_scalar(text: Column) -> Column:
     whole = text.try_cast("bigint")
     return (
-        F.when(text.rlike(r"\A[{\[]"), Kind.JSON.value)
-        .when(text.isin("true", "false"), Kind.BOOLEAN.value)
-        .when(text.contains(".") | whole.isNull(), Kind.DOUBLE.value)
+        F.when(text.isin("true", "false"), Kind.BOOLEAN.value)
+        .when(text.contains("."), Kind.DOUBLE.value)
         .when(whole.between(-(2**31), 2**31 - 1), Kind.INT.value)
         .when(whole.between(-MAX_EXACT_DOUBLE, MAX_EXACT_DOUBLE), Kind.LONG.value)
-        .otherwise(Kind.LONG_BEYOND_DOUBLE.value)
+        .when(F.isnotnull(whole), Kind.LONG_BEYOND_DOUBLE.value)
+        .otherwise(Kind.DOUBLE.value)
     )
 
 

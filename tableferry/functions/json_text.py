@@ -8,6 +8,9 @@ counts only if the parser arrives at the marker in second place.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.binding import evaluated_once
+from tableferry.functions.text import non_empty
+
 _END_MARKER = "end-7c1f9e52"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Consecutive pieces of JSON text: a run of \uXXXX escapes, any other escape, or text without escapes.
@@ -39,9 +42,12 @@ def read_json(text: Column, data_type: str) -> Column:
 
     Member names match in exact case. A member that cannot be converted becomes null on its own.
     """
-    document = F.try_parse_json(_enclosed(text))
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARKER
-    return F.when(is_whole, F.try_variant_get(document, "$[0]", data_type))
+
+    def value_if_whole(document: Column) -> Column:
+        is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARKER
+        return F.when(is_whole, F.try_variant_get(document, "$[0]", data_type))
+
+    return evaluated_once(F.try_parse_json(_enclosed(text)), value_if_whole)
 
 
 def whole_number(value: Column) -> Column:
@@ -49,6 +55,12 @@ def whole_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
+def key_text(value: Column) -> Column:
+    """A variant as text if it can be a key: a non-empty string, or a whole number of up to 38 digits."""
+    is_whole = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))")
+    return F.when(is_whole, value.cast("string")).otherwise(non_empty(string_only(value)))
+
+
 def string_only(value: Column) -> Column:
     """A variant as text if it is a JSON string. Strings are the only variants that convert to binary."""
     return value.try_cast("binary").cast("string")

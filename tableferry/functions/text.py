@@ -5,9 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_BREAK = r"[\n\x0B\f\r\x1C-\x1E\x85\u2028\u2029]"
-# The look-behind keeps the search linear in long runs of inner white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# In Java's patterns \v is LF, VT, FF, CR, U+0085, U+2028 and U+2029.
+_LINE_BREAKS = r"[\v\x1C-\x1E]++"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
 
@@ -22,13 +26,13 @@ def non_empty(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove white space from both ends. Spark's `trim` removes only blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """Remove white space from both ends. A plain `trim` removes only blanks."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def text_lines(text: Column) -> Column:
     """Split text at every kind of line break into its stripped, non-empty lines."""
-    return F.array_remove(F.transform(F.split(text, _LINE_BREAK + "+"), strip), "")
+    return F.array_remove(F.transform(F.split(text, _LINE_BREAKS), strip), "")
 
 
 def html_lines(html: Column) -> Column:

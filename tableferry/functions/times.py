@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.binding import evaluated_once
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.text import if_matches
 
@@ -66,16 +67,19 @@ def parse_written_date(text: Column, century: int = 20) -> Column:
     With the year last, the month comes first unless that number exceeds 12. A two-digit year lies in
     `century`. Month names are English, in full or as their first three letters, in any case.
     """
+
+    def parse(parts: Column) -> Column:
+        layout = (
+            F.when(parts.rlike(rf"\A{_YEAR} \d\d \d\d\z"), "yyyy MM dd")
+            .when(parts.rlike(rf"\A(0?\d|1[0-2]) \d\d? {_YEAR}\z"), "M d yyyy")
+            .when(parts.rlike(rf"\A\d\d \d\d? {_YEAR}\z"), "d M yyyy")
+            .when(parts.rlike(rf"\A[A-Za-z]{{3}} \d\d? {_YEAR}\z"), "MMM d yyyy")
+            .when(parts.rlike(rf"\A[A-Za-z]+ \d\d? {_YEAR}\z"), "MMMM d yyyy")
+        )
+        return F.try_to_timestamp(parts, layout).cast("date")
+
     spaced = F.regexp_replace(text, r"(?U)[-/,\s]+", " ")
-    full_year = F.regexp_replace(spaced, r"\A(\d\d? \d\d?) (\d\d)\z", f"$1 {century}$2")
-    layout = (
-        F.when(full_year.rlike(rf"\A{_YEAR} \d\d \d\d\z"), "yyyy MM dd")
-        .when(full_year.rlike(rf"\A(0?\d|1[0-2]) \d\d? {_YEAR}\z"), "M d yyyy")
-        .when(full_year.rlike(rf"\A\d\d \d\d? {_YEAR}\z"), "d M yyyy")
-        .when(full_year.rlike(rf"\A[A-Za-z]{{3}} \d\d? {_YEAR}\z"), "MMM d yyyy")
-        .when(full_year.rlike(rf"\A[A-Za-z]+ \d\d? {_YEAR}\z"), "MMMM d yyyy")
-    )
-    return F.try_to_timestamp(full_year, layout).cast("date")
+    return evaluated_once(F.regexp_replace(spaced, r"\A(\d\d? \d\d?) (\d\d)\z", f"$1 {century}$2"), parse)
 
 
 def format_timestamp(instant: Column, layout: str = ISO_SECONDS) -> Column:

@@ -6,10 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows, materialize
+from tableferry.execution import SplitRows, local_rows, stage
 from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.inference import Layout, infer_columns, leading_columns
@@ -29,11 +28,9 @@ def saved_instant(target: Destination, name: str) -> datetime | None:
 
 def saved_cursors(target: Destination, initial: DataFrame | None = None) -> DataFrame:
     """The cursor table that the last run saved; before the first run `initial`, or else no cursors."""
-    for cursors in (target.stored(CURSOR_TABLE), initial):
-        if cursors is not None:
-            return cursors
-    fields = StructType.fromDDL(CURSOR_SCHEMA)
-    return target.spark.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in fields))
+    if CURSOR_TABLE in target.table_names:
+        return target.table(CURSOR_TABLE)
+    return local_rows(target.spark, [], CURSOR_SCHEMA) if initial is None else initial
 
 
 def commit_cursors(target: Destination, cursors: DataFrame, *summaries: DataFrame) -> None:
@@ -50,18 +47,18 @@ def sync_batch(target: Destination, spec: TableSpec, source: DataFrame, cursor:
     nothing new rewrites nothing.
     """
     mark = target.state.get(_mark_name(spec))
-    batch = materialize(source.where(cursor.unread(mark)))
+    batch = stage(source.where(cursor.unread(mark)))
     if spec.name not in target.table_names or not batch.isEmpty():
         target.upsert(spec, batch)
-        target.commit(cursor.next_mark(batch, mark, _mark_name(spec)))
+        target.commit(cursor.next_mark(batch, mark, _mark_name(spec)), last_synced_at=target.now)
 
 
 def resync(target: Destination, spec: TableSpec, source: DataFrame, cursor: TimeCursor | None = None) -> None:
     """A run from empty state: forget the mark, upsert every row of `source`, and save a fresh mark."""
-    batch = materialize(source)
+    batch = stage(source)
     target.upsert(spec, batch)
     fresh_mark = [cursor.next_mark(batch, None, _mark_name(spec))] if cursor else []
-    target.commit(*fresh_mark, **{_mark_name(spec): None})
+    target.commit(*fresh_mark, last_synced_at=target.now, **{_mark_name(spec): None})
 
 
 def _mark_name(spec: TableSpec) -> str:
@@ -71,17 +68,15 @@ def _mark_name(spec: TableSpec) -> str:
 def accept_records(target: Destination, records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The parsed feed records that are JSON objects and break no rule. The others are quarantined."""
     accepted, rejected = quarantine(records, {NOT_AN_OBJECT: F.isnull("record"), **rules})
-    target.report("quarantined_records", as_rejects(rejected))
+    target.quarantine("quarantined_records", as_rejects(rejected))
     return accepted
 
 
-def accept_csv_rows(
-    target: Destination, files: DataFrame, key: Column | str, keep_earlier: bool = False
-) -> DataFrame:
+def accept_csv_rows(target: Destination, files: DataFrame, key: Column | str) -> DataFrame:
     """The usable rows of CSV files. Other rows are quarantined, and unusable files are listed."""
     parsed = parse_csv_files(files, key)
-    target.report("quarantined_rows", parsed.rejected, keep_earlier)
-    target.report("skipped_files", parsed.skipped, keep_earlier)
+    target.quarantine("quarantined_rows", parsed.rejected)
+    target.quarantine("skipped_files", parsed.skipped)
     return parsed.rows
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import materialize
 from tableferry.functions.text import snake_case
 from tableferry.specs import MAX_DECIMAL_DIGITS
 
@@ -64,7 +65,7 @@ def map_source_types(catalog: DataFrame) -> DataFrame:
 
 
 def discover_tables(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
-    """One declaration per group of the `table` columns.
+    """One declaration per group of the `table` columns. Databases limit a table's width, which bounds a group.
 
     Returns:
         `columns`, a list of structs of `name` and `type` in table order, and `key`, the names of the primary
@@ -85,9 +86,8 @@ def discover_tables(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
 
 def normalize_catalog_names(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
     """Add `lower_name`, `snake_name`, and `collides`: whether another column of the table gets that too."""
-    named = catalog.withColumns(
-        {"lower_name": F.lower("column_name"), "snake_name": snake_case(F.col("column_name"))}
-    )
-    name = [*table, "snake_name"]
-    shared = named.groupBy(*name).count().where(F.col("count") > 1)
+    names = {"lower_name": F.lower("column_name"), "snake_name": snake_case(F.col("column_name"))}
+    named, name = materialize(catalog.withColumns(names)), [*table, "snake_name"]
+    # Spark splits a hot join key only if the other side is not an aggregation on that same key.
+    shared = materialize(named.groupBy(*name).count().where(F.col("count") > 1))
     return named.join(shared, name, "left").withColumn("collides", F.isnotnull("count")).drop("count")

@@ -1,14 +1,16 @@
 """Following chains of pages in which each page names the next."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import materialize
+from tableferry.execution import stage
 
 # A scope with at most this many links is walked inside one row; the work for that is quadratic.
 MAX_LINKS_IN_ROW = 1000
+_STEPS_PER_CHECK = 4
 
 
 def walk_chains(
@@ -33,7 +35,7 @@ def walk_chains(
     crowded = links.groupBy(*scope).count().where(F.col("count") > max_links_in_row).select(*scope)
     if crowded.isEmpty():
         return _walk_in_rows(starts, links, scope)
-    crowded = materialize(crowded)
+    crowded = stage(crowded)
     short = _walk_in_rows(starts.join(crowded, scope, "anti"), links.join(crowded, scope, "anti"), scope)
     long = _walk_by_doubling(starts.join(crowded, scope, "semi"), links.join(crowded, scope, "semi"), scope)
     return short.unionByName(long)
@@ -55,19 +57,24 @@ def _walk_in_rows(starts: DataFrame, links: DataFrame, scope: list[str]) -> Data
 
 
 def _walk_by_doubling(starts: DataFrame, links: DataFrame, scope: list[str]) -> DataFrame:
-    """Pointer doubling: `visited` holds each chain's first `stride` tokens, and `jumps` lead that far ahead."""
-    token = [*scope, "page_token"]
-    visited = materialize(starts.withColumn("position", F.lit(0).cast("bigint")))
-    jumps, stride = materialize(links), 1
-    while True:
-        ahead = visited.join(jumps, token).withColumns(
-            {"page_token": F.col("next_token"), "position": F.col("position") + stride}
-        )
-        both = visited.unionByName(ahead.drop("next_token"))
-        visited = materialize(both.groupBy(*starts.columns).agg(F.min("position").alias("position")))
-        stride *= 2
-        if visited.where(F.col("position") == stride - 1).isEmpty():
-            return visited
-        first_leg = jumps.toDF(*scope, "_origin", "page_token")
-        both_legs = first_leg.join(jumps, token).select(*scope, "_origin", "next_token")
-        jumps = materialize(both_legs.toDF(*token, "next_token"))
+    """Pointer doubling, with one join per step.
+
+    `known` has two kinds of row. A *visit* has a `position`, and is one of a chain's first `stride` tokens. A
+    *jump* has an `_origin` that lies `stride` links before its token. Moving every row along the jump from its
+    token yields the next `stride` visits, and jumps of twice the length.
+    """
+    position, is_visit = F.col("position"), F.isnotnull("position")
+    first_visits = starts.withColumn("position", F.lit(0).cast("bigint"))
+    known = first_visits.unionByName(links.toDF(*scope, "_origin", "page_token"), allowMissingColumns=True)
+    for step in count(1):
+        stride = 2 ** (step - 1)
+        jumps = known.where(~is_visit).select(*scope, "_origin", "page_token").toDF(*scope, "_from", "page_token")
+        moved = known.withColumnRenamed("page_token", "_from").join(jumps, [*scope, "_from"]).drop("_from")
+        known = moved.withColumn("position", position + stride).unionByName(known.where(is_visit))
+        if step % _STEPS_PER_CHECK:
+            known = stage(known)
+            continue
+        # Keeping only the first visit to a token ends the chains that loop.
+        known = stage(known.groupBy(*starts.columns, "_origin").agg(F.min(position).alias("position")))
+        if known.where(position == 2 * stride - 1).isEmpty():
+            return known.where(is_visit).drop("_origin")

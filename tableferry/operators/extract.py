@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.execution import materialize
+from tableferry.execution import local_rows, materialize
 
 Routine = Callable[[Any, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
@@ -78,7 +78,7 @@ def _continue_across_tasks(emitted: DataFrame, shard: str) -> DataFrame:
     if not continued:
         return emitted.drop("_task")
     layout = T.StructType().add("_task", "integer").add(emitted.schema[shard]).add("_earlier", "long")
-    offsets = F.broadcast(emitted.sparkSession.createDataFrame(continued, layout))
+    offsets = F.broadcast(local_rows(emitted.sparkSession, continued, layout))
     return (
         emitted.join(offsets, ["_task", shard], "left")
         .withColumn("emit_index", F.col("emit_index") + F.coalesce("_earlier", F.lit(0)))

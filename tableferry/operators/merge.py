@@ -110,7 +110,8 @@ def resolve_keys(rows: DataFrame, selection: Column | DataFrame, key: Sequence[s
     """The full keys of the rows that a predicate selects, or that match a DataFrame of partial keys."""
     if isinstance(selection, Column):
         return rows.where(selection).select(*key)
-    return rows.join(selection, selection.columns, "left_semi").select(*key)
+    # Spreading the result by the whole key keeps a hot partial key from staying in one task.
+    return rows.join(selection, selection.columns, "left_semi").select(*key).repartition(*key)
 
 
 def update_where(

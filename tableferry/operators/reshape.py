@@ -51,7 +51,7 @@ def split_columns(
     return {name: rows.select(*key, *columns) for name, columns in groups.items()}
 
 
-def normalize_children(rows: DataFrame, document: str) -> DataFrame:
+def normalize_children(rows: DataFrame, document: str = "payload") -> DataFrame:
     """One row per element of each top-level list of objects in a JSON document.
 
     Returns:

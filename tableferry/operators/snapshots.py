@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.execution import broadcast_if_small
 from tableferry.operators.changes import DELETE, UPDATE, UPSERT
 from tableferry.operators.merge import lacks_key, latest, upsert
 from tableferry.operators.numbering import assign_ids
@@ -64,7 +65,7 @@ def diff_exports(
     """
     numbered = assign_ids(exports.select(taken_at).distinct(), [taken_at], "seq")
     following = numbered.select((F.col("seq") - 1).alias("seq"), F.col(taken_at).alias("_next_export"))
-    calendar = numbered.join(following, "seq", "left")
+    calendar = broadcast_if_small(numbered.join(following, "seq", "left"))
     keyed = exports.where(~lacks_key(key)).select(*key, taken_at, *compared, *order)
 
     # With repeats gone, a key has at most one row per export, which bounds the window.

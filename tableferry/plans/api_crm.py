@@ -106,7 +106,7 @@ def company_department_sync(spark: SparkSession, data_dir: str, target: Destinat
     departments = materialize(
         children_since(companies, children, cursors, "departments/", "company_id", "updated_at")
     )
-    target.upsert(COMPANIES, companies, order=["response_id", "record_index"])
+    target.upsert(COMPANIES, companies, order=api.FETCH_ORDER)
     target.upsert(DEPARTMENTS, departments, order=["record_index"])
 
     marks = companies.select(state_key("companies/", "scope_id").alias("key"), "updated_at").union(

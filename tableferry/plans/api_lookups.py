@@ -13,7 +13,7 @@ from tableferry.functions.times import iso_instant
 from tableferry.loading import commit_cursors, saved_cursors, saved_instant
 from tableferry.operators.cursors import save_tokens, state_key
 from tableferry.operators.lookups import enrich
-from tableferry.operators.merge import latest, stamp_sync
+from tableferry.operators.merge import latest
 from tableferry.operators.quality import first_broken_rule
 from tableferry.operators.reshape import flatten_rows, project, split_children
 from tableferry.sources import responses as api
@@ -26,6 +26,15 @@ COLLECTION_PAGES = api.Endpoint(
     members="url: string, name: string, edited: string, links: array<string>",
     pagination=api.by_link("next", stops_when_empty=False),
 )
+COLLECTIONS = TableSpec(
+    "collections",
+    key=("scope_id", "collection_name", "url"),
+    columns={
+        **text_columns("scope_id", "collection_name", "url", "name"),
+        "edited_at": "UTC_DATETIME",
+        "links": "JSON",
+    },
+)
 
 CREATURE_LIST = api.Endpoint("creature_list", "results", "url: string")
 _RESOURCE = "struct<name: string, url: string>"
@@ -86,17 +95,13 @@ def collection_discovery_sync(
     )
     visits = api.follow_pages(api.read_pages(responses, COLLECTION_PAGES), starts)
 
-    key = ("scope_id", "collection_name", "url")
     records = api.page_records(visits, "scope_id", "collection_name", "position").dropna(subset="url")
-    items = latest(records, key, api.CHAIN_ORDER).select(
-        *key, "name", iso_instant(F.col("edited")).alias("edited_at"), F.to_json("links").alias("links")
-    )
-    target.replace("collections", stamp_sync(items, target.now), routed_by="collection_name")
+    items = records.withColumn("edited_at", iso_instant(F.col("edited")))
+    target.upsert(COLLECTIONS, items, order=api.CHAIN_ORDER, routed_by="collection_name")
     accounts = api.first_requests(responses, "collection_root").select("scope_id")
-    target.report("accounts_without_collections", accounts.join(visits, "scope_id", "left_anti"))
+    target.replace("accounts_without_collections", accounts.subtract(visits.select("scope_id").distinct()))
     target.commit(last_synced_at=target.now)
-    link_count = F.json_array_length("links").alias("link_count")
-    return target.table("collections").select(*key, "name", "edited_at", link_count)
+    return target.rows(COLLECTIONS).withColumn("link_count", F.json_array_length("links")).drop("links")
 
 
 def list_detail_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
@@ -119,10 +124,10 @@ def list_detail_sync(spark: SparkSession, data_dir: str, target: Destination | N
     parents, children = split_children(materialize(found), carried, list(_CREATURE_CHILDREN))
     target.upsert(CREATURES, parents, order=["response_id"])
     for name, (resource, _) in _CREATURE_CHILDREN.items():
-        named = project(children[name], {"child_id": url_id(F.col(f"{resource}.url")), "child_name": f"{resource}.name"})
-        spec = TableSpec(f"creature_{name}", key=("creature_id", "child_id"))
-        target.upsert(spec, named.drop(resource).dropna(subset="child_id"), order=["response_id", "record_index"])
-    target.report("failed_lookups", failed)
+        identity = {"child_id": url_id(F.col(f"{resource}.url")), "child_name": f"{resource}.name"}
+        identified = project(children[name], identity).drop(resource).dropna(subset="child_id")
+        target.upsert(TableSpec(f"creature_{name}", ("creature_id", "child_id")), identified, order=api.FETCH_ORDER)
+    target.replace("failed_lookups", failed)
     position, key = F.col("count").cast("string"), state_key(f"{CREATURE_LIST.name}/", "scope_id")
     commit_cursors(target, save_tokens(saved_cursors(target), listed.groupBy("scope_id").count(), key, position))
 
@@ -179,6 +184,6 @@ def zip_forecast_sync(
         {"no_place": F.isnull("point"), "no_point": F.isnull("forecast_url"), "no_forecast": F.lit(True)}
     )
     failed = codes.join(forecasts, "forecast_url", "left_anti").select("zip_code", failed_step.alias("reason"))
-    target.report("failed_lookups", failed)
+    target.replace("failed_lookups", failed)
     target.commit(forecast_cursor=target.now)
     return target.rows(FORECASTS)

@@ -47,7 +47,7 @@ def ticker_price_sync(
     """
     target = target or Destination(spark)
     is_recent = date_range(F.col("price_date"), *lookback(target.now.date(), days))
-    target.upsert(PRICES, _prices(spark, data_dir).where(is_recent), order=["response_id", "record_index"])
+    target.upsert(PRICES, _prices(spark, data_dir).where(is_recent), order=api.FETCH_ORDER)
     prices = target.rows(PRICES)
     target.commit(
         prices.where(is_recent).agg(
@@ -85,7 +85,7 @@ def exchange_rate_sync(spark: SparkSession, data_dir: str, target: Destination |
     rules = {"no_quote": F.isnull("first"), "incomplete_key": lacks_key(RATES.key)}
     accepted, rejected = quarantine(project(fetches, columns), rules)
     target.upsert(RATES, accepted, order=["response_id"])
-    target.report("quarantined_rates", rejected.select("response_id", "scope_id", "body", "reason"))
+    target.quarantine("quarantined_rates", rejected.select("response_id", "scope_id", "body", "reason"))
     target.commit()
     return target.rows(RATES)
 

@@ -93,7 +93,7 @@ def timestamp_user_sync(spark: SparkSession, data_dir: str, target: Destination
     prefix = f"{NUMBERED_USERS.name}/"
 
     records = with_record_times(api.page_records(pages, "scope_id", "response_id")).where(F.isnotnull("id"))
-    newest = latest(records, USERS.key, ["updated_at", "response_id", "record_index"])
+    newest = latest(records, USERS.key, ["updated_at", *api.FETCH_ORDER])
     target.upsert(USERS, newer_than_cursor(newest, cursors, prefix, "scope_id", "updated_at"))
     users = target.rows(USERS)
     commit_cursors(target, advance_cursors(cursors, users, state_key(prefix, "scope_id"), "updated_at"))
@@ -131,10 +131,10 @@ def validated_user_sync(spark: SparkSession, data_dir: str, target: Destination
         .drop("element", "user")
     )
 
-    target.upsert(USERS_BY_ENDPOINT, checked.where(is_loaded), order=["response_id", "record_index"])
+    target.upsert(USERS_BY_ENDPOINT, checked.where(is_loaded), order=api.FETCH_ORDER)
     reason = F.col("outcome").alias("reason")
     rejected = checked.where(~is_loaded).select(*api.SCOPE, "response_id", "record_index", reason, "raw_record")
-    target.report("quarantined_users", rejected)
+    target.quarantine("quarantined_users", rejected)
     key = F.concat_ws("/", *api.SCOPE)
     commit_cursors(
         target,
@@ -150,6 +150,6 @@ def _load_users(responses: DataFrame, endpoint: api.Endpoint, starts: DataFrame,
     records = api.page_records(visits, "scope_id", "response_id", "position")
     accepted, rejected = quarantine(records, {"missing_id": F.isnull("id")})
     target.upsert(USERS, with_record_times(accepted), order=api.CHAIN_ORDER)
-    target.report("quarantined_users", rejected)
-    target.report("failed_chains", api.failed_chains(visits))
+    target.quarantine("quarantined_users", rejected)
+    target.replace("failed_chains", api.failed_chains(visits))
     return visits

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows, materialize
+from tableferry.execution import SplitRows, local_rows, materialize
 from tableferry.functions.times import ISO_MILLISECONDS, format_timestamp
 from tableferry.loading import saved_instant
 from tableferry.operators import incremental
@@ -77,8 +77,8 @@ def time_window_sync(
         F.count_distinct("customer_id").alias("customers"),
         F.max(updated_at).alias("last_updated_at"),
     )
-    bounds = spark.createDataFrame(pa.Table.from_pylist([window._asdict() for window in windows])).select(
-        F.col("number").cast("int").alias("window_no"),
+    bounds = local_rows(spark, windows, "window_no int, start timestamp, end timestamp").select(
+        "window_no",
         format_timestamp(F.col("start"), ISO_MILLISECONDS).alias("from_text"),
         format_timestamp(F.col("end"), ISO_MILLISECONDS).alias("to_text"),
     )
@@ -129,8 +129,9 @@ def priority_first_sync(
         labels = {"phase": F.lit(phase), "load_no": F.lit(load_no), "slice_start": F.lit(slice_start)}
         target.upsert(CUSTOMERS_BY_LOAD, rows.withColumns(labels))
 
-    load(customers.where(updated_at >= forward), "recent", 0, forward)
-    target.commit(first_run=first_run, forward_cursor=target.now, backward_cursor=backward)
+    if target.now > forward:
+        load(customers.where(updated_at >= forward), "recent", 0, forward)
+        target.commit(first_run=first_run, forward_cursor=target.now, backward_cursor=backward)
     for number, start, end in due:
         load(customers.where((updated_at >= start) & (updated_at < end)), "backfill", number, start)
         target.commit(backward_cursor=start)
@@ -175,7 +176,7 @@ def sharded_change_extract(
         log = log.withColumn("set_columns", F.lit(None).cast("array<string>"))
     before = target.stored(spec.name)
     if before is None:
-        before = stamp_sync(log.select(*spec.columns).limit(0), target.now)
+        before = stamp_sync(local_rows(spark, [], spec.schema), target.now)
     target.replace(spec.name, apply_net_changes(before, net_changes(log, spec), spec, None, target.now))
     target.commit()
     return emitted

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
 from tableferry.errors import require_settings
-from tableferry.execution import materialize
 from tableferry.operators.catalog import discover_tables, map_source_types, normalize_catalog_names
 from tableferry.sources.tables import read_table
 
@@ -80,11 +79,10 @@ def column_name_normalize(spark: SparkSession, data_dir: str, target: Destinatio
     """
     target = target or Destination(spark)
     catalog = read_table(spark, data_dir, "catalog_columns").select(*TABLE, "column_id", "column_name")
-    names = materialize(normalize_catalog_names(catalog, TABLE))
-    refused = names.where("collides").select(*TABLE).distinct()
-    renames = names.join(refused, list(TABLE), "left_anti").select(*TABLE, "column_name", "snake_name")
-    target.replace("column_renames", renames)
-    target.report("refused_tables", refused)
+    names = normalize_catalog_names(catalog, TABLE)
+    target.replace("refused_tables", names.where("collides").select(*TABLE).distinct())
+    renamable = names.join(target.table("refused_tables"), list(TABLE), "left_anti")
+    target.replace("column_renames", renamable.select(*TABLE, "column_name", "snake_name"))
     target.commit()
     return names.select("column_id", "lower_name", "snake_name", "collides")
 

@@ -21,11 +21,11 @@ _SQL_SERVER_TYPE = """CASE
 HISTORY_TABLE_DISCOVERY_SQL = """
 SELECT database_name, schema_name, table_name, schema_name || '_' || table_name AS destination,
     string_agg(column_name, ',' ORDER BY ordinal_no, column_id) AS column_list,
-    nullif(concat_ws(
+    CASE WHEN bool_or(key_ordinal IS NOT NULL OR column_name = 'updated_at') THEN concat_ws(
         ',',
         string_agg(column_name, ',' ORDER BY key_ordinal, column_id) FILTER (key_ordinal IS NOT NULL),
         if(bool_and(key_ordinal IS NULL) FILTER (column_name = 'updated_at'), 'updated_at', NULL)
-    ), '') AS primary_key,
+    ) END AS primary_key,
     bool_or(column_name = 'updated_at') AS incremental
 FROM catalog_columns
 WHERE dialect = 'sqlserver' AND table_type = 'BASE TABLE' AND table_name NOT ILIKE 'sys%'

@@ -4,6 +4,7 @@ Each file is read by its own header. Files that cannot be used are listed in `sk
 in `quarantined_rows`, and among rows with one key the newest file's last wins.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tableferry.operators.cleaning import parse_json_cells, with_record_times
 from tableferry.operators.merge import latest
 from tableferry.operators.numbering import assign_ids
 from tableferry.plans.api_users import USER_COLUMNS
-from tableferry.sources.csv_files import FILE_ORDER, parse_csv_files, pick_fields, table_of
+from tableferry.sources.csv_files import FILE_ORDER, csv_scan, parse_csv_files, pick_fields, table_of
 from tableferry.sources.feed import by_table
 from tableferry.sources.files import files_like, new_files
 from tableferry.sources.tables import read_table
@@ -70,24 +71,45 @@ def large_csv_sync(spark: SparkSession, data_dir: str, target: Destination | Non
     return target.rows(BULK_ROWS)
 
 
-def csv_folder_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
-    """Load every known CSV file under `drop/` into the table that it is named after.
+def sync_csv_tables(files: DataFrame, keys: Mapping[str, str], target: Destination) -> DataFrame:
+    """Load each file `<table>.csv` into the table of that name, which has the union of its files' columns.
+
+    Args:
+        files: One row per file, as `read_folder` gives them.
+        keys: The tables to load, with their key columns.
+        target: The destination.
 
-    A table has the union of its files' columns. Returns the cells of the loaded rows, one per row.
+    Returns:
+        The `table_name`, `row_key` and `fields` of each loaded row.
     """
-    target = target or Destination(spark)
-    files = (
-        files_like(read_table(spark, data_dir, "bucket_files"), "drop/", ".csv")
-        .withColumn("table_name", table_of(F.col("object_key")))
-        .where(F.col("table_name").isin(*DROP_TABLE_KEYS))
-    )
-    key_column = by_table(DROP_TABLE_KEYS)
-    rows = accept_csv_rows(target, files, key_column).withColumn("row_key", F.try_element_at("fields", key_column))
+    named = files.withColumn("table_name", table_of(F.col("object_key"))).where(F.col("table_name").isin(*keys))
+    key_column = by_table(keys)
+    rows = accept_csv_rows(target, named, key_column).withColumn("row_key", F.try_element_at("fields", key_column))
     key = ["table_name", "row_key"]
-    tables = SplitRows(latest(rows, key, FILE_ORDER).select(*key, "fields", _stored_cells().alias("cells")), "table_name")
-    route_tables(target, {name: TableSpec(name, key=("row_key",)) for name in DROP_TABLE_KEYS}, tables)
+    winners = latest(rows, key, FILE_ORDER).select(*key, "fields", _stored_cells().alias("cells"))
+    tables = SplitRows(winners, "table_name")
+    route_tables(target, {name: TableSpec(name, key=("row_key",)) for name in keys}, tables)
+    target.commit()
+    return tables.rows.drop("cells")
+
+
+def csv_folder_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
+    """Load every known CSV file under `drop/` into the table it is named after, and return the loaded cells."""
+    files = files_like(read_table(spark, data_dir, "bucket_files"), "drop/", ".csv")
+    rows = sync_csv_tables(files, DROP_TABLE_KEYS, target or Destination(spark))
+    return rows.select("table_name", "row_key", F.explode("fields").alias("column_name", "cell"))
+
+
+def sync_csv_dump(
+    folder: str, spec: TableSpec, order: Sequence[str], target: Destination, multi_line: bool = False
+) -> DataFrame:
+    """Load the declared columns of a table dump: CSV files of any size that share one header.
+
+    Among rows with one key, the last by the declared `order` columns wins.
+    """
+    target.upsert(spec, csv_scan(target.spark, folder, columns=list(spec.columns), multi_line=multi_line), order)
     target.commit()
-    return tables.rows.select(*key, F.explode("fields").alias("column_name", "cell"))
+    return target.rows(spec)
 
 
 def csv_json_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +142,6 @@ def _stored_cells() -> Column:
     """A row's fields as text cells, and beside the JSON column a JSON cell where its text is a valid object."""
     texts = F.transform_values("fields", lambda _, text: make_cell(Kind.STRING, text))
     candidate = F.col("fields")[JSON_COLUMN]
-    json = F.create_map(F.lit(f"{JSON_COLUMN}_json"), make_cell(Kind.JSON, F.when(is_bare_object(candidate), candidate)))
+    json_cell = F.when(is_bare_object(candidate), make_cell(Kind.JSON, candidate))
+    json = F.create_map(F.lit(f"{JSON_COLUMN}_json"), json_cell)
     return F.map_zip_with(texts, json, lambda _, text, parsed: F.coalesce(text, parsed))

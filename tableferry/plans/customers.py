@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.times import utc_date
-from tableferry.loading import resync, sync_batch
+from tableferry.loading import resync, saved_instant, sync_batch
 from tableferry.operators import incremental
 from tableferry.operators.cleaning import decode_base64, encode_base64
 from tableferry.operators.incremental import TimeCursor
@@ -108,12 +108,12 @@ def full_resync_repair(
     target = target or Destination(spark)
     cursor = TimeCursor("updated_at")
     before = _replicate(spark, data_dir, target, run_times, VERSIONED_CUSTOMERS, cursor)
-    repair = target.reopen(now=run_times[-1])
-    resync(repair, VERSIONED_CUSTOMERS, _replica_at(spark, data_dir, repair.now), cursor)
+    target.now = run_times[-1]
+    resync(target, VERSIONED_CUSTOMERS, _replica_at(spark, data_dir, target.now), cursor)
 
     stored, source = F.col("before.version_id"), F.col("after.version_id")
     return (
-        repair.table(CUSTOMERS.name)
+        target.table(CUSTOMERS.name)
         .alias("after")
         .join(before.alias("before"), "customer_id", "left")
         .where(~source.eqNullSafe(stored))
@@ -201,9 +201,12 @@ def _replicate(
     spec: TableSpec,
     cursor: TimeCursor,
 ) -> DataFrame:
-    """Sync once per run time, each run starting from nothing but what the previous one committed."""
-    run = target or Destination(spark)
+    """Sync once per run time that is still due, each run starting from only what the previous one committed."""
+    target = target or Destination(spark)
     for run_time in run_times:
-        run = run.reopen(now=run_time)
-        sync_batch(run, spec, _replica_at(spark, data_dir, run_time), cursor)
-    return run.table(spec.name).select(*spec.columns, SYNCED_AT)
+        target.reload()
+        last_run = saved_instant(target, "last_synced_at")
+        if last_run is None or run_time > last_run:
+            target.now = run_time
+            sync_batch(target, spec, _replica_at(spark, data_dir, run_time), cursor)
+    return target.table(spec.name).select(*spec.columns, SYNCED_AT)

@@ -64,20 +64,16 @@ def drug_child_table_sync(spark: SparkSession, data_dir: str, target: Destinatio
     target = target or Destination(spark)
     drugs = materialize(_latest_drugs(spark, data_dir, target))
     parents = SplitRows(_flattened(drugs, count_child_lists=True), "table_name")
-    children = SplitRows(
-        normalize_children(drugs.withColumnRenamed("primary_key", "_parent_id"), "payload").withColumn(
-            "table_name", F.concat_ws("_", "table_name", "list_name")
-        ),
-        "table_name",
-    )
+    elements = normalize_children(drugs.select("table_name", drugs["primary_key"].alias("_parent_id"), "payload"))
+    children = SplitRows(elements.withColumn("table_name", F.concat_ws("_", "table_name", "list_name")), "table_name")
     child_tables = {name: TableSpec(name, CHILD_KEY) for name in children.values()}
     target.forget(*target.state.get("child_tables", ()))
     route_tables(target, DRUG_TABLES, parents)
     route_tables(target, child_tables, children)
     target.commit(_date_cursors(drugs), child_tables=list(child_tables))
-    return member_values(children.rows, ["table_name", *CHILD_KEY, "sibling_count"]).select(
-        F.col("table_name").alias("child_table"), *CHILD_KEY, "column_name", F.col("text").alias("cell"), "sibling_count"
-    )
+    values = member_values(children.rows, ["table_name", *CHILD_KEY, "sibling_count"])
+    named = values.withColumnsRenamed({"table_name": "child_table", "text": "cell"})
+    return named.select("child_table", *CHILD_KEY, "column_name", "cell", "sibling_count")
 
 
 def food_recall_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
@@ -103,7 +99,8 @@ def vet_event_sync(spark: SparkSession, data_dir: str, target: Destination | Non
     Returns the main columns of each event, and how many of all the columns it fills.
     """
     target = target or Destination(spark)
-    events = materialize(_flattened(_latest_records(spark, data_dir, target, VET_EVENTS)).select(*VET_EVENTS.key, "cells"))
+    reports = _latest_records(spark, data_dir, target, VET_EVENTS)
+    events = materialize(_flattened(reports).select(*VET_EVENTS.key, "cells"))
     infer_and_upsert(target, VET_EVENTS, events)
     target.commit(events.agg(F.count("*").alias("processed_count")))
     return events.select(

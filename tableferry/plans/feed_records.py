@@ -81,7 +81,7 @@ def strict_post_sync(spark: SparkSession, data_dir: str, target: Destination | N
     members = F.when(F.isnotnull("record"), F.json_object_keys("payload"))
     accepted, rejected = strict_records(posts, members, POST_MEMBERS, {"unusable_id": F.isnull("id")})
     target.upsert(POSTS, accepted, order=FEED_ORDER)
-    target.report("quarantined_records", as_rejects(rejected, "missing_fields", "extra_fields"))
+    target.quarantine("quarantined_records", as_rejects(rejected, "missing_fields", "extra_fields"))
     target.commit()
     return target.rows(POSTS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.errors import MissingSettingError, require_settings
 from tableferry.execution import SplitRows, materialize, with_computed
-from tableferry.functions.cells import Kind, text_if
+from tableferry.functions.json_text import key_text
 from tableferry.functions.times import parse_date
 from tableferry.loading import CURSOR_TABLE, commit_cursors, route_tables, saved_cursors
 from tableferry.operators.cursors import advance_cursors, backfill_new_tables, cursors_under, state_key
@@ -27,7 +27,7 @@ from tableferry.sources.feed import (
     with_record,
 )
 from tableferry.sources.tables import read_table
-from tableferry.specs import TableSpec
+from tableferry.specs import TableSpec, quoted
 
 CURSOR_PREFIX = "records/"
 # The tables that the feed connector knows, each keyed by one member of its records.
@@ -78,22 +78,23 @@ def sync_feed(
     if undeclared := sorted(set(settings["tables"]) - set(key_members)):
         raise MissingSettingError(f"no declaration with a one-column key for {', '.join(undeclared)}")
 
-    unread = records_of(feed, *settings["tables"]).where(since_cursor("record_no", target.state.get("last_record_no")))
-    row_key = text_if(F.try_element_at("cells", by_table(key_members)), Kind.STRING | Kind.WHOLE)
+    unread = feed.where(since_cursor("record_no", target.state.get("last_record_no")))
+    members = ", ".join(f"{quoted(member)}: variant" for member in sorted(set(key_members.values())))
+    record = F.col("record")
+    row_key = key_text(by_table({name: record[member] for name, member in key_members.items()}))
     keyed = materialize(
-        with_cells(unread.distinct()).select(
-            "table_name", row_key.alias("row_key"), "record_no", "payload", F.isnull("cells").alias("unparsed")
+        with_record(records_of(unread, *settings["tables"]).distinct(), members).select(
+            "table_name", row_key.alias("row_key"), "record_no", "payload", record.isNull().alias("unparsed")
         )
     )
-    has_no_key = F.isnull("row_key") | (F.col("row_key") == "")
-    accepted, rejected = quarantine(keyed, {NOT_AN_OBJECT: F.col("unparsed"), "unusable_key": has_no_key})
+    accepted, rejected = quarantine(keyed, {NOT_AN_OBJECT: F.col("unparsed"), "unusable_key": F.isnull("row_key")})
     winners = latest(accepted.drop("unparsed"), ["table_name", "row_key"], FEED_ORDER, F.count("*").alias("upserts"))
     tables = SplitRows(with_cells(winners), "table_name")
 
     route_tables(target, {name: TableSpec(name, key=("row_key",)) for name in settings["tables"]}, tables)
-    target.report("quarantined_records", as_rejects(rejected), keep_earlier=True)
+    target.quarantine("quarantined_records", as_rejects(rejected))
     counts = tables.rows.groupBy("table_name").agg(F.sum("upserts").alias("upserts"), F.count("*").alias("rows"))
-    target.report("operation_counts", counts)
+    target.replace("operation_counts", counts)
     target.commit(keyed.agg(F.max("record_no").alias("last_record_no")))
     return tables.rows.drop("cells")
 
@@ -128,18 +129,22 @@ def new_table_backfill_sync(
     target.append("records", taken.dropDuplicates(["record_no"]), routed_by="table_name")
 
     records = target.table("records")
-    target.report("synced_tables", records.groupBy("table_name", "sync_mode").count())
+    target.replace("synced_tables", records.groupBy("table_name", "sync_mode").count())
     commit_cursors(target, _advance(cursors, records))
     return records.select("record_no", "table_name", "changed_at", "read_from", "sync_mode")
 
 
 def cursor_advance(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
-    """Advance each table's saved (time, id) high-water mark over the feed, never moving it back."""
+    """Advance each table's saved (time, id) high-water mark over the feed, never moving it back.
+
+    A saved id without a time counts as no mark.
+    """
     target = target or Destination(spark)
     cursors = saved_cursors(target, read_table(spark, data_dir, "sync_cursors"))
     commit_cursors(target, _advance(cursors, read_table(spark, data_dir, "source_records")))
     marks = cursors_under(target.table(CURSOR_TABLE), CURSOR_PREFIX, "table_name")
-    return marks.select("table_name", "cursor_at", "last_id", "advanced")
+    last_id = F.when(F.isnotnull("cursor_at"), marks["last_id"]).alias("last_id")
+    return marks.select("table_name", "cursor_at", last_id, "advanced")
 
 
 def report_date_range_read(

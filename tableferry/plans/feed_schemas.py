@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows, broadcast_if_small, materialize
-from tableferry.functions.cells import Kind, declared_value
+from tableferry.execution import SplitRows, local_rows, materialize
+from tableferry.functions.cells import Kind, declared_value, narrowest_type_name
 from tableferry.functions.json_text import is_json_object, whole_number
 from tableferry.functions.numbers import json_number
 from tableferry.loading import infer_and_upsert, route_tables, saved_layout, upsert_inferred
@@ -40,6 +40,7 @@ SAMPLES = TableSpec(
     },
 )
 READINGS = TableSpec("readings", key=("id",))
+_READING_VALUES = "id bigint, column_name string, column_type string, number_value double, text_value string"
 
 
 def declared_types_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def inferred_types_sync(spark: SparkSession, data_dir: str, target: Destination
     columns = materialize(infer_columns(tables.rows, ["table_name"]))
     route_tables(target, {name: TableSpec(f"inferred_{name}", FEED_ORDER) for name in tables.values()}, tables, columns)
     rejected = quarantine(feed, {NOT_AN_OBJECT: ~is_json_object(F.col("payload"))}).rejected
-    target.report("quarantined_records", as_rejects(rejected))
+    target.quarantine("quarantined_records", as_rejects(rejected))
     target.commit()
     return columns.select("table_name", "column_name", "column_type", "filled_records")
 
@@ -81,8 +82,9 @@ def inferred_types_sync(spark: SparkSession, data_dir: str, target: Destination
 def schema_change_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Load `readings` run by run while the source adds columns and changes their types.
 
-    Each run widens the stored table as far as its values need, and commits its number. Returns the stored
-    values one per row, as a number where they are one and otherwise as text, with their column's type.
+    Each run widens the stored table as far as its values need, notes what it saw in `reading_columns`, and
+    commits its number. Returns the stored values one per row, as a number where they are one and otherwise as
+    text, with their column's type.
     """
     target = target or Destination(spark)
     cells = F.col("cells")
@@ -93,17 +95,20 @@ def schema_change_sync(spark: SparkSession, data_dir: str, target: Destination |
         .select("id", "sync_no", "record_no", F.map_filter(cells, lambda name, _: name != "id").alias("cells"))
     )
     runs = SplitRows(readings.where(since_cursor("sync_no", target.state.get("sync_no"))), "sync_no")
-    seen = leading_columns(infer_columns(runs.rows, ["sync_no"]), "sync_no")
+    columns = materialize(infer_columns(runs.rows, ["sync_no"]))
+    seen = leading_columns(columns, "sync_no")
     for sync_no in runs.values():
         batch = latest(runs.part(sync_no), READINGS.key, FEED_ORDER).select("id", "cells")
         upsert_inferred(target, READINGS, batch, seen.get(sync_no, {}))
+        target.append("reading_columns", columns.where(F.col("sync_no") == sync_no))
         target.commit(sync_no=sync_no)
+    if READINGS.name not in target.table_names:
+        return local_rows(spark, [], _READING_VALUES)
 
-    stored = target.stored(READINGS.name)
-    values = saved_layout(target, READINGS.name).gather(readings if stored is None else stored, READINGS.key)
+    values = saved_layout(target, READINGS.name).gather(target.table(READINGS.name), READINGS.key)
+    final_type = narrowest_type_name(F.bit_or("kinds")).alias("column_type")
     number = json_number(F.col("text"))
-    column_types = broadcast_if_small(materialize(infer_columns(readings, by=())))
-    return values.join(column_types, "column_name").select(
+    return values.join(target.table("reading_columns").groupBy("column_name").agg(final_type), "column_name").select(
         "id",
         "column_name",
         "column_type",

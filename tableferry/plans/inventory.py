@@ -64,7 +64,7 @@ def inventory_full_refresh(spark: SparkSession, data_dir: str, target: Destinati
     exports = _new_exports(spark, data_dir, target)
     refreshed = snapshots.full_refresh(target.stored(INVENTORY.name), exports, KEY, "taken_at", READ_ORDER)
     target.replace(INVENTORY.name, refreshed)
-    target.report("quarantined_inventory", _screen(exports).rejected, keep_earlier=True)
+    target.quarantine("quarantined_inventory", _screen(exports).rejected)
     target.commit(_last_export(exports))
     return target.table(INVENTORY.name).select(*INVENTORY.columns, SYNCED_AT, DELETED)
 
@@ -125,7 +125,7 @@ def _load(spark: SparkSession, data_dir: str, target: Destination) -> DataFrame:
     """Load all exports, the row read last winning for each key, and return the written table."""
     accepted, rejected = _screen(read_table(spark, data_dir, "inventory_snapshots"))
     target.upsert(INVENTORY, merge.latest(accepted, KEY, READ_ORDER))
-    target.report("quarantined_inventory", rejected)
+    target.quarantine("quarantined_inventory", rejected)
     return target.table(INVENTORY.name)
 
 

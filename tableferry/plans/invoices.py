@@ -73,14 +73,14 @@ def sync_invoices(files: DataFrame, target: Destination) -> DataFrame:
     Of several files with one number the newest wins. Unreadable files, and files without a number, are listed
     in `skipped_files`.
     """
-    documents = _documents(files, saved_instant(target, "last_modified"))
+    documents = _documents(files, saved_instant(target, "invoices_cursor"))
     numbered = with_computed(documents, "invoice_id", first_match(F.col("full_text"), INVOICE_ID_PATTERNS))
     rules = {"unreadable": F.col("failed"), "no_invoice_number": F.isnull("invoice_id")}
     accepted, skipped = quarantine(numbered, rules)
     kept = accepted.select("invoice_id", "file_key", "last_modified", "pages", "full_text")
     target.upsert(INVOICES, extract_invoices(latest(kept, INVOICES.key, ["last_modified", "file_key"])))
-    target.report("skipped_files", skipped.select("file_key", "last_modified", "reason"), keep_earlier=True)
-    target.commit(documents.agg(F.max("last_modified").alias("last_modified")))
+    target.quarantine("skipped_files", skipped.select("file_key", "last_modified", "reason"))
+    target.commit(documents.agg(F.max("last_modified").alias("invoices_cursor")))
     return target.table(INVOICES.name)
 
 
@@ -89,11 +89,10 @@ def extract_invoices(documents: DataFrame) -> DataFrame:
 
     A total at the start of a line is preferred to one mentioned anywhere else.
     """
-    fields = _with_totals(_with_dates(documents)).withColumns(_contact_fields())
+    fields = _with_totals(documents.withColumns(_dates() | _contact_fields()))
     mentioned = parse_amount(first_match(F.col("full_text"), TOTAL_ANYWHERE_PATTERNS))
-    return fields.withColumn("total_amount", F.coalesce("total_amount", mentioned)).withColumnRenamed(
-        "full_text", "raw_text"
-    )
+    totalled = fields.withColumn("total_amount", F.coalesce("total_amount", mentioned))
+    return totalled.withColumnRenamed("full_text", "raw_text")
 
 
 def invoice_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
@@ -110,7 +109,7 @@ def document_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each document's invoice date and due date, in whichever format they are written."""
-    return _with_dates(_readable_documents(spark, data_dir)).select("file_key", *DATE_PATTERNS)
+    return _readable_documents(spark, data_dir).withColumns(_dates()).select("file_key", *DATE_PATTERNS)
 
 
 def invoice_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +130,9 @@ def _readable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _documents(read_table(spark, data_dir, "invoice_files")).where(~F.col("failed"))
 
 
-def _with_dates(documents: DataFrame) -> DataFrame:
-    for name, patterns in DATE_PATTERNS.items():
-        written = with_computed(documents, name, first_match(F.col("full_text"), patterns))
-        documents = written.withColumn(name, parse_written_date(F.col(name)))
-    return documents
+def _dates() -> dict[str, Column]:
+    text = F.col("full_text")
+    return {name: parse_written_date(first_match(text, patterns)) for name, patterns in DATE_PATTERNS.items()}
 
 
 def _contact_fields() -> dict[str, Column]:

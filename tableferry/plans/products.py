@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
+from tableferry.execution import local_rows
 from tableferry.operators import changes, merge
 from tableferry.operators.changes import CHECKPOINT, DELETE, TRUNCATE, UPSERT, is_op
 from tableferry.operators.incremental import since_cursor
@@ -105,16 +106,15 @@ def product_sync_runs_restart(
     """Catch up on all scheduled runs as a recovery drill, and describe the table after each.
 
     The first run is abandoned after its table is written and before its state is saved. The destination is
-    then opened anew, as after a crash, and the runs proceed from what was saved.
+    then read anew, as after a crash, and the runs proceed from what was saved.
     """
     target = target or Destination(spark)
     write_next_run(spark, data_dir, target)
-    restarted = target.reopen()
-    while sync_next_run(spark, data_dir, restarted):
-        restarted = restarted.reopen()
-    if "product_runs" not in restarted.table_names:
-        return spark.createDataFrame([], _RUN_SUMMARY)
-    return restarted.table("product_runs")
+    target.reload()
+    while sync_next_run(spark, data_dir, target):
+        target.reload()
+    runs = target.stored("product_runs")
+    return local_rows(spark, [], _RUN_SUMMARY) if runs is None else runs
 
 
 def product_upsert(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
@@ -185,7 +185,7 @@ def _after_saved_seq(feed: DataFrame, target: Destination) -> DataFrame:
 
 def _screened(target: Destination, log: DataFrame) -> DataFrame:
     accepted, rejected = changes.screen_changes(log, PRODUCTS)
-    target.report("quarantined_changes", rejected.distinct(), keep_earlier=True)
+    target.quarantine("quarantined_changes", rejected)
     return accepted
 
 

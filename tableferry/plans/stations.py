@@ -91,5 +91,5 @@ def _usable(target: Destination, replies: DataFrame, **rules: Column) -> DataFra
         .drop("unparsed")
     )
     evidence = ("station_code", "xml_body", "reason")
-    target.report("quarantined_replies", checked.where(reason.isNotNull()).select("poll_no", *evidence))
+    target.quarantine("quarantined_replies", checked.where(reason.isNotNull()).select("poll_no", *evidence))
     return checked.where(reason.isNull()).drop(*evidence)

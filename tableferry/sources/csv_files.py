@@ -5,7 +5,6 @@
 that it cannot use.
 """
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import with_computed
 from tableferry.operators.quality import quarantine
-from tableferry.sources.files import read_folder
 from tableferry.specs import quoted
 
 # Which of several rows with one key is the newest.
@@ -52,15 +50,6 @@ def csv_scan(
     return rows.select(*columns) if columns else rows
 
 
-def csv_tables(spark: SparkSession, folder: str, multi_line: bool = False) -> dict[str, DataFrame]:
-    """One table per distinct file name below a folder: every `orders.csv` feeds `orders`."""
-    names = read_folder(spark, folder, "*.csv").select(table_of(F.col("object_key"))).distinct().collect()
-    return {
-        name: csv_scan(spark, folder, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) + ".csv", multi_line=multi_line)
-        for (name,) in sorted(names)
-    }
-
-
 def table_of(object_key: Column) -> Column:
     """The name of a CSV file without its folder and suffix."""
     return F.regexp_extract(F.substring_index(object_key, "/", -1), r"(?s)\A(.*)\.csv\z", 1)

@@ -6,9 +6,12 @@ In `page_texts`, a null list is a file that could not be opened and a null eleme
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.text import strip
+
+# Turns a file's bytes into the text of each page, with a tab between the cells of a table row.
 Decoder = Callable[[bytes], Sequence[str | None]]
 
 _DECODED = pa.struct({"page_texts": pa.list_(pa.string()), "error": pa.string()})
@@ -31,6 +34,17 @@ def decode_documents(files: DataFrame, decoder: Decoder) -> DataFrame:
     return files.withColumn("_decoded", decode_batch("content")).select(*carried, "_decoded.*")
 
 
+def page_tables(text: Column) -> Column:
+    """The tables on a page, as lists of rows of cells: every run of two or more lines that have tabs."""
+    blocks = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(r"(?dm)(?:^[^\t\n]*+\t[^\n]*+\n){2,}+"), 0)
+
+    def rows(block: Column) -> Column:
+        lines = F.array_remove(F.split(block, "\n"), "")
+        return F.transform(lines, lambda line: F.transform(F.split(line, "\t"), strip))
+
+    return F.transform(blocks, rows)
+
+
 def assemble_text(documents: DataFrame) -> DataFrame:
     """Add `failed`, `pages`, `unreadable_pages`, and `full_text`: the pages joined by line feeds."""
     pages = F.array_size("page_texts")

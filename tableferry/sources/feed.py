@@ -3,6 +3,8 @@
 A record that is delivered again repeats whole, `record_no` included.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def with_cells(records: DataFrame) -> DataFrame:
     return with_computed(records, "cells", json_cells(F.col("payload")))
 
 
-def by_table(values: dict[str, Column | str]) -> Column:
+def by_table(values: Mapping[str, Column | str]) -> Column:
     """Choose a value by a record's table; null for tables that are not listed."""
     table = F.col("table_name")
     return F.coalesce(*(F.when(table == name, value) for name, value in values.items()))
@@ -37,4 +39,4 @@ def by_table(values: dict[str, Column | str]) -> Column:
 
 def as_rejects(rejected: DataFrame, *details: str) -> DataFrame:
     """What a quarantine keeps of rejected records: enough to find, repair and load them again."""
-    return rejected.select("record_no", "table_name", "payload", "reason", *details).distinct()
+    return rejected.select("record_no", "table_name", "payload", "reason", *details)

@@ -2,11 +2,13 @@
 
 Requests go through a *transport* that the caller supplies: a picklable function from `Request` to `Response`
 that knows the URLs, credentials, rate limits and retries. A failed request is logged, not raised. Results
-are materialized, so a source is asked again only when a task has to be repeated.
+are written at once, so a source is asked again only when a task has to be repeated.
 """
 
 import json
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import islice
 from typing import Any, NamedTuple
@@ -16,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tableferry.execution import materialize
+from tableferry.execution import stage
 from tableferry.functions.json_text import read_json
-from tableferry.sources.responses import FIRST_PAGE, HTTP_OK, REQUEST, SCOPE
+from tableferry.operators.chains import walk_chains
+from tableferry.sources.responses import HTTP_OK, REQUEST, SCOPE
 
-_LOG_SCHEMA = pa.schema(
+_ATTEMPT_SCHEMA = pa.schema(
     {
         "endpoint": pa.string(),
         "scope_id": pa.string(),
@@ -28,6 +31,7 @@ _LOG_SCHEMA = pa.schema(
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "next_token": pa.string(),
     }
 )
 _RESPONSES_PER_BATCH = 100
@@ -54,8 +58,8 @@ NextToken = Callable[[dict[str, Any]], str | None]
 
 
 def fetch(requests: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
-    """Make each distinct request once, in at most `concurrency` tasks (by default one per core)."""
-    return _as_log(_fetch(requests, transport, None, concurrency))
+    """Make each distinct request once, in `concurrency` tasks (by default one per core)."""
+    return _as_log(_Client(transport, lambda _: None, concurrency).get(requests))
 
 
 def chain_scan(
@@ -65,72 +69,87 @@ def chain_scan(
 
     A chain can only be read page by page; different chains are read in parallel.
     """
-    return _as_log(_fetch(starts, transport, next_token, concurrency))
+    return _as_log(_Client(transport, next_token, concurrency).get(starts, follow=True))
 
 
 def offset_scan(
-    scopes: DataFrame, transport: Transport, max_rows: int | None = None, concurrency: int | None = None
+    starts: DataFrame, transport: Transport, max_rows: int | None = None, concurrency: int | None = None
 ) -> DataFrame:
-    """Read each scope's first page, and then all later offsets that its `limit` and `total` imply, at once.
+    """Read pages of `data`, `offset`, `limit` and `total`, asking for all of a scope's later offsets at once.
 
     With `max_rows`, no page is requested that starts beyond that many records.
     """
+    cap = sys.maxsize if max_rows is None else max_rows
+
+    def next_offset(body: dict[str, Any]) -> str | None:
+        offset = (body.get("offset") or 0) + len(body.get("data") or ())
+        return str(offset) if body.get("data") and offset < min(body.get("total") or 0, cap) else None
+
     page = read_json(F.col("body"), "struct<limit: bigint, total: bigint>")
-    limit, total = page["limit"], page["total"]
-    end = total if max_rows is None else F.when(total > max_rows, max_rows).otherwise(total)
-    return _scan_counted(scopes, transport, concurrency, first=limit, last=end - 1, step=limit)
+    last = F.when(page["total"] > cap, cap).otherwise(page["total"]) - 1
+    return _scan_counted(starts, _Client(transport, next_offset, concurrency), last, step=page["limit"])
 
 
-def page_scan(scopes: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
-    """Read each scope's first page, and then pages 2 to its `total_pages`, at once."""
-    total_pages = read_json(F.col("body"), "struct<total_pages: bigint>")["total_pages"]
-    return _scan_counted(scopes, transport, concurrency, first=F.lit(2), last=total_pages, step=F.lit(1))
+def page_scan(starts: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
+    """Read pages of `data`, `page` and `total_pages`, asking for all of a scope's later pages at once."""
 
+    def next_page(body: dict[str, Any]) -> str | None:
+        page = body.get("page") or 0
+        return str(page + 1) if body.get("data") and 0 < page < (body.get("total_pages") or 0) else None
 
-def _scan_counted(
-    scopes: DataFrame, transport: Transport, concurrency: int | None, first: Column, last: Column, step: Column
-) -> DataFrame:
-    """Fetch first pages, then the tokens from `first` to `last`, which are computed from those pages."""
-    opening = _fetch(scopes.withColumn("page_token", F.lit(FIRST_PAGE)), transport, None, concurrency)
-    ranges = opening.where(F.col("http_status") == HTTP_OK).select(*SCOPE, first, last, step)
-    ranges = ranges.toDF(*SCOPE, "first", "last", "step").where("step > 0 AND first <= last")
+    last = read_json(F.col("body"), "struct<total_pages: bigint>")["total_pages"]
+    return _scan_counted(starts, _Client(transport, next_page, concurrency), last, step=F.lit(1))
+
+
+@dataclass(frozen=True)
+class _Client:
+    transport: Transport
+    next_token: NextToken
+    concurrency: int | None
+
+    def get(self, requests: DataFrame, follow: bool = False) -> DataFrame:
+        """Make the requests, and with `follow` those that they lead to."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            starts = (Request(**row) for batch in batches for row in batch.to_pylist())
+            attempts = (one for start in starts for one in islice(self._chain(start), None if follow else 1))
+            while rows := list(islice(attempts, _RESPONSES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, _ATTEMPT_SCHEMA)
+
+        tasks = self.concurrency or requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.select(*REQUEST).repartition(tasks, *REQUEST).distinct()
+        return stage(spread.mapInArrow(run, from_arrow_schema(_ATTEMPT_SCHEMA)))
+
+    def _chain(self, request: Request) -> Iterator[dict[str, Any]]:
+        seen = {None}
+        while request.page_token not in seen:
+            seen.add(request.page_token)
+            try:
+                response = self.transport(request)
+            except OSError as error:
+                response = Response(None, str(error))
+            body = _json_object(response)
+            token = (self.next_token(body) or None) if body else None
+            yield {**request._asdict(), "fetched_at": datetime.now(UTC), **response._asdict(), "next_token": token}
+            request = request._replace(page_token=token)
+
+
+def _scan_counted(starts: DataFrame, client: _Client, last: Column, step: Column) -> DataFrame:
+    """Fetch first pages, and then in parallel every token from their successor to `last`.
+
+    Where a source departs from that plan, say with a short page, the rest of its chain is read page by page.
+    """
+    opening = client.get(starts)
+    plans = opening.select(*SCOPE, F.col("next_token").try_cast("bigint"), last, step)
+    plans = plans.toDF(*SCOPE, "first", "last", "step").where("step > 0 AND first <= last")
     # Counting in two levels keeps the arrays short even for a scope with very many pages.
     stride = F.col("step") * _TOKENS_PER_ROW
-    tokens = ranges.withColumn("start", F.explode(F.sequence("first", "last", stride))).withColumn(
+    tokens = plans.withColumn("start", F.explode(F.sequence("first", "last", stride))).withColumn(
         "token", F.explode(F.sequence("start", F.least("last", F.col("start") + stride - 1), "step"))
     )
-    requests = tokens.withColumn("page_token", F.col("token").cast("string"))
-    return _as_log(opening.unionByName(_fetch(requests, transport, None, concurrency)))
-
-
-def _fetch(
-    requests: DataFrame, transport: Transport, next_token: NextToken | None, concurrency: int | None
-) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = (Request(**row) for batch in batches for row in batch.to_pylist())
-        attempts = (attempt for start in starts for attempt in _attempts(start, transport, next_token))
-        while rows := list(islice(attempts, _RESPONSES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, _LOG_SCHEMA)
-
-    tasks = concurrency or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select(*REQUEST).repartition(tasks, *REQUEST).distinct()
-    return materialize(spread.mapInArrow(run, from_arrow_schema(_LOG_SCHEMA)))
-
-
-def _attempts(request: Request, transport: Transport, next_token: NextToken | None) -> Iterator[dict[str, Any]]:
-    """Make a request, and those that `next_token` leads to."""
-    seen = set()
-    while request.page_token not in seen:
-        seen.add(request.page_token)
-        try:
-            response = transport(request)
-        except OSError as error:
-            response = Response(None, str(error))
-        yield {**request._asdict(), "fetched_at": datetime.now(UTC), **response._asdict()}
-        body = _json_object(response) if next_token else None
-        if body is None or not (token := next_token(body)):
-            return
-        request = request._replace(page_token=token)
+    fetched = opening.unionByName(client.get(tokens.withColumn("page_token", F.col("token").cast("string"))))
+    strays = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(fetched, list(REQUEST), "left_anti")
+    return _as_log(fetched.unionByName(client.get(strays, follow=True)))
 
 
 def _json_object(response: Response) -> dict[str, Any] | None:
@@ -142,4 +161,4 @@ def _json_object(response: Response) -> dict[str, Any] | None:
 
 
 def _as_log(fetched: DataFrame) -> DataFrame:
-    return fetched.select(F.monotonically_increasing_id().alias("response_id"), "*")
+    return fetched.select(F.monotonically_increasing_id().alias("response_id"), "*").drop("next_token")

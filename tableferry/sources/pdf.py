@@ -1,0 +1,100 @@
+"""A small decoder for the plain PDFs that invoicing and reporting tools generate.
+
+It reads upright text from raw or deflated page streams. Encrypted files and files with object streams fail,
+and are then skipped and listed; for those, give `decode_documents` a decoder built on a full PDF library.
+"""
+
+import codecs
+import re
+import zlib
+from collections.abc import Iterator
+
+_OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_LINK = re.compile(rb"(\d+) \d+ R\b")
+# A literal string with at most one level of inner brackets, a hex string, or a name, number or operator.
+_TOKEN = re.compile(rb"\((?:\\.|\((?:\\.|[^\\()])*\)|[^\\()])*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+", re.DOTALL)
+
+
+def decode_plain_pdf(content: bytes) -> list[str | None]:
+    """The text of each page, None for a page that cannot be read. Text placed side by side is tab-separated."""
+    if not content.startswith(b"%PDF-") or b"/Encrypt" in content:
+        raise ValueError("not an unencrypted PDF")
+    objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(content)}
+
+    def linked(entries: bytes, name: bytes) -> list[bytes]:
+        value = re.search(rb"/%s\s*(\[[^\]]*\]|\d+ \d+ R)" % name, entries)
+        return _LINK.findall(value[1]) if value else []
+
+    def stream(number: bytes) -> bytes:
+        entries, data = objects[number]
+        return zlib.decompress(data) if b"/Filter" in entries else data
+
+    def pages(number: bytes, inherited: bytes) -> Iterator[str | None]:
+        entries = objects[number][0]
+        resources = b" ".join([inherited, entries, *(objects[one][0] for one in linked(entries, b"Resources"))])
+        if b"/Kids" in entries:
+            for kid in linked(entries, b"Kids"):
+                yield from pages(kid, resources)
+            return
+        try:
+            fonts = {
+                name: _character_map(stream(table))
+                for name, font in re.findall(rb"(/[\w.+-]+)\s+(\d+) \d+ R", resources)
+                for table in linked(objects[font][0], b"ToUnicode")
+            }
+            yield _page_text(b"\n".join(map(stream, linked(entries, b"Contents"))), fonts)
+        except (LookupError, ValueError, zlib.error):
+            yield None
+
+    (catalog,) = linked(content[content.rindex(b"/Root") :], b"Root")
+    (tree,) = linked(objects[catalog][0], b"Pages")
+    return list(pages(tree, b""))
+
+
+def _character_map(table: bytes) -> dict[bytes, str]:
+    """What each code of a font stands for, from its ToUnicode table."""
+    characters = {}
+    for kind, body in re.findall(rb"beginbf(char|range)(.*?)endbf", table, re.DOTALL):
+        values = [bytes.fromhex(digits.decode()) for digits in re.findall(rb"<(\w+)>", body)]
+        if kind == b"char":
+            characters |= {code: text.decode("utf-16-be") for code, text in zip(values[::2], values[1::2])}
+            continue
+        if b"[" in body:
+            raise ValueError("unsupported character range")
+        for low, high, first in zip(values[::3], values[1::3], values[2::3]):
+            for step, code in enumerate(range(int.from_bytes(low), int.from_bytes(high) + 1)):
+                characters[code.to_bytes(len(low))] = chr(ord(first.decode("utf-16-be")) + step)
+    return characters
+
+
+def _page_text(drawing: bytes, fonts: dict[bytes, dict[bytes, str]]) -> str:
+    tokens, pieces, font = _TOKEN.findall(drawing), [], None
+    height, shown_at, moved = 0.0, None, False
+    for place, token in enumerate(tokens):
+        following = tokens[place + 1 : place + 2]
+        if token == b"Tf":
+            font = fonts.get(tokens[place - 2])
+        elif token in (b"BT", b"Tm"):
+            height, moved = float(tokens[place - 1]) if token == b"Tm" else 0.0, True
+        elif token in (b"Td", b"TD"):
+            height, moved = height + float(tokens[place - 1]), True
+        elif token == b"T*" or following in ([b"'"], [b'"']):
+            height -= 1
+        if token.startswith((b"(", b"<")):
+            if shown_at is not None:
+                pieces.append("\n" if height != shown_at else "\t" * moved)
+            pieces.append(_shown_text(token, font))
+            shown_at, moved = height, False
+    return "".join(pieces)
+
+
+def _shown_text(string: bytes, font: dict[bytes, str] | None) -> str:
+    if string.startswith(b"<"):
+        codes = bytes.fromhex(string[1:-1].decode())
+    else:
+        unbracketed = re.sub(rb"\\([()])|(\\.)", rb"\1\2", string[1:-1])
+        codes = codecs.decode(unbracketed, "unicode_escape").encode("latin-1")
+    if not font:
+        return codes.decode("cp1252")
+    width = len(next(iter(font)))
+    return "".join(font[codes[start : start + width]] for start in range(0, len(codes), width))

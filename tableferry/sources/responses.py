@@ -24,8 +24,9 @@ HTTP_OK = 200
 FIRST_PAGE = ""
 SCOPE = ("endpoint", "scope_id")
 REQUEST = (*SCOPE, "page_token")
-# Which of several records with one key comes last in its chain.
+# Which of several records with one key comes last: in its chain, or among everything fetched.
 CHAIN_ORDER = ("position", "record_index")
+FETCH_ORDER = ("response_id", "record_index")
 # The ends of a chain after which nothing is left to read.
 FINISHED = ("complete", "empty_page")
 

@@ -1,4 +1,4 @@
-"""Streaming syncs. Each loads what has arrived into a destination and returns that as it then stands."""
+"""Streaming syncs. Each loads what has arrived into a destination, and resumes from there when called again."""
 
 from collections.abc import Mapping
 
@@ -21,7 +21,7 @@ from tableferry.specs import TableSpec
 from tableferry.streaming.runner import sync_stream
 
 
-def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Destination) -> Destination:
+def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Destination) -> None:
     """Apply a stream of changes to the table `base` as if they had all arrived once and in `seq` order.
 
     The net change of every key is kept in `<table>_net_changes`, so a change that comes late still lands in
@@ -32,16 +32,16 @@ def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Des
     def load(batch: DataFrame, run: Destination) -> None:
         accepted, rejected = changes.screen_changes(batch, spec)
         run.replace(ledger, changes.merge_net_changes(run.stored(ledger), changes.net_changes(accepted, spec), spec))
-        run.report("quarantined_changes", rejected, keep_earlier=True)
+        run.quarantine("quarantined_changes", rejected)
         earlier_truncate = F.lit(run.state.get("truncate_seq")).cast("bigint")
         truncate_seq = batch.agg(F.greatest(changes.last_seq_of(changes.TRUNCATE), earlier_truncate)).first()[0]
         run.replace(spec.name, changes.apply_net_changes(base, run.table(ledger), spec, truncate_seq, run.now))
         run.state["truncate_seq"] = truncate_seq
 
-    return sync_stream(log, target, load)
+    sync_stream(log, target, load)
 
 
-def stream_history(versions: DataFrame, spec: TableSpec, time: str, order: str, target: Destination) -> Destination:
+def stream_history(versions: DataFrame, spec: TableSpec, time: str, order: str, target: Destination) -> None:
     """Keep one row per key and update time, the one with the highest `order`. Untimed rows are quarantined."""
     key = keep_history(spec, time).key
 
@@ -49,12 +49,12 @@ def stream_history(versions: DataFrame, spec: TableSpec, time: str, order: str,
         accepted, rejected = quarantine(batch, {f"missing_{time}": F.isnull(time)})
         rows = conform(accepted, spec, also=[order])
         run.replace(spec.name, upsert_if_newer(run.stored(spec.name), rows, key, [order]))
-        run.report("quarantined_versions", rejected, keep_earlier=True)
+        run.quarantine("quarantined_versions", rejected)
 
-    return sync_stream(versions, target, load)
+    sync_stream(versions, target, load)
 
 
-def stream_cursors(rows: DataFrame, scope: str, marks: Mapping[str, str], target: Destination) -> Destination:
+def stream_cursors(rows: DataFrame, scope: str, marks: Mapping[str, str], target: Destination) -> None:
     """Carry per-scope maxima, given as mark name to column, across batches and restarts in the stream's state.
 
     After each batch the marks that it touched are published in the table `cursors`.
@@ -64,10 +64,10 @@ def stream_cursors(rows: DataFrame, scope: str, marks: Mapping[str, str], target
         run.replace("cursors", upsert(run.stored("cursors"), materialize(changed), [scope]))
 
     maxima = rows.groupBy(scope).agg(*(F.max(column).alias(name) for name, column in marks.items()))
-    return sync_stream(maxima, target, load, mode="update")
+    sync_stream(maxima, target, load, mode="update")
 
 
-def stream_feed(feed: DataFrame, target: Destination) -> Destination:
+def stream_feed(feed: DataFrame, target: Destination) -> None:
     """Land each record of a mixed feed exactly once: in its table's folder of `records`, or in a quarantine.
 
     A redelivery is recognised by the `record_no` values already landed, however long ago. Only that column is
@@ -77,15 +77,15 @@ def stream_feed(feed: DataFrame, target: Destination) -> Destination:
     def load(batch: DataFrame, run: Destination) -> None:
         fresh = batch.dropDuplicates(["record_no"])
         if "records" in run.table_names:
-            landed = run.table("records").select("record_no").union(run.table("quarantined_records").select("record_no"))
+            landed = run.table("records").unionByName(run.table("quarantined_records").drop("reason"))
             lowest, highest = batch.agg(F.min("record_no"), F.max("record_no")).first()
             fresh = fresh.join(landed.where(F.col("record_no").between(lowest, highest)), "record_no", "left_anti")
         checked = materialize(fresh.withColumn("_is_object", is_json_object(F.col("payload"))))
         accepted, rejected = quarantine(checked, {NOT_AN_OBJECT: ~F.col("_is_object")})
         run.append("records", accepted.drop("_is_object"), routed_by="table_name")
-        run.report("quarantined_records", rejected.drop("_is_object"), keep_earlier=True)
+        run.append("quarantined_records", rejected.drop("_is_object"))
 
-    return sync_stream(feed, target, load)
+    sync_stream(feed, target, load)
 
 
 def landed_summary(target: Destination) -> DataFrame:
@@ -104,7 +104,7 @@ def landed_summary(target: Destination) -> DataFrame:
     )
 
 
-def stream_csv_files(files: DataFrame, spec: TableSpec, target: Destination) -> Destination:
+def stream_csv_files(files: DataFrame, spec: TableSpec, target: Destination) -> None:
     """Load arriving CSV files into a table with a one-column key, reading each file once.
 
     A row remembers its file and place, so the newest file wins even if it is not the last to arrive.
@@ -112,14 +112,14 @@ def stream_csv_files(files: DataFrame, spec: TableSpec, target: Destination) ->
     (key,) = spec.key
 
     def load(batch: DataFrame, run: Destination) -> None:
-        rows = pick_fields(accept_csv_rows(run, batch, key, keep_earlier=True), *spec.columns)
+        rows = pick_fields(accept_csv_rows(run, batch, key), *spec.columns)
         typed = conform(rows, spec, also=FILE_ORDER)
         run.replace(spec.name, upsert_if_newer(run.stored(spec.name), typed, spec.key, FILE_ORDER))
 
-    return sync_stream(files, target, load)
+    sync_stream(files, target, load)
 
 
-def stream_user_pages(responses: DataFrame, endpoint: api.Endpoint, target: Destination) -> Destination:
+def stream_user_pages(responses: DataFrame, endpoint: api.Endpoint, target: Destination) -> None:
     """Keep the table `users` current from landed API responses. An older record never replaces a newer one."""
 
     def load(batch: DataFrame, run: Destination) -> None:
@@ -127,9 +127,9 @@ def stream_user_pages(responses: DataFrame, endpoint: api.Endpoint, target: Dest
         timed = records.withColumn("updated_at", iso_instant(F.col("updatedAt")))
         rules = {"missing_id": F.isnull("id"), "bad_updated_at": F.isnull("updated_at")}
         accepted, rejected = quarantine(timed, rules)
-        order = ["updated_at", "response_id", "record_index"]
+        order = ["updated_at", *api.FETCH_ORDER]
         run.replace("users", upsert_if_newer(run.stored("users"), accepted, ["scope_id", "id"], order))
-        run.report("quarantined_users", rejected, keep_earlier=True)
-        run.report("quarantined_responses", batch.where(~is_json_object(F.col("body"))), keep_earlier=True)
+        run.quarantine("quarantined_users", rejected)
+        run.quarantine("quarantined_responses", batch.where(~is_json_object(F.col("body"))))
 
-    return sync_stream(api.successes(responses, endpoint.name), target, load)
+    sync_stream(api.successes(responses, endpoint.name), target, load)

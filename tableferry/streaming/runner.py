@@ -18,7 +18,7 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return reader.parquet(folder)
 
 
-def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode: str = "append") -> Destination:
+def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode: str = "append") -> None:
     """Load everything that has arrived, batch by batch, then stop. The next call resumes from the checkpoint.
 
     Each batch is committed together with its number. Spark repeats a batch if it stops before noting that
@@ -29,9 +29,6 @@ def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode:
         target: The destination, which also holds the stream's checkpoint.
         load: Queues the writes for one batch on the destination that it is given.
         mode: The stream's output mode.
-
-    Returns:
-        The destination after the last batch.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,4 +42,4 @@ def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode:
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target.path}/_stream")
     writer.foreachBatch(commit_batch).trigger(availableNow=True).start().awaitTermination()
-    return target.reopen()
+    target.reload()

@@ -24,7 +24,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=3)
 
 
 @pytest.fixture

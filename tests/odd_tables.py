@@ -105,7 +105,7 @@ class OddTables:
             edge = self.pick(*edges)
             updated_at = self.maybe(edge - timedelta(seconds=self.pick(0, 0, 1, 1e-6, 7200, 7201)))
             visible_at = edge + timedelta(seconds=self.pick(0, 0, -1.5, 1e-6, 90_000))
-            customer = self.pick(-1, 0, 1, 1000, 1001, 2**40, *range(19_970, 20_030))
+            customer = self.pick(-1, 0, 1, 1000, 1001, 2**40, *range(19_930, 20_070))
             rows.append((version_id, customer, *(self.maybe(*TEXTS) for _ in range(3)), updated_at, visible_at))
         return self.redelivered(rows)
 
@@ -131,11 +131,12 @@ class OddTables:
         ]
 
     def sync_cursors(self):
-        keys = [f"records/{name}" for name in ("notes", "posts", "visits", "Parks", "retired", "", "a/b")]
+        keys = ["profiles", *(f"records/{name}" for name in ("notes", "posts", "visits", "Parks", "", "a/b"))]
         for prefix in ("users_page", "users_scroll", "companies", "departments"):
             keys += [f"{prefix}/{scope}" for scope in KEYS[:7]]
         times = (utc(2024, 3, 5, 7, 8, 9), utc(2024, 6, 1), utc(2025, 1, 2))
-        return [(key, self.maybe(*times), self.maybe(5, 10**6), self.maybe("", "2", "gone")) for key in [*keys, "profiles"]]
+        rows = [(key, self.maybe(*times), self.maybe(5, 10**6), self.maybe("", "2", "gone")) for key in keys]
+        return [*rows, ("records/retired", None, 5, None)]
 
     def user_profiles(self):
         return [
@@ -404,7 +405,8 @@ class OddTables:
             children = "".join(f"<{name}>{escape(text or '')}</{name}>" for name, text in fields)
             root = self.pick(*["current_observation"] * 9, "html")
             body = f'<?xml version="1.0"?><{root}><image><location>logo</location></image>{children}</{root}>'
-            rows.append((poll_no, self.pick(" b", "q1\t"), utc(2025, 1, 1), self.maybe(*[body] * 9, body[:-3], f"{body}x")))
+            reply = self.maybe(*[body] * 9, body[:-3], f"{body}x")
+            rows.append((poll_no, self.pick(" b", "q1\t"), utc(2025, 1, 1), reply))
         return self.redelivered(rows)
 
     def pages(self):
