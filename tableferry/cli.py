@@ -2,42 +2,80 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
+from typing import Any
 
 from tableferry.destination import Destination
-from tableferry.plans import find_jobs
+from tableferry.plans import Job, find_jobs
 from tableferry.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by `arguments`, or by those of the process."""
     jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="tableferry", description="Run incremental sync jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    run.add_argument("job", choices=sorted(jobs), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder with the input tables")
-    run.add_argument("--destination", help="the folder to sync into (default: a new scratch folder)")
-    run.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the run time, in ISO 8601")
-    run.add_argument("--show", type=int, default=20, help="how many rows to show")
+    parser = _parser(sorted(jobs))
     options = parser.parse_args(arguments)
-
     if options.command == "list":
         for name, job in sorted(jobs.items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name}({', '.join(_defaults(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
         return
 
     job = jobs[options.job]
     writes = "target" in inspect.signature(job).parameters
     if options.destination and not writes:
         parser.error(f"{options.job} only reads, so it takes no destination")
+    try:
+        settings = _settings(job, json.loads(options.settings))
+    except (TypeError, ValueError) as error:
+        parser.error(f"--settings: {error}")
     spark = build_session()
-    settings = {"target": Destination(spark, options.destination, options.now)} if writes else {}
+    if writes:
+        settings["target"] = Destination(spark, options.destination, options.now)
     job(spark, options.data, **settings).show(options.show)
 
 
+def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tableferry", description="Run incremental sync jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the jobs and their settings")
+    run = commands.add_parser("run", help="run a job and show the first rows of its result")
+    run.add_argument("job", choices=job_names, metavar="JOB")
+    run.add_argument("--data", required=True, help="the folder with the input tables")
+    run.add_argument("--destination", help="the folder to sync into (default: a new scratch folder)")
+    run.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the run time, in ISO 8601")
+    run.add_argument("--settings", default="{}", help="a JSON object; times in ISO 8601 and durations in seconds")
+    run.add_argument("--show", type=int, default=20, help="how many rows to show")
+    return parser
+
+
+def _defaults(job: Job) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.items()
+    return {name: one.default for name, one in parameters if one.default is not one.empty and name != "target"}
+
+
+def _settings(job: Job, given: dict[str, Any]) -> dict[str, Any]:
+    defaults = _defaults(job)
+    if unknown := sorted(set(given) - set(defaults)):
+        raise ValueError(f"{job.__name__} has no setting {', '.join(unknown)}")
+    return {name: _like(defaults[name], given[name]) for name in given}
+
+
+def _like(default: Any, value: Any) -> Any:
+    """Convert a JSON value to the type of a setting's default."""
+    match default:
+        case datetime():
+            return _instant(value)
+        case date():
+            return date.fromisoformat(value)
+        case timedelta():
+            return timedelta(seconds=value)
+        case tuple():
+            return tuple(_like(default[0], item) for item in (value if isinstance(value, list) else [value]))
+    return value
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -57,8 +57,9 @@ class Destination:
     def reload(self) -> None:
         """Drop everything uncommitted and read the last commit, as a new process would."""
         self._queued: list[_Write] = []
-        self._commits = self._folder.count("_commits/*.json")
-        saved = json.loads(self._folder.read_text(_commit_file(self._commits))) if self._commits else {}
+        newest = self._folder.last_name("_commits/*.json")
+        self._last_commit = int(newest.removesuffix(".json")) if newest else 0
+        saved = json.loads(self._folder.read_text(_commit_file(self._last_commit))) if newest else {}
         self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
         self.state: dict[str, Any] = saved.get("state", {})
 
@@ -89,12 +90,13 @@ class Destination:
     def upsert(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = (), routed_by: str | None = None) -> None:
         """Insert or replace rows by key, widening the stored table where the new rows need it.
 
-        Among rows with one key, the last by the `order` columns wins. Without `order` keys must be unique.
+        Among rows with one key, the last by the `order` columns wins. Without `order` keys must be unique. The
+        rows are read twice if the table exists, so `stage` those of a source that can change meanwhile.
         """
         stored = self.stored(spec.name)
         typed = conform(rows, spec, also=order)
         if order:
-            typed = merge.latest(typed, spec.key, order).drop(*(set(order) - set(spec.columns)))
+            typed = conform(merge.latest(typed, spec.key, order), spec)
         typed = merge.stamp_sync(typed, self.now)
         if spec.key:
             merged = merge.upsert(stored, merge.require_complete_key(typed, spec.key), spec.key)
@@ -151,22 +153,22 @@ class Destination:
         for summary in computed:
             entries |= summary.result()
         text = json.dumps({"state": entries, "tables": self._tables}, default=iso_text)
-        if not self._folder.create_text(_commit_file(self._commits + 1), text):
+        if not self._folder.create_text(_commit_file(self._last_commit + 1), text):
             raise ConcurrentSyncError(f"another sync has committed to {self.path} since this one began")
-        self._commits += 1
+        self._last_commit += 1
         self.state = json.loads(text)["state"]
 
     def _write(self, write: _Write) -> list[str]:
         """Write rows to unused folders and return glob patterns for those."""
         table = re.sub(r"^_|[^A-Za-z0-9_]", "-", write.table)[:100] or "-"
-        version = f"{self._commits + 1:06d}-{uuid.uuid4().hex[:12]}"
+        version = f"{self._last_commit + 1:06d}-{uuid.uuid4().hex[:12]}"
         if write.routed_by is None:
             write.rows.write.parquet(self._folder / f"{table}/{version}")
             return [f"{table}/{version}"]
         routes = {"_route": folder_name(F.col(write.routed_by)), "_version": F.lit(version)}
         write.rows.withColumns(routes).write.mode("append").partitionBy(*routes).parquet(self._folder / table)
         pattern = f"{table}/_route=*/_version={version}"
-        return [pattern] if self._folder.count(pattern) else []
+        return [pattern] if self._folder.last_name(pattern) else []
 
 
 def _commit_file(number: int) -> str:

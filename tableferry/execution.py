@@ -27,13 +27,12 @@ MAX_CONCURRENT_JOBS = 8
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise MissingSettingError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tableferry-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -21,13 +21,10 @@ class Folder:
         """The folder's absolute path with its scheme, as Spark reports it."""
         return self._client.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder holds a file or folder of this name."""
-        return self._client.exists(self._hadoop_path(self / name))
-
-    def count(self, pattern: str) -> int:
-        """Count the entries that match a glob pattern."""
-        return len(self._client.globStatus(self._hadoop_path(self / pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last entry, in order of their paths, that matches a glob pattern."""
+        entries = self._client.globStatus(self._hadoop_path(self / pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
@@ -39,12 +36,12 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all. Return False if the name is taken."""
-        if self.exists(name):
+        final, draft = (self._hadoop_path(self / one) for one in (name, f"{name}.{uuid.uuid4().hex}.draft"))
+        if self._client.exists(final):
             return False
-        draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._client.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._client.rename(draft, self._hadoop_path(self / name))
+        return self._client.rename(draft, final)

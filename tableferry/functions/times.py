@@ -19,6 +19,7 @@ ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssxxx"
 _SECONDS_PER_DAY = 86_400
 _YEAR = r"(?!0000)\d{4}"
 _LOCAL_TIME = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def iso_text(instant: datetime) -> str:
@@ -27,8 +28,12 @@ def iso_text(instant: datetime) -> str:
 
 
 def iso_instant(text: Column) -> Column:
-    """Read an ISO 8601 date and time that ends in `Z` or an offset. Without either it names no instant."""
-    return if_matches(text, rf"{_LOCAL_TIME}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)").try_cast("timestamp")
+    """Read an ISO 8601 calendar date and time that ends in `Z` or an offset, without which it names no instant."""
+    usual = if_matches(text, rf"{_LOCAL_TIME}(\.\d+)?{_ZONE}")
+    # The standard also allows leaving out the separators or the seconds, and a decimal comma.
+    terse = rf"({_YEAR})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_ZONE}"
+    spelled_out = F.regexp_replace(if_matches(text, terse), terse, "$1-$2-$3T$4:$5:$6.$7$8")
+    return F.coalesce(usual, F.regexp_replace(spelled_out, r":\.", ":00.")).try_cast("timestamp")
 
 
 def iso_local_time(text: Column) -> Column:

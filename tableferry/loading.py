@@ -13,6 +13,7 @@ from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.inference import Layout, infer_columns, leading_columns
 from tableferry.operators.quality import quarantine
+from tableferry.operators.schema import conform_cells
 from tableferry.sources.csv_files import parse_csv_files
 from tableferry.sources.feed import NOT_AN_OBJECT, as_rejects
 from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec
@@ -90,13 +91,15 @@ def upsert_inferred(target: Destination, spec: TableSpec, records: DataFrame, se
 
     Args:
         target: The destination. Its state takes the new layout, to be saved by the next commit.
-        spec: The table, whose declared columns the records already have.
-        records: The rows to load.
+        spec: The table. Members that it declares get their declared type, and the others an inferred one.
+        records: The rows to load: the key columns and `cells`.
         seen: The kinds of each member among the cells, from `leading_columns`.
     """
-    reserved = {DELETED, SYNCED_AT, ROW_ID, *records.columns} - {"cells"}
-    layout = saved_layout(target, spec.name).widened(seen, reserved)
-    target.upsert(replace(spec, keeps_undeclared=True), layout.spread(records))
+    typed = conform_cells(records, spec) if spec.value_columns else records
+    undeclared = {member: kinds for member, kinds in seen.items() if member not in spec.value_columns}
+    reserved = {DELETED, SYNCED_AT, ROW_ID, *typed.columns} - {"cells"}
+    layout = saved_layout(target, spec.name).widened(undeclared, reserved)
+    target.upsert(replace(spec, keeps_undeclared=True), layout.spread(typed))
     target.state.setdefault("layouts", {})[spec.name] = asdict(layout)
 
 

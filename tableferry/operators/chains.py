@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import stage
+from tableferry.execution import broadcast_if_small, stage
 
 # A scope with at most this many links is walked inside one row; the work for that is quadratic.
 MAX_LINKS_IN_ROW = 1000
@@ -35,7 +35,7 @@ def walk_chains(
     crowded = links.groupBy(*scope).count().where(F.col("count") > max_links_in_row).select(*scope)
     if crowded.isEmpty():
         return _walk_in_rows(starts, links, scope)
-    crowded = stage(crowded)
+    crowded = broadcast_if_small(stage(crowded))
     short = _walk_in_rows(starts.join(crowded, scope, "anti"), links.join(crowded, scope, "anti"), scope)
     long = _walk_by_doubling(starts.join(crowded, scope, "semi"), links.join(crowded, scope, "semi"), scope)
     return short.unionByName(long)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import broadcast_if_small
+from tableferry.execution import broadcast_if_small, materialize
 
 CURSOR_SCHEMA = "state_key string, cursor_at timestamp, last_id bigint, page_token string"
 
@@ -29,16 +29,17 @@ def cursors_under(cursors: DataFrame, prefix: str, scope: str) -> DataFrame:
 def newer_than_cursor(rows: DataFrame, cursors: DataFrame, prefix: str, scope: str, time: str) -> DataFrame:
     """The rows whose time is strictly after their own scope's cursor. A scope without one has no bound."""
     bounds = cursors_under(cursors, prefix, scope).select(scope, "cursor_at")
-    is_newer = F.coalesce(F.col(time) > F.col("cursor_at"), F.isnotnull(time))
-    return rows.join(bounds, scope, "left").where(is_newer).drop("cursor_at")
+    return _past_bound(rows.join(bounds, scope, "left"), time)
 
 
 def children_since(
     parents: DataFrame, children: DataFrame, cursors: DataFrame, prefix: str, parent_id: str, time: str
 ) -> DataFrame:
     """The children of these parents that are newer than their own parent's cursor."""
-    wanted = children.join(parents.select(parent_id).distinct(), parent_id, "left_semi")
-    return newer_than_cursor(wanted, cursors, prefix, parent_id, time)
+    saved = cursors_under(cursors, prefix, parent_id).select(parent_id, "cursor_at")
+    # With the bounds settled first, the children take part in one plain join, where Spark can split a hot parent.
+    bounds = materialize(parents.select(parent_id).distinct().join(saved, parent_id, "left"))
+    return _past_bound(children.join(bounds, parent_id), time)
 
 
 def backfill_new_tables(
@@ -89,3 +90,7 @@ def save_tokens(cursors: DataFrame, rows: DataFrame, key: Column, token: Column)
     tokens = rows.select(key.alias("state_key"), F.struct(token.alias("token")).alias("_new"))
     page_token = F.when(F.isnull("_new"), F.col("page_token")).otherwise(F.col("_new.token"))
     return cursors.join(tokens, "state_key", "full").withColumn("page_token", page_token).drop("_new")
+
+
+def _past_bound(rows: DataFrame, time: str) -> DataFrame:
+    return rows.where(F.coalesce(F.col(time) > F.col("cursor_at"), F.isnotnull(time))).drop("cursor_at")

@@ -81,14 +81,14 @@ class Layout:
     ) -> "Layout":
         """This layout after members of the given kinds were seen. No column takes a `reserved` name."""
         kinds, names = dict(self.kinds), dict(self.names)
-        taken = {name.lower() for name in ("", OVERFLOW, *reserved, *names.values())}
+        taken = {name.casefold() for name in ("", OVERFLOW, *reserved, *names.values())}
         for member, flags in seen.items():
             if member not in names and len(names) < limit:
                 name = member
-                while name.lower() in taken:
+                while name.casefold() in taken:
                     name += "_"
                 names[member] = name
-                taken.add(name.lower())
+                taken.add(name.casefold())
             if member in names:
                 kinds[member] = kinds.get(member, 0) | flags
         return Layout(kinds, names, self.overflows or not seen.keys() <= names.keys())

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import IncompleteKeyError
-from tableferry.execution import with_computed
 from tableferry.functions.keys import row_id
 from tableferry.operators.schema import evolve
 from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec, quoted
@@ -40,7 +39,8 @@ def require_complete_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if absent := [name for name in key if name not in rows.columns]:
         raise IncompleteKeyError(f"the key columns {absent} are not given")
     refusal = F.when(lacks_key(key), F.raise_error(f"incomplete key: a null in {', '.join(key)}"))
-    return with_computed(rows, "_complete", refusal.otherwise(True)).drop("_complete")
+    # As a generator the check is neither pruned nor moved before the filters that set such rows aside.
+    return rows.select("*", F.explode(F.array(refusal.otherwise(True)))).select(rows["*"])
 
 
 def stamp_sync(rows: DataFrame, synced_at: datetime | Column, **labels: str | Column) -> DataFrame:

@@ -12,7 +12,7 @@ from tableferry.functions.keys import fallback_key
 from tableferry.functions.times import parse_date
 from tableferry.loading import accept_records, infer_and_upsert, route_tables
 from tableferry.operators.inference import member_values
-from tableferry.operators.merge import latest
+from tableferry.operators.merge import latest, stamp_sync
 from tableferry.operators.reshape import normalize_children
 from tableferry.plans.feed_routing import REPORT_DATE_FORMAT, REPORT_DATES
 from tableferry.sources.feed import FEED_ORDER, by_table, records_of, with_record
@@ -79,15 +79,13 @@ def drug_child_table_sync(spark: SparkSession, data_dir: str, target: Destinatio
 def food_recall_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Load food recalls with nested values as plain text, stamped with the sync time, batch and source."""
     target = target or Destination(spark)
-    recalls = _latest_records(spark, data_dir, target, FOOD_RECALLS).withColumn(
-        "cells", stringify_nested(json_cells(F.col("payload")))
+    recalls = (
+        _latest_records(spark, data_dir, target, FOOD_RECALLS)
+        .withColumn("cells", stringify_nested(json_cells(F.col("payload"))))
+        .withColumns({member: _text(member) for member in _RECALL_MEMBERS})
     )
-    columns = {
-        **{member: _text(member) for member in _RECALL_MEMBERS},
-        "_batch_id": F.concat(F.lit("batch_"), "sync_no"),
-        "_data_source": F.lit(FOOD_RECALLS.name),
-    }
-    target.upsert(FOOD_RECALLS, recalls.withColumns(columns))
+    batch_id = F.concat(F.lit("batch_"), "sync_no")
+    target.upsert(FOOD_RECALLS, stamp_sync(recalls, target.now, _batch_id=batch_id, _data_source=FOOD_RECALLS.name))
     table = target.table(FOOD_RECALLS.name)
     target.commit(table.agg(F.count("*").alias("record_count")), last_synced_at=target.now)
     return table.select("event_id", *_RECALL_MEMBERS, SYNCED_AT, "_batch_id", "_data_source")

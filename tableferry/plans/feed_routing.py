@@ -1,6 +1,7 @@
 """Jobs that divide the mixed feed `source_records` among tables and track how far each has been read."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
 
@@ -17,6 +18,7 @@ from tableferry.operators.cursors import advance_cursors, backfill_new_tables, c
 from tableferry.operators.incremental import date_range, lookback, since_cursor
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import quarantine
+from tableferry.plans.feed_schemas import READINGS, SAMPLES
 from tableferry.sources.feed import (
     FEED_ORDER,
     NOT_AN_OBJECT,
@@ -30,12 +32,12 @@ from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec, quoted
 
 CURSOR_PREFIX = "records/"
-# The tables that the feed connector knows, each keyed by one member of its records.
+# The tables that the feed connector knows. Each is keyed by one member; columns not declared here are inferred.
 FEED_TABLES = (
-    TableSpec("samples", ("id",)),
-    TableSpec("readings", ("id",)),
-    TableSpec("posts", ("id",)),
-    TableSpec("parks", ("id",)),
+    SAMPLES,
+    READINGS,
+    TableSpec("posts", ("id",), {"userId": "LONG"}, keeps_undeclared=True),
+    TableSpec("parks", ("id",), dict.fromkeys(("latitude", "longitude"), "DECIMAL(11,8)"), keeps_undeclared=True),
     TableSpec("alerts", ("id",)),
     TableSpec("articles", ("id",)),
     TableSpec("park_people", ("id",)),
@@ -61,37 +63,31 @@ def sync_feed(
 ) -> DataFrame:
     """Run a feed connector: upsert the new records of each selected table into a table of its own.
 
-    A record's `row_key` is its key member, which must be a non-empty string or a whole number. Its other
-    columns are inferred. Rejects are quarantined, and `operation_counts` tells what each table received.
+    A record's `row_key` is its key member, which must be a non-empty string or a whole number. Rejects are
+    quarantined, and `operation_counts` tells what each table received.
 
     Args:
         feed: The records.
         settings: Needs `tables`, the names of the tables to sync.
-        declarations: The key member of each table.
+        declarations: Each table's one key member, and any columns whose type is not to be inferred.
         target: The destination, whose state has the last `record_no` loaded.
 
     Returns:
         The last record of each key in this run, and the number of `upserts` that the key received.
     """
     require_settings(settings, "tables")
-    key_members = {spec.name: spec.key[0] for spec in declarations if len(spec.key) == 1}
-    if undeclared := sorted(set(settings["tables"]) - set(key_members)):
+    selected = {spec.name: spec for spec in declarations if spec.name in settings["tables"] and len(spec.key) == 1}
+    if undeclared := sorted(set(settings["tables"]) - set(selected)):
         raise MissingSettingError(f"no declaration with a one-column key for {', '.join(undeclared)}")
 
-    unread = feed.where(since_cursor("record_no", target.state.get("last_record_no")))
-    members = ", ".join(f"{quoted(member)}: variant" for member in sorted(set(key_members.values())))
-    record = F.col("record")
-    row_key = key_text(by_table({name: record[member] for name, member in key_members.items()}))
-    keyed = materialize(
-        with_record(records_of(unread, *settings["tables"]).distinct(), members).select(
-            "table_name", row_key.alias("row_key"), "record_no", "payload", record.isNull().alias("unparsed")
-        )
-    )
+    unread = records_of(feed, *selected).where(since_cursor("record_no", target.state.get("last_record_no")))
+    keyed = materialize(_with_row_key(unread.distinct(), {name: spec.key[0] for name, spec in selected.items()}))
     accepted, rejected = quarantine(keyed, {NOT_AN_OBJECT: F.col("unparsed"), "unusable_key": F.isnull("row_key")})
     winners = latest(accepted.drop("unparsed"), ["table_name", "row_key"], FEED_ORDER, F.count("*").alias("upserts"))
     tables = SplitRows(with_cells(winners), "table_name")
 
-    route_tables(target, {name: TableSpec(name, key=("row_key",)) for name in settings["tables"]}, tables)
+    by_row_key = {name: replace(spec, key=("row_key",), keeps_undeclared=True) for name, spec in selected.items()}
+    route_tables(target, by_row_key, tables)
     target.quarantine("quarantined_records", as_rejects(rejected))
     counts = tables.rows.groupBy("table_name").agg(F.sum("upserts").alias("upserts"), F.count("*").alias("rows"))
     target.replace("operation_counts", counts)
@@ -174,5 +170,14 @@ def report_date_range_read(
     return selected.join(cursors, "table_name").select(*selected.columns, "new_cursor")
 
 
+def _with_row_key(records: DataFrame, key_members: Mapping[str, str]) -> DataFrame:
+    members = ", ".join(f"{quoted(member)}: variant" for member in sorted(set(key_members.values())))
+    record = F.col("record")
+    row_key = key_text(by_table({name: record[member] for name, member in key_members.items()}))
+    return with_record(records, members).select(
+        "table_name", row_key.alias("row_key"), "record_no", "payload", record.isNull().alias("unparsed")
+    )
+
+
 def _advance(cursors: DataFrame, records: DataFrame) -> DataFrame:
     return advance_cursors(cursors, records, state_key(CURSOR_PREFIX, "table_name"), "changed_at", "record_no")

@@ -13,7 +13,6 @@ from tableferry.operators.incremental import since_cursor
 from tableferry.operators.inference import infer_columns, leading_columns, member_values, widening_history
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import quarantine
-from tableferry.operators.schema import conform_cells
 from tableferry.sources.feed import FEED_ORDER, NOT_AN_OBJECT, as_rejects, records_of, with_cells, with_record
 from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec
@@ -53,7 +52,7 @@ def declared_types_sync(spark: SparkSession, data_dir: str, target: Destination
     records = with_record(records_of(read_table(spark, data_dir, "source_records"), SAMPLES.name), "id: variant")
     keyed = records.select(whole_number(F.col("record.id")).alias("id"), "record_no", "payload").dropna(subset="id")
     winners = materialize(with_cells(latest(keyed, SAMPLES.key, FEED_ORDER)).select("id", "cells"))
-    infer_and_upsert(target, SAMPLES, conform_cells(winners, SAMPLES))
+    infer_and_upsert(target, SAMPLES, winners)
     target.commit()
 
     table = target.table(SAMPLES.name).withColumn("blob", F.hex("blob"))

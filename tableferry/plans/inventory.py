@@ -124,7 +124,7 @@ def _screen(exports: DataFrame) -> Screened:
 def _load(spark: SparkSession, data_dir: str, target: Destination) -> DataFrame:
     """Load all exports, the row read last winning for each key, and return the written table."""
     accepted, rejected = _screen(read_table(spark, data_dir, "inventory_snapshots"))
-    target.upsert(INVENTORY, merge.latest(accepted, KEY, READ_ORDER))
+    target.upsert(INVENTORY, accepted, order=READ_ORDER)
     target.quarantine("quarantined_inventory", rejected)
     return target.table(INVENTORY.name)
 

@@ -205,7 +205,7 @@ class OddTables:
             return self.record(data=self.records(6, updatedAt=INSTANTS, **members))
 
         def places():
-            return self.records(4, latitude=("1", "2"), longitude=("1", "2"), **{"place name": TEXTS})
+            return self.records(6, latitude=tokens[1:], longitude=("1", "2"), **{"place name": TEXTS})
 
         def items():
             return self.records(url=urls, name=TEXTS, edited=INSTANTS, links=self.texts())
@@ -222,7 +222,6 @@ class OddTables:
             "companies": lambda: listing(company_id=KEYS),
             "departments": lambda: listing(department_id=KEYS[:3], company_id=KEYS, department_name=TEXTS),
             "creature_list": lambda: self.record(results=self.records(url=urls[:-1])),
-            "zip_places": lambda: self.record(places=places()),
             "prices": lambda: self.record(data=prices()),
             "rates": lambda: self.records(date=DAYS, base=KEYS, quote=KEYS[:2], rate=NUMBERS),
         }
@@ -232,8 +231,10 @@ class OddTables:
             for url in urls:
                 yield "creature_detail", url, token, creature
                 yield "forecast", url, token, lambda: {"properties": self.record(periods=periods())}
-            for point in ("1,1", "1,2", "2,1"):
-                yield "points", point, token, lambda: {"properties": self.record(forecast=urls[:2])}
+            for point in ("1,1", "1,2", "2,1", "2,2", "3,1", "3,2", "4,1"):
+                yield "points", point, token, lambda: {"properties": self.record(forecast=urls)}
+            for zip_code in range(40):
+                yield "zip_places", f"{zip_code:05d}", token, lambda: self.record(places=places())
 
     def source_records(self):
         def registry():

@@ -39,6 +39,8 @@ class TestTimes:
         valid = {
             "2024-03-05T07:08:09Z": utc(2024, 3, 5, 7, 8, 9),
             "2024-03-05T07:08:09.1234567+05:30": utc(2024, 3, 5, 1, 38, 9, 123456),
+            "2024-03-05T07:08-01": utc(2024, 3, 5, 8, 8),
+            "20240305T070809,5Z": utc(2024, 3, 5, 7, 8, 9, 500000),
         }
         check(times.iso_instant, valid | dict.fromkeys(invalid))
 

@@ -53,7 +53,7 @@ def runs(request, spark, data_dirs):
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     needed = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {pair: pool.submit(run, *pair) for pair in needed}
+    yield {pair: pool.submit(run, *pair) for pair in dict.fromkeys(needed)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -68,6 +68,12 @@ def test_job_matches_its_sql(runs, data_dirs, name, data):
     assert_same_rows(runs[name, data].result(), run_sql(EXPECTED_SQL[name], data_dirs[data]))
 
 
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_the_odd_rows_give_the_job_something_to_do(runs, name, data):
+    assert not runs[name, data].result().isEmpty()
+
+
 @on_both
 @pytest.mark.parametrize("name", MODELLED)
 def test_job_matches_its_model(runs, data_dirs, name, data):

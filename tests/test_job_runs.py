@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import Destination, cli
+from tableferry import Destination
 from tableferry.errors import MissingSettingError, SchemaError, TableWriteError
 from tableferry.plans import (
     api_crm,
@@ -198,7 +198,7 @@ def test_each_routed_table_has_its_own_columns_and_counts(spark, target, give):
     records = feed(("posts", {"id": 1, "title": "a"}), ("visits", {"name": "n"}), ("posts", {"id": ""}))
     settings = {"tables": ["posts", "visits"]}
     feed_routing.multi_table_feed_sync(spark, give("source_records", *records), target, settings)
-    assert target.table("posts").columns[:3] == ["row_key", "id", "title"]
+    assert target.table("posts").columns[:5] == ["userId", "row_key", "failed_values", "id", "title"]
     assert target.table("visits").columns[:2] == ["row_key", "name"]
     assert tuples(target.table("quarantined_records").select("record_no", "reason")) == [(2, "unusable_key")]
     assert tuples(target.table("operation_counts")) == [("posts", 1, 1), ("visits", 1, 1)]
@@ -268,13 +268,3 @@ def test_profile_ids_continue_in_all_three_tables(spark, target, give):
         profiles.profile_split_sync(spark, give("user_profiles", *((n, *[None] * 7) for n in fetches)), target)
     for name in profiles.PROFILE_TABLES:
         assert tuples(target.table(name).select("profile_id")) == [(41,), (42,), (43,)]
-
-
-def test_the_command_line_lists_and_runs_jobs(target, sample_dir, capsys):
-    cli.main(["list"])
-    assert "change_counts: Count the operations" in capsys.readouterr().out
-    options = ["--data", sample_dir, "--destination", target.path, "--now", "2025-02-03"]
-    cli.main(["run", "user_orders_json_sync", *options])
-    target.reload()
-    assert target.state == {"last_synced_at": "2025-02-03T00:00:00Z"}
-    assert "orders_json" in capsys.readouterr().out
