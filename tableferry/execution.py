@@ -72,10 +72,14 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Struc
     return spark.createDataFrame(table, fields)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """Count how large `rows` are as JSON text. Unlike the planner's estimate, this allows for filters and nesting."""
+    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure `rows` and mark them for broadcast if they fit; larger ones are joined by shuffle."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
 
 
 def folder_name(value: Column) -> Column:

@@ -1,7 +1,9 @@
-"""Primary keys for records that come without a usable one."""
+"""Checking primary keys, and making them for records that come without a usable one."""
 
 import json
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from tableferry.specs import quoted
 _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
 
+def lacks_key(key: Iterable[str]) -> Column:
+    """Whether any key column is null."""
+    return reduce(or_, map(F.isnull, key))
+
+
 def fallback_key(*candidates: Column) -> Column:
     """The first candidate that is neither null nor empty."""
     return F.coalesce(*map(non_empty, candidates))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.execution import materialize
 from tableferry.functions.text import snake_case
-from tableferry.specs import MAX_DECIMAL_DIGITS
+from tableferry.operators.lookups import join_lookup
+from tableferry.specs import MAX_DECIMAL_DIGITS, TableSpec
 
 # Per dialect, the source types that each destination type stands for. All others become STRING.
 SOURCE_TYPES = {
@@ -68,13 +69,13 @@ def discover_tables(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
     """One declaration per group of the `table` columns. Databases limit a table's width, which bounds a group.
 
     Returns:
-        `columns`, a list of structs of `name` and `type` in table order, and `key`, the names of the primary
-        key in key order.
+        `columns`, a list of structs of `name`, `type` and `lossless_type` in table order, and `key`, the names of
+        the primary key in key order.
     """
-    column = F.struct(F.col("column_name").alias("name"), F.col("column_type").alias("type")).alias("column")
+    column = F.struct(F.col("column_name").alias("name"), F.col("column_type").alias("type"), "lossless_type")
 
     def in_order_of(position: str) -> Column:
-        placed = F.when(F.isnotnull(position), F.struct(position, "column_id", column))
+        placed = F.when(F.isnotnull(position), F.struct(position, "column_id", column.alias("column")))
         return F.sort_array(F.collect_list(placed))["column"]
 
     return (
@@ -84,10 +85,16 @@ def discover_tables(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
     )
 
 
+def to_spec(name: str, declaration: Row) -> TableSpec:
+    """The table that a row of `discover_tables` declares. A decimal of unknown size is kept exact, as text."""
+    types = {column["name"]: column["lossless_type"] for column in declaration["columns"]}
+    columns = {column: "STRING" if declared == "DECIMAL" else declared for column, declared in types.items()}
+    return TableSpec(name, tuple(declaration["key"]), columns)
+
+
 def normalize_catalog_names(catalog: DataFrame, table: Sequence[str]) -> DataFrame:
     """Add `lower_name`, `snake_name`, and `collides`: whether another column of the table gets that too."""
     names = {"lower_name": F.lower("column_name"), "snake_name": snake_case(F.col("column_name"))}
     named, name = materialize(catalog.withColumns(names)), [*table, "snake_name"]
-    # Spark splits a hot join key only if the other side is not an aggregation on that same key.
     shared = materialize(named.groupBy(*name).count().where(F.col("count") > 1))
-    return named.join(shared, name, "left").withColumn("collides", F.isnotnull("count")).drop("count")
+    return join_lookup(named, shared, name, "left").withColumn("collides", F.isnotnull("count")).drop("count")

@@ -15,7 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.merge import lacks_key, require_complete_key
+from tableferry.functions.keys import lacks_key
+from tableferry.operators.merge import require_complete_key
 from tableferry.operators.quality import Screened, quarantine
 from tableferry.specs import DELETED, SYNCED_AT, TableSpec
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import broadcast_if_small, materialize
+from tableferry.operators.lookups import join_lookup
 
 CURSOR_SCHEMA = "state_key string, cursor_at timestamp, last_id bigint, page_token string"
 
@@ -26,20 +26,24 @@ def cursors_under(cursors: DataFrame, prefix: str, scope: str) -> DataFrame:
     return cursors.where(key.startswith(prefix)).select(name, "*").drop("state_key")
 
 
+def with_cursor(rows: DataFrame, cursors: DataFrame, prefix: str, scope: str, name: str) -> DataFrame:
+    """Add the time of each row's own cursor as the column `name`; null if its scope has none."""
+    times = cursors_under(cursors, prefix, scope).select(scope, F.col("cursor_at").alias(name))
+    return join_lookup(rows, times, scope, "left")
+
+
 def newer_than_cursor(rows: DataFrame, cursors: DataFrame, prefix: str, scope: str, time: str) -> DataFrame:
     """The rows whose time is strictly after their own scope's cursor. A scope without one has no bound."""
-    bounds = cursors_under(cursors, prefix, scope).select(scope, "cursor_at")
-    return _past_bound(rows.join(bounds, scope, "left"), time)
+    is_newer = F.coalesce(F.col(time) > F.col("cursor_at"), F.isnotnull(time))
+    return with_cursor(rows, cursors, prefix, scope, "cursor_at").where(is_newer).drop("cursor_at")
 
 
 def children_since(
     parents: DataFrame, children: DataFrame, cursors: DataFrame, prefix: str, parent_id: str, time: str
 ) -> DataFrame:
     """The children of these parents that are newer than their own parent's cursor."""
-    saved = cursors_under(cursors, prefix, parent_id).select(parent_id, "cursor_at")
-    # With the bounds settled first, the children take part in one plain join, where Spark can split a hot parent.
-    bounds = materialize(parents.select(parent_id).distinct().join(saved, parent_id, "left"))
-    return _past_bound(children.join(bounds, parent_id), time)
+    wanted = join_lookup(children, parents.select(parent_id).distinct(), parent_id, "semi")
+    return newer_than_cursor(wanted, cursors, prefix, parent_id, time)
 
 
 def backfill_new_tables(
@@ -49,12 +53,11 @@ def backfill_new_tables(
 
     Adds `read_from`, and `sync_mode`, which is `resume` or `backfill`.
     """
-    known = broadcast_if_small(cursors_under(cursors, prefix, table).select(table, "cursor_at"))
     start = {
         "read_from": F.coalesce("cursor_at", F.lit(initial_time)),
         "sync_mode": F.when(F.isnull("cursor_at"), "backfill").otherwise("resume"),
     }
-    started = records.join(known, table, "left").withColumns(start).drop("cursor_at")
+    started = with_cursor(records, cursors, prefix, table, "cursor_at").withColumns(start).drop("cursor_at")
     return started.where(F.col(time) > F.col("read_from"))
 
 
@@ -90,7 +93,3 @@ def save_tokens(cursors: DataFrame, rows: DataFrame, key: Column, token: Column)
     tokens = rows.select(key.alias("state_key"), F.struct(token.alias("token")).alias("_new"))
     page_token = F.when(F.isnull("_new"), F.col("page_token")).otherwise(F.col("_new.token"))
     return cursors.join(tokens, "state_key", "full").withColumn("page_token", page_token).drop("_new")
-
-
-def _past_bound(rows: DataFrame, time: str) -> DataFrame:
-    return rows.where(F.coalesce(F.col(time) > F.col("cursor_at"), F.isnotnull(time))).drop("cursor_at")

@@ -1,15 +1,49 @@
-"""Adding to each row what another table knows about it."""
+"""Adding to each row what another table knows about its key, however many rows share that key."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize, measured_bytes
+from tableferry.functions.keys import lacks_key
 from tableferry.operators.quality import Screened
 
+ROWS_PER_SALT = 500_000
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a lookup that has few rows per key, safe against hot keys in `rows`.
+
+    The lookup is measured and broadcast if it is small. Otherwise the keys of `rows` are counted, and each hot
+    one is salted into as many parts as it needs, with a copy of its lookup rows for each part.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    if measured_bytes(lookup) <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_parts"))
+    hot = broadcast_if_small(materialize(needed.where(F.col("_parts") > 1)))
+    parts, row_hash = F.coalesce("_parts", F.lit(1)), F.xxhash64(F.to_json(F.struct("*")))
+    # Null keys match nothing, so they can go anywhere.
+    salt = F.when(lacks_key(key), row_hash).otherwise(F.pmod(row_hash, parts))
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt)
+    copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies.drop("_parts"), [*key, "_salt"], how).drop("_parts", "_salt")
+
 
 def enrich(rows: DataFrame, lookup: DataFrame, on: str, reason: str) -> Screened:
     """Join rows to a lookup that has at most one row per key, and reject those that find none.
 
     Lookups chain: the accepted rows of one can carry the key of the next.
     """
-    unmatched = rows.join(lookup, on, "left_anti").withColumn("reason", F.lit(reason))
-    return Screened(rows.join(lookup, on), unmatched)
+    joined = materialize(join_lookup(rows, materialize(lookup.withColumn("_found", F.lit(True))), on, "left"))
+    unmatched = joined.where(F.isnull("_found")).select(*rows.columns, F.lit(reason).alias("reason"))
+    return Screened(joined.where("_found").drop("_found"), unmatched)

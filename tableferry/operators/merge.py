@@ -6,15 +6,14 @@ Deletes are soft: the row stays, keeps its values and has `_deleted` set.
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import IncompleteKeyError
-from tableferry.functions.keys import row_id
+from tableferry.functions.keys import lacks_key, row_id
+from tableferry.operators.lookups import join_lookup
 from tableferry.operators.schema import evolve
 from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec, quoted
 
@@ -29,11 +28,6 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregate
     return winners.select(*key, "_winner.*", *winners.columns[len(key) + 1 :])
 
 
-def lacks_key(key: Sequence[str]) -> Column:
-    """Whether any key column is null."""
-    return reduce(or_, map(F.isnull, key))
-
-
 def require_complete_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Refuse rows without the whole key: at once if a column is absent, and when they are read if it is null."""
     if absent := [name for name in key if name not in rows.columns]:
@@ -110,8 +104,7 @@ def resolve_keys(rows: DataFrame, selection: Column | DataFrame, key: Sequence[s
     """The full keys of the rows that a predicate selects, or that match a DataFrame of partial keys."""
     if isinstance(selection, Column):
         return rows.where(selection).select(*key)
-    # Spreading the result by the whole key keeps a hot partial key from staying in one task.
-    return rows.join(selection, selection.columns, "left_semi").select(*key).repartition(*key)
+    return join_lookup(rows, selection.distinct(), selection.columns, "semi").select(*key)
 
 
 def update_where(

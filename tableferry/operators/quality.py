@@ -1,8 +1,6 @@
 """Setting bad rows aside without stopping a sync, and reporting on what was loaded."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.execution import materialize, with_computed
+from tableferry.functions.keys import lacks_key
 from tableferry.specs import TableSpec
 
 
@@ -78,7 +77,7 @@ def audit_table(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> Dat
     per_key = rows.groupBy(*by, *spec.key).agg(
         F.count("*").alias("_rows"), *(F.count_if(found).alias(name) for name, found in findings.items())
     )
-    has_key, count = reduce(and_, map(F.isnotnull, spec.key)), F.col("_rows")
+    has_key, count = ~lacks_key(spec.key), F.col("_rows")
     return per_key.groupBy(*by).agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(has_key, 0).otherwise(count)).alias("null_key_rows"),

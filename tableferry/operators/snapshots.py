@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.execution import broadcast_if_small
+from tableferry.functions.keys import lacks_key
 from tableferry.operators.changes import DELETE, UPDATE, UPSERT
-from tableferry.operators.merge import lacks_key, latest, upsert
+from tableferry.operators.lookups import join_lookup
+from tableferry.operators.merge import latest, upsert
 from tableferry.operators.numbering import assign_ids
 from tableferry.specs import DELETED, SYNCED_AT
 
@@ -65,23 +66,19 @@ def diff_exports(
     """
     numbered = assign_ids(exports.select(taken_at).distinct(), [taken_at], "seq")
     following = numbered.select((F.col("seq") - 1).alias("seq"), F.col(taken_at).alias("_next_export"))
-    calendar = broadcast_if_small(numbered.join(following, "seq", "left"))
+    calendar = numbered.join(following, "seq", "left")
     keyed = exports.where(~lacks_key(key)).select(*key, taken_at, *compared, *order)
 
     # With repeats gone, a key has at most one row per export, which bounds the window.
     by_key = Window.partitionBy(*key).orderBy("seq")
     seq = F.col("seq")
     differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(by_key)), name) for name in compared)
-    sightings = (
-        latest(keyed, [*key, taken_at], order)
-        .join(calendar, taken_at)
-        .withColumns(
-            {
-                "_was_there": F.lag(seq).over(by_key).eqNullSafe(seq - 1),
-                "_stays": F.lead(seq).over(by_key).eqNullSafe(seq + 1),
-                "_differing": F.array_compact(F.array(*differing)),
-            }
-        )
+    sightings = join_lookup(latest(keyed, [*key, taken_at], order), calendar, taken_at).withColumns(
+        {
+            "_was_there": F.lag(seq).over(by_key).eqNullSafe(seq - 1),
+            "_stays": F.lead(seq).over(by_key).eqNullSafe(seq + 1),
+            "_differing": F.array_compact(F.array(*differing)),
+        }
     )
 
     arrival = F.when(~F.col("_was_there"), UPSERT).when(F.size("_differing") > 0, UPDATE)

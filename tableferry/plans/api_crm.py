@@ -9,7 +9,7 @@ from tableferry.destination import Destination
 from tableferry.execution import materialize, run_together
 from tableferry.loading import CURSOR_TABLE, commit_cursors, saved_cursors
 from tableferry.operators.cleaning import with_record_times
-from tableferry.operators.cursors import advance_cursors, children_since, cursors_under, newer_than_cursor, state_key
+from tableferry.operators.cursors import advance_cursors, children_since, newer_than_cursor, state_key, with_cursor
 from tableferry.operators.reshape import project
 from tableferry.sources import responses as api
 from tableferry.sources.tables import read_table
@@ -113,13 +113,8 @@ def company_department_sync(spark: SparkSession, data_dir: str, target: Destinat
         departments.select(state_key("departments/", "company_id"), "updated_at")
     )
     commit_cursors(target, advance_cursors(cursors, marks, F.col("key"), "updated_at"))
-
-    new_cursors = cursors_under(target.table(CURSOR_TABLE), "departments/", "company_id")
-    return (
-        target.rows(DEPARTMENTS)
-        .join(new_cursors, "company_id")
-        .select(*DEPARTMENTS.key, "department_name", "updated_at", F.col("cursor_at").alias("new_cursor"))
-    )
+    shown = target.rows(DEPARTMENTS).drop("created_at")
+    return with_cursor(shown, target.table(CURSOR_TABLE), "departments/", "company_id", "new_cursor")
 
 
 def _chained_records(responses: DataFrame, endpoint: api.Endpoint) -> DataFrame:

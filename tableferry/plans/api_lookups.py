@@ -13,8 +13,6 @@ from tableferry.functions.times import iso_instant
 from tableferry.loading import commit_cursors, saved_cursors, saved_instant
 from tableferry.operators.cursors import save_tokens, state_key
 from tableferry.operators.lookups import enrich
-from tableferry.operators.merge import latest
-from tableferry.operators.quality import first_broken_rule
 from tableferry.operators.reshape import flatten_rows, project, split_children
 from tableferry.sources import responses as api
 from tableferry.sources.tables import read_table
@@ -152,38 +150,33 @@ def zip_forecast_sync(
     """
     target = target or Destination(spark)
     responses = read_table(spark, data_dir, "api_responses")
-
-    def lookup(endpoint: str, data_type: str, key: str, **columns: Column) -> DataFrame:
-        documents = api.read_documents(responses, endpoint, data_type)
-        return project(documents, {key: "scope_id", **columns}).select(key, *columns)
-
-    places = lookup("zip_places", _PLACES, "zip_code", place=F.get("document.places", 0))
-    points = lookup("points", _POINT, "point", forecast_url=F.col("document.properties.forecast"))
-    forecasts = materialize(lookup("forecast", _FORECAST, "forecast_url", periods=F.col("document.properties.periods")))
-    codes = materialize(
-        api.first_requests(responses, "zip_places")
-        .select(F.col("scope_id").alias("zip_code"))
-        .join(places, "zip_code", "left")
-        .withColumn("point", F.concat("place.latitude", F.lit(","), "place.longitude"))
-        .join(points, "point", "left")
-        .select("*", "place.*")
-        .withColumnRenamed("place name", "place_name")
-    )
-
-    period = {
+    asked = api.first_requests(responses, "zip_places").select(F.col("scope_id").alias("zip_code"))
+    places = _lookup(responses, "zip_places", _PLACES, "zip_code", place=F.get("document.places", 0))
+    points = _lookup(responses, "points", _POINT, "point", forecast_url=F.col("document.properties.forecast"))
+    forecasts = _lookup(responses, "forecast", _FORECAST, "forecast_url", periods=F.col("document.properties.periods"))
+
+    placed = enrich(asked, places, "zip_code", reason="no_place")
+    codes = placed.accepted.select("zip_code", "place.*").withColumnRenamed("place name", "place_name")
+    point = F.concat("latitude", F.lit(","), "longitude")
+    located = enrich(codes.withColumn("point", point), points, "point", reason="no_point")
+    covered = enrich(located.accepted, forecasts, "forecast_url", reason="no_forecast")
+
+    columns = {
         "start_time": iso_instant(F.col("startTime")),
         "end_time": iso_instant(F.col("endTime")),
         "short_forecast": "shortForecast",
     }
-    periods = project(flatten_rows(forecasts, "periods"), period)
+    periods = project(flatten_rows(covered.accepted, "periods"), columns)
     due = periods.where(F.col("start_time") >= (saved_instant(target, "forecast_cursor") or start))
-    per_forecast = latest(due, ["forecast_url", "start_time"], ["record_index"])
-    target.upsert(ZIP_CODES, codes.dropna(subset="place"))
-    target.upsert(FORECASTS, codes.join(per_forecast, "forecast_url"))
-    failed_step = first_broken_rule(
-        {"no_place": F.isnull("point"), "no_point": F.isnull("forecast_url"), "no_forecast": F.lit(True)}
-    )
-    failed = codes.join(forecasts, "forecast_url", "left_anti").select("zip_code", failed_step.alias("reason"))
-    target.replace("failed_lookups", failed)
+    target.upsert(ZIP_CODES, codes)
+    target.upsert(FORECASTS, due, order=["record_index"])
+    failures = (step.rejected.select("zip_code", "reason") for step in (placed, located, covered))
+    target.replace("failed_lookups", reduce(DataFrame.union, failures))
     target.commit(forecast_cursor=target.now)
     return target.rows(FORECASTS)
+
+
+def _lookup(responses: DataFrame, endpoint: str, data_type: str, key: str, **values: Column) -> DataFrame:
+    """What an endpoint answers for each `key`, leaving out the answers that lack one of the values."""
+    documents = api.read_documents(responses, endpoint, data_type)
+    return project(documents, {key: "scope_id", **values}).select(key, *values).dropna()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.execution import with_computed
 from tableferry.functions.json_text import read_json
+from tableferry.functions.keys import lacks_key
 from tableferry.functions.times import parse_date
 from tableferry.operators.incremental import date_range, lookback
-from tableferry.operators.merge import lacks_key
 from tableferry.operators.quality import load_summary, quarantine
 from tableferry.operators.reshape import project
 from tableferry.sources import responses as api

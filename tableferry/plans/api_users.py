@@ -8,7 +8,14 @@ from tableferry.execution import materialize, with_computed
 from tableferry.functions.json_text import read_json
 from tableferry.loading import CURSOR_TABLE, commit_cursors, saved_cursors
 from tableferry.operators.cleaning import with_record_times
-from tableferry.operators.cursors import advance_cursors, cursors_under, newer_than_cursor, save_tokens, state_key
+from tableferry.operators.cursors import (
+    advance_cursors,
+    cursors_under,
+    newer_than_cursor,
+    save_tokens,
+    state_key,
+    with_cursor,
+)
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import first_broken_rule, quarantine
 from tableferry.sources import responses as api
@@ -97,10 +104,8 @@ def timestamp_user_sync(spark: SparkSession, data_dir: str, target: Destination
     target.upsert(USERS, newer_than_cursor(newest, cursors, prefix, "scope_id", "updated_at"))
     users = target.rows(USERS)
     commit_cursors(target, advance_cursors(cursors, users, state_key(prefix, "scope_id"), "updated_at"))
-
-    return users.join(cursors_under(target.table(CURSOR_TABLE), prefix, "scope_id"), "scope_id").select(
-        *USERS.key, "name", "email", "updated_at", F.col("cursor_at").alias("new_cursor")
-    )
+    shown = users.select(*USERS.key, "name", "email", "updated_at")
+    return with_cursor(shown, target.table(CURSOR_TABLE), prefix, "scope_id", "new_cursor")
 
 
 def validated_user_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:

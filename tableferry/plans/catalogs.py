@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.errors import require_settings
 from tableferry.operators.catalog import discover_tables, map_source_types, normalize_catalog_names
+from tableferry.operators.lookups import join_lookup
 from tableferry.sources.tables import read_table
 
 SCHEMA = ("database_name", "schema_name")
@@ -81,7 +82,7 @@ def column_name_normalize(spark: SparkSession, data_dir: str, target: Destinatio
     catalog = read_table(spark, data_dir, "catalog_columns").select(*TABLE, "column_id", "column_name")
     names = normalize_catalog_names(catalog, TABLE)
     target.replace("refused_tables", names.where("collides").select(*TABLE).distinct())
-    renamable = names.join(target.table("refused_tables"), list(TABLE), "left_anti")
+    renamable = join_lookup(names, target.table("refused_tables"), TABLE, "anti")
     target.replace("column_renames", renamable.select(*TABLE, "column_name", "snake_name"))
     target.commit()
     return names.select("column_id", "lower_name", "snake_name", "collides")

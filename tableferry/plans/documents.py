@@ -14,16 +14,21 @@ from tableferry.specs import TableSpec
 DOCUMENTS = TableSpec("documents", key=("file_key",))
 
 
-def sync_pdf_folder(folder: str, target: Destination, decoder: Decoder = decode_plain_pdf) -> DataFrame:
+def sync_pdf_folder(
+    folder: str, target: Destination, decoder: Decoder = decode_plain_pdf, max_tasks: int | None = None
+) -> DataFrame:
     """Decode the PDF files that changed since the last run, in parallel, into the table `documents`.
 
     That table is what `invoices.sync_invoices` takes. A file that fails is listed in `skipped_documents` with its
-    error, and does not stop the others.
+    error, and does not stop the others. Spark gives a task only a few dozen files, so set `max_tasks` for a
+    folder of very many small ones.
 
     Returns:
         One row per stored page: `file_key`, `page_no` from 1, its `text`, and its `tables` as JSON.
     """
     files = new_files(read_folder(target.spark, folder), ".pdf", saved_instant(target, "documents_cursor"))
+    if max_tasks:
+        files = files.coalesce(max_tasks)
     decoded = stage(decode_documents(files.withColumnRenamed("object_key", "file_key"), decoder))
     target.upsert(DOCUMENTS, decoded.where(F.isnull("error")).drop("error"))
     target.quarantine("skipped_documents", decoded.dropna(subset="error").drop("page_texts"))

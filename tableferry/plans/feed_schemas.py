@@ -11,6 +11,7 @@ from tableferry.functions.numbers import json_number
 from tableferry.loading import infer_and_upsert, route_tables, saved_layout, upsert_inferred
 from tableferry.operators.incremental import since_cursor
 from tableferry.operators.inference import infer_columns, leading_columns, member_values, widening_history
+from tableferry.operators.lookups import join_lookup
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import quarantine
 from tableferry.sources.feed import FEED_ORDER, NOT_AN_OBJECT, as_rejects, records_of, with_cells, with_record
@@ -106,8 +107,9 @@ def schema_change_sync(spark: SparkSession, data_dir: str, target: Destination |
 
     values = saved_layout(target, READINGS.name).gather(target.table(READINGS.name), READINGS.key)
     final_type = narrowest_type_name(F.bit_or("kinds")).alias("column_type")
+    types = target.table("reading_columns").groupBy("column_name").agg(final_type)
     number = json_number(F.col("text"))
-    return values.join(target.table("reading_columns").groupBy("column_name").agg(final_type), "column_name").select(
+    return join_lookup(values, types, "column_name").select(
         "id",
         "column_name",
         "column_type",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
+from tableferry.functions.keys import lacks_key
 from tableferry.loading import saved_instant
 from tableferry.operators import merge, snapshots
 from tableferry.operators.cleaning import replace_nan
@@ -118,7 +119,7 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screen(exports: DataFrame) -> Screened:
-    return quarantine(exports, {"incomplete_key": merge.lacks_key(KEY)})
+    return quarantine(exports, {"incomplete_key": lacks_key(KEY)})
 
 
 def _load(spark: SparkSession, data_dir: str, target: Destination) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
 from tableferry.operators.incremental import since_cursor
+from tableferry.operators.lookups import join_lookup
 from tableferry.operators.merge import latest
 from tableferry.operators.numbering import assign_ids
 from tableferry.operators.reshape import flatten_rows, nest_as_json, split_children, split_columns
@@ -72,10 +73,10 @@ def user_orders_child_table_sync(
     target.upsert(USERS, users, order=FETCH_ORDER)
     target.upsert(ORDERS, children["order_list"].dropna(subset="order_id"), order=LIST_ORDER)
     target.commit(last_synced_at=target.now)
-    # Not one left join: Spark can split a hot key on either side of an inner join, but only on the left of that.
+    # A left join from the parents would put all of a busy user's orders into one task.
     users, orders = target.rows(USERS), target.rows(ORDERS)
     childless = users.join(orders.select("user_id").distinct(), "user_id", "left_anti")
-    joined = orders.join(users, "user_id").unionByName(childless, allowMissingColumns=True)
+    joined = join_lookup(orders, users, "user_id").unionByName(childless, allowMissingColumns=True)
     return joined.select(*USER_ORDERS.columns)
 
 

@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import with_computed
+from tableferry.functions.binding import evaluated_once
 from tableferry.operators.quality import quarantine
 from tableferry.specs import quoted
 
 # Which of several rows with one key is the newest.
 FILE_ORDER = ("last_modified", "object_key", "row_no")
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+_ROWS_PER_BLOCK = 1000
 
 # A non-empty row, and a cell with the comma after it. Possessive loops match in constant stack space.
 _ROW = r'(?:[^"\r\n]++|"[^"]*+")++'
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 class ParsedCsv(NamedTuple):
@@ -55,33 +57,33 @@ def table_of(object_key: Column) -> Column:
     return F.regexp_extract(F.substring_index(object_key, "/", -1), r"(?s)\A(.*)\.csv\z", 1)
 
 
-def parse_csv_files(files: DataFrame, key: Column | str, key_may_be_empty: bool = False) -> ParsedCsv:
+def parse_csv_files(
+    files: DataFrame, key: Column | str, key_may_be_empty: bool = False, large_file_bytes: int = LARGE_FILE_BYTES
+) -> ParsedCsv:
     """Parse the `content` of files, ignoring a byte order mark and empty lines.
 
     Args:
-        files: One row per file.
+        files: One row per `object_key`.
         key: The name of the column that a file must have, which may depend on the file.
         key_may_be_empty: Whether to keep rows that have nothing in that column.
+        large_file_bytes: The size above which a file's rows are shared out among tasks.
     """
-    key, raw = F.lit(key), F.col("content").cast("string")
-    text = F.regexp_replace(raw, _BYTE_ORDER_MARK, "")
-    header, values = F.col("header"), F.col("_values")
+    key, header, values = F.lit(key), F.col("header"), F.col("_values")
+    carried = [name for name in files.columns if name != "content"]
     usable, skipped = quarantine(
-        with_computed(files, "header", _cells(F.regexp_extract(text, _ROW, 0))),
+        with_computed(files, "header", evaluated_once(F.regexp_extract(_text(), _ROW, 0), _cells)),
         {
-            "invalid_utf8": ~F.is_valid_utf8(raw),
+            "invalid_utf8": ~F.is_valid_utf8(_text()),
             "empty_file": header == F.array(F.lit("")),
             "missing_key_column": ~F.array_contains(header, key),
             "repeated_column": F.size(F.array_distinct(header)) < F.size(header),
         },
     )
 
-    carried = [name for name in files.columns if name != "content"]
-    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_ROW), 0)).alias("row_no", "raw_row")
-    lines = usable.select(*carried, "header", numbered).where(F.col("row_no") > 0)
     rules = {"wrong_cell_count": F.size(values) != F.size(header)}
     if not key_may_be_empty:
         rules["empty_key"] = F.get(values, F.array_position(header, key).cast("int") - 1) == ""
+    lines = _data_rows(usable, large_file_bytes)
     rows, rejected = quarantine(with_computed(lines, "_values", _cells(F.col("raw_row"))), rules)
     return ParsedCsv(
         rows.select(*carried, "row_no", F.map_from_arrays(header, values).alias("fields")),
@@ -95,6 +97,30 @@ def pick_fields(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*FILE_ORDER, *(f"fields.{quoted(name)}" for name in names))
 
 
+def _text() -> Column:
+    raw = F.col("content").cast("string")
+    return F.when(raw.startswith("\N{BYTE ORDER MARK}"), F.substr(raw, F.lit(2))).otherwise(raw)
+
+
+def _data_rows(files: DataFrame, large_file_bytes: int) -> DataFrame:
+    """Replace `content` by each `raw_row` after the header, with its `row_no`.
+
+    Only a scan from the start of a file can tell which line breaks are inside quotes. For a large file that scan
+    does no more than cut it into blocks of whole rows, which are then spread over all tasks.
+    """
+    carried = [name for name in files.columns if name != "content"]
+    is_large, text = F.length("content") > large_file_bytes, _text()
+    cut = F.regexp_extract_all(text, F.lit(rf"(?:{_ROW}[\r\n]*+){{1,{_ROWS_PER_BLOCK}}}+"), 0)
+    large = files.where(is_large).select(*carried, F.posexplode(cut).alias("block_no", "block"))
+    small = files.where(~is_large).select(*carried, F.lit(0).alias("block_no"), text.alias("block"))
+    return (
+        small.union(large.repartition("object_key", "block_no"))
+        .select("*", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "raw_row"))
+        .select(*carried, (F.col("block_no") * _ROWS_PER_BLOCK + F.col("place")).alias("row_no"), "raw_row")
+        .where(F.col("row_no") > 0)
+    )
+
+
 def _cells(row: Column) -> Column:
     def unquoted(cell: Column) -> Column:
         inner = cell.substr(F.lit(2), F.length(cell) - 2)

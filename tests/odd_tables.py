@@ -5,6 +5,7 @@ All names, addresses, invoices and corrupted documents here are made up for the
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import timedelta
@@ -205,7 +206,7 @@ class OddTables:
             return self.record(data=self.records(6, updatedAt=INSTANTS, **members))
 
         def places():
-            return self.records(6, latitude=tokens[1:], longitude=("1", "2"), **{"place name": TEXTS})
+            return self.records(6, latitude=tokens, longitude=tokens, **{"place name": TEXTS})
 
         def items():
             return self.records(url=urls, name=TEXTS, edited=INSTANTS, links=self.texts())
@@ -230,9 +231,10 @@ class OddTables:
         for token in tokens[:2]:
             for url in urls:
                 yield "creature_detail", url, token, creature
-                yield "forecast", url, token, lambda: {"properties": self.record(periods=periods())}
-            for point in ("1,1", "1,2", "2,1", "2,2", "3,1", "3,2", "4,1"):
-                yield "points", point, token, lambda: {"properties": self.record(forecast=urls)}
+            for grid in KEYS:
+                yield "forecast", grid, token, lambda: {"properties": self.record(periods=periods())}
+            for point in itertools.product(tokens, tokens):
+                yield "points", ",".join(point), token, lambda: {"properties": self.record(forecast=KEYS)}
             for zip_code in range(40):
                 yield "zip_places", f"{zip_code:05d}", token, lambda: self.record(places=places())
 

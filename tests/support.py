@@ -66,13 +66,18 @@ def run_sql(sql, data_dir):
 
 def assert_same_rows(frame, expected):
     """Check that a DataFrame has exactly the rows of a list of dicts, in any order."""
-    actual, wanted = (Counter(map(_comparable, rows)) for rows in (dicts(frame), expected))
+    actual, wanted = row_counts(dicts(frame)), row_counts(expected)
     unexpected, absent = sorted(actual - wanted), sorted(wanted - actual)
     assert not (unexpected or absent), (
         f"{len(unexpected)} unexpected rows, such as {unexpected[:2]}\n{len(absent)} absent, such as {absent[:2]}"
     )
 
 
+def row_counts(rows):
+    """Dicts as a multiset that can be compared."""
+    return Counter(map(_comparable, rows))
+
+
 def _comparable(row):
     values = dict(sorted(row.items()))
     for name, value in values.items():

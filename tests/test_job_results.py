@@ -12,7 +12,7 @@ import pytest
 
 from tableferry import Destination, plans
 from tests import models
-from tests.support import assert_same_rows, dicts, read_rows, run_sql
+from tests.support import assert_same_rows, dicts, read_rows, row_counts, run_sql
 
 JOBS = plans.find_jobs()
 WRITING_JOBS = {name for name, job in JOBS.items() if "target" in inspect.signature(job).parameters}
@@ -40,23 +40,35 @@ def data_dirs(sample_dir, odd_dir):
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dirs):
     """A future for each job run that the selected tests need. Running a few at a time keeps Spark busy."""
+    pool, futures, targets = ThreadPoolExecutor(4), {}, {}
 
     def run(name, data):
-        if data != "twice":
+        if name not in WRITING_JOBS:
             return JOBS[name](spark, data_dirs[data])
-        target, snapshots = Destination(spark), []
-        for _ in range(2):
-            JOBS[name](spark, data_dirs["sample"], target)
-            snapshots.append({table: target.table(table) for table in set(target.table_names) - PER_RUN_TABLES})
-        return snapshots
+        targets[name, data] = Destination(spark)
+        return JOBS[name](spark, data_dirs[data], targets[name, data])
+
+    def run_again(name, _):
+        futures[name, "sample"].result()
+        target = targets[name, "sample"]
+        before = stored_tables(target)
+        JOBS[name](spark, data_dirs["sample"], target)
+        return before, stored_tables(target)
 
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
-    needed = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {pair: pool.submit(run, *pair) for pair in dict.fromkeys(needed)}
+    for name, data in ((item.callspec.params["name"], item.callspec.params["data"]) for item in selected):
+        for step in ("sample", "again") if data == "again" else (data,):
+            if (name, step) not in futures:
+                futures[name, step] = pool.submit(run_again if step == "again" else run, name, step)
+    yield futures
     pool.shutdown(cancel_futures=True)
 
 
+def stored_tables(target):
+    names = set(target.table_names) - PER_RUN_TABLES
+    return {name: row_counts(dicts(target.table(name).drop(*PER_RUN_COLUMNS))) for name in names}
+
+
 def test_every_job_has_a_check():
     checked_by_property = {"keyless_note_sync", "replica_lag_quantiles", "feed_field_cardinality"}
     assert set(JOBS) == {*EXPECTED_SQL, *MODELLED, *checked_by_property}
@@ -124,10 +136,8 @@ def test_cardinalities_are_near_the_true_ones(runs, data_dirs, name, data):
         assert fields[field]["approx_distinct"] == pytest.approx(len(set(texts)), rel=0.03)
 
 
-@pytest.mark.parametrize("data", ["twice"])
+@pytest.mark.parametrize("data", ["again"])
 @pytest.mark.parametrize("name", sorted(WRITING_JOBS - STARTS_OVER))
 def test_a_second_run_changes_no_table(runs, name, data):
-    first, second = runs[name, data].result()
-    assert first.keys() == second.keys()
-    for table, rows in first.items():
-        assert_same_rows(second[table].drop(*PER_RUN_COLUMNS), dicts(rows.drop(*PER_RUN_COLUMNS)))
+    before, after = runs[name, data].result()
+    assert after == before

@@ -4,18 +4,21 @@ All records here are made up for the tests.
 """
 
 import json
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import Destination
+from tableferry import Destination, TableSpec
 from tableferry.errors import MissingSettingError, SchemaError, TableWriteError
+from tableferry.operators.catalog import to_spec
 from tableferry.plans import (
     api_crm,
     api_lookups,
     api_users,
     backfills,
     catalogs,
+    customers,
     feed_nested,
     feed_records,
     feed_routing,
@@ -27,6 +30,8 @@ from tableferry.plans import (
     web_pages,
 )
 from tableferry.plans.backfills_sql import PRIORITY_FIRST_SYNC_SQL, TIME_WINDOW_SYNC_SQL
+from tableferry.plans.customers_sql import HISTORY_MODE_SYNC_SQL, KEY_BASED_REPLICATION_SQL, REPLAY_WINDOW_SYNC_SQL
+from tableferry.plans.feed_sql import SCHEMA_CHANGE_SYNC_SQL
 from tableferry.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, run_sql, tuples, utc, write_rows
 
@@ -109,20 +114,31 @@ def test_a_key_that_leaves_and_returns_between_runs(spark, tmp_path, give):
     assert tuples(sightings) == [(1, 1, JANUARY, MARCH, 2, 3), (2, 1, FEBRUARY, FEBRUARY, 1, 2)]
 
 
-def test_time_windows_resume_after_a_crash_between_data_and_state(spark, target, sample_dir, monkeypatch):
-    def crash_at_third_window(**state):
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(backfills.time_window_sync, TIME_WINDOW_SYNC_SQL, id="windows"),
+        pytest.param(customers.key_based_replication, KEY_BASED_REPLICATION_SQL, id="time cursor"),
+        pytest.param(customers.history_mode_sync, HISTORY_MODE_SYNC_SQL, id="history"),
+        pytest.param(customers.replay_window_sync, REPLAY_WINDOW_SYNC_SQL, id="replay"),
+        pytest.param(feed_schemas.schema_change_sync, SCHEMA_CHANGE_SYNC_SQL, id="widening"),
+    ],
+)
+def test_a_job_resumes_after_a_crash_between_data_and_state(spark, target, sample_dir, monkeypatch, job, sql):
+    commits = count(1)
+
+    def crash_at_third_commit(*summaries, **state):
         target.flush()
-        if state["window_end"] > utc(2024, 8, 1):
+        if next(commits) == 3:
             raise InterruptedError
-        Destination.commit(target, **state)
+        Destination.commit(target, *summaries, **state)
 
-    monkeypatch.setattr(target, "commit", crash_at_third_window)
+    monkeypatch.setattr(target, "commit", crash_at_third_commit)
     with pytest.raises(InterruptedError):
-        backfills.time_window_sync(spark, sample_dir, target)
+        job(spark, sample_dir, target)
     restarted = Destination(spark, target.path)
-    assert restarted.state == {"window_end": "2024-07-31T00:00:00Z"}
-    windows = backfills.time_window_sync(spark, sample_dir, restarted)
-    assert_same_rows(windows, run_sql(TIME_WINDOW_SYNC_SQL, sample_dir))
+    assert restarted.state
+    assert_same_rows(job(spark, sample_dir, restarted), run_sql(sql, sample_dir))
 
 
 def test_recent_rows_come_first_and_the_backfill_resumes(spark, target, odd_dir):
@@ -248,6 +264,16 @@ def test_a_table_with_colliding_names_gets_no_renames(spark, target, give):
     assert tuples(target.table("refused_tables")) == [("db", "s", "clash")]
 
 
+def test_a_discovered_table_can_be_declared_for_a_later_sync(spark, target, give):
+    columns = [("updated_at", 3, "DateTime2", None, None, None), ("id", 1, "int", 10, 0, 1)]
+    columns.append(("total", 2, "money", 19, 4, None))
+    rows = [(n, "db", "sqlserver", "dbo", "orders", "BASE TABLE", *column) for n, column in enumerate(columns)]
+    catalogs.history_table_discovery(spark, give("catalog_columns", *rows), target)
+    (declaration,) = target.table("table_declarations").collect()
+    types = {"id": "INT", "total": "DECIMAL(19,4)", "updated_at": "NAIVE_DATETIME"}
+    assert to_spec(declaration["destination"], declaration) == TableSpec("dbo_orders", ("id", "updated_at"), types)
+
+
 def test_a_second_invoice_run_reads_only_newer_files(spark, target, give):
     invoices.invoice_sync(spark, give("invoice_files", ("a.pdf", FEBRUARY, ["Invoice No 1"])), target)
     files = [("late.pdf", JANUARY, ["Invoice No 2"]), ("b.pdf", MARCH, ["Invoice No 3"]), ("c.pdf", MARCH, None)]

@@ -1,5 +1,6 @@
 """The parts that matter on large or skewed data: split groups, long chains, pushdown and plan shape."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow as pa
@@ -12,9 +13,11 @@ from tableferry.operators import incremental
 from tableferry.operators.chains import walk_chains
 from tableferry.operators.changes import apply_changes
 from tableferry.operators.extract import extract_changes
+from tableferry.operators.lookups import join_lookup
 from tableferry.operators.numbering import assign_ids
 from tableferry.plans import api_audits, csv_loads, feed_schemas, invoices
 from tableferry.plans.products import PRODUCTS
+from tableferry.sources.csv_files import parse_csv_files
 from tableferry.sources.tables import read_table
 from tests.support import plan_of, tuples, utc
 
@@ -85,6 +88,16 @@ def test_a_hot_shard_is_numbered_the_same_whether_or_not_it_is_split(spark, spli
     assert (len({task for shard, _, _, task in emitted if shard == "hot"}) > 1) == split_shards
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_large_csv_file_is_shared_out_with_its_rows_and_their_order_intact(spark):
+    content = "\N{BYTE ORDER MARK}id,note\n" + "".join(f'{n},"a\n""{n}"""\r\n\n' for n in range(1, 5001))
+    files = local_rows(spark, [("big.csv", content.encode())], "object_key string, content binary")
+    rows = parse_csv_files(files, "id", large_file_bytes=100).rows
+    parsed = tuples(rows.select("row_no", "fields.id", "fields.note", F.spark_partition_id()))
+    assert [row[:3] for row in parsed] == [(n, str(n), f'a\n"{n}"') for n in range(1, 5001)]
+    assert len({task for *_, task in parsed}) > 1
+
+
 def test_slices_cover_their_period_exactly_once(spark):
     start, end, step = utc(2024, 1, 1), utc(2024, 1, 8), timedelta(days=3)
     forwards = incremental.time_slices(start, end, step)
@@ -102,6 +115,18 @@ def test_only_a_measured_small_side_is_broadcast(spark):
     assert "BroadcastHashJoin" not in plan_of(spark.range(500).join(broadcast_if_small(rows, limit_bytes=50), "id"))
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(spark, how):
+    key = F.expr("CASE WHEN id < 300 THEN 0 WHEN id < 600 THEN 1 WHEN id < 900 THEN NULL ELSE id END")
+    rows = spark.range(1000).withColumn("key", key)
+    lookup = spark.range(0, 1000, 2).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("value"))
+    salted = join_lookup(rows, lookup, "key", how, broadcast_bytes=0, rows_per_salt=10)
+    assert tuples(salted) == tuples(rows.join(lookup, "key", how))
+    per_task = Counter(task for (task,) in tuples(salted.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_a_keyset_cursor_reaches_the_scan(spark, sample_dir):
     cursor = incremental.TimeCursor("updated_at", ("customer_id",))
     unread = cursor.unread({"updated_at": "2024-07-01T00:00:00Z", "customer_id": 7})
@@ -117,14 +142,17 @@ def test_changes_are_reduced_before_their_only_shuffle(spark, sample_dir):
     assert "Window" not in plan and "NestedLoop" not in plan
 
 
-@pytest.mark.parametrize(
-    "job",
-    [api_audits.envelope_records, csv_loads.csv_json_cells, invoices.invoice_dates, invoices.invoice_labelled_totals],
-)
+@pytest.mark.parametrize("job", [api_audits.envelope_records, invoices.invoice_dates, invoices.invoice_labelled_totals])
 def test_parsing_needs_neither_python_nor_a_shuffle(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_csv_parsing_needs_no_python_and_shuffles_only_the_blocks_of_large_files(spark, sample_dir):
+    plan = plan_of(csv_loads.csv_json_cells(spark, sample_dir))
+    (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "Python" not in plan and "block_no" in shuffle
+
+
 def test_filters_on_a_parsed_document_do_not_parse_it_again(spark, sample_dir):
     assert plan_of(feed_schemas.schema_widening_history(spark, sample_dir)).count("parseJson") == 1
