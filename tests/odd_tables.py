@@ -168,6 +168,7 @@ class OddTables:
         tokens = ("", "1", "2", "3", "4")
         links = (*tokens[1:] * 3, "")
         numbers = (0, 1, 1, 2, 3, 4)
+        codes = (*KEYS, *(f"{code:05d}" for code in range(40)))
         urls = tuple(f"https://api.example/x/{end}" for end in ("1", "2/", "03//", "x", "", "9" * 19, "4", "5"))
 
         def users():
@@ -203,7 +204,7 @@ class OddTables:
             return self.records(symbol=KEYS[:3], date=days, open=NUMBERS, close=NUMBERS, volume=WHOLES)
 
         def listing(**members):
-            return self.record(data=self.records(6, updatedAt=INSTANTS, **members))
+            return self.record(data=self.records(6, updatedAt=INSTANTS, department_name=TEXTS, **members))
 
         def places():
             return self.records(6, latitude=tokens, longitude=tokens, **{"place name": TEXTS})
@@ -220,8 +221,6 @@ class OddTables:
             "crm_companies": lambda: has_more("offset", companies=self.records(companyId=WHOLES)),
             "collection_root": lambda: self.record(**dict.fromkeys(("ships", "Ships", "", "a/b é"), tokens[1:])),
             "collection_page": lambda: self.record(next=links, results=items()),
-            "companies": lambda: listing(company_id=KEYS),
-            "departments": lambda: listing(department_id=KEYS[:3], company_id=KEYS, department_name=TEXTS),
             "creature_list": lambda: self.record(results=self.records(url=urls[:-1])),
             "prices": lambda: self.record(data=prices()),
             "rates": lambda: self.records(date=DAYS, base=KEYS, quote=KEYS[:2], rate=NUMBERS),
@@ -235,8 +234,10 @@ class OddTables:
                 yield "forecast", grid, token, lambda: {"properties": self.record(periods=periods())}
             for point in itertools.product(tokens, tokens):
                 yield "points", ",".join(point), token, lambda: {"properties": self.record(forecast=KEYS)}
-            for zip_code in range(40):
-                yield "zip_places", f"{zip_code:05d}", token, lambda: self.record(places=places())
+            for code in codes:
+                yield "zip_places", code, token, lambda: self.record(places=places())
+                yield "companies", code, token, lambda: listing(company_id=codes)
+                yield "departments", code, token, lambda: listing(department_id=KEYS[:3], company_id=codes)
 
     def source_records(self):
         def registry():
