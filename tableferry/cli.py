@@ -18,8 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(sorted(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name}({', '.join(_defaults(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(_summary(jobs[name]) for name in sorted(jobs)))
         return
 
     job = jobs[options.job]
@@ -50,6 +49,10 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(job: Job) -> str:
+    return f"{job.__name__}({', '.join(_defaults(job))})\n    {inspect.getdoc(job).splitlines()[0]}"
+
+
 def _defaults(job: Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.items()
     return {name: one.default for name, one in parameters if one.default is not one.empty and name != "target"}
@@ -73,6 +76,8 @@ def _like(default: Any, value: Any) -> Any:
             return timedelta(seconds=value)
         case tuple():
             return tuple(_like(default[0], item) for item in (value if isinstance(value, list) else [value]))
+        case int() | str() | dict() if not isinstance(value, type(default)):
+            raise TypeError(f"expected a value like {default!r}, not {value!r}")
     return value
 
 

@@ -226,7 +226,7 @@ class OddTables:
             "rates": lambda: self.records(date=DAYS, base=KEYS, quote=KEYS[:2], rate=NUMBERS),
         }
         for endpoint, make_body in paged.items():
-            yield from ((endpoint, scope, token, make_body) for scope in KEYS for token in tokens)
+            yield from ((endpoint, scope, token, make_body) for scope in codes for token in tokens)
         for token in tokens[:2]:
             for url in urls:
                 yield "creature_detail", url, token, creature

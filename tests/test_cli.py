@@ -27,7 +27,11 @@ def test_settings_take_the_types_of_their_defaults(target, sample_dir):
 
 @pytest.mark.parametrize(
     ("options", "complaint"),
-    [(["--settings", '{"pages": 2}'], "has no setting pages"), (["--destination", "anywhere"], "only reads")],
+    [
+        (["--settings", '{"pages": 2}'], "has no setting pages"),
+        (["--settings", '{"size": "ten"}'], "expected a value like 25"),
+        (["--destination", "anywhere"], "only reads"),
+    ],
 )
 def test_options_that_a_job_does_not_take_are_refused(sample_dir, capsys, options, complaint):
     with pytest.raises(SystemExit):
