@@ -54,9 +54,7 @@ def upsert(target: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> Dat
     return rows.unionByName(target.join(rows.select(*key), list(key), "left_anti"))
 
 
-def upsert_if_newer(
-    target: DataFrame | None, rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def upsert_if_newer(target: DataFrame | None, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Upsert into a table that stores its `order` columns, so that a late row never replaces a newer one."""
     return latest(rows if target is None else rows.unionByName(target), key, order)
 
@@ -72,9 +70,11 @@ def keyless_upsert(target: DataFrame | None, rows: DataFrame) -> DataFrame:
 
     if target is None:
         return identified(rows).dropDuplicates([ROW_ID])
-    # Stored ids are computed again, because widening a column changes the text that is hashed.
-    target, rows = map(identified, evolve(target, rows))
-    return upsert(target, rows.dropDuplicates([ROW_ID]), [ROW_ID])
+    evolved, rows = evolve(target, rows)
+    if not set(target.dtypes) <= set(evolved.dtypes):
+        # Widening a column changes the text that is hashed.
+        evolved = identified(evolved)
+    return upsert(evolved, identified(rows).dropDuplicates([ROW_ID]), [ROW_ID])
 
 
 def keep_history(spec: TableSpec, version: str) -> TableSpec:

@@ -44,9 +44,7 @@ def nest_as_json(rows: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     )
 
 
-def split_columns(
-    rows: DataFrame, key: Sequence[str], groups: Mapping[str, Sequence[str]]
-) -> dict[str, DataFrame]:
+def split_columns(rows: DataFrame, key: Sequence[str], groups: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     """Split rows into one table per group of columns, all sharing the key."""
     return {name: rows.select(*key, *columns) for name, columns in groups.items()}
 

@@ -103,9 +103,7 @@ def company_department_sync(spark: SparkSession, data_dir: str, target: Destinat
         newer_than_cursor(listed(COMPANY_LIST, "company_id"), cursors, "companies/", "scope_id", "updated_at")
     )
     children = listed(DEPARTMENT_LIST, "department_id").withColumnRenamed("scope_id", "company_id")
-    departments = materialize(
-        children_since(companies, children, cursors, "departments/", "company_id", "updated_at")
-    )
+    departments = materialize(children_since(companies, children, cursors, "departments/", "company_id", "updated_at"))
     target.upsert(COMPANIES, companies, order=api.FETCH_ORDER)
     target.upsert(DEPARTMENTS, departments, order=["record_index"])
 

@@ -75,9 +75,7 @@ FORECASTS = TableSpec(
 )
 
 
-def collection_discovery_sync(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def collection_discovery_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Discover each account's collections from its root document, and follow the pages of every one.
 
     Each collection is written to a table of its own under `collections`, all in one pass, with links kept as
@@ -119,7 +117,7 @@ def list_detail_sync(spark: SparkSession, data_dir: str, target: Destination | N
     found, failed = enrich(urls, project(details.dropna(subset="id"), ids), "url", reason="no_detail")
 
     carried = ("creature_id", "species_id", "response_id")
-    parents, children = split_children(materialize(found), carried, list(_CREATURE_CHILDREN))
+    parents, children = split_children(found, carried, list(_CREATURE_CHILDREN))
     target.upsert(CREATURES, parents, order=["response_id"])
     for name, (resource, _) in _CREATURE_CHILDREN.items():
         identity = {"child_id": url_id(F.col(f"{resource}.url")), "child_name": f"{resource}.name"}

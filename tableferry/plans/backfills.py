@@ -85,9 +85,7 @@ def time_window_sync(
     return bounds.join(totals, "window_no", "left").fillna({"versions": 0, "customers": 0})
 
 
-def id_step_sync(
-    spark: SparkSession, data_dir: str, target: Destination | None = None, step: int = 1000
-) -> DataFrame:
+def id_step_sync(spark: SparkSession, data_dir: str, target: Destination | None = None, step: int = 1000) -> DataFrame:
     """Load customers in fixed id ranges from the saved start id on, going past ranges that are empty.
 
     The next run starts right after the highest id, because new customers may still fall into the last range.

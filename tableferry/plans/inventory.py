@@ -47,9 +47,7 @@ def inventory_partial_key_update(
     return target.table(INVENTORY.name).select(*INVENTORY.columns, "read_no", "patched")
 
 
-def inventory_partial_key_delete(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def inventory_partial_key_delete(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Load the inventory, then flag the stock of every deleted product in all of its warehouses."""
     target = target or Destination(spark)
     loaded = _load(spark, data_dir, target)

@@ -43,9 +43,7 @@ def product_change_sync(spark: SparkSession, data_dir: str, target: Destination
     return _flagged_products(target)
 
 
-def checkpointed_change_commit(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def checkpointed_change_commit(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Apply only the changes before the feed's last checkpoint, holding back the tail of a run that stopped.
 
     That checkpoint is saved as the place to resume. Returns the table with each row's `pending_changes`.
@@ -100,9 +98,7 @@ def write_next_run(spark: SparkSession, data_dir: str, target: Destination) -> d
     return {"sync_no": sync_no, "last_seq": last_seq}
 
 
-def product_sync_runs_restart(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def product_sync_runs_restart(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Catch up on all scheduled runs as a recovery drill, and describe the table after each.
 
     The first run is abandoned after its table is written and before its state is saved. The destination is

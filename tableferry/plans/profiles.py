@@ -53,9 +53,7 @@ def profile_split_sync(spark: SparkSession, data_dir: str, target: Destination |
     return numbered.select("profile_id", *profiles.columns)
 
 
-def user_orders_flattened_sync(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def user_orders_flattened_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Flatten each user's orders into one table, with the user's columns repeated on every order."""
     target = target or Destination(spark)
     orders = flatten_rows(_users(spark, data_dir), "order_list").dropna(subset="order_id")
@@ -64,9 +62,7 @@ def user_orders_flattened_sync(
     return target.rows(USER_ORDERS)
 
 
-def user_orders_child_table_sync(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def user_orders_child_table_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Split users into a parent table and a child table of orders, and return the two joined."""
     target = target or Destination(spark)
     users, children = split_children(_users(spark, data_dir), ["user_id", *FETCH_ORDER], ["order_list"])

@@ -42,9 +42,7 @@ STATIONS = TableSpec(
 )
 
 
-def station_observation_sync(
-    spark: SparkSession, data_dir: str, target: Destination | None = None
-) -> DataFrame:
+def station_observation_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Parse the replies into typed observations keyed by station and time, the last poll winning.
 
     A bad number does not cost the row: it becomes null and its text is kept in `<field>_raw`. Returns the main

@@ -35,7 +35,8 @@ _ATTEMPT_SCHEMA = pa.schema(
     }
 )
 _RESPONSES_PER_BATCH = 100
-_TOKENS_PER_ROW = 10_000
+# How many pages of one scope are requested on the word of its first page, whose total may be wrong.
+MAX_PLANNED_PAGES = 100_000
 
 
 class Request(NamedTuple):
@@ -86,7 +87,7 @@ def offset_scan(
         return str(offset) if body.get("data") and offset < min(body.get("total") or 0, cap) else None
 
     page = read_json(F.col("body"), "struct<limit: bigint, total: bigint>")
-    last = F.when(page["total"] > cap, cap).otherwise(page["total"]) - 1
+    last = F.least(F.greatest(page["total"], F.lit(0)), F.lit(cap)) - 1
     return _scan_counted(starts, _Client(transport, next_offset, concurrency), last, step=page["limit"])
 
 
@@ -128,37 +129,34 @@ class _Client:
                 response = self.transport(request)
             except OSError as error:
                 response = Response(None, str(error))
-            body = _json_object(response)
-            token = (self.next_token(body) or None) if body else None
+            token = self._successor(response)
             yield {**request._asdict(), "fetched_at": datetime.now(UTC), **response._asdict(), "next_token": token}
             request = request._replace(page_token=token)
 
+    def _successor(self, response: Response) -> str | None:
+        """The next token, unless the request failed or its body is not what a page looks like."""
+        try:
+            body = json.loads(response.body) if response.http_status == HTTP_OK else None
+            return (self.next_token(body) or None) if isinstance(body, dict) else None
+        except (TypeError, ValueError):
+            return None
+
 
 def _scan_counted(starts: DataFrame, client: _Client, last: Column, step: Column) -> DataFrame:
     """Fetch first pages, and then in parallel every token from their successor to `last`.
 
-    Where a source departs from that plan, say with a short page, the rest of its chain is read page by page.
+    Where a source departs from that plan, say with a short page, or goes on beyond `MAX_PLANNED_PAGES`, the rest of
+    its chain is read page by page.
     """
     opening = client.get(starts)
     plans = opening.select(*SCOPE, F.col("next_token").try_cast("bigint"), last, step)
     plans = plans.toDF(*SCOPE, "first", "last", "step").where("step > 0 AND first <= last")
-    # Counting in two levels keeps the arrays short even for a scope with very many pages.
-    stride = F.col("step") * _TOKENS_PER_ROW
-    tokens = plans.withColumn("start", F.explode(F.sequence("first", "last", stride))).withColumn(
-        "token", F.explode(F.sequence("start", F.least("last", F.col("start") + stride - 1), "step"))
-    )
+    horizon = F.try_add("first", F.try_multiply("step", F.lit(MAX_PLANNED_PAGES - 1)))
+    tokens = plans.withColumn("token", F.explode(F.sequence("first", F.least("last", horizon), "step")))
     fetched = opening.unionByName(client.get(tokens.withColumn("page_token", F.col("token").cast("string"))))
     strays = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(fetched, list(REQUEST), "left_anti")
     return _as_log(fetched.unionByName(client.get(strays, follow=True)))
 
 
-def _json_object(response: Response) -> dict[str, Any] | None:
-    try:
-        body = json.loads(response.body or "") if response.http_status == HTTP_OK else None
-    except ValueError:
-        return None
-    return body if isinstance(body, dict) else None
-
-
 def _as_log(fetched: DataFrame) -> DataFrame:
     return fetched.select(F.monotonically_increasing_id().alias("response_id"), "*").drop("next_token")

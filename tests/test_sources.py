@@ -67,6 +67,12 @@ def test_an_offset_scan_recovers_from_a_short_page(spark, target):
     assert sync_paged_users(log, OFFSET_USERS, target).count() == 45
 
 
+def test_pages_beyond_the_planned_ones_are_still_read(spark, monkeypatch):
+    monkeypatch.setattr(http, "MAX_PLANNED_PAGES", 3)
+    log = http.page_scan(first_requests(spark, NUMBERED_USERS, "65"), user_api())
+    assert [token for (token,) in tuples(log.select("page_token"))] == ["", *"234567"]
+
+
 def test_an_offset_scan_can_stop_early(spark):
     log = http.offset_scan(first_requests(spark, OFFSET_USERS, "95"), user_api(), max_rows=30)
     assert tuples(log.select("page_token")) == [("",), ("10",), ("20",)]
