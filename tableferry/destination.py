@@ -3,11 +3,10 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +17,21 @@ from tableferry.execution import folder_name, run_together, scratch_path
 from tableferry.filesystem import Folder
 from tableferry.functions.times import ISO_MICROSECONDS, iso_text
 from tableferry.operators import merge
-from tableferry.operators.schema import conform
+from tableferry.operators.schema import conform, evolve
 from tableferry.specs import TableSpec, quoted
 
 # The run time of a sync that is not given one. It is fixed so that trial runs are reproducible.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-@dataclass(frozen=True)
-class _Write:
-    table: str
-    rows: DataFrame
-    appends: bool = False
-    routed_by: str | None = None
+class _Table(NamedTuple):
+    """A table's Spark schema as JSON, and glob patterns for its folders within the destination."""
+
+    schema: dict[str, Any]
+    folders: list[str]
+
+    def after(self, earlier: "_Table | None") -> "_Table":
+        return _Table(self.schema, [*(earlier.folders if earlier else ()), *self.folders])
 
 
 class Destination:
@@ -56,28 +57,22 @@ class Destination:
 
     def reload(self) -> None:
         """Drop everything uncommitted and read the last commit, as a new process would."""
-        self._queued: list[_Write] = []
+        self._queued: dict[str, Callable[[], _Table]] = {}
         newest = self._folder.last_name("_commits/*.json")
         self._last_commit = int(newest.removesuffix(".json")) if newest else 0
         saved = json.loads(self._folder.read_text(_commit_file(self._last_commit))) if newest else {}
-        self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
+        self._tables = {name: _Table(**table) for name, table in saved.get("tables", {}).items()}
         self.state: dict[str, Any] = saved.get("state", {})
 
     @property
     def table_names(self) -> list[str]:
         """The tables that are stored or queued."""
-        return sorted({*self._tables, *(write.table for write in self._queued)})
+        return sorted({*self._tables, *self._queued})
 
     def table(self, name: str) -> DataFrame:
         """Read a table as this run has left it, first flushing if a write to it is queued."""
-        if any(write.table == name for write in self._queued):
-            self.flush()
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
-
-    def folders(self, name: str) -> list[str]:
-        """Glob patterns for the folders that now make up a table. Any others under it are superseded."""
-        return [self._folder / folder for folder in self._tables[name]["folders"]]
+        self._settle(name)
+        return self._read(self._tables[name])
 
     def stored(self, name: str) -> DataFrame | None:
         """Like `table`, but None if the table has never been written."""
@@ -87,11 +82,21 @@ class Destination:
         """Read the declared columns of a table."""
         return self.table(spec.name).select(*map(quoted, spec.columns))
 
+    def last_written(self, name: str) -> DataFrame:
+        """Read only the newest folder of a table, which has the rows that were last upserted or appended."""
+        self._settle(name)
+        schema, folders = self._tables[name]
+        return self._read(_Table(schema, folders[-1:]))
+
+    def folders(self, name: str) -> list[str]:
+        """Glob patterns for the folders that now make up a table. Any others under it are superseded."""
+        return [self._folder / folder for folder in self._tables[name].folders]
+
     def upsert(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = (), routed_by: str | None = None) -> None:
         """Insert or replace rows by key, widening the stored table where the new rows need it.
 
         Among rows with one key, the last by the `order` columns wins. Without `order` keys must be unique. The
-        rows are read twice if the table exists, so `stage` those of a source that can change meanwhile.
+        rows are read once. If they only add keys to a table, its stored rows are not written again.
         """
         stored = self.stored(spec.name)
         typed = conform(rows, spec, also=order)
@@ -99,18 +104,20 @@ class Destination:
             typed = conform(merge.latest(typed, spec.key, order), spec)
         typed = merge.stamp_sync(typed, self.now)
         if spec.key:
-            merged = merge.upsert(stored, merge.require_complete_key(typed, spec.key), spec.key)
+            keyed = merge.require_complete_key(typed, spec.key)
+            self._queued[spec.name] = partial(self._merge, spec, stored, keyed, routed_by)
         else:
-            merged = merge.keyless_upsert(stored, typed)
-        self.replace(spec.name, merged, routed_by)
+            self.replace(spec.name, merge.keyless_upsert(stored, typed), routed_by)
 
     def replace(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Make `rows` a table's whole content, in one folder per value of the column `routed_by` if given."""
-        self._queued.append(_Write(name, rows, routed_by=routed_by))
+        self._queued[name] = partial(self._write, name, rows, routed_by)
 
     def append(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Add rows to a table, in one folder per value of the column `routed_by` if given."""
-        self._queued.append(_Write(name, rows, appends=True, routed_by=routed_by))
+        self._settle(name)
+        earlier = self._tables.get(name)
+        self._queued[name] = lambda: self._write(name, rows, routed_by).after(earlier)
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Add rejects to a table, except those it already has. That shuffle also gathers them into few files."""
@@ -119,20 +126,14 @@ class Destination:
 
     def forget(self, *names: str) -> None:
         """Leave tables out from the next commit on, unless they are written anew. Their files stay."""
-        self._tables = {name: entry for name, entry in self._tables.items() if name not in names}
+        self._tables = {name: table for name, table in self._tables.items() if name not in names}
 
     def flush(self) -> None:
         """Run the queued writes. If some fail, the others still finish before `TableWriteError` is raised."""
-        writes, self._queued = self._queued, []
-        outcomes = run_together(self.spark, [partial(self._write, write) for write in writes])
-        failures = {}
-        for write, outcome in zip(writes, outcomes):
-            if error := outcome.exception():
-                failures[write.table] = error
-                continue
-            earlier = self._tables.get(write.table, {}).get("folders", []) if write.appends else []
-            folders = earlier + outcome.result()
-            self._tables[write.table] = {"schema": write.rows.schema.jsonValue(), "folders": folders}
+        writes, self._queued = self._queued, {}
+        outcomes = dict(zip(writes, run_together(self.spark, list(writes.values()))))
+        failures = {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}
+        self._tables |= {name: outcome.result() for name, outcome in outcomes.items() if name not in failures}
         if failures:
             raise TableWriteError(failures) from next(iter(failures.values()))
 
@@ -152,23 +153,46 @@ class Destination:
         entries = self.state | state
         for summary in computed:
             entries |= summary.result()
-        text = json.dumps({"state": entries, "tables": self._tables}, default=iso_text)
+        tables = {name: table._asdict() for name, table in self._tables.items()}
+        text = json.dumps({"state": entries, "tables": tables}, default=iso_text)
         if not self._folder.create_text(_commit_file(self._last_commit + 1), text):
             raise ConcurrentSyncError(f"another sync has committed to {self.path} since this one began")
         self._last_commit += 1
         self.state = json.loads(text)["state"]
 
-    def _write(self, write: _Write) -> list[str]:
-        """Write rows to unused folders and return glob patterns for those."""
-        table = re.sub(r"^_|[^A-Za-z0-9_]", "-", write.table)[:100] or "-"
+    def _settle(self, name: str) -> None:
+        if name in self._queued:
+            self.flush()
+
+    def _read(self, table: _Table) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table.schema))
+        return reader.parquet(*(self._folder / folder for folder in table.folders))
+
+    def _write(self, name: str, rows: DataFrame, routed_by: str | None) -> _Table:
+        """Write rows to folders that nothing has used."""
+        home = re.sub(r"^_|[^A-Za-z0-9_]", "-", name)[:100] or "-"
         version = f"{self._last_commit + 1:06d}-{uuid.uuid4().hex[:12]}"
-        if write.routed_by is None:
-            write.rows.write.parquet(self._folder / f"{table}/{version}")
-            return [f"{table}/{version}"]
-        routes = {"_route": folder_name(F.col(write.routed_by)), "_version": F.lit(version)}
-        write.rows.withColumns(routes).write.mode("append").partitionBy(*routes).parquet(self._folder / table)
-        pattern = f"{table}/_route=*/_version={version}"
-        return [pattern] if self._folder.last_name(pattern) else []
+        if routed_by is None:
+            rows.write.parquet(self._folder / f"{home}/{version}")
+            return _Table(rows.schema.jsonValue(), [f"{home}/{version}"])
+        routes = {"_route": folder_name(F.col(routed_by)), "_version": F.lit(version)}
+        rows.withColumns(routes).write.mode("append").partitionBy(*routes).parquet(self._folder / home)
+        pattern = f"{home}/_route=*/_version={version}"
+        return _Table(rows.schema.jsonValue(), [pattern] if self._folder.last_name(pattern) else [])
+
+    def _merge(self, spec: TableSpec, stored: DataFrame | None, rows: DataFrame, routed_by: str | None) -> _Table:
+        """Write new rows, and then the stored rows that they leave standing, unless that is all of them as they are.
+
+        Once written, the new keys have a known size, so Spark broadcasts a small batch and the table stays put.
+        """
+        if stored is None:
+            return self._write(spec.name, rows, routed_by)
+        evolved, rows = evolve(stored, rows)
+        added, earlier = self._write(spec.name, rows, routed_by), self._tables[spec.name]
+        keys = self._read(added).select(*spec.key)
+        if evolved.dtypes == stored.dtypes and stored.join(keys, keys.columns, "semi").isEmpty():
+            return earlier if keys.isEmpty() else added.after(earlier)
+        return added.after(self._write(spec.name, evolved.join(keys, keys.columns, "anti"), routed_by))
 
 
 def _commit_file(number: int) -> str:

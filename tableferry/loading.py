@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows, local_rows, stage
+from tableferry.execution import SplitRows, local_rows
 from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.inference import Layout, infer_columns, leading_columns
@@ -44,22 +44,21 @@ def commit_cursors(target: Destination, cursors: DataFrame, *summaries: DataFram
 def sync_batch(target: Destination, spec: TableSpec, source: DataFrame, cursor: TimeCursor) -> None:
     """One incremental run: upsert the rows of `source` that lie past the saved mark, then advance the mark.
 
-    The source is read once, so the table and the mark agree even if it changes meanwhile. A run that finds
-    nothing new rewrites nothing.
+    The mark is taken from the rows as they were written, so the two agree even if the source changes meanwhile.
+    The table must therefore have the cursor's columns. A run that finds nothing new rewrites nothing.
     """
-    mark = target.state.get(_mark_name(spec))
-    batch = stage(source.where(cursor.unread(mark)))
-    if spec.name not in target.table_names or not batch.isEmpty():
-        target.upsert(spec, batch)
-        target.commit(cursor.next_mark(batch, mark, _mark_name(spec)), last_synced_at=target.now)
+    name = _mark_name(spec)
+    mark = target.state.get(name)
+    target.upsert(spec, source.where(cursor.unread(mark)))
+    target.commit(cursor.next_mark(target.last_written(spec.name), mark, name), last_synced_at=target.now)
 
 
 def resync(target: Destination, spec: TableSpec, source: DataFrame, cursor: TimeCursor | None = None) -> None:
     """A run from empty state: forget the mark, upsert every row of `source`, and save a fresh mark."""
-    batch = stage(source)
-    target.upsert(spec, batch)
-    fresh_mark = [cursor.next_mark(batch, None, _mark_name(spec))] if cursor else []
-    target.commit(*fresh_mark, last_synced_at=target.now, **{_mark_name(spec): None})
+    target.state.pop(_mark_name(spec), None)
+    target.upsert(spec, source)
+    fresh_mark = [cursor.next_mark(target.last_written(spec.name), None, _mark_name(spec))] if cursor else []
+    target.commit(*fresh_mark, last_synced_at=target.now)
 
 
 def _mark_name(spec: TableSpec) -> str:

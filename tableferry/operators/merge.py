@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import IncompleteKeyError
+from tableferry.execution import stage
 from tableferry.functions.keys import lacks_key, row_id
 from tableferry.operators.lookups import join_lookup
 from tableferry.operators.schema import evolve
@@ -70,7 +71,7 @@ def keyless_upsert(target: DataFrame | None, rows: DataFrame) -> DataFrame:
 
     if target is None:
         return identified(rows).dropDuplicates([ROW_ID])
-    evolved, rows = evolve(target, rows)
+    evolved, rows = evolve(target, stage(rows))
     if not set(target.dtypes) <= set(evolved.dtypes):
         # Widening a column changes the text that is hashed.
         evolved = identified(evolved)

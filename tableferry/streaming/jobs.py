@@ -11,7 +11,7 @@ from tableferry.functions.json_text import is_json_object
 from tableferry.functions.times import iso_instant
 from tableferry.loading import accept_csv_rows
 from tableferry.operators import changes
-from tableferry.operators.merge import keep_history, upsert, upsert_if_newer
+from tableferry.operators.merge import keep_history, upsert_if_newer
 from tableferry.operators.quality import quarantine
 from tableferry.operators.schema import conform
 from tableferry.sources import responses as api
@@ -61,7 +61,7 @@ def stream_cursors(rows: DataFrame, scope: str, marks: Mapping[str, str], target
     """
 
     def load(changed: DataFrame, run: Destination) -> None:
-        run.replace("cursors", upsert(run.stored("cursors"), materialize(changed), [scope]))
+        run.upsert(TableSpec("cursors", key=(scope,)), changed)
 
     maxima = rows.groupBy(scope).agg(*(F.max(column).alias(name) for name, column in marks.items()))
     sync_stream(maxima, target, load, mode="update")

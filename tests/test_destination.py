@@ -93,6 +93,16 @@ def test_a_run_without_new_rows_rewrites_nothing(spark, target):
     assert (target.folders("items"), target.state) == before
 
 
+def test_stored_rows_are_written_again_only_if_some_are_replaced(spark, target):
+    folders = []
+    for batch in ([(1, None), (2, None)], [(3, None)], [(2, utc(2024, 1, 1))]):
+        target.upsert(ITEMS, items(spark, *batch))
+        target.commit()
+        folders.append(set(target.folders("items")))
+    assert folders[0] < folders[1] and folders[1].isdisjoint(folders[2])
+    assert tuples(target.rows(ITEMS)) == [(1, None), (2, utc(2024, 1, 1)), (3, None)]
+
+
 def records(spark, *payloads):
     rows = local_rows(spark, payloads, "id int, payload string")
     return rows.select("id", json_cells(rows["payload"]).alias("cells"))

@@ -81,7 +81,7 @@ def test_marks_survive_a_crash_and_never_move_back(target, arrive):
     with pytest.raises(StreamingQueryException):
         jobs.stream_cursors(arrive("customer_versions", version(1, FEBRUARY)), "customer_id", MARKS, target)
     jobs.stream_cursors(arrive("customer_versions", version(2, JANUARY)), "customer_id", MARKS, target)
-    assert tuples(target.table("cursors")) == [(1, FEBRUARY, 2)]
+    assert tuples(target.table("cursors").select("customer_id", *MARKS)) == [(1, FEBRUARY, 2)]
 
 
 @pytest.mark.usefixtures("crash_once")
