@@ -17,7 +17,6 @@ from tableferry.functions.text import from_base64
 from tableferry.functions.times import iso_instant, iso_local_time, parse_date
 from tableferry.specs import spark_type
 
-CELLS_TYPE = "map<string, struct<kind: int, text: string>>"
 # The greatest size up to which a double holds every whole number exactly.
 MAX_EXACT_DOUBLE = 2**53
 
@@ -81,10 +80,11 @@ def json_cells(document: Column) -> Column:
         )
 
     texts = F.from_json(document, "map<string,string>")
-    return F.map_zip_with(texts, read_json(document, "map<string,binary>"), cell).cast(CELLS_TYPE)
+    return F.map_zip_with(texts, read_json(document, "map<string,binary>"), cell)
 
 
 def _kind_of_scalar(text: Column) -> Column:
+    """Classify a boolean or number as `from_json` writes it, where any fraction or exponent shows as a point."""
     whole = text.try_cast("bigint")
     return (
         F.when(text.isin("true", "false"), Kind.BOOLEAN.value)
@@ -92,7 +92,7 @@ def _kind_of_scalar(text: Column) -> Column:
         .when(whole.between(-(2**31), 2**31 - 1), Kind.INT.value)
         .when(whole.between(-MAX_EXACT_DOUBLE, MAX_EXACT_DOUBLE), Kind.LONG.value)
         .when(F.isnotnull(whole), Kind.LONG_BEYOND_DOUBLE.value)
-        .otherwise(Kind.DOUBLE.value)
+        .when(F.isnull(whole), Kind.DOUBLE.value)
     )
 
 
