@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
 
-# A scope with at most this many links is walked inside one row; the work for that is quadratic.
-MAX_LINKS_IN_ROW = 1000
+# A scope with at most this many links is walked inside one row. That is quadratic, and beyond this joins cost less.
+MAX_LINKS_IN_ROW = 4000
 _STEPS_PER_CHECK = 4
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry import Destination, TableSpec
 from tableferry.errors import MissingSettingError, SchemaError, TableWriteError
+from tableferry.loading import saved_layout
 from tableferry.operators.catalog import to_spec
 from tableferry.plans import (
     api_crm,
@@ -33,6 +34,7 @@ from tableferry.plans.backfills_sql import PRIORITY_FIRST_SYNC_SQL, TIME_WINDOW_
 from tableferry.plans.customers_sql import HISTORY_MODE_SYNC_SQL, KEY_BASED_REPLICATION_SQL, REPLAY_WINDOW_SYNC_SQL
 from tableferry.plans.feed_sql import SCHEMA_CHANGE_SYNC_SQL
 from tableferry.sources.tables import read_table, table_path
+from tests import models
 from tests.support import assert_same_rows, run_sql, tuples, utc, write_rows
 
 JANUARY, FEBRUARY, MARCH = utc(2024, 1, 1), utc(2024, 2, 1), utc(2024, 3, 1)
@@ -245,6 +247,13 @@ def test_a_replaced_drug_leaves_no_children(spark, target, give):
     assert "drug_ndc_parts" not in target.table_names
 
 
+def test_a_very_long_list_loses_no_values(spark, target, give):
+    records = feed(("drug_ndc", {"product_id": "p", "packaging": [{"units": n} for n in range(700)]}))
+    data_dir = give("source_records", *records)
+    assert_same_rows(feed_nested.drug_flatten_sync(spark, data_dir, target), models.drug_flatten_sync(data_dir))
+    assert saved_layout(target, "drug_ndc").gather(target.table("drug_ndc"), ["primary_key"]).count() == 701
+
+
 def test_a_registry_that_cannot_be_written_does_not_stop_the_others(spark, target, give, tmp_path):
     (tmp_path / "destination").mkdir()
     (tmp_path / "destination" / "drug_label").write_text("a file where the table's folder should be")
