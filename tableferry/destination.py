@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from tableferry.errors import ConcurrentSyncError, TableWriteError
 from tableferry.execution import folder_name, run_together, scratch_path
 from tableferry.filesystem import Folder
-from tableferry.functions.times import ISO_MICROSECONDS, iso_text
+from tableferry.functions.json_text import to_exact_json
+from tableferry.functions.times import iso_text
 from tableferry.operators import merge
 from tableferry.operators.schema import conform, evolve
 from tableferry.specs import TableSpec, quoted
@@ -200,6 +201,5 @@ def _commit_file(number: int) -> str:
 
 
 def _as_state(summary: DataFrame) -> dict[str, Any]:
-    options = {"timeZone": "UTC", "timestampFormat": ISO_MICROSECONDS, "ignoreNullFields": "true"}
-    row = summary.select(F.to_json(F.struct("*"), options)).first()
+    row = summary.select(to_exact_json(F.struct("*"))).first()
     return json.loads(row[0]) if row else {}

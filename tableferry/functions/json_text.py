@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.binding import evaluated_once
 from tableferry.functions.text import non_empty
+from tableferry.functions.times import ISO_LOCAL_MICROSECONDS, ISO_MICROSECONDS
 
 _END_MARKER = "end-7c1f9e52"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -71,6 +72,12 @@ def to_json_text(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def to_exact_json(values: Column) -> Column:
+    """Write a struct as JSON without its null fields, and with times to the microsecond rather than millisecond."""
+    times = {"timeZone": "UTC", "timestampFormat": ISO_MICROSECONDS, "timestampNTZFormat": ISO_LOCAL_MICROSECONDS}
+    return F.to_json(values, {"ignoreNullFields": "true", **times})
+
+
 def minimal_escapes(json: Column) -> Column:
     """Undo the `\\u` escapes that Spark gives emoji and the like when it returns part of a document."""
 

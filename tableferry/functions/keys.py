@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.cells import Kind, text_if
+from tableferry.functions.json_text import to_exact_json
 from tableferry.functions.text import non_empty
 from tableferry.specs import quoted
 
@@ -28,14 +29,7 @@ def fallback_key(*candidates: Column) -> Column:
 
 def row_id(columns: Iterable[str]) -> Column:
     """An id made from a row's values. Nulls are left out, so adding a column keeps existing ids."""
-    values = F.struct(*map(quoted, sorted(columns)))
-    options = {
-        "ignoreNullFields": "true",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    return F.sha2(F.to_json(values, options), 256)
+    return F.sha2(to_exact_json(F.struct(*map(quoted, sorted(columns)))), 256)
 
 
 def row_hash(cells: Column, members: Iterable[str]) -> Column:

@@ -14,6 +14,7 @@ from tableferry.functions.text import if_matches
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 ISO_MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+ISO_LOCAL_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 _SECONDS_PER_DAY = 86_400

@@ -32,7 +32,7 @@ def after_keyset(columns: Sequence[str], boundary: Sequence[Any]) -> Column:
     return after | ((F.col(columns[0]) == boundary[0]) & after_keyset(columns[1:], boundary[1:]))
 
 
-def replay_since(column: str, cursor: datetime, buffer: timedelta) -> Column:
+def replay_since(column: str, cursor: datetime | Column, buffer: timedelta) -> Column:
     """Whether a row lies no more than `buffer` before the cursor, so that late rows are still caught."""
     return F.col(column) >= cursor - buffer
 
@@ -70,7 +70,7 @@ class TimeCursor:
     def unread(self, mark: dict[str, Any] | None) -> Column:
         """Whether the run that starts from `mark` reads a row."""
         if mark and self.replay is not None:
-            return replay_since(self.column, datetime.fromisoformat(mark[self.column]), self.replay)
+            return replay_since(self.column, self._time(mark), self.replay)
         return self._beyond(mark)
 
     def next_mark(self, rows: DataFrame, mark: dict[str, Any] | None, name: str) -> DataFrame:
@@ -82,9 +82,14 @@ class TimeCursor:
     def _beyond(self, mark: dict[str, Any] | None) -> Column:
         if not mark:
             return since_cursor(self.column, self.start)
-        boundary = [datetime.fromisoformat(mark[self.column]), *(mark[name] for name in self.tie_breakers)]
+        boundary = [self._time(mark), *(mark[name] for name in self.tie_breakers)]
         return after_keyset((self.column, *self.tie_breakers), boundary)
 
+    def _time(self, mark: dict[str, Any]) -> Column:
+        """The mark's time. One without a zone stays a wall-clock time instead of taking this machine's zone."""
+        text = mark[self.column]
+        return F.lit(text).cast("timestamp" if datetime.fromisoformat(text).tzinfo else "timestamp_ntz")
+
 
 class TimeSlice(NamedTuple):
     """A numbered stretch of time."""

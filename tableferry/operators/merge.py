@@ -34,8 +34,9 @@ def require_complete_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if absent := [name for name in key if name not in rows.columns]:
         raise IncompleteKeyError(f"the key columns {absent} are not given")
     refusal = F.when(lacks_key(key), F.raise_error(f"incomplete key: a null in {', '.join(key)}"))
-    # As a generator the check is neither pruned nor moved before the filters that set such rows aside.
-    return rows.select("*", F.explode(F.array(refusal.otherwise(True)))).select(rows["*"])
+    # The key comes out of a generator, so the null filter that a later join implies cannot slip in before the check.
+    checked_key = F.inline(F.array(refusal.otherwise(F.struct(*key))))
+    return rows.select("*", checked_key).drop(*(rows[name] for name in key)).select(*map(quoted, rows.columns))
 
 
 def stamp_sync(rows: DataFrame, synced_at: datetime | Column, **labels: str | Column) -> DataFrame:

@@ -19,8 +19,8 @@ _NESTED = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
 
 def column_types(rows: DataFrame) -> dict[str, T.DataType]:
-    """The type of each column, in order."""
-    return {field.name: field.dataType for field in rows.schema}
+    """The type of each column, in order, disregarding whether its parts may be null."""
+    return {field.name: field.dataType for field in rows.schema.toNullable()}
 
 
 def check_schema(rows: DataFrame, spec: TableSpec) -> None:

@@ -32,7 +32,8 @@ def product_change_sync(spark: SparkSession, data_dir: str, target: Destination
     """Bring the products up to date from the feed's upserts, partial updates, soft deletes and truncates.
 
     The feed is checked against the table's declaration first, and changes without a key are quarantined.
-    The last applied `seq` is saved, and the next run goes on from there. Returns the table.
+    The last applied `seq` is saved, and the next run goes on from there; for a feed whose changes can turn up
+    behind that, use `streaming.jobs.stream_changes`. Returns the table.
     """
     target = target or Destination(spark)
     feed = spark.read.parquet(table_path(data_dir, "product_changes"))

@@ -1,5 +1,6 @@
 """What a destination guarantees when runs stop, fail or overlap."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,6 +104,20 @@ def test_stored_rows_are_written_again_only_if_some_are_replaced(spark, target):
     assert tuples(target.rows(ITEMS)) == [(1, None), (2, utc(2024, 1, 1)), (3, None)]
 
 
+def test_a_nested_column_keeps_its_type_when_read_back_as_nullable(spark, target):
+    for _ in range(2):
+        target.upsert(TableSpec("tagged", ("id",)), spark.range(2).withColumn("tags", F.array("id")))
+    assert tuples(target.table("tagged").select("tags")) == [([0],), ([1],)]
+
+
+def test_a_cursor_on_wall_clock_time_keeps_its_microseconds(spark, target):
+    spec = TableSpec("items", ("id",), {"id": "LONG", "at": "NAIVE_DATETIME"})
+    source = local_rows(spark, [(1, datetime(2024, 1, 1, microsecond=7))], spec.schema)
+    sync_batch(target, spec, source, TimeCursor("at"))
+    assert target.state["items_cursor"] == {"at": "2024-01-01T00:00:00.000007"}
+    assert source.where(TimeCursor("at").unread(target.state["items_cursor"])).isEmpty()
+
+
 def records(spark, *payloads):
     rows = local_rows(spark, payloads, "id int, payload string")
     return rows.select("id", json_cells(rows["payload"]).alias("cells"))

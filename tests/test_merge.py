@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -49,6 +50,14 @@ def test_half_a_key_is_refused(staff):
         merge.update_keys(staff, staff.select("id"), KEY, {"hours": 0}, NOW)
 
 
+def test_a_null_in_a_key_is_refused(spark, staff):
+    keys = spark.range(3).selectExpr("int(id) AS id", "nullif(int(id), 1) AS department")
+    with pytest.raises(PySparkException, match="incomplete key"):
+        merge.soft_delete(staff, keys, KEY, NOW).collect()
+    with pytest.raises(PySparkException, match="incomplete key"):
+        merge.update_keys(staff, keys, KEY, {"hours": 0}, NOW).collect()
+
+
 def test_a_keyless_table_widens_and_never_narrows(spark):
     table, types = None, []
     for value, data_type in [(42, "int"), (42.42, "double"), ("forty-two", "string"), (42.42, "double")]:
