@@ -3,9 +3,8 @@
 Each task writes one file of segments. A segment holds whole documents and decodes without any other:
 
     magic, the lengths of the five arrays below, the number of documents without an id
-    doc ids, tokens per document, frequency table, block checkpoints
+    doc ids, tokens per document, frequency table, block checkpoints, rANS words
     CRC-32 of all the above
-    rANS words
 
 The Parquet table `manifest` lists the segments. Spark commits it once all tasks have succeeded, and every attempt
 writes under a new name, so readers never see the file of an attempt that failed.
@@ -41,7 +40,7 @@ _MAGIC = b"TFRANS01"
 _HEADER = "<8s6Q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _CHECKSUM_BYTES = 4
-_INDEX_TYPES = (np.dtype("<i8"), np.dtype("<u4"), rans.TABLE_ENTRY, rans.CHECKPOINT)
+_ARRAY_TYPES = (np.dtype("<i8"), np.dtype("<u4"), rans.TABLE_ENTRY, rans.CHECKPOINT, rans.WORD)
 
 
 class Segment(NamedTuple):
@@ -53,29 +52,22 @@ class Segment(NamedTuple):
 
     def to_bytes(self) -> bytes:
         """The segment as it is stored."""
-        coded = rans.compress(self.tokens)
-        index = (self.doc_ids.drop_null().to_numpy(), self.lengths, coded.table, coded.checkpoints)
-        head = struct.pack(_HEADER, _MAGIC, *map(len, index), len(coded.words), self.doc_ids.null_count)
-        head += b"".join(array.astype(kind).tobytes() for array, kind in zip(index, _INDEX_TYPES, strict=True))
-        return head + _checksum(head) + coded.words.tobytes()
+        arrays = (self.doc_ids.drop_null().to_numpy(), self.lengths, *rans.compress(self.tokens))
+        body = struct.pack(_HEADER, _MAGIC, *map(len, arrays), self.doc_ids.null_count)
+        body += b"".join(array.astype(kind).tobytes() for array, kind in zip(arrays, _ARRAY_TYPES, strict=True))
+        return body + _checksum(body)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "Segment":
         """Check and decode a stored segment."""
-        if len(stored) < _HEADER_BYTES or not stored.startswith(_MAGIC):
-            raise rans.CorruptTokensError("no segment of tokens begins here")
-        _, *counts, n_words, n_unnamed = struct.unpack_from(_HEADER, stored)
-        sizes = [count * kind.itemsize for count, kind in zip(counts, _INDEX_TYPES, strict=True)]
-        head_end = _HEADER_BYTES + sum(sizes)
-        words_start = head_end + _CHECKSUM_BYTES
-        is_whole = len(stored) == words_start + n_words * rans.WORD.itemsize
-        if not is_whole or stored[head_end:words_start] != _checksum(stored[:head_end]):
-            raise rans.CorruptTokensError("a segment is cut off or its index does not match its checksum")
-        places = zip(_INDEX_TYPES, counts, _HEADER_BYTES + offsets_of(sizes)[:-1], strict=True)
-        doc_ids, lengths, table, checkpoints = (np.frombuffer(stored, *place) for place in places)
-        coded = rans.Coded(table, checkpoints, np.frombuffer(stored, rans.WORD, n_words, words_start))
+        if not stored.startswith(_MAGIC) or stored[-_CHECKSUM_BYTES:] != _checksum(stored[:-_CHECKSUM_BYTES]):
+            raise rans.CorruptTokensError("a segment of tokens is missing, cut off or damaged")
+        _, *counts, n_unnamed = struct.unpack_from(_HEADER, stored)
+        sizes = [count * kind.itemsize for count, kind in zip(counts, _ARRAY_TYPES, strict=True)]
+        places = zip(_ARRAY_TYPES, counts, _HEADER_BYTES + offsets_of(sizes)[:-1], strict=True)
+        doc_ids, lengths, *coded = (np.frombuffer(stored, *place) for place in places)
         doc_ids = pa.concat_arrays([pa.nulls(n_unnamed, pa.int64()), pa.array(doc_ids)])
-        return cls(doc_ids, lengths, rans.decompress(coded))
+        return cls(doc_ids, lengths, rans.decompress(rans.Coded(*coded)))
 
 
 def write_token_files(
