@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tableferry.operators.lookups import join_lookup
+from tableferry.execution import broadcast_if_small, stage
+from tableferry.operators.lookups import ROWS_PER_SALT, join_lookup
 
 # Lookups here grow with the corpus and several are alive at once, so only very small ones are broadcast.
 BROADCAST_BYTES = 1 << 20
@@ -13,3 +15,30 @@ BROADCAST_BYTES = 1 << 20
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a lookup with few rows per key: broadcast if it measures small, else with the hot keys salted."""
     return join_lookup(rows, lookup, on, how, broadcast_bytes=BROADCAST_BYTES)
+
+
+def with_group_minimum(
+    rows: DataFrame, key: Sequence[str], value: Column, name: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """The rows whose key occurs more than once, each with the smallest `value` of that key as column `name`.
+
+    Tasks aggregate before they shuffle, and the counts tell into how many parts to salt each key for the join.
+    """
+    totals = rows.groupBy(*key).agg(F.min(value).alias(name), F.count("*").alias("_rows"))
+    parts = F.ceil(F.col("_rows") / rows_per_salt).alias("_parts")
+    groups = stage(totals.where(F.col("_rows") > 1).select(*key, name, parts))
+    hot = broadcast_if_small(groups.where(F.col("_parts") > 1).drop(name))
+    salt = F.pmod(F.xxhash64(value), F.coalesce("_parts", F.lit(1)))
+    salted = rows.join(hot, list(key), "left").withColumn("_salt", salt).drop("_parts")
+    copies = groups.select(*key, name, each_block("_parts").alias("_salt"))
+    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+
+
+def each_block(blocks: str) -> Column:
+    """Repeats a row for every block number below the value of column `blocks`."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+
+
+def one_block(blocks: str, *identity: Column | str) -> Column:
+    """One block number below the value of column `blocks`, the same whenever the row is computed again."""
+    return F.pmod(F.xxhash64(*identity), F.col(blocks))

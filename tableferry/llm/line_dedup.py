@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tableferry.execution import stage
 from tableferry.functions.binding import evaluated_once
 from tableferry.llm.batches import unused_name
-from tableferry.llm.joins import join_skewed
+from tableferry.llm.joins import with_group_minimum
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 
 WINDOW_LINES = 3
@@ -27,9 +27,7 @@ def repeated_line_spans(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
         )
     )
     place = F.struct("doc_id", "start")
-    extremes = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = stage(extremes.where(F.col("n") > 1).drop("n"))
-    later = join_skewed(windows, repeated, ["high", "low"]).where(place != F.col("first"))
+    later = with_group_minimum(windows, ["high", "low"], place, "first").where(place != F.col("first"))
     return merge_spans(later.select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 
@@ -65,10 +63,7 @@ def _lines(text: Column) -> Column:
 def _without_lines(text: Column, spans: Column) -> Column:
     def kept(lines: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, _gap(start, end))))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))))
+        return F.flatten(gaps)
 
     return F.when(spans.isNull(), text).otherwise(F.array_join(evaluated_once(_lines(text), kept), "\n"))
-
-
-def _gap(start: Column, end: Column) -> Column:
-    return F.greatest(end - start, F.lit(0))

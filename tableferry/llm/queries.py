@@ -3,19 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import scratch_path
+from tableferry.execution import local_rows, scratch_path
 from tableferry.llm import byte_bpe
+from tableferry.llm.decontamination import contamination
 from tableferry.llm.language_id import fit_profiles, identify_languages
 from tableferry.llm.line_dedup import dedup_lines
+from tableferry.llm.near_dedup import near_duplicates
+from tableferry.llm.substring_dedup import dedup_substrings
 from tableferry.llm.tables import read_corpus_table
 from tableferry.llm.token_counts import UnigramVocabulary, count_tokens
 from tableferry.llm.token_files import read_token_files, write_token_files
+from tableferry.llm.top_k import quantize, top_k_join
+from tableferry.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, filter_urls
 from tableferry.llm.words import tokenizer_file
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -56,3 +67,37 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "text"
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is ten-word windows of benchmark items, and a digest of which items."""
+    found = contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    n_items, digest = F.size(items).cast("bigint"), F.sha2(F.array_join(items, ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own URL or by those of its aliases."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), local_rows(spark, URL_RULES, RULE_SCHEMA))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 50-byte strings of earlier ones, and a digest of the rest."""
+    n_spans, digest = F.size("spans").cast("bigint"), F.sha2("kept", 256)
+    return dedup_substrings(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256")
+    )
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product after quantizing."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return top_k_join(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
