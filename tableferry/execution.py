@@ -3,6 +3,7 @@
 Intermediate results go to the shared folder named by `spark.checkpoint.dir`, where they outlive any executor.
 """
 
+import copy
 import re
 import tempfile
 import uuid
@@ -24,6 +25,9 @@ Result = TypeVar("Result")
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 8
 
+# A stored table counts as small without being read if it would fit even at this many times the size of its files.
+_UNPACKING_ALLOWANCE = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -77,9 +81,19 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether `rows` fit into `limit_bytes`. They are measured, unless the size of a stored table's files tells."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LogicalRelation":
+        stored_bytes = plan.relation().sizeInBytes()
+        if not limit_bytes / _UNPACKING_ALLOWANCE < stored_bytes <= limit_bytes:
+            return stored_bytes <= limit_bytes
+    return measured_bytes(rows) <= limit_bytes
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure `rows` and mark them for broadcast if they fit; larger ones are joined by shuffle."""
-    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
+    """Mark `rows` for broadcast if they are small; larger ones are joined by shuffle."""
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows
 
 
 def folder_name(value: Column) -> Column:
@@ -104,6 +118,12 @@ class SplitRows:
         """All rows."""
         return self._filed.drop("_folder")
 
+    def where(self, condition: Column) -> "SplitRows":
+        """The same folders, showing only the rows that meet a condition."""
+        narrowed = copy.copy(self)
+        narrowed._filed = self._filed.where(condition)
+        return narrowed
+
     def values(self) -> list[str | int]:
         """The values that have a folder, in order."""
         return sorted(value for (value,) in self._filed.select(self._column).distinct().collect())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize, measured_bytes
+from tableferry.execution import BROADCAST_LIMIT_BYTES, broadcast_if_small, is_small, materialize
 from tableferry.functions.keys import lacks_key
 from tableferry.operators.quality import Screened
 
@@ -26,7 +26,7 @@ def join_lookup(
     one is salted into as many parts as it needs, with a copy of its lookup rows for each part.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if measured_bytes(lookup) <= broadcast_bytes:
+    if is_small(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
 
     needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_parts"))
