@@ -1,23 +1,24 @@
-"""A job that decodes a folder of PDF files."""
+"""Jobs that decode binary documents, many files at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
 from tableferry.execution import stage
 from tableferry.loading import saved_instant
+from tableferry.operators.merge import batch_keys
+from tableferry.operators.page_layout import CELL, page_texts, table_cells
 from tableferry.sources.documents import Decoder, decode_documents, page_tables
 from tableferry.sources.files import new_files, read_folder
-from tableferry.sources.pdf import decode_plain_pdf
+from tableferry.sources.page_drawings import drawn_items, page_streams
+from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec
 
 DOCUMENTS = TableSpec("documents", key=("file_key",))
 
 
-def sync_pdf_folder(
-    folder: str, target: Destination, decoder: Decoder = decode_plain_pdf, max_tasks: int | None = None
-) -> DataFrame:
-    """Decode the PDF files that changed since the last run, in parallel, into the table `documents`.
+def sync_pdf_folder(folder: str, target: Destination, decoder: Decoder, max_tasks: int | None = None) -> DataFrame:
+    """Decode the PDF files that changed since the last run, with a library of your choice, into the table `documents`.
 
     That table is what `invoices.sync_invoices` takes. A file that fails is listed in `skipped_documents` with its
     error, and does not stop the others. Spark gives a task only a few dozen files, so set `max_tasks` for a
@@ -36,3 +37,26 @@ def sync_pdf_folder(
 
     pages = target.table(DOCUMENTS.name).select("file_key", F.posexplode("page_texts").alias("page_no", "text"))
     return pages.withColumns({"page_no": pages["page_no"] + 1, "tables": F.to_json(page_tables(pages["text"]))})
+
+
+def pdf_text_decode(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
+    """Turn the simple, generated PDFs in `pdf_files` into the tables `pdf_pages` and `pdf_table_cells`.
+
+    Only files newer than the last decoded one are read, and they replace all their earlier rows. Files that fail
+    are listed in `failed_files`. Returns the pages, with table, row and column 0, together with the cells.
+    """
+    target, page = target or Destination(spark), ["file_key", "page_no"]
+    files = new_files(read_table(spark, data_dir, "pdf_files"), ".pdf", saved_instant(target, "pdf_cursor"), "file_key")
+    streams = stage(page_streams(files))
+    decoded = streams.where(F.isnull("reason"))
+    items = stage(drawn_items(decoded, page))
+    texts = decoded.select(*page).dropna().join(page_texts(items, page), page, "left").fillna({"text": ""})
+
+    for name, rows in {"pdf_pages": texts, "pdf_table_cells": table_cells(items, page)}.items():
+        if (stored := target.stored(name)) is not None:
+            rows = rows.unionByName(stored.join(batch_keys(decoded, ["file_key"]), "file_key", "anti"))
+        target.replace(name, rows)
+    target.quarantine("failed_files", streams.dropna(subset="reason").select("file_key", "last_modified", "reason"))
+    target.commit(decoded.agg(F.max("last_modified").alias("pdf_cursor")))
+    whole_pages = target.table("pdf_pages").withColumns(dict.fromkeys(CELL, F.lit(0)))
+    return target.table("pdf_table_cells").unionByName(whole_pages)

@@ -23,9 +23,14 @@ INPUT_SCHEMAS = {
         unit_cost double, fill_rate double, last_updated timestamp""",
     "invoice_files": "file_key string, last_modified timestamp, page_texts array<string>",
     "pages": "page_id bigint, url string, html string",
+    "pdf_files": "file_key string, last_modified timestamp, content binary",
     "product_changes": f"""
         seq bigint, sync_no int, op string, {_PRODUCT}, set_columns array<string>, emitted_at timestamp""",
     "products": f"{_PRODUCT}, _deleted boolean, _synced_at timestamp",
+    "record_repairs": "repair_no bigint, record_no bigint, payload string",
+    "run_responses": """
+        response_id bigint, run_no int, endpoint string, scope_id string, updated_since timestamp,
+        page_token string, http_status int, body string""",
     "source_records": "record_no bigint, sync_no int, table_name string, changed_at timestamp, payload string",
     "station_reports": "poll_no bigint, station_code string, fetched_at timestamp, xml_body string",
     "sync_cursors": CURSOR_SCHEMA,
