@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.json_text import minimal_escapes, read_json
+from tableferry.functions.json_text import NUMBER_MARKER, mark_numbers, minimal_escapes, read_json, unmark_numbers
 from tableferry.functions.numbers import plain_number
 from tableferry.functions.text import from_base64
 from tableferry.functions.times import iso_instant, iso_local_time, parse_date
@@ -66,29 +66,30 @@ def make_cell(kind: Column | Kind, text: Column) -> Column:
 
 
 def json_cells(document: Column) -> Column:
-    """The cells of a JSON object; null for any other text.
+    """The cells of a JSON object, with numbers as they were written; null for any other text.
 
     `from_json` keeps the order of nested members and the point in `2.0`, but does not tell `"7"` from `7`. The
     strict parse does, because only strings convert to binary.
     """
 
     def cell(_: Column, text: Column, string: Column) -> Column:
+        is_nested = text.startswith("{") | text.startswith("[")
         return (
             F.when(F.isnotnull(string), make_cell(Kind.STRING, text))
-            .when(text.startswith("{") | text.startswith("["), make_cell(Kind.JSON, minimal_escapes(text)))
+            .when(is_nested, make_cell(Kind.JSON, unmark_numbers(minimal_escapes(text))))
+            .when(text.startswith(NUMBER_MARKER), make_cell(Kind.DOUBLE, F.substring_index(text, NUMBER_MARKER, -1)))
             .when(F.isnotnull(text), make_cell(_kind_of_scalar(text), text))
         )
 
-    texts = F.from_json(document, "map<string,string>")
+    texts = F.from_json(mark_numbers(document), "map<string,string>")
     return F.map_zip_with(texts, read_json(document, "map<string,binary>"), cell)
 
 
 def _kind_of_scalar(text: Column) -> Column:
-    """Classify a boolean or number as `from_json` writes it, where any fraction or exponent shows as a point."""
+    """Classify a boolean, or a number without fraction or exponent."""
     whole = text.try_cast("bigint")
     return (
         F.when(text.isin("true", "false"), Kind.BOOLEAN.value)
-        .when(text.contains("."), Kind.DOUBLE.value)
         .when(whole.between(-(2**31), 2**31 - 1), Kind.INT.value)
         .when(whole.between(-MAX_EXACT_DOUBLE, MAX_EXACT_DOUBLE), Kind.LONG.value)
         .when(F.isnotnull(whole), Kind.LONG_BEYOND_DOUBLE.value)

@@ -1,17 +1,30 @@
 """Flattening JSON of any depth, which takes recursion that Spark's expressions do not have."""
 
 import json
-import math
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.cells import MAX_EXACT_DOUBLE, Kind
+from tableferry.functions.json_text import MARKED_NUMBER, NUMBER_MARKER
 
-def flatten_json(document: Column, separator: str = "_", count_child_lists: bool = False) -> Column:
-    """Rewrite a valid JSON object without nesting.
+_CELLS = pa.map_(pa.string(), pa.struct({"kind": pa.int32(), "text": pa.string()}))
+
+
+@dataclass(frozen=True)
+class _Written:
+    """A number with a fraction or an exponent, as it was written."""
+
+    text: str
+
+
+def flat_cells(document: Column, separator: str = "_", count_child_lists: bool = False) -> Column:
+    """The cells (see `functions.cells`) of a valid JSON object without its nesting.
 
     Member `b` of object `a` becomes `a_b`, and element `i` of a list of objects `a` becomes `a_i`. Any other
     list stays one value. Nulls, empty lists and empty objects are left out. If names collide the later
@@ -24,18 +37,18 @@ def flatten_json(document: Column, separator: str = "_", count_child_lists: bool
             whose lists go to child tables.
     """
 
-    def flatten(text: str) -> str:
-        record = json.loads(text, parse_float=_finite_or_text)
+    def flatten(text: str) -> list[tuple[str, tuple[int, str]]]:
+        record = json.loads(text, parse_float=_Written)
         if count_child_lists:
             record = dict(
                 (f"{name}{separator}count", len(value)) if _is_object_list(value) else (name, value)
                 for name, value in record.items()
             )
-        return json.dumps(dict(_leaves(record, separator)), separators=(",", ":"))
+        return list({_encodable(name): _cell(value) for name, value in _leaves(record, separator)}.items())
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("map<string, struct<kind: int, text: string>>")
     def flatten_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([text and flatten(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and flatten(text) for text in texts.to_pylist()], _CELLS)
 
     return flatten_batch(document)
 
@@ -57,6 +70,28 @@ def _is_object_list(value: Any) -> bool:
     return isinstance(value, list) and bool(value) and all(isinstance(item, dict) for item in value)
 
 
-def _finite_or_text(number: str) -> float | str:
-    """Keep a number that no double can hold as text, since JSON cannot write infinity."""
-    return value if math.isfinite(value := float(number)) else number
+def _cell(value: Any) -> tuple[Kind, str]:
+    match value:
+        case str():
+            return Kind.STRING, _encodable(value)
+        case bool():
+            return Kind.BOOLEAN, json.dumps(value)
+        case int():
+            return _kind_of_whole(value), str(value)
+        case _Written():
+            return Kind.DOUBLE, value.text
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=lambda one: NUMBER_MARKER + one.text)
+    return Kind.JSON, _encodable(re.sub(MARKED_NUMBER, r"\1", text))
+
+
+def _kind_of_whole(number: int) -> Kind:
+    if -(2**31) <= number < 2**31:
+        return Kind.INT
+    if abs(number) <= MAX_EXACT_DOUBLE:
+        return Kind.LONG
+    return Kind.LONG_BEYOND_DOUBLE if -(2**63) <= number < 2**63 else Kind.DOUBLE
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot. Like Spark, write `?` for it."""
+    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -9,13 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.binding import evaluated_once
-from tableferry.functions.text import non_empty
+from tableferry.functions.text import if_matches, non_empty
 from tableferry.functions.times import ISO_LOCAL_MICROSECONDS, ISO_MICROSECONDS
 
+# Parsers rewrite numbers with a fraction or an exponent, so those travel as strings with this in front.
+NUMBER_MARKER = "number-7c1f9e52:"
+MARKED_NUMBER = f'"{NUMBER_MARKER}([^"]*)"'
+
 _END_MARKER = "end-7c1f9e52"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Consecutive pieces of JSON text: a run of \uXXXX escapes, any other escape, or text without escapes.
 _ESCAPE_PIECES = r"(?:\\u\p{XDigit}{4})++|\\.|[^\\]++"
+# Strings, signs and whole numbers from the end of the last match on, and then any other number.
+_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
 def _enclosed(text: Column) -> Column:
@@ -56,10 +62,27 @@ def whole_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def key_text(value: Column) -> Column:
-    """A variant as text if it can be a key: a non-empty string, or a whole number of up to 38 digits."""
-    is_whole = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))")
-    return F.when(is_whole, value.cast("string")).otherwise(non_empty(string_only(value)))
+def key_text(value: Column, written: Column) -> Column:
+    """A variant as text if it can be a key: a non-empty string or a whole number.
+
+    A variant holds 38 digits at most, so a longer number is taken from `written`, the value as JSON text.
+    """
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind.rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))"), value.cast("string"))
+        .when(kind == "DOUBLE", if_matches(written, r"-?\d+"))
+        .otherwise(non_empty(string_only(value)))
+    )
+
+
+def mark_numbers(json: Column) -> Column:
+    """Turn each number with a fraction or an exponent into a string that begins with `NUMBER_MARKER`."""
+    return F.regexp_replace(json, _NEXT_FRACTION, f'$1"{NUMBER_MARKER}$2"')
+
+
+def unmark_numbers(json: Column) -> Column:
+    """The inverse of `mark_numbers`."""
+    return F.regexp_replace(json, MARKED_NUMBER, "$1")
 
 
 def string_only(value: Column) -> Column:

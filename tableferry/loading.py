@@ -1,6 +1,6 @@
 """The steps that sync jobs share between reading a source and committing to a `Destination`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from tableferry.destination import Destination
 from tableferry.execution import SplitRows, local_rows
 from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
-from tableferry.operators.inference import Layout, infer_columns, leading_columns
+from tableferry.operators.inference import Layout, infer_columns, member_kinds
 from tableferry.operators.quality import quarantine
 from tableferry.operators.schema import conform_cells
 from tableferry.sources.csv_files import parse_csv_files
@@ -72,9 +72,9 @@ def accept_records(target: Destination, records: DataFrame, rules: Mapping[str,
     return accepted
 
 
-def accept_csv_rows(target: Destination, files: DataFrame, key: Column | str) -> DataFrame:
-    """The usable rows of CSV files. Other rows are quarantined, and unusable files are listed."""
-    parsed = parse_csv_files(files, key)
+def accept_csv_rows(target: Destination, files: DataFrame, key: Column | str, columns: Sequence[str] = ()) -> DataFrame:
+    """The usable rows of CSV files, parsed once. Other rows are quarantined, and unusable files are listed."""
+    parsed = parse_csv_files(files, key, columns).staged()
     target.quarantine("quarantined_rows", parsed.rejected)
     target.quarantine("skipped_files", parsed.skipped)
     return parsed.rows
@@ -92,7 +92,7 @@ def upsert_inferred(target: Destination, spec: TableSpec, records: DataFrame, se
         target: The destination. Its state takes the new layout, to be saved by the next commit.
         spec: The table. Members that it declares get their declared type, and the others an inferred one.
         records: The rows to load: the key columns and `cells`.
-        seen: The kinds of each member among the cells, from `leading_columns`.
+        seen: The kinds of each member among the cells, from `member_kinds`.
     """
     typed = conform_cells(records, spec) if spec.value_columns else records
     undeclared = {member: kinds for member, kinds in seen.items() if member not in spec.value_columns}
@@ -105,7 +105,7 @@ def upsert_inferred(target: Destination, spec: TableSpec, records: DataFrame, se
 def infer_and_upsert(target: Destination, spec: TableSpec, records: DataFrame) -> None:
     """Like `upsert_inferred`, with a first pass over the records to find their members."""
     columns = infer_columns(records, by=()).withColumn("table_name", F.lit(spec.name))
-    upsert_inferred(target, spec, records, leading_columns(columns, "table_name").get(spec.name, {}))
+    upsert_inferred(target, spec, records, member_kinds(columns, "table_name").get(spec.name, {}))
 
 
 def route_tables(
@@ -120,6 +120,6 @@ def route_tables(
         columns: Their `infer_columns` by `table_name`, from a caller that already has them.
     """
     columns = infer_columns(records.rows, ["table_name"]) if columns is None else columns
-    seen = leading_columns(columns, "table_name")
+    seen = member_kinds(columns, "table_name")
     for name, spec in specs.items():
         upsert_inferred(target, spec, records.part(name).select(*spec.key, "cells"), seen.get(name, {}))

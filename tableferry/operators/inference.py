@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from tableferry.functions.cells import narrowest_type, narrowest_type_name
 from tableferry.specs import quoted, spark_type
 
-# A source can invent member names without end. Beyond this many per table they share one map column.
-MAX_INFERRED_COLUMNS = 500
-OVERFLOW = "_overflow"
-
 
 def member_values(records: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per non-null member: the `carried` columns, `column_name`, `kind` and `text`."""
@@ -44,15 +40,10 @@ def widening_history(records: DataFrame, table: str, run: str) -> DataFrame:
     )
 
 
-def leading_columns(columns: DataFrame, by: str, limit: int = MAX_INFERRED_COLUMNS) -> dict[Any, dict[str, int]]:
-    """Collect from `infer_columns` the kinds of each group's most filled members.
-
-    One more than `limit` is returned where there are more, which tells a layout that some will not fit.
-    """
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("filled_records"), "column_name"))
-    ranked = columns.select(rank.alias("rank"), by, "column_name", "kinds").where(F.col("rank") <= limit + 1)
-    groups = defaultdict(dict)
-    for _, group, member, kinds in sorted(ranked.collect()):
+def member_kinds(columns: DataFrame, by: str) -> dict[Any, dict[str, int]]:
+    """Collect from `infer_columns` the kinds of each group's members, most filled first: the tables' schemas."""
+    groups, found = defaultdict(dict), columns.select(-F.col("filled_records"), "column_name", by, "kinds")
+    for _, member, group, kinds in sorted(found.collect()):
         groups[group][member] = kinds
     return dict(groups)
 
@@ -62,36 +53,31 @@ class Layout:
     """The inferred columns of a table. It is saved with the sync's state and only ever grows.
 
     Attributes:
-        kinds: The kinds of value that each member with a column of its own has had.
-        names: Each such member's column. It differs where Spark, which ignores case, would see a clash.
-        overflows: Whether further members exist. They are kept as text in the map column `_overflow`.
+        kinds: The kinds of value that each member has had.
+        names: Each member's column. It differs where Spark, which ignores case, would see a clash.
     """
 
     kinds: dict[str, int] = field(default_factory=dict)
     names: dict[str, str] = field(default_factory=dict)
-    overflows: bool = False
 
     @property
     def types(self) -> dict[str, str]:
         """The type of each member's column."""
         return {member: narrowest_type(kinds) for member, kinds in self.kinds.items()}
 
-    def widened(
-        self, seen: Mapping[str, int], reserved: Iterable[str] = (), limit: int = MAX_INFERRED_COLUMNS
-    ) -> "Layout":
+    def widened(self, seen: Mapping[str, int], reserved: Iterable[str] = ()) -> "Layout":
         """This layout after members of the given kinds were seen. No column takes a `reserved` name."""
         kinds, names = dict(self.kinds), dict(self.names)
-        taken = {name.casefold() for name in ("", OVERFLOW, *reserved, *names.values())}
+        taken = {name.casefold() for name in ("", *reserved, *names.values())}
         for member, flags in seen.items():
-            if member not in names and len(names) < limit:
+            if member not in names:
                 name = member
                 while name.casefold() in taken:
                     name += "_"
                 names[member] = name
                 taken.add(name.casefold())
-            if member in names:
-                kinds[member] = kinds.get(member, 0) | flags
-        return Layout(kinds, names, self.overflows or not seen.keys() <= names.keys())
+            kinds[member] = kinds.get(member, 0) | flags
+        return Layout(kinds, names)
 
     def spread(self, records: DataFrame) -> DataFrame:
         """Replace `cells` by typed columns."""
@@ -101,19 +87,12 @@ class Layout:
             for member, declared in self.types.items()
         ]
         names = [self.names[member] for member in self.kinds]
-        if self.overflows:
-            placed = ", ".join(map(_sql_text, self.kinds))
-            rest = f"map_filter(cells, (name, cell) -> cell IS NOT NULL AND name NOT IN ({placed}))"
-            values.append(f"transform_values({rest}, (name, cell) -> cell.text)")
-            names.append(OVERFLOW)
         return records.selectExpr(*map(quoted, carried), *values).toDF(*carried, *names)
 
     def gather(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Read a table of this layout back as one row per non-null value, with `column_name` and `text`."""
         pairs = (f"{_sql_text(member)}, CAST({quoted(name)} AS STRING)" for member, name in self.names.items())
         values = F.expr(f"CAST(map({', '.join(pairs)}) AS MAP<STRING, STRING>)")
-        if self.overflows:
-            values = F.map_concat(values, F.coalesce(OVERFLOW, F.create_map()))
         return table.select(*carried, F.explode(values).alias("column_name", "text")).where(F.isnotnull("text"))
 
 

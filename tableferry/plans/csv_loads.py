@@ -11,21 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows
+from tableferry.execution import SplitRows, stage
 from tableferry.functions.cells import Kind, make_cell
 from tableferry.functions.json_text import is_bare_object, string_only, whole_number
+from tableferry.functions.keys import lacks_key
 from tableferry.functions.text import non_empty
 from tableferry.functions.times import iso_instant
 from tableferry.loading import accept_csv_rows, route_tables
 from tableferry.operators.cleaning import parse_json_cells, with_record_times
 from tableferry.operators.merge import latest
 from tableferry.operators.numbering import assign_ids
+from tableferry.operators.quality import first_broken_rule
 from tableferry.plans.api_users import USER_COLUMNS
-from tableferry.sources.csv_files import FILE_ORDER, csv_scan, parse_csv_files, pick_fields, table_of
+from tableferry.sources.csv_files import FILE_ORDER, MALFORMED, csv_scan, parse_csv_files, pick_fields, table_of
 from tableferry.sources.feed import by_table
 from tableferry.sources.files import files_like, new_files
 from tableferry.sources.tables import read_table
-from tableferry.specs import TableSpec, text_columns
+from tableferry.specs import TableSpec, quoted, text_columns
 
 EXPORTED_USERS = TableSpec("users", ("id",), USER_COLUMNS)
 BULK_ROWS = TableSpec(
@@ -60,7 +62,7 @@ def large_csv_sync(spark: SparkSession, data_dir: str, target: Destination | Non
     """Load only the declared columns of the large chunks under `bulk/`. An empty cell is null."""
     target = target or Destination(spark)
     files = files_like(read_table(spark, data_dir, "bucket_files"), "bulk/", ".csv")
-    rows = pick_fields(accept_csv_rows(target, files, "has_id"), *BULK_ROWS.columns)
+    rows = pick_fields(accept_csv_rows(target, files, "has_id", list(BULK_ROWS.columns)), *BULK_ROWS.columns)
     typed = {
         "name": non_empty(rows["name"]),
         "city": non_empty(rows["city"]),
@@ -105,9 +107,22 @@ def sync_csv_dump(
 ) -> DataFrame:
     """Load the declared columns of a table dump: CSV files of any size that share one header.
 
-    Among rows with one key, the last by the declared `order` columns wins.
+    Among rows with one key, the last by the declared `order` columns wins. Rows with the wrong number of cells, a
+    value that does not fit its type or an incomplete key are quarantined.
     """
-    target.upsert(spec, csv_scan(target.spark, folder, columns=list(spec.columns), multi_line=multi_line), order)
+    rows = csv_scan(target.spark, folder, columns=list(spec.columns), multi_line=multi_line)
+    cells = [(rows[quoted(field.name)], field.dataType) for field in spec.schema]
+    misfits = F.array(*(cell.isNotNull() & cell.try_cast(declared).isNull() for cell, declared in cells))
+    rules = {
+        "wrong_cell_count": F.isnotnull(MALFORMED),
+        "bad_value": F.array_contains(misfits, True),
+        "missing_key": lacks_key(spec.key),
+    }
+    checked = stage(rows.withColumn("_reason", first_broken_rule(rules)))
+    target.upsert(spec, checked.where(F.isnull("_reason")).drop(MALFORMED, "_reason"), order)
+    raw_row = F.coalesce(MALFORMED, F.to_csv(F.struct(*map(quoted, spec.columns)), {"escape": '"'}))
+    rejected = checked.dropna(subset="_reason").select(raw_row.alias("raw_row"), F.col("_reason").alias("reason"))
+    target.quarantine("quarantined_dump_rows", rejected)
     target.commit()
     return target.rows(spec)
 

@@ -7,7 +7,7 @@ from tableferry.destination import Destination
 from tableferry.errors import TableWriteError
 from tableferry.execution import SplitRows, materialize
 from tableferry.functions.cells import Kind, json_cells, stringify_nested, text_if
-from tableferry.functions.flatten import flatten_json
+from tableferry.functions.flatten import flat_cells
 from tableferry.functions.keys import fallback_key
 from tableferry.functions.times import parse_date
 from tableferry.loading import accept_records, infer_and_upsert, route_tables
@@ -136,8 +136,8 @@ def _latest_drugs(spark: SparkSession, data_dir: str, target: Destination) -> Da
 
 
 def _flattened(records: DataFrame, count_child_lists: bool = False) -> DataFrame:
-    flat = records.withColumn("payload", flatten_json(F.col("payload"), count_child_lists=count_child_lists))
-    return flat.withColumn("cells", json_cells(F.col("payload"))).drop("payload")
+    cells = flat_cells(F.col("payload"), count_child_lists=count_child_lists)
+    return records.withColumn("cells", cells).drop("payload")
 
 
 def _date_cursors(drugs: DataFrame) -> DataFrame:

@@ -11,25 +11,15 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.errors import MissingSettingError, require_settings
 from tableferry.execution import SplitRows, materialize, with_computed
-from tableferry.functions.json_text import key_text
 from tableferry.functions.times import parse_date
 from tableferry.loading import CURSOR_TABLE, commit_cursors, route_tables, saved_cursors
 from tableferry.operators.cursors import advance_cursors, backfill_new_tables, cursors_under, state_key
 from tableferry.operators.incremental import date_range, lookback, since_cursor
 from tableferry.operators.merge import latest
-from tableferry.operators.quality import quarantine
 from tableferry.plans.feed_schemas import READINGS, SAMPLES
-from tableferry.sources.feed import (
-    FEED_ORDER,
-    NOT_AN_OBJECT,
-    as_rejects,
-    by_table,
-    records_of,
-    with_cells,
-    with_record,
-)
+from tableferry.sources.feed import FEED_ORDER, as_rejects, by_table, records_of, with_cells, with_record, with_row_key
 from tableferry.sources.tables import read_table
-from tableferry.specs import TableSpec, quoted
+from tableferry.specs import TableSpec
 
 CURSOR_PREFIX = "records/"
 # The tables that the feed connector knows. Each is keyed by one member; columns not declared here are inferred.
@@ -81,18 +71,22 @@ def sync_feed(
         raise MissingSettingError(f"no declaration with a one-column key for {', '.join(undeclared)}")
 
     unread = records_of(feed, *selected).where(since_cursor("record_no", target.state.get("last_record_no")))
-    keyed = materialize(_with_row_key(unread.distinct(), {name: spec.key[0] for name, spec in selected.items()}))
-    accepted, rejected = quarantine(keyed, {NOT_AN_OBJECT: F.col("unparsed"), "unusable_key": F.isnull("row_key")})
-    winners = latest(accepted.drop("unparsed"), ["table_name", "row_key"], FEED_ORDER, F.count("*").alias("upserts"))
-    tables = SplitRows(with_cells(winners), "table_name")
+    keyed = with_row_key(unread, {name: spec.key[0] for name, spec in selected.items()})
+    # Each reject is a group of its own, so that one pass gives both the winners and the rejects without repeats.
+    keyed = keyed.withColumn("group", F.struct("row_key", F.when(F.isnull("row_key"), F.col("record_no")).alias("own")))
+    group = ["table_name", "group"]
+    winners = latest(keyed.select(*group, "row_key", "record_no", "payload", "reason"), group, FEED_ORDER)
+    upserts = keyed.groupBy(*group).agg(F.count_distinct("record_no").alias("upserts"))
+    parts = SplitRows(with_cells(winners.join(upserts.hint("merge"), group)).drop("group"), "table_name")
+    tables = parts.where(F.isnull("reason"))
 
     by_row_key = {name: replace(spec, key=("row_key",), keeps_undeclared=True) for name, spec in selected.items()}
     route_tables(target, by_row_key, tables)
-    target.quarantine("quarantined_records", as_rejects(rejected))
+    target.quarantine("quarantined_records", as_rejects(parts.rows.dropna(subset="reason")))
     counts = tables.rows.groupBy("table_name").agg(F.sum("upserts").alias("upserts"), F.count("*").alias("rows"))
     target.replace("operation_counts", counts)
-    target.commit(keyed.agg(F.max("record_no").alias("last_record_no")))
-    return tables.rows.drop("cells")
+    target.commit(parts.rows.agg(F.max("record_no").alias("last_record_no")))
+    return tables.rows.drop("cells", "reason")
 
 
 def multi_table_feed_sync(
@@ -170,14 +164,5 @@ def report_date_range_read(
     return selected.join(cursors, "table_name").select(*selected.columns, "new_cursor")
 
 
-def _with_row_key(records: DataFrame, key_members: Mapping[str, str]) -> DataFrame:
-    members = ", ".join(f"{quoted(member)}: variant" for member in sorted(set(key_members.values())))
-    record = F.col("record")
-    row_key = key_text(by_table({name: record[member] for name, member in key_members.items()}))
-    return with_record(records, members).select(
-        "table_name", row_key.alias("row_key"), "record_no", "payload", record.isNull().alias("unparsed")
-    )
-
-
 def _advance(cursors: DataFrame, records: DataFrame) -> DataFrame:
     return advance_cursors(cursors, records, state_key(CURSOR_PREFIX, "table_name"), "changed_at", "record_no")

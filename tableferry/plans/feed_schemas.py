@@ -10,7 +10,7 @@ from tableferry.functions.json_text import is_json_object, whole_number
 from tableferry.functions.numbers import json_number
 from tableferry.loading import infer_and_upsert, route_tables, saved_layout, upsert_inferred
 from tableferry.operators.incremental import since_cursor
-from tableferry.operators.inference import infer_columns, leading_columns, member_values, widening_history
+from tableferry.operators.inference import infer_columns, member_kinds, member_values, widening_history
 from tableferry.operators.lookups import join_lookup
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import quarantine
@@ -96,7 +96,7 @@ def schema_change_sync(spark: SparkSession, data_dir: str, target: Destination |
     )
     runs = SplitRows(readings.where(since_cursor("sync_no", target.state.get("sync_no"))), "sync_no")
     columns = materialize(infer_columns(runs.rows, ["sync_no"]))
-    seen = leading_columns(columns, "sync_no")
+    seen = member_kinds(columns, "sync_no")
     for sync_no in runs.values():
         batch = latest(runs.part(sync_no), READINGS.key, FEED_ORDER).select("id", "cells")
         upsert_inferred(target, READINGS, batch, seen.get(sync_no, {}))

@@ -11,15 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import with_computed
+from tableferry.execution import stage, with_computed
 from tableferry.functions.binding import evaluated_once
-from tableferry.operators.quality import quarantine
+from tableferry.operators.quality import first_broken_rule
 from tableferry.specs import quoted
 
 # Which of several rows with one key is the newest.
 FILE_ORDER = ("last_modified", "object_key", "row_no")
-LARGE_FILE_BYTES = 8 * 1024 * 1024
+MALFORMED = "_malformed_row"
 _ROWS_PER_BLOCK = 1000
+# Spark reads a cell as null if it equals this. By default that is the empty text, even where it is quoted.
+_NO_CELL = "null-7c1f9e52"
 
 # A non-empty row, and a cell with the comma after it. Possessive loops match in constant stack space.
 _ROW = r'(?:[^"\r\n]++|"[^"]*+")++'
@@ -27,17 +29,28 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 class ParsedCsv(NamedTuple):
-    """What became of some CSV files.
+    """What became of some CSV files: one outcome per row of a usable file, and one per file that is not usable."""
 
-    Attributes:
-        rows: The files' other columns, `row_no` from 1, and `fields`, a map from header name to cell.
-        rejected: Rows that cannot be used, with their `raw_row` and a `reason`.
-        skipped: Files that cannot be used, with a `reason`.
-    """
+    outcomes: DataFrame
+
+    def staged(self) -> "ParsedCsv":
+        """Parse now and once, for a caller that reads more than one kind of outcome."""
+        return ParsedCsv(stage(self.outcomes))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The files' other columns, `row_no` from 1, and `fields`, a map from header name to cell."""
+        return self.outcomes.where(F.isnull("reason")).drop("raw_row", "reason")
 
-    rows: DataFrame
-    rejected: DataFrame
-    skipped: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        """Rows that cannot be used, with their `raw_row` and a `reason`."""
+        return self.outcomes.where(F.isnotnull("raw_row")).drop("fields")
+
+    @property
+    def skipped(self) -> DataFrame:
+        """Files that cannot be used, with a `reason`."""
+        return self.outcomes.where(F.isnull("row_no")).drop("row_no", "fields", "raw_row")
 
 
 def csv_scan(
@@ -45,11 +58,14 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files that share a header, as text columns, failing on a file with another header.
 
+    An empty cell is null unless it is quoted. A row with too few or too many cells has its text in `_malformed_row`.
     Pass `multi_line` only if cells may span lines, since each file is then read by a single task.
     """
-    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
-    rows = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, **options).csv(folder)
-    return rows.select(*columns) if columns else rows
+    layout = {"header": True, "escape": '"', "nullValue": _NO_CELL, "multiLine": multi_line}
+    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MALFORMED}
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, **layout, **checks)
+    rows = reader.schema(reader.csv(folder).schema.add(MALFORMED, "string")).csv(folder)
+    return rows.select(*map(quoted, columns), MALFORMED) if columns else rows
 
 
 def table_of(object_key: Column) -> Column:
@@ -58,38 +74,36 @@ def table_of(object_key: Column) -> Column:
 
 
 def parse_csv_files(
-    files: DataFrame, key: Column | str, key_may_be_empty: bool = False, large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame, key: Column | str, columns: Sequence[str] = (), key_may_be_empty: bool = False
 ) -> ParsedCsv:
-    """Parse the `content` of files, ignoring a byte order mark and empty lines.
+    """Parse the `content` of files in one scan, ignoring a byte order mark and empty lines.
 
     Args:
         files: One row per `object_key`.
         key: The name of the column that a file must have, which may depend on the file.
-        key_may_be_empty: Whether to keep rows that have nothing in that column.
-        large_file_bytes: The size above which a file's rows are shared out among tasks.
+        columns: The columns to keep in `fields`; by default all.
+        key_may_be_empty: Whether to keep rows that have nothing in the key column.
     """
-    key, header, values = F.lit(key), F.col("header"), F.col("_values")
+    key, header, values, reason = F.lit(key), F.col("header"), F.col("_values"), F.col("reason")
     carried = [name for name in files.columns if name != "content"]
-    usable, skipped = quarantine(
-        with_computed(files, "header", evaluated_once(F.regexp_extract(_text(), _ROW, 0), _cells)),
-        {
-            "invalid_utf8": ~F.is_valid_utf8(_text()),
-            "empty_file": header == F.array(F.lit("")),
-            "missing_key_column": ~F.array_contains(header, key),
-            "repeated_column": F.size(F.array_distinct(header)) < F.size(header),
-        },
-    )
-
-    rules = {"wrong_cell_count": F.size(values) != F.size(header)}
+    file_rules = {
+        "invalid_utf8": ~F.is_valid_utf8(_text()),
+        "empty_file": header == F.array(F.lit("")),
+        "missing_key_column": ~F.array_contains(header, key),
+        "repeated_column": F.size(F.array_distinct(header)) < F.size(header),
+    }
+    row_rules = {"wrong_cell_count": F.size(values) != F.size(header)}
     if not key_may_be_empty:
-        rules["empty_key"] = F.get(values, F.array_position(header, key).cast("int") - 1) == ""
-    lines = _data_rows(usable, large_file_bytes)
-    rows, rejected = quarantine(with_computed(lines, "_values", _cells(F.col("raw_row"))), rules)
-    return ParsedCsv(
-        rows.select(*carried, "row_no", F.map_from_arrays(header, values).alias("fields")),
-        rejected.select(*carried, "row_no", "raw_row", "reason"),
-        skipped.select(*carried, "reason"),
-    )
+        row_rules["empty_key"] = _cell_named(key) == ""
+
+    headed = with_computed(files, "header", evaluated_once(F.regexp_extract(_text(), _ROW, 0), _cells))
+    lines = _data_rows(with_computed(headed, "reason", first_broken_rule(file_rules)))
+    rows = with_computed(lines, "_values", _cells(F.col("raw_row")))
+    picked = F.create_map(*(part for name in columns for part in (F.lit(name), _cell_named(F.lit(name)))))
+    fields = F.when(reason.isNull(), picked if columns else F.map_from_arrays(header, values)).alias("fields")
+    raw_row = F.when(reason.isNotNull(), F.col("raw_row")).alias("raw_row")
+    judged = rows.withColumn("reason", F.coalesce(reason, first_broken_rule(row_rules)))
+    return ParsedCsv(judged.select(*carried, "row_no", fields, raw_row, "reason"))
 
 
 def pick_fields(rows: DataFrame, *names: str) -> DataFrame:
@@ -102,25 +116,27 @@ def _text() -> Column:
     return F.when(raw.startswith("\N{BYTE ORDER MARK}"), F.substr(raw, F.lit(2))).otherwise(raw)
 
 
-def _data_rows(files: DataFrame, large_file_bytes: int) -> DataFrame:
-    """Replace `content` by each `raw_row` after the header, with its `row_no`.
+def _data_rows(files: DataFrame) -> DataFrame:
+    """Replace `content` by each `raw_row` after the header, with its `row_no`; by nulls if the file has a `reason`.
 
-    Only a scan from the start of a file can tell which line breaks are inside quotes. For a large file that scan
-    does no more than cut it into blocks of whole rows, which are then spread over all tasks.
+    Only a scan from the start of a file can tell which line breaks are inside quotes. That scan does no more than cut
+    the file into blocks of whole rows, which are then spread over all tasks.
     """
-    carried = [name for name in files.columns if name != "content"]
-    is_large, text = F.length("content") > large_file_bytes, _text()
-    cut = F.regexp_extract_all(text, F.lit(rf"(?:{_ROW}[\r\n]*+){{1,{_ROWS_PER_BLOCK}}}+"), 0)
-    large = files.where(is_large).select(*carried, F.posexplode(cut).alias("block_no", "block"))
-    small = files.where(~is_large).select(*carried, F.lit(0).alias("block_no"), text.alias("block"))
+    carried, is_usable = [name for name in files.columns if name != "content"], F.isnull("reason")
+    cut = F.regexp_extract_all(_text(), F.lit(rf"(?:{_ROW}[\r\n]*+){{1,{_ROWS_PER_BLOCK}}}+"), 0)
     return (
-        small.union(large.repartition("object_key", "block_no"))
-        .select("*", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "raw_row"))
+        files.select(*carried, F.posexplode_outer(F.when(is_usable, cut)).alias("block_no", "block"))
+        .repartition("object_key", "block_no")
+        .select("*", F.posexplode_outer(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "raw_row"))
         .select(*carried, (F.col("block_no") * _ROWS_PER_BLOCK + F.col("place")).alias("row_no"), "raw_row")
-        .where(F.col("row_no") > 0)
+        .where(~F.col("row_no").eqNullSafe(0))
     )
 
 
+def _cell_named(name: Column) -> Column:
+    return F.get("_values", F.array_position("header", name).cast("int") - 1)
+
+
 def _cells(row: Column) -> Column:
     def unquoted(cell: Column) -> Column:
         inner = cell.substr(F.lit(2), F.length(cell) - 2)

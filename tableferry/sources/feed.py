@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import with_computed
 from tableferry.functions.cells import json_cells
-from tableferry.functions.json_text import read_json
+from tableferry.functions.json_text import key_text, read_json
+from tableferry.specs import quoted
 
 FEED_ORDER = ("record_no",)
 NOT_AN_OBJECT = "not_a_json_object"
@@ -31,6 +32,16 @@ def with_cells(records: DataFrame) -> DataFrame:
     return with_computed(records, "cells", json_cells(F.col("payload")))
 
 
+def with_row_key(records: DataFrame, key_members: Mapping[str, str]) -> DataFrame:
+    """Add `row_key`, the text of each table's key member if it can be a key, and else the `reason` why not."""
+    members = ", ".join(f"{quoted(member)}: variant" for member in sorted(set(key_members.values())))
+    value = by_table({name: F.col("record")[member] for name, member in key_members.items()})
+    written = F.try_element_at(F.from_json("payload", "map<string,string>"), by_table(key_members))
+    reason = F.when(F.isnull("record"), NOT_AN_OBJECT).when(F.isnull("row_key"), "unusable_key")
+    keyed = with_computed(with_record(records, members), "row_key", key_text(value, written))
+    return keyed.withColumn("reason", reason).drop("record")
+
+
 def by_table(values: Mapping[str, Column | str]) -> Column:
     """Choose a value by a record's table; null for tables that are not listed."""
     table = F.col("table_name")

@@ -1,19 +1,26 @@
 """The files of a folder or object store as rows: `object_key`, `last_modified` and `content`."""
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.execution import local_rows
 from tableferry.filesystem import Folder
 from tableferry.operators.incremental import since_cursor
 
 
 def read_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """List the non-empty files below a folder. Keys are relative to it; content is read only if it is used."""
+    """List the files below a folder. Keys are relative to it; content is read only if it is used.
+
+    Spark's scan passes over empty files. They are added from its listing, which does not give their time.
+    """
     root = Folder(spark, folder).uri
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(folder)
-    return files.select(
+    listed = local_rows(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         "content",
