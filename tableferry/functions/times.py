@@ -31,9 +31,11 @@ def iso_text(instant: datetime) -> str:
 def iso_instant(text: Column) -> Column:
     """Read an ISO 8601 calendar date and time that ends in `Z` or an offset, without which it names no instant."""
     usual = if_matches(text, rf"{_LOCAL_TIME}(\.\d+)?{_ZONE}")
-    # The standard also allows leaving out the separators or the seconds, and a decimal comma.
-    terse = rf"({_YEAR})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_ZONE}"
-    spelled_out = F.regexp_replace(if_matches(text, terse), terse, "$1-$2-$3T$4:$5:$6.$7$8")
+    # The standard also allows a decimal comma, and leaving out the seconds or all separators.
+    extended = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?"
+    terse = if_matches(text, f"({extended}|{re.sub('[-:]', '', extended)}){_ZONE}")
+    parts = rf"({_YEAR})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_ZONE}"
+    spelled_out = F.regexp_replace(terse, parts, "$1-$2-$3T$4:$5:$6.$7$8")
     return F.coalesce(usual, F.regexp_replace(spelled_out, r":\.", ":00.")).try_cast("timestamp")
 
 

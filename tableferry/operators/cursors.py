@@ -68,7 +68,7 @@ def advance_cursors(
 
     Args:
         cursors: All saved cursors. Those without rows are returned as they are.
-        rows: The rows that were read. Those without a time are ignored.
+        rows: The rows that were read. Those without a time move nothing, but their key gets an empty cursor.
         key: The state key that a row belongs to.
         time: The rows' time column.
         row_id: The column that breaks ties in time, if the cursor keeps one.
@@ -77,8 +77,8 @@ def advance_cursors(
         The new cursors, with a column `advanced` that tells which have moved.
     """
     last_id = F.col(row_id) if row_id else F.lit(None).cast("bigint")
-    furthest = F.max(F.struct(F.col(time).alias("cursor_at"), last_id.alias("last_id"))).alias("_mark")
-    marks = rows.where(F.isnotnull(time)).groupBy(key.alias("state_key")).agg(furthest)
+    furthest = F.max(F.when(F.isnotnull(time), F.struct(F.col(time).alias("cursor_at"), last_id.alias("last_id"))))
+    marks = rows.groupBy(key.alias("state_key")).agg(furthest.alias("_mark"))
     mark, saved = F.col("_mark"), F.struct("cursor_at", "last_id")
     advanced = mark.isNotNull() & (mark > saved)
     return (
