@@ -17,19 +17,24 @@ from tableferry.execution import local_rows, materialize
 Routine = Callable[[Any, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
-def extract_changes(
-    rows: DataFrame, shard: str, order: Sequence[str], routine: Routine, schema: str, split_shards: bool = True
-) -> DataFrame:
+def row_wise(routine: Routine) -> Routine:
+    """Declare that what a routine emits for a row depends on no other row, so that a large shard may be split."""
+    routine.row_wise = True
+    return routine
+
+
+def extract_changes(rows: DataFrame, shard: str, order: Sequence[str], routine: Routine, schema: str) -> DataFrame:
     """Run a routine over each shard's rows, in order, and number what it emits.
 
+    The routine is called once per shard, whose rows it gets as a stream. Only if it is declared `row_wise` is a large
+    shard cut into consecutive stretches, each with a call of its own in another task.
+
     Args:
         rows: The source.
         shard: The non-null column that names a row's shard.
         order: The columns that order a shard's rows, without ties.
         routine: Takes a shard and an iterator over its rows as Arrow batches, and yields batches of `schema`.
         schema: What the routine emits, in DDL.
-        split_shards: Whether a large shard may be cut into consecutive stretches, each with a call of its
-            own in another task. Turn this off for a routine that remembers earlier rows.
 
     Returns:
         `shard`, `emit_index` from 0 within the shard, and the emitted columns. They do not depend on how
@@ -47,8 +52,8 @@ def extract_changes(
     output = T.StructType(
         [rows.schema[shard], T.StructField("emit_index", T.LongType()), *T.StructType.fromDDL(schema)]
     )
-    if not split_shards:
-        return rows.repartition(shard).sortWithinPartitions(shard, *order).mapInArrow(run, output)
+    if not getattr(routine, "row_wise", False):
+        return materialize(rows.repartition(shard).sortWithinPartitions(shard, *order).mapInArrow(run, output))
     return _continue_across_tasks(rows.orderBy(shard, *order).mapInArrow(run, output), shard)
 
 

@@ -13,9 +13,10 @@ from tableferry.execution import SplitRows, local_rows, materialize
 from tableferry.functions.times import ISO_MILLISECONDS, format_timestamp
 from tableferry.loading import saved_instant
 from tableferry.operators import incremental
-from tableferry.operators.changes import DELETE, UPSERT, apply_net_changes, net_changes
-from tableferry.operators.extract import Routine, extract_changes
+from tableferry.operators.changes import DELETE, UPSERT, apply_changes
+from tableferry.operators.extract import Routine, extract_changes, row_wise
 from tableferry.operators.merge import stamp_sync
+from tableferry.operators.numbering import assign_ids
 from tableferry.plans.customers import CUSTOMERS, VERSION_ORDER, current_customers
 from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec
@@ -136,6 +137,7 @@ def priority_first_sync(
     return target.rows(CUSTOMERS_BY_LOAD)
 
 
+@row_wise
 def emit_email_changes(_shard_start: int, versions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An extraction routine for a mailing list: a version with an email is an upsert, any other a delete."""
     for batch in versions:
@@ -161,7 +163,7 @@ def sharded_change_extract(
 ) -> DataFrame:
     """Run an extraction routine over each id range of customer versions, and apply the changes it emits.
 
-    Returns the changes with their place in their shard, which is also the order they are applied in.
+    Returns the changes with their place in their shard. They are applied shard by shard, in that order.
     """
     target = target or Destination(spark)
     versions = read_table(spark, data_dir, "customer_versions").distinct()
@@ -169,12 +171,12 @@ def sharded_change_extract(
     shards = ranges.withColumnRenamed("start_id", "shard_start").drop("end_id")
     emitted = extract_changes(shards, "shard_start", VERSION_ORDER, routine, schema)
 
-    log = emitted.withColumnRenamed("emit_index", "seq")
+    log = assign_ids(emitted, ["shard_start", "emit_index"], "seq")
     if "set_columns" not in log.columns:
         log = log.withColumn("set_columns", F.lit(None).cast("array<string>"))
     before = target.stored(spec.name)
     if before is None:
         before = stamp_sync(local_rows(spark, [], spec.schema), target.now)
-    target.replace(spec.name, apply_net_changes(before, net_changes(log, spec), spec, None, target.now))
+    target.replace(spec.name, apply_changes(before, log, spec, target.now))
     target.commit()
     return emitted
