@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import materialize
+from tableferry.execution import materialize, stage
 from tableferry.functions.json_text import is_json_object
 from tableferry.functions.times import iso_instant
 from tableferry.loading import accept_csv_rows
 from tableferry.operators import changes
-from tableferry.operators.merge import keep_history, upsert_if_newer
+from tableferry.operators.merge import batch_keys, keep_history, upsert_if_newer
 from tableferry.operators.quality import quarantine
 from tableferry.operators.schema import conform
 from tableferry.sources import responses as api
@@ -25,18 +25,31 @@ def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Des
     """Apply a stream of changes to the table `base` as if they had all arrived once and in `seq` order.
 
     The net change of every key is kept in `<table>_net_changes`, so a change that comes late still lands in
-    its rightful place. The table is written after each batch, and keyless changes are quarantined.
+    its rightful place. The table is written after each batch, and keyless changes are quarantined. Only the rows
+    of a batch's own keys are worked out again, unless it brings a later truncate, which concerns them all.
     """
-    ledger = f"{spec.name}_net_changes"
+    ledger, key = f"{spec.name}_net_changes", list(spec.key)
 
     def load(batch: DataFrame, run: Destination) -> None:
         accepted, rejected = changes.screen_changes(batch, spec)
-        run.replace(ledger, changes.merge_net_changes(run.stored(ledger), changes.net_changes(accepted, spec), spec))
         run.quarantine("quarantined_changes", rejected)
-        earlier_truncate = F.lit(run.state.get("truncate_seq")).cast("bigint")
-        truncate_seq = batch.agg(F.greatest(changes.last_seq_of(changes.TRUNCATE), earlier_truncate)).first()[0]
-        run.replace(spec.name, changes.apply_net_changes(base, run.table(ledger), spec, truncate_seq, run.now))
-        run.state["truncate_seq"] = truncate_seq
+        net, earlier_net = stage(changes.net_changes(accepted, spec)), run.stored(ledger)
+        earlier_truncate = run.state.get("truncate_seq")
+        last_truncate = F.greatest(changes.last_seq_of(changes.TRUNCATE), F.lit(earlier_truncate).cast("bigint"))
+        truncate_seq = run.state["truncate_seq"] = batch.agg(last_truncate).first()[0]
+        if earlier_net is None:
+            run.replace(ledger, net)
+            run.replace(spec.name, changes.apply_net_changes(base, net, spec, truncate_seq, run.now))
+            return
+
+        keys = batch_keys(net, key)
+        net = stage(changes.merge_net_changes(earlier_net.join(keys, key, "semi"), net, spec))
+        run.replace(ledger, net.unionByName(earlier_net.join(keys, key, "anti")))
+        if truncate_seq == earlier_truncate:
+            changed = changes.apply_net_changes(base.join(keys, key, "semi"), net, spec, truncate_seq, run.now)
+            run.replace(spec.name, changed.unionByName(run.table(spec.name).join(keys, key, "anti")))
+        else:
+            run.replace(spec.name, changes.apply_net_changes(base, run.table(ledger), spec, truncate_seq, run.now))
 
     sync_stream(log, target, load)
 
@@ -112,7 +125,7 @@ def stream_csv_files(files: DataFrame, spec: TableSpec, target: Destination) ->
     (key,) = spec.key
 
     def load(batch: DataFrame, run: Destination) -> None:
-        rows = pick_fields(accept_csv_rows(run, batch, key), *spec.columns)
+        rows = pick_fields(accept_csv_rows(run, batch, key, list(spec.columns)), *spec.columns)
         typed = conform(rows, spec, also=FILE_ORDER)
         run.replace(spec.name, upsert_if_newer(run.stored(spec.name), typed, spec.key, FILE_ORDER))
 
