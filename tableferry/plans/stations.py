@@ -14,7 +14,7 @@ from tableferry.operators.cleaning import lenient_cast
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import first_broken_rule
 from tableferry.sources.tables import read_table
-from tableferry.sources.xml_documents import xml_fields
+from tableferry.sources.xml_documents import with_xml_fields
 from tableferry.specs import TableSpec, spark_type, text_columns
 
 ROOT = "current_observation"
@@ -74,7 +74,7 @@ def _replies(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataF
     """Replies with their fields as columns. One that names no station belongs to the one that was polled."""
     reports = read_table(spark, data_dir, "station_reports")
     return (
-        reports.withColumn("reply", xml_fields(F.col("xml_body"), ROOT, fields))
+        with_xml_fields(reports, "xml_body", ROOT, fields, "reply")
         .select("poll_no", "station_code", "xml_body", F.isnull("reply").alias("unparsed"), "reply.*")
         .withColumn("station_id", F.coalesce("station_id", F.upper(strip(F.col("station_code")))))
     )

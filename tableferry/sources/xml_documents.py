@@ -1,32 +1,64 @@
 """Flat XML documents as columns."""
 
+import re
 from collections.abc import Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableferry.execution import with_computed
+from tableferry.functions.text import non_empty, strip
 
-def xml_fields(document: Column, root: str, fields: Sequence[str]) -> Column:
-    """A struct with the stripped text of the root's first direct child of each name, null if there is none.
+_SPACE = r"[ \t\r\n]*+"
+_NAME = r"(?!(?i:xml))[A-Za-z][\w.-]*+"
+_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?i:utf-8)")? ?\?>'
+_TEXT = r"(?:[^<&\]\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]++|&(?:amp|lt|gt|quot|apos|#[1-9]\d{2,3});)*+"
 
-    The struct is null unless the document is well-formed and has this root. Spark's `from_xml` checks
-    neither the root's name nor what follows it, so an HTML error page would pass for an empty record.
+
+def with_xml_fields(rows: DataFrame, document: str, root: str, fields: Sequence[str], name: str) -> DataFrame:
+    """Add a struct `name` with the stripped text of the root's first direct child of each name in `fields`.
+
+    A child's text ends at its first nested element, and is null if it is missing or empty. The struct is null unless
+    the document is well-formed and has this root. Spark's `from_xml` checks neither the root nor what follows it,
+    so it reads the documents whose plain shape shows both. Only the text of the others goes to a strict parser.
     """
+    text, is_plain = F.col(document), F.col("_is_plain")
+    lists = T.StructType([T.StructField(field, T.ArrayType(T.StringType())) for field in fields])
+    shaped = with_computed(rows, "_is_plain", text.rlike(_plain_shape(root, fields)))
+    shaped = shaped.withColumn("_doubtful", _parse_strictly(F.when(~is_plain, text), root, lists))
+    parsed = with_computed(shaped, "_children", F.when(is_plain, F.from_xml(text, lists)).otherwise(F.col("_doubtful")))
+    firsts = (non_empty(strip(F.get(F.col("_children")[field], 0))).alias(field) for field in fields)
+    return parsed.select(*rows.columns, F.when(F.isnotnull("_children"), F.struct(*firsts)).alias(name))
+
+
+def _plain_shape(root: str, fields: Sequence[str]) -> str:
+    """A pattern for well-formed documents whose fields hold only text, and whose other children nest once at most."""
+    wanted, root = "|".join(map(re.escape, fields)), re.escape(root)
+    other = f"(?!(?i:{wanted})[ />]){_NAME}"
+
+    def leaf(names: str, label: str) -> str:
+        return rf"<(?<{label}>{names})(?: ?/>|>{_TEXT}</\k<{label}>>)"
+
+    nested = rf"<(?<outer>{other})>(?:{_SPACE}{leaf(_NAME, 'inner')})*+{_SPACE}</\k<outer>>"
+    children = f"(?:{_SPACE}(?:{leaf(f'{wanted}|{other}', 'child')}|{nested}))*+{_SPACE}"
+    return rf'\A(?:{_DECLARATION})?{_SPACE}<{root}(?: {_NAME}="[\w .:/-]*+")?>{children}</{root}>{_SPACE}\z'
+
 
-    def read(text: str | None) -> dict[str, str | None] | None:
+def _parse_strictly(document: Column, root: str, lists: T.StructType) -> Column:
+    def read(text: str | None) -> dict[str, list[str | None]] | None:
         try:
-            element = ElementTree.fromstring(text or "")
+            element = None if text is None else ElementTree.fromstring(text)
         except ElementTree.ParseError:
             return None
-        if element.tag != root:
+        if element is None or element.tag != root:
             return None
-        return {child.tag: (child.text or "").strip() or None for child in reversed(element)}
+        return {child.tag: [child.text] for child in reversed(element)}
 
-    @F.arrow_udf(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
+    @F.arrow_udf(lists)
     def read_batch(texts: pa.Array) -> pa.Array:
-        return pa.array(map(read, texts.to_pylist()), pa.struct([(name, pa.string()) for name in fields]))
+        return pa.array(map(read, texts.to_pylist()), pa.struct(dict.fromkeys(lists.names, pa.list_(pa.string()))))
 
     return read_batch(document)
