@@ -1,15 +1,16 @@
 """Following chains of pages in which each page names the next."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
 
-# A scope with at most this many links is walked inside one row. That is quadratic, and beyond this joins cost less.
-MAX_LINKS_IN_ROW = 4000
+# A scope with at most this many links is gathered into one row, of a few megabytes, and walked link by link.
+MAX_LINKS_IN_ROW = 100_000
 _STEPS_PER_CHECK = 4
 
 
@@ -42,18 +43,24 @@ def walk_chains(
 
 
 def _walk_in_rows(starts: DataFrame, links: DataFrame, scope: list[str]) -> DataFrame:
-    gathered = F.map_from_entries(F.collect_list(F.struct("page_token", "next_token")))
-    successor, first = F.col("_successor"), F.array("page_token")
+    @F.arrow_udf("array<string>")
+    def paths(firsts: pa.Array, pairs: pa.Array) -> pa.Array:
+        tokens = (() if one is None else one for one in pairs.to_numpy(zero_copy_only=False))
+        successors = (dict(zip(one[::2], one[1::2], strict=True)) for one in tokens)
+        return pa.array(map(list, map(_path, firsts.to_pylist(), successors)), pa.list_(pa.string()))
 
-    def step(path: Column, _: Column) -> Column:
-        return F.array_append(path, F.try_element_at(successor, F.element_at(path, -1)))
-
-    # One step per link reaches everything. Past its end a path gains only nulls, or repeats if it loops.
-    path = F.array_distinct(F.array_compact(F.aggregate(F.map_keys(successor), first, step)))
+    gathered = links.groupBy(*scope).agg(F.flatten(F.collect_list(F.array("page_token", "next_token"))).alias("_pairs"))
     chain = [name for name in starts.columns if name != "page_token"]
-    return starts.join(links.groupBy(*scope).agg(gathered.alias("_successor")), scope, "left").select(
-        *chain, F.posexplode(F.coalesce(path, first)).alias("position", "page_token")
-    )
+    visits = F.posexplode(paths("page_token", "_pairs")).alias("position", "page_token")
+    return starts.join(gathered, scope, "left").select(*chain, visits)
+
+
+def _path(token: str | None, successors: Mapping[str, str]) -> Iterator[str]:
+    seen = {None}
+    while token not in seen:
+        seen.add(token)
+        yield token
+        token = successors.get(token)
 
 
 def _walk_by_doubling(starts: DataFrame, links: DataFrame, scope: list[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Requests go through a *transport* that the caller supplies: a picklable function from `Request` to `Response`
 that knows the URLs, credentials, rate limits and retries. A failed request is logged, not raised. Results
-are written at once, so a source is asked again only when a task has to be repeated.
+are written at once, so a source is asked again only when a task has to be repeated. Requests are rows with the
+fields of `Request`; a scope's `updated_since`, if there is that column, is sent with every one of its pages.
 """
 
 import json
@@ -28,6 +29,7 @@ _ATTEMPT_SCHEMA = pa.schema(
         "endpoint": pa.string(),
         "scope_id": pa.string(),
         "page_token": pa.string(),
+        "updated_since": pa.timestamp("us", "UTC"),
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.string(),
@@ -35,16 +37,17 @@ _ATTEMPT_SCHEMA = pa.schema(
     }
 )
 _RESPONSES_PER_BATCH = 100
-# How many pages of one scope are requested on the word of its first page, whose total may be wrong.
+# How many pages of one scope are requested at once on the word of one page, whose total may be wrong.
 MAX_PLANNED_PAGES = 100_000
 
 
 class Request(NamedTuple):
-    """What to ask for. The token is empty for a first page."""
+    """What to ask for. The token is empty for a first page, and without `updated_since` everything is wanted."""
 
     endpoint: str
     scope_id: str
     page_token: str
+    updated_since: datetime | None = None
 
 
 class Response(NamedTuple):
@@ -118,7 +121,9 @@ class _Client:
                 yield pa.RecordBatch.from_pylist(rows, _ATTEMPT_SCHEMA)
 
         tasks = self.concurrency or requests.sparkSession.sparkContext.defaultParallelism
-        spread = requests.select(*REQUEST).repartition(tasks, *REQUEST).distinct()
+        if "updated_since" not in requests.columns:
+            requests = requests.withColumn("updated_since", F.lit(None).cast("timestamp"))
+        spread = requests.select(*Request._fields).repartition(tasks, *REQUEST).distinct()
         return stage(spread.mapInArrow(run, from_arrow_schema(_ATTEMPT_SCHEMA)))
 
     def _chain(self, request: Request) -> Iterator[dict[str, Any]]:
@@ -145,16 +150,25 @@ class _Client:
 def _scan_counted(starts: DataFrame, client: _Client, last: Column, step: Column) -> DataFrame:
     """Fetch first pages, and then in parallel every token from their successor to `last`.
 
-    Where a source departs from that plan, say with a short page, or goes on beyond `MAX_PLANNED_PAGES`, the rest of
-    its chain is read page by page.
+    Pages are planned in waves of `MAX_PLANNED_PAGES`, the last page of one wave vouching for the next. Where a source
+    departs from the plan, say with a short page, the rest of its chain is read page by page.
     """
-    opening = client.get(starts)
-    plans = opening.select(*SCOPE, F.col("next_token").try_cast("bigint"), last, step)
-    plans = plans.toDF(*SCOPE, "first", "last", "step").where("step > 0 AND first <= last")
+    fetched = vouching = opening = client.get(starts)
+    asked = (*SCOPE, "updated_since")
     horizon = F.try_add("first", F.try_multiply("step", F.lit(MAX_PLANNED_PAGES - 1)))
-    tokens = plans.withColumn("token", F.explode(F.sequence("first", F.least("last", horizon), "step")))
-    fetched = opening.unionByName(client.get(tokens.withColumn("page_token", F.col("token").cast("string"))))
-    strays = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(fetched, list(REQUEST), "left_anti")
+    while True:
+        plans = vouching.select(*asked, F.col("next_token").try_cast("bigint"), last, step)
+        plans = plans.toDF(*asked, "first", "last", "step").where("step > 0 AND first <= last")
+        tokens = plans.withColumn("token", F.explode(F.sequence("first", F.least("last", horizon), "step")))
+        wave = client.get(tokens.withColumn("page_token", F.col("token").cast("string")))
+        fetched = fetched.unionByName(wave)
+        unfinished = plans.where(horizon < F.col("last")).select(*SCOPE, horizon.cast("string").alias("page_token"))
+        if unfinished.isEmpty():
+            break
+        advances = F.col("next_token").try_cast("bigint") > F.col("page_token").try_cast("bigint")
+        vouching = stage(wave.join(unfinished, list(REQUEST), "semi").where(advances))
+    visits = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(opening.select(*asked), list(SCOPE))
+    strays = visits.join(fetched.select(*REQUEST), list(REQUEST), "left_anti")
     return _as_log(fetched.unionByName(client.get(strays, follow=True)))
 
 
