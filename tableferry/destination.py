@@ -24,15 +24,19 @@ from tableferry.specs import TableSpec, quoted
 # The run time of a sync that is not given one. It is fixed so that trial runs are reproducible.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
+# A digest of each quarantined row. It is in the table's files but not in its schema.
+_REJECT_ID = "_reject_id"
+
 
 class _Table(NamedTuple):
-    """A table's Spark schema as JSON, and glob patterns for its folders within the destination."""
+    """A table's Spark schema as JSON, glob patterns for its folders, and the column that divides it into parts."""
 
     schema: dict[str, Any]
     folders: list[str]
+    routed_by: str | None = None
 
     def after(self, earlier: "_Table | None") -> "_Table":
-        return _Table(self.schema, [*(earlier.folders if earlier else ()), *self.folders])
+        return self._replace(folders=[*(earlier.folders if earlier else ()), *self.folders])
 
 
 class Destination:
@@ -71,10 +75,22 @@ class Destination:
         return sorted({*self._tables, *self._queued})
 
     def table(self, name: str) -> DataFrame:
-        """Read a table as this run has left it, first flushing if a write to it is queued."""
+        """Read a table as this run has left it, first flushing if a write to it is queued.
+
+        Each part of a routed table is a table too, named `<table>/<value>`, and is read without the other parts.
+        """
+        whole, is_part, value = name.partition("/")
+        if is_part and name not in self.table_names:
+            folder = F.concat(F.lit("/_route="), folder_name(F.lit(value)), F.lit("/"))
+            return self.table(whole).where(F.col("_metadata.file_path").contains(folder))
         self._settle(name)
         return self._read(self._tables[name])
 
+    def part_names(self, name: str) -> list[str]:
+        """The tables that a routed table consists of."""
+        values = self.table(name).select(self._tables[name].routed_by).dropna().distinct()
+        return sorted(f"{name}/{value}" for (value,) in values.collect())
+
     def stored(self, name: str) -> DataFrame | None:
         """Like `table`, but None if the table has never been written."""
         return self.table(name) if name in self.table_names else None
@@ -86,8 +102,8 @@ class Destination:
     def last_written(self, name: str) -> DataFrame:
         """Read only the newest folder of a table, which has the rows that were last upserted or appended."""
         self._settle(name)
-        schema, folders = self._tables[name]
-        return self._read(_Table(schema, folders[-1:]))
+        table = self._tables[name]
+        return self._read(table._replace(folders=table.folders[-1:]))
 
     def folders(self, name: str) -> list[str]:
         """Glob patterns for the folders that now make up a table. Any others under it are superseded."""
@@ -121,9 +137,15 @@ class Destination:
         self._queued[name] = lambda: self._write(name, rows, routed_by).after(earlier)
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:
-        """Add rejects to a table, except those it already has. That shuffle also gathers them into few files."""
-        stored = self.stored(name)
-        self.append(name, rejected.distinct() if stored is None else rejected.subtract(stored))
+        """Add rejects to a table, except those it already has, which are told by a digest and not read again."""
+        self._settle(name)
+        earlier = self._tables.get(name)
+        fresh = rejected.distinct().withColumn(_REJECT_ID, F.unhex(F.md5(to_exact_json(F.struct("*")))))
+        if earlier:
+            known = self._read(earlier._replace(schema=fresh.select(_REJECT_ID).schema.jsonValue()))
+            fresh = fresh.join(known, _REJECT_ID, "left_anti")
+        shown = rejected.schema.jsonValue()
+        self._queued[name] = lambda: self._write(name, fresh, None)._replace(schema=shown).after(earlier)
 
     def forget(self, *names: str) -> None:
         """Leave tables out from the next commit on, unless they are written anew. Their files stay."""
@@ -179,7 +201,7 @@ class Destination:
         routes = {"_route": folder_name(F.col(routed_by)), "_version": F.lit(version)}
         rows.withColumns(routes).write.mode("append").partitionBy(*routes).parquet(self._folder / home)
         pattern = f"{home}/_route=*/_version={version}"
-        return _Table(rows.schema.jsonValue(), [pattern] if self._folder.last_name(pattern) else [])
+        return _Table(rows.schema.jsonValue(), [pattern] if self._folder.last_name(pattern) else [], routed_by)
 
     def _merge(self, spec: TableSpec, stored: DataFrame | None, rows: DataFrame, routed_by: str | None) -> _Table:
         """Write new rows, and then the stored rows that they leave standing, unless that is all of them as they are.
