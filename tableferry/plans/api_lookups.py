@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import materialize
+from tableferry.execution import materialize, stage, with_computed
+from tableferry.functions.json_text import read_json
 from tableferry.functions.text import url_id
 from tableferry.functions.times import iso_instant
 from tableferry.loading import commit_cursors, saved_cursors, saved_instant
 from tableferry.operators.cursors import save_tokens, state_key
-from tableferry.operators.lookups import enrich
+from tableferry.operators.lookups import enrich, join_lookup
+from tableferry.operators.quality import first_broken_rule
 from tableferry.operators.reshape import flatten_rows, project, split_children
+from tableferry.sources import http
 from tableferry.sources import responses as api
 from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec, text_columns
@@ -34,7 +37,7 @@ COLLECTIONS = TableSpec(
     },
 )
 
-CREATURE_LIST = api.Endpoint("creature_list", "results", "url: string")
+CREATURE_LIST = api.Endpoint("creature_list", "results", "name: string, url: string")
 _RESOURCE = "struct<name: string, url: string>"
 _CREATURE_DETAIL = f"""struct<
     id: bigint, height: bigint, weight: bigint, species: {_RESOURCE},
@@ -54,6 +57,11 @@ CREATURES = TableSpec(
         "species_name": "STRING",
     },
 )
+FETCHED_CREATURES = TableSpec(
+    CREATURES.name,
+    CREATURES.key,
+    {**dict.fromkeys(("creature_id", "height", "weight"), "LONG"), **text_columns("name", "url", "species_name")},
+)
 
 _PLACES = "struct<places: array<struct<`place name`: string, state: string, latitude: string, longitude: string>>>"
 _POINT = "struct<properties: struct<forecast: string>>"
@@ -78,8 +86,8 @@ FORECASTS = TableSpec(
 def collection_discovery_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:
     """Discover each account's collections from its root document, and follow the pages of every one.
 
-    Each collection is written to a table of its own under `collections`, all in one pass, with links kept as
-    JSON. Accounts whose root lists nothing are reported.
+    Each collection is written to a table of its own, `collections/<name>`, all in one pass, with links kept as
+    JSON. `discovered_tables` lists them. Accounts whose root lists nothing are reported.
     """
     target = target or Destination(spark)
     responses = read_table(spark, data_dir, "api_responses")
@@ -94,6 +102,8 @@ def collection_discovery_sync(spark: SparkSession, data_dir: str, target: Destin
     records = api.page_records(visits, "scope_id", "collection_name", "position").dropna(subset="url")
     items = records.withColumn("edited_at", iso_instant(F.col("edited")))
     target.upsert(COLLECTIONS, items, order=api.CHAIN_ORDER, routed_by="collection_name")
+    table_name = F.concat(F.lit(f"{COLLECTIONS.name}/"), "collection_name").alias("table_name")
+    target.replace("discovered_tables", visits.select("collection_name", table_name).distinct())
     accounts = api.first_requests(responses, "collection_root").select("scope_id")
     target.replace("accounts_without_collections", accounts.subtract(visits.select("scope_id").distinct()))
     target.commit(last_synced_at=target.now)
@@ -124,8 +134,7 @@ def list_detail_sync(spark: SparkSession, data_dir: str, target: Destination | N
         identified = project(children[name], identity).drop(resource).dropna(subset="child_id")
         target.upsert(TableSpec(f"creature_{name}", ("creature_id", "child_id")), identified, order=api.FETCH_ORDER)
     target.replace("failed_lookups", failed)
-    position, key = F.col("count").cast("string"), state_key(f"{CREATURE_LIST.name}/", "scope_id")
-    commit_cursors(target, save_tokens(saved_cursors(target), listed.groupBy("scope_id").count(), key, position))
+    _commit_list_positions(listed, target)
 
     child_rows = (
         target.table(f"creature_{name}").withColumns({"child_table": F.lit(name), "amount": F.col(amount)})
@@ -135,6 +144,36 @@ def list_detail_sync(spark: SparkSession, data_dir: str, target: Destination | N
     return reduce(DataFrame.union, (rows.select(*columns) for rows in child_rows))
 
 
+def sync_fetched_details(responses: DataFrame, transport: http.Transport, target: Destination) -> DataFrame:
+    """Fetch the detail of each distinct URL that the creature lists in a log name, once, and join it to the items.
+
+    The details go to `creatures`, and the items whose lookup failed to `failed_lookups`. Returns every listed item
+    with its `outcome`, and its detail if that is `loaded`.
+    """
+    listed = stage(api.page_records(api.read_pages(responses, CREATURE_LIST), "scope_id", "response_id"))
+    requests = listed.dropna(subset="url").select(F.lit("creature_detail"), "url", F.lit(api.FIRST_PAGE))
+    answered = api.successes(http.fetch(requests.toDF(*api.REQUEST), transport), "creature_detail")
+    parsed = with_computed(answered, "document", read_json(F.col("body"), _CREATURE_DETAIL))
+    members = {"creature_id": "id", "height": "height", "weight": "weight", "species_name": "species.name"}
+    values = (F.when(F.isnotnull("document.id"), F.col(f"document.{path}")).alias(name) for name, path in members.items())
+    details = parsed.select(F.col("scope_id").alias("url"), F.isnotnull("document").alias("is_object"), *values)
+
+    rules = {
+        "missing_url": F.isnull("url"),
+        "unanswered": F.isnull("is_object"),
+        "invalid_json": ~F.col("is_object"),
+        "missing_id": F.isnull("creature_id"),
+    }
+    outcome = F.coalesce(first_broken_rule(rules), F.lit("loaded")).alias("outcome")
+    joined = join_lookup(listed, stage(details), "url", "left")
+    items = stage(joined.select(*api.FETCH_ORDER, "name", "url", outcome, *members))
+    is_loaded = F.col("outcome") == "loaded"
+    target.upsert(FETCHED_CREATURES, items.where(is_loaded), order=api.FETCH_ORDER)
+    target.replace("failed_lookups", items.where(~is_loaded).drop(*members).withColumnRenamed("outcome", "reason"))
+    _commit_list_positions(listed, target)
+    return items
+
+
 def zip_forecast_sync(
     spark: SparkSession,
     data_dir: str,
@@ -174,6 +213,11 @@ def zip_forecast_sync(
     return target.rows(FORECASTS)
 
 
+def _commit_list_positions(listed: DataFrame, target: Destination) -> None:
+    position, key = F.col("count").cast("string"), state_key(f"{CREATURE_LIST.name}/", "scope_id")
+    commit_cursors(target, save_tokens(saved_cursors(target), listed.groupBy("scope_id").count(), key, position))
+
+
 def _lookup(responses: DataFrame, endpoint: str, data_type: str, key: str, **values: Column) -> DataFrame:
     """What an endpoint answers for each `key`, leaving out the answers that lack one of the values."""
     documents = api.read_documents(responses, endpoint, data_type)

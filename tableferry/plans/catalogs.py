@@ -1,15 +1,23 @@
 """Jobs that turn `catalog_columns`, the column catalogs of many databases, into destination declarations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.errors import require_settings
-from tableferry.operators.catalog import discover_tables, map_source_types, normalize_catalog_names
+from tableferry.errors import MissingSettingError, require_settings
+from tableferry.execution import stage
+from tableferry.functions.keys import lacks_key
+from tableferry.operators.catalog import discover_tables, map_source_types, normalize_catalog_names, to_spec
 from tableferry.operators.lookups import join_lookup
+from tableferry.operators.merge import stamp_sync, upsert_if_newer
+from tableferry.operators.quality import quarantine
+from tableferry.operators.schema import conform, normalize_names
 from tableferry.sources.tables import read_table
+from tableferry.specs import TableSpec
 
 SCHEMA = ("database_name", "schema_name")
 TABLE = (*SCHEMA, "table_name")
@@ -67,6 +75,55 @@ def allow_listed_schema_discovery(
     )
 
 
+def sync_discovered_tables(
+    catalog: DataFrame,
+    read_source: Callable[[str], DataFrame],
+    settings: Mapping[str, Any],
+    target: Destination,
+    cursor_column: str = "created_at",
+    start: date = date(1990, 1, 1),
+) -> list[TableSpec]:
+    """Declare the listed tables of one schema from its catalog, and load each by its stored declaration alone.
+
+    Rows dated after `start` are loaded, and those with an incomplete key go to `quarantined_<table>`. A later run
+    begins at the saved cursor's own day again, since rows may have been added to it.
+
+    Args:
+        catalog: The schema's columns, in the layout of `catalog_columns`.
+        read_source: Reads a table, given its name as the catalog has it.
+        settings: Needs `tables`, the names to load. `order` may give, per destination table, the columns that tell
+            which of several rows with one key is the newest.
+        target: The destination.
+        cursor_column: The lower-case name of the column that dates a row.
+        start: Rows dated at or before this are left out.
+
+    Returns:
+        The declarations.
+    """
+    require_settings(settings, "tables")
+    wanted = {name.lower() for name in settings["tables"]}
+    lowered = catalog.withColumns({"destination": F.lower("table_name"), "column_name": F.lower("column_name")})
+    listed = stage(discover_tables(lowered.where(F.col("destination").isin(*wanted)), ["table_name", "destination"]))
+    if absent := wanted - {name for (name,) in listed.select("destination").collect()}:
+        raise MissingSettingError(f"the catalog has no table {', '.join(sorted(absent))}")
+
+    specs = {row["table_name"]: to_spec(row["destination"], row) for row in _declare(target, listed).collect()}
+    for source_name, spec in specs.items():
+        mark, day = f"{spec.name}_cursor", F.col(cursor_column)
+        is_due = day >= target.state[mark] if mark in target.state else day > start
+        rows = stage(conform(normalize_names(read_source(source_name)), spec).where(is_due))
+        if spec.key:
+            rows, rejected = quarantine(rows, {"incomplete_key": lacks_key(spec.key)})
+            target.quarantine(f"quarantined_{spec.name}", rejected)
+        if order := settings.get("order", {}).get(spec.name):
+            merged = upsert_if_newer(target.stored(spec.name), stamp_sync(rows, target.now), spec.key, order)
+            target.replace(spec.name, merged)
+        else:
+            target.upsert(spec, rows)
+        target.commit(rows.agg(F.max(day).alias(mark)))
+    return list(specs.values())
+
+
 def source_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each catalog column to its destination type, and to one that keeps exact numbers exact."""
     catalog = read_table(spark, data_dir, "catalog_columns")

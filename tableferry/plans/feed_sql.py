@@ -6,6 +6,7 @@ from tableferry.plans.common_sql import (
     in_shape,
     instant,
     iso_date,
+    json_object,
     last_of,
     plain_decimal,
     whole_number,
@@ -197,3 +198,25 @@ SELECT doc->>'event_id' AS event_id, doc->>'recalling_firm' AS recalling_firm,
     table_name AS _data_source
 FROM records WHERE table_name = 'food_recalls' AND event_id IS NOT NULL {last_of("event_id", "record_no")}
 """
+
+
+def _row_key(payload: str) -> str:
+    member = f"json_extract({json_object(payload)}, 'id')"
+    return f"if(json_type({member}) IN ('VARCHAR', 'BIGINT', 'UBIGINT'), nullif({member}->>'$', ''), NULL)"
+
+
+QUARANTINE_REPLAY_SYNC_SQL = f"""
+WITH repairs AS (SELECT record_no, repair_no, payload AS repaired FROM record_repairs {last_of("record_no", "repair_no")}),
+first_load AS (
+    SELECT DISTINCT *, changed_at IS NOT NULL AND {_row_key("payload")} IS NOT NULL AS is_loaded FROM source_records
+    WHERE table_name IN ('samples', 'readings', 'posts', 'parks', 'alerts', 'articles', 'park_people')
+),
+replay AS (
+    SELECT record_no, table_name, is_loaded, if(is_loaded OR repair_no IS NULL, payload, repaired) AS tried
+    FROM first_load LEFT JOIN repairs USING (record_no)
+)
+SELECT record_no, table_name, if(is_loaded, 'loaded', if(row_key IS NULL, 'quarantined', 'replayed')) AS outcome,
+    row_key, tried AS payload,
+    row_key IS NOT NULL AND record_no = max(record_no) OVER (PARTITION BY table_name, row_key) AS stored
+FROM (SELECT *, {_row_key("tried")} AS row_key FROM replay)
+"""
