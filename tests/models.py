@@ -1,12 +1,16 @@
 """Row-by-row Python versions of the jobs whose results SQL cannot state well. Each is named after its job."""
 
 import calendar
+import codecs
 import csv
 import hashlib
 import io
 import json
 import re
+import zlib
 from datetime import UTC, date, datetime
+from decimal import Decimal
+from itertools import groupby, takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -287,7 +291,8 @@ def station_replies(data_dir):
         if root.tagName == "current_observation":
             fields = {}
             for child in root.childNodes:
-                text = "".join(node.data for node in child.childNodes if isinstance(node, minidom.Text))
+                leading = takewhile(lambda node: not isinstance(node, minidom.Element), child.childNodes)
+                text = "".join(node.data for node in leading if isinstance(node, minidom.Text))
                 fields.setdefault(child.nodeName, text.strip() or None)
             yield fields | {"station_id": fields.get("station_id") or report["station_code"].strip().upper()}
 
@@ -328,3 +333,108 @@ def station_directory_sync(data_dir):
             "replies": stations.get(reply["station_id"], {}).get("replies", 0) + 1,
         }
     return list(stations.values())
+
+
+def next_token(endpoint, body):
+    offset, page = (body.get("offset") or 0) + len(body["data"]), body.get("page") or 0
+    return {
+        "users_offset": offset < (body.get("total") or 0) and str(offset),
+        "users_page": 0 < page < (body.get("total_pages") or 0) and str(page + 1),
+        "users_link": body.get("next_page_url"),
+    }[endpoint]
+
+
+def paged_runs(data_dir, resumes):
+    """Walk every account in every run, either from the token it failed at or with its time cursor."""
+    log = sorted(read_rows(data_dir, "run_responses"), key=lambda row: row["response_id"])
+    request = ("run_no", "endpoint", "scope_id", "updated_since", "page_token")
+    bodies = {tuple(map(row.get, request)): strict_json(row["body"]) for row in log if row["http_status"] == 200}
+    paged = ("users_offset", "users_page", "users_link")
+    accounts = {(row["endpoint"], row["scope_id"]) for row in log if row["endpoint"] in paged}
+    users, tokens, cursors = {}, {}, {}
+    for run_no, account in sorted({(row["run_no"], account) for row in log for account in accounts}):
+        token, since = (tokens.pop(account, ""), None) if resumes else ("", cursors.get(account))
+        seen = set()
+        while token not in seen:
+            seen.add(token)
+            if not isinstance(body := bodies.get((run_no, *account, since, token)), dict):
+                tokens[account] = token
+                break
+            for user in (user for user in body.get("data") or () if user.get("id") is not None):
+                if time := instant(user.get("updatedAt")):
+                    cursors[account] = max(time, cursors.get(account, time))
+                row = dict(zip(request, (run_no, *account), strict=False)) | ({} if resumes else {"updated_since": since})
+                row |= {name: user.get(name) for name in ("id", "name", "email")}
+                users[account, user["id"]] = row | {"updated_at": time}
+            if not (token := body.get("data") and next_token(account[0], body)):
+                break
+    return list(users.values())
+
+
+def paged_resume_sync(data_dir):
+    return paged_runs(data_dir, resumes=True)
+
+
+def pdf_drawings(content):
+    objects = dict(re.findall(rb"(?s)(\d+) 0 obj\n(.*?)\nendobj\n", content))
+
+    def linked(entries, name):
+        found = re.search(rb"/%s (\d+)" % name, entries)
+        return objects[found[1]] if found else b""
+
+    def drawings(node):
+        if kids := re.search(rb"/Kids \[(.*?)\]", node):
+            return [one for kid in kids[1].split()[::3] for one in drawings(objects[kid])]
+        entries, _, data = linked(node, b"Contents").partition(b"stream\n")
+        try:
+            return [zlib.decompress(data) if b"/Filter" in entries else data]
+        except zlib.error:
+            return [b""]
+
+    return drawings(linked(linked(content, b"Root"), b"Pages"))
+
+
+def pdf_string(token):
+    if token.startswith(b"<"):
+        digits = token[1:-1].replace(b" ", b"")
+        return codecs.decode(digits + b"0" * (len(digits) % 2), "hex")
+    return codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", token[1:-1]))[0]
+
+
+def page_layout(drawing):
+    """The text of a page under (0, 0, 0), and that of each cell under its table, row and column."""
+    tokens = re.findall(rb"\((?:\\.|\([^()]*\)|[^\\()])*\)|<[^>]*>|\S+", drawing)
+    strings, boxes, x, y = [], [], 0, 0
+    for place, token in enumerate(tokens):
+        last = tokens[place - 1]
+        if token == b"BT":
+            x, y = 0, 0
+        elif token == b"Td":
+            x, y = x + Decimal(tokens[place - 2].decode()), y + Decimal(last.decode())
+        elif token == b"re":
+            left, bottom, width, height = (Decimal(number.decode()) for number in tokens[place - 4 : place])
+            boxes.append((-bottom - height, left, -bottom, left + width))
+        elif token == b"Tj":
+            strings.append((-y, x, pdf_string(last).decode("cp1252").split()))
+
+    def text(some):
+        lines = groupby(sorted(one for one in some if one[2]), key=lambda one: one[0])
+        return "\n".join(" ".join(word for *_, words in line for word in words) for _, line in lines)
+
+    texts, table_no, row_no, edge = {(0, 0, 0): text(strings)}, 0, 0, None
+    for top, row in groupby(sorted(boxes), key=lambda box: box[0]):
+        table_no, row_no = (table_no, row_no + 1) if top == edge else (table_no + 1, 1)
+        for column_no, (_, left, edge, right) in enumerate(row, 1):
+            texts[table_no, row_no, column_no] = text([one for one in strings if top < one[0] < edge and left < one[1] < right])
+    return texts
+
+
+def pdf_text_decode(data_dir):
+    columns = ("file_key", "page_no", "table_no", "row_no", "column_no", "text")
+    return [
+        dict(zip(columns, (file["file_key"], page_no, *cell, text), strict=True))
+        for file in read_rows(data_dir, "pdf_files")
+        if file["file_key"].endswith(".pdf") and re.fullmatch(rb"(?s)%PDF-.*%%EOF\s*", file["content"])
+        for page_no, drawing in enumerate(pdf_drawings(file["content"]), 1)
+        for cell, text in page_layout(drawing).items()
+    ]

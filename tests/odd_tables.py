@@ -8,6 +8,7 @@ import io
 import itertools
 import json
 import random
+import zlib
 from datetime import timedelta
 from xml.sax.saxutils import escape
 
@@ -420,10 +421,60 @@ class OddTables:
             for page_id in self.random.sample(range(-5, 200), 60)
         ]
 
+    def record_repairs(self):
+        def payload():
+            return self.document(self.record(id=(*KEYS, 1, 2, 2.5), title=TEXTS))
+
+        return [(repair_no, self.random.randint(-5, 900), payload()) for repair_no in range(900)]
+
+    def run_responses(self):
+        bounds = (None, None, utc(2024, 12, 31), utc(2024, 12, 31, 0, 0, 0, 1), utc(2025, 1, 2, 3, 4, 5, 678000))
+        attempts = [
+            (run_no, endpoint, scope, bound, token, self.pick(*[200] * 6, None, 503), self.document(make_body()))
+            for endpoint, scope, token, make_body in self.requests()
+            if endpoint.startswith("users_") and scope in KEYS
+            for run_no in (1, 2, 5)
+            for bound in bounds
+        ]
+        return [(number, *attempt) for number, attempt in enumerate(self.random.sample(attempts, len(attempts)))]
+
+    def pdf_files(self):
+        strings = (b"(plain)", b"( two  words )", b"( )", rb"(Caf\351 \200\(a\) (b) \\)", b"<41 42 4>", b"(1 2 Td %)")
+
+        def drawing():
+            moves = (b"%d %d" % (x, y) for x in (15, 65) for y in (15, 22, 45, 65, 300) if self.random.random() < 0.7)
+            steps = [b"BT /F1 5 Tf -1.5 0.1 Td %s Td %s Tj ET" % (move, self.pick(*strings)) for move in moves]
+            rows = self.pick((), (10,), (40, 60), (10, 40, 60))
+            steps += [b"%d %d 50 20 re S" % (x, y) for x in (10, 60) for y in rows]
+            return b"\n".join(self.random.sample(steps, len(steps)))
+
+        files = []
+        for number in range(40):
+            content = simple_pdf([self.maybe(b"", *[drawing()] * 5) for _ in range(self.pick(1, 2, 3))], number % 2)
+            content = self.pick(*[content] * 9, content[:-9], b"", b"<html>%%EOF")
+            files.append((f"scans/{number}{self.pick(*['.pdf'] * 9, '.PDF')}", utc(2024, 7, 1 + number % 3), content))
+        return files
+
+
+def simple_pdf(drawings, packed):
+    """A PDF with nested page lists and its pages stored backwards. None gives a damaged page."""
+    pages = [b"%d 0 R" % (4 + 2 * place) for place in reversed(range(len(drawings)))]
+    objects = [b"<< /Pages 2 0 R >>", b"<< /Kids [3 0 R %s] >>" % pages[-1], b"<< /Kids [%s] >>" % b" ".join(pages[:-1])]
+    for drawing in reversed(drawings):
+        data = b"endobj damaged" if drawing is None else zlib.compress(drawing) if packed else drawing
+        entries = b"/Filter /FlateDecode" if packed or drawing is None else b""
+        objects.append(b"<< /Type /Page /Contents %d 0 R >>" % (len(objects) + 2))
+        objects.append(b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(data), entries, data))
+    content, index = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)
+    for number, body in enumerate(objects, 1):
+        index += b"%010d 00000 n \n" % len(content)
+        content += b"%d 0 obj\n%s\nendobj\n" % (number, body)
+    return content + index + b"trailer\n<< /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\r\n" % len(content)
+
 
 def write_odd_tables(folder, seed):
     """Write every input table into a folder, and return its path."""
-    tables = OddTables(seed)
-    for name in INPUT_SCHEMAS:
+    tables, extras = OddTables(seed), {"pdf_files", "record_repairs", "run_responses"}
+    for name in sorted(INPUT_SCHEMAS, key=extras.__contains__):
         write_rows(folder, name, getattr(tables, name)())
     return str(folder)

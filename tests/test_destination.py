@@ -1,5 +1,6 @@
 """What a destination guarantees when runs stop, fail or overlap."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from tableferry import Destination, TableSpec
 from tableferry.errors import ConcurrentSyncError, MissingSettingError, TableWriteError
 from tableferry.execution import local_rows, shared_folder
-from tableferry.functions.cells import Kind, json_cells
+from tableferry.functions.cells import json_cells
 from tableferry.loading import infer_and_upsert, saved_layout, sync_batch
 from tableferry.operators.incremental import TimeCursor
-from tableferry.operators.inference import Layout
 from tests.support import tuples, utc
 
 ITEMS = TableSpec("items", ("id",), {"id": "LONG", "at": "UTC_DATETIME"})
@@ -136,11 +136,10 @@ def test_an_inferred_table_grows_from_run_to_run(spark, target):
     assert tuples(table) == [(1, "42.0", None), (2, "42.5", True), (3, "x", None), (4, "1", None)]
 
 
-def test_members_beyond_the_column_limit_are_kept_in_a_map(spark):
-    layout = Layout().widened({"a": Kind.INT, "b": Kind.INT, "c": Kind.STRING}, limit=2)
-    table = layout.spread(records(spark, (1, '{"a": 1, "c": "x", "d": [2], "e": null}')))
-    assert table.columns == ["id", "a", "b", "_overflow"]
-    assert tuples(layout.gather(table, ["id"])) == [(1, "a", "1"), (1, "c", "x"), (1, "d", "[2]")]
+def test_every_member_gets_a_typed_column_however_many_there_are(spark, target):
+    members = {f"m{number}": number for number in range(600)}
+    infer_and_upsert(target, TableSpec("wide", ("id",)), records(spark, (1, json.dumps(members))))
+    assert target.table("wide").first().asDict().items() >= members.items()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType
 
 from tableferry.functions import cells, json_text, keys, numbers, text, times
 from tableferry.functions.cells import Kind
-from tableferry.functions.flatten import flatten_json
+from tableferry.functions.flatten import flat_cells
 from tests.support import evaluate, utc
 
 
@@ -120,7 +120,7 @@ def test_members_match_in_exact_case_and_fail_on_their_own(check):
 
 def test_only_strings_and_whole_numbers_are_keys(check):
     cases = {'"a"': "a", "-5": "-5", str(2**70): str(2**70)} | dict.fromkeys(['""', "5.0", "true", "null", "[1]"])
-    check(lambda value: json_text.key_text(F.parse_json(value)), cases)
+    check(lambda value: json_text.key_text(F.parse_json(value), value), cases | {"9" * 60: "9" * 60, "1e60": None})
 
 
 def cell_of(value):
@@ -132,6 +132,8 @@ def test_a_cell_tells_kinds_apart_and_keeps_nested_order(check):
         '"7"': (Kind.STRING, "7"),
         "7": (Kind.INT, "7"),
         "7.0": (Kind.DOUBLE, "7.0"),
+        "-1e400": (Kind.DOUBLE, "-1e400"),
+        r'[10000000.5, "1.0\" 2.0", -3, 1.50]': (Kind.JSON, r'[10000000.5,"1.0\" 2.0",-3,1.50]'),
         "true": (Kind.BOOLEAN, "true"),
         str(2**31): (Kind.LONG, str(2**31)),
         str(2**53 + 1): (Kind.LONG_BEYOND_DOUBLE, str(2**53 + 1)),
@@ -173,12 +175,29 @@ def test_declared_values(check, declared, cases):
 def test_flattening(spark):
     nested = '{"a": {"b": 1}, "c": [{"d": 2}, {"d": 3}], "e": [1, 2], "f": [], "g": {}, "a_b": 4, "h": 1e999}'
     deep = '{"x":' * 300 + "1" + "}" * 300
-    flat, flat_deep, nothing = evaluate(spark, flatten_json, [nested, deep, None])
-    assert json.loads(flat) == {"a_b": 4, "c_0_d": 2, "c_1_d": 3, "e": [1, 2], "h": "1e999"}
-    assert json.loads(flat_deep) == {"_".join("x" * 300): 1}
+
+    def texts(document, **options):
+        return F.transform_values(flat_cells(document, **options), lambda _, cell: cell["text"])
+
+    flat, flat_deep, nothing = evaluate(spark, texts, [nested, deep, None])
+    assert dict(flat) == {"a_b": "4", "c_0_d": "2", "c_1_d": "3", "e": "[1,2]", "h": "1e999"}
+    assert dict(flat_deep) == {"_".join("x" * 300): "1"}
     assert nothing is None
-    (parent,) = evaluate(spark, partial(flatten_json, count_child_lists=True), [nested])
-    assert json.loads(parent) == {"a_b": 4, "c_count": 2, "e": [1, 2], "h": "1e999"}
+    (parent,) = evaluate(spark, partial(texts, count_child_lists=True), [nested])
+    assert dict(parent) == {"a_b": "4", "c_count": "2", "e": "[1,2]", "h": "1e999"}
+
+
+def test_flattening_keeps_numbers_as_written_and_agrees_with_plain_cells(spark):
+    values = ["10000000.5", "0.12345678901234567890123", '[1E+2,"é\\n",2.50]', "true", *map(str, (-(2**31), 2**31, 2**60))]
+    values += [str(2**63), r'"\ud83c"']
+    flat = evaluate(spark, lambda value: flat_cells(F.concat(F.lit('{"v": '), value, F.lit("}")))["v"], values)
+    assert [cell["text"] for cell in flat] == [*values[:-1], "?"]
+    assert flat == evaluate(spark, cell_of, values)
+
+
+def test_an_instant_is_written_all_with_separators_or_all_without(check):
+    mixed = dict.fromkeys(["2024-0305T10:1530Z", "20240305T10:15:30Z", "2024-03-05T101530Z"])
+    check(times.iso_instant, mixed | dict.fromkeys(["20240305T1015Z", "2024-03-05T10:15Z"], utc(2024, 3, 5, 10, 15)))
 
 
 def test_row_hashes_tell_null_from_absent_and_ignore_layout(spark):

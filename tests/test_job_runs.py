@@ -6,22 +6,26 @@ All records here are made up for the tests.
 import json
 from itertools import count
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tableferry import Destination, TableSpec
 from tableferry.errors import MissingSettingError, SchemaError, TableWriteError
-from tableferry.loading import saved_layout
 from tableferry.operators.catalog import to_spec
 from tableferry.plans import (
     api_crm,
     api_lookups,
+    api_runs,
     api_users,
     backfills,
     catalogs,
+    csv_loads,
     customers,
+    documents,
     feed_nested,
     feed_records,
+    feed_repairs,
     feed_routing,
     feed_schemas,
     inventory,
@@ -35,6 +39,7 @@ from tableferry.plans.customers_sql import HISTORY_MODE_SYNC_SQL, KEY_BASED_REPL
 from tableferry.plans.feed_sql import SCHEMA_CHANGE_SYNC_SQL
 from tableferry.sources.tables import read_table, table_path
 from tests import models
+from tests.odd_tables import simple_pdf
 from tests.support import assert_same_rows, run_sql, tuples, utc, write_rows
 
 JANUARY, FEBRUARY, MARCH = utc(2024, 1, 1), utc(2024, 2, 1), utc(2024, 3, 1)
@@ -251,7 +256,87 @@ def test_a_very_long_list_loses_no_values(spark, target, give):
     records = feed(("drug_ndc", {"product_id": "p", "packaging": [{"units": n} for n in range(700)]}))
     data_dir = give("source_records", *records)
     assert_same_rows(feed_nested.drug_flatten_sync(spark, data_dir, target), models.drug_flatten_sync(data_dir))
-    assert saved_layout(target, "drug_ndc").gather(target.table("drug_ndc"), ["primary_key"]).count() == 701
+    stored = target.table("drug_ndc").first()
+    assert [stored["product_id"], *(stored[f"packaging_{n}_units"] for n in range(700))] == ["p", *range(700)]
+
+
+def test_wide_events_and_csv_files_keep_every_column(spark, target, give):
+    event = {"unique_aer_id_number": "1", "receivedate": "day", "reaction": [{"term": "t"}] * 600}
+    feed_nested.vet_event_sync(spark, give("source_records", *feed(("vet_events", event))), target)
+    assert tuples(target.table("vet_events").select("receivedate", "reaction_599_term")) == [("day", "t")]
+
+    row = ",".join([*(f"c{n}" for n in range(600)), "order_id"]).encode()
+    csv_loads.csv_folder_sync(spark, give("bucket_files", ("drop/a/orders.csv", JANUARY, row + b"\n" + row)), target)
+    assert tuples(target.table("orders").select("order_id", "c599")) == [("order_id", "c599")]
+
+
+def test_a_rare_column_is_kept_and_widens_beside_hundreds_of_fuller_ones(spark, target, give):
+    others = {f"a{n}": n for n in range(510)}
+    readings = [(1, {"id": 1, "amount": 5}), (2, {"id": 2, "amount": "five", **others}), (2, {"id": 3, **others})]
+    rows = [(record["id"], run, "readings", JANUARY, json.dumps(record)) for run, record in readings]
+    data_dir = give("source_records", *rows, *feed(("samples", {"id": 1, "origin": "here", **others})))
+    feed_schemas.schema_change_sync(spark, data_dir, target)
+    assert tuples(target.table("readings").select("id", "amount")) == [(1, "5"), (2, "five"), (3, None)]
+    assert tuples(feed_schemas.declared_types_sync(spark, data_dir, target).select("origin")) == [("here",)]
+
+
+def test_a_huge_number_and_a_very_long_key_are_loaded(spark, target, give):
+    data_dir = give("source_records", (1, 1, "readings", JANUARY, f'{{"id": {"7" * 50}, "amount": 1e400}}'))
+    feed_routing.multi_table_feed_sync(spark, data_dir, target, {"tables": ["readings"]})
+    assert tuples(target.table("readings").select("row_key", "amount")) == [("7" * 50, float("inf"))]
+
+
+def test_a_table_without_any_time_gets_an_empty_cursor(spark, target, give):
+    marks = feed_routing.cursor_advance(spark, give("source_records", (1, 1, "notes", None, "{}")), target)
+    assert tuples(marks) == [("notes", None, None, False)]
+
+
+def test_an_emitted_truncate_flags_what_earlier_shards_wrote(spark, target, give):
+    def reload_shard(shard_start, _batches):
+        ids, emails = pa.array([None, shard_start], pa.int64()), pa.nulls(2, pa.string())
+        yield pa.record_batch({"op": ["truncate", "upsert"], "customer_id": ids, "version_id": ids, "email": emails})
+
+    data_dir = give("customer_versions", version(1, 5, "a"), version(2, 1005, "b"))
+    backfills.sharded_change_extract(spark, data_dir, target, routine=reload_shard)
+    assert tuples(target.table("customer_emails").select("customer_id", "_deleted")) == [(1, True), (1001, False)]
+
+
+def test_each_discovered_collection_is_a_table(spark, target, give):
+    pages = (("collection_page", "acme", token, {"results": [{"url": token}]}) for token in "12")
+    log = responses(("collection_root", "acme", "", {"ships": "1", "Odd/é": "2"}), *pages)
+    api_lookups.collection_discovery_sync(spark, give("api_responses", *log), target)
+    reader = Destination(spark, target.path)
+    urls = {name: tuples(reader.table(name).select("url")) for name in reader.part_names("collections")}
+    assert urls == {"collections/ships": [("1",)], "collections/Odd/é": [("2",)]}
+
+
+def test_a_paged_run_starts_where_the_last_one_failed(spark, target, give):
+    pages = [(1, "", {"data": [{"id": "1"}], "next_page_url": "2"}), (2, "2", {"data": [{"id": "2"}]})]
+    log, tokens = [(run, run, "users_link", "acme", None, token, 200, json.dumps(body)) for run, token, body in pages], []
+    for runs in (1, 2):
+        users = api_runs.paged_resume_sync(spark, give("run_responses", *log[:runs]), target)
+        tokens += cursors(target, "page_token").values()
+    assert tokens == ["2", ""]
+    assert tuples(users.select("id", "run_no")) == [("1", 1), ("2", 2)]
+    assert tuples(target.table("failed_chains").select("run_no", "end_reason")) == [(1, "unanswered")]
+
+
+def test_a_replay_releases_repaired_records_and_leaves_newer_rows(spark, target, give):
+    give("source_records", *feed(("posts", {}), ("posts", {"id": 1}), ("posts", []), ("posts", {})))
+    data_dir = give("record_repairs", (1, 0, '{"id": 1}'), (2, 2, '{"id": 2}'), (3, 3, '{"id": 3}'), (4, 3, None))
+    feed_repairs.quarantine_replay_sync(spark, data_dir, target)
+    assert tuples(target.table("records/posts").select("row_key", "record_no")) == [("1", 1), ("2", 2)]
+    waiting = target.table("quarantined_records").select("record_no", "payload", "reason")
+    assert tuples(waiting) == [(3, "{}", "not_a_json_object")]
+    assert tuples(target.table("replay_counts")) == [("posts", 2, 1, 1)]
+
+
+def test_a_second_pdf_run_reads_only_newer_files_and_replaces_their_pages(spark, target, give):
+    long, short = simple_pdf([b"BT (old) Tj ET"] * 2, packed=True), simple_pdf([b"BT (new) Tj ET"], packed=False)
+    documents.pdf_text_decode(spark, give("pdf_files", ("a.pdf", JANUARY, long), ("b.pdf", MARCH, long[:-9])), target)
+    later = give("pdf_files", ("a.pdf", FEBRUARY, short), ("late.pdf", JANUARY, long))
+    assert tuples(documents.pdf_text_decode(spark, later, target)) == [("a.pdf", 1, 0, 0, 0, "new")]
+    assert tuples(target.table("failed_files")) == [("b.pdf", MARCH, "cut_off")]
 
 
 def test_a_registry_that_cannot_be_written_does_not_stop_the_others(spark, target, give, tmp_path):

@@ -8,12 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tableferry.execution import broadcast_if_small, local_rows
+from tableferry.execution import broadcast_if_small, local_rows, stage
 from tableferry.operators import incremental
 from tableferry.operators.chains import walk_chains
 from tableferry.operators.changes import apply_changes
-from tableferry.operators.extract import extract_changes
+from tableferry.operators.extract import extract_changes, row_wise
 from tableferry.operators.lookups import join_lookup
+from tableferry.operators.merge import upsert_if_newer
 from tableferry.operators.numbering import assign_ids
 from tableferry.plans import api_audits, csv_loads, feed_schemas, invoices
 from tableferry.plans.products import PRODUCTS
@@ -80,7 +81,8 @@ def test_a_hot_shard_is_numbered_the_same_whether_or_not_it_is_split(spark, spli
             yield pa.record_batch([numbers, task], pa.schema({"n": pa.int64(), "task": pa.int64()}))
 
     rows = spark.range(900).withColumn("shard", F.expr("CASE WHEN id < 600 THEN 'hot' ELSE string(id % 30) END"))
-    emitted = tuples(extract_changes(rows, "shard", ["id"], twice_unless_tenth, "n long, task long", split_shards))
+    routine = row_wise(twice_unless_tenth) if split_shards else twice_unless_tenth
+    emitted = tuples(extract_changes(rows, "shard", ["id"], routine, "n long, task long"))
 
     hot = [(index, n) for shard, index, n, _ in emitted if shard == "hot"]
     assert hot == list(enumerate(n for n in range(600) for _ in range(2) if n % 10))
@@ -92,12 +94,41 @@ def test_a_hot_shard_is_numbered_the_same_whether_or_not_it_is_split(spark, spli
 def test_a_large_csv_file_is_shared_out_with_its_rows_and_their_order_intact(spark):
     content = "\N{BYTE ORDER MARK}id,note\n" + "".join(f'{n},"a\n""{n}"""\r\n\n' for n in range(1, 5001))
     files = local_rows(spark, [("big.csv", content.encode())], "object_key string, content binary")
-    rows = parse_csv_files(files, "id", large_file_bytes=100).rows
+    rows = parse_csv_files(files, "id").rows
     parsed = tuples(rows.select("row_no", "fields.id", "fields.note", F.spark_partition_id()))
     assert [row[:3] for row in parsed] == [(n, str(n), f'a\n"{n}"') for n in range(1, 5001)]
     assert len({task for *_, task in parsed}) > 1
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_a_routine_with_state_sees_each_shard_once(spark, partitions):
+    def count_rows(_shard, batches):
+        yield pa.record_batch({"n": [sum(map(len, batches))]})
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(300).withColumn("shard", F.col("id") % 3)
+    assert tuples(extract_changes(rows, "shard", ["id"], count_rows, "n long")) == [(n, 0, 100) for n in range(3)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_small_batch_does_not_shuffle_the_stored_rows_that_it_leaves_alone(spark):
+    stored = stage(spark.range(1000).withColumn("version", F.lit(5)))
+    batch = local_rows(spark, [(1, 4), (2, 6), (-1, 1)], "id bigint, version int")
+    merged = upsert_if_newer(stored, batch, ["id"], ["version"])
+    contested, untouched = plan_of(merged).split("LeftAnti")
+    assert "hashpartitioning" not in untouched and contested.rindex("hashpartitioning") < contested.index("LeftSemi")
+    assert tuples(merged)[:5] == [(-1, 1), (0, 5), (1, 5), (2, 6), (3, 5)]
+
+
+def test_a_chain_of_tens_of_thousands_of_pages_is_walked_in_one_pass(spark):
+    links = spark.range(60_000).selectExpr("'one' AS scope", "string(id) AS page_token", "string(id + 1) AS next_token")
+    visits = walk_chains(local_rows(spark, [("one", "0")], "scope string, page_token string"), links, ["scope"])
+    assert tuples(visits.select("position", "page_token")) == [(n, str(n)) for n in range(60_001)]
+    assert not visits.inputFiles()
+
+
 def test_slices_cover_their_period_exactly_once(spark):
     start, end, step = utc(2024, 1, 1), utc(2024, 1, 8), timedelta(days=3)
     forwards = incremental.time_slices(start, end, step)
@@ -148,10 +179,10 @@ def test_parsing_needs_neither_python_nor_a_shuffle(spark, sample_dir, job):
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_csv_parsing_needs_no_python_and_shuffles_only_the_blocks_of_large_files(spark, sample_dir):
+def test_csv_parsing_needs_no_python_and_one_scan_and_shuffles_only_blocks(spark, sample_dir):
     plan = plan_of(csv_loads.csv_json_cells(spark, sample_dir))
     (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line)
-    assert "Python" not in plan and "block_no" in shuffle
+    assert "Python" not in plan and "block_no" in shuffle and plan.count("FileScan") == 1
 
 
 def test_filters_on_a_parsed_document_do_not_parse_it_again(spark, sample_dir):

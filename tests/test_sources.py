@@ -3,23 +3,23 @@
 import json
 import os
 import uuid
-import zlib
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tableferry import TableSpec
 from tableferry.errors import MissingSettingError
 from tableferry.execution import local_rows
+from tableferry.plans.api_runs import sync_changed_users
 from tableferry.plans.api_users import LINKED_USERS, NUMBERED_USERS, OFFSET_USERS, sync_paged_users
 from tableferry.plans.csv_loads import sync_csv_dump, sync_csv_tables
 from tableferry.plans.databases import copy_table, replicate_schema
 from tableferry.plans.documents import sync_pdf_folder
 from tableferry.plans.invoices import sync_invoices
-from tableferry.sources import http
+from tableferry.sources import http, xml_documents
 from tableferry.sources.files import read_folder
 from tableferry.sources.jdbc import Database, SourceTable
-from tableferry.sources.pdf import decode_plain_pdf
 from tests.support import plan_of, tuples, utc
 
 
@@ -73,6 +73,31 @@ def test_pages_beyond_the_planned_ones_are_still_read(spark, monkeypatch):
     assert [token for (token,) in tuples(log.select("page_token"))] == ["", *"234567"]
 
 
+def test_later_waves_of_one_scope_are_fetched_by_several_tasks(spark, monkeypatch):
+    answer = user_api()
+
+    def transport(request):
+        body = json.loads(answer(request).body) | {"task": TaskContext.get().partitionId()}
+        return http.Response(200, json.dumps(body))
+
+    monkeypatch.setattr(http, "MAX_PLANNED_PAGES", 10)
+    log = http.page_scan(first_requests(spark, NUMBERED_USERS, "200"), transport)
+    pages = [json.loads(body) for (body,) in tuples(log.select("body"))]
+    assert sorted(page["page"] for page in pages) == list(range(1, 21))
+    assert len({page["task"] for page in pages if page["page"] > 11}) > 1
+
+
+def test_a_second_run_sends_each_account_its_own_cursor_with_every_page(spark, target):
+    def transport(request):
+        user = {"id": request.page_token, "name": str(request.updated_since), "updatedAt": request.scope_id}
+        return http.Response(200, json.dumps({"data": [user], "page": int(request.page_token or 1), "total_pages": 2}))
+
+    accounts = first_requests(spark, NUMBERED_USERS, "2024-01-01T00:00:00Z", "never").drop("page_token")
+    for run_no in (1, 2):
+        sync_changed_users(accounts, transport, target, run_no)
+    assert tuples(target.table("users").select("name")) == [(str(utc(2024, 1, 1)),)] * 2 + [("None",)] * 2
+
+
 def test_an_offset_scan_can_stop_early(spark):
     log = http.offset_scan(first_requests(spark, OFFSET_USERS, "95"), user_api(), max_rows=30)
     assert tuples(log.select("page_token")) == [("",), ("10",), ("20",)]
@@ -97,6 +122,7 @@ def test_bad_files_and_rows_are_listed_while_the_rest_is_loaded(spark, target, t
     put(folder, "c/orders.csv", b"id\n\xff")
     put(folder, "d/orders.csv", b"total\n5")
     put(folder, "e/orders.csv", b"id,id\n5,6")
+    put(folder, "e é/orders.csv", b"")
     put(folder, "f/campaigns.csv", b'id,target_demographics\n1,"{""age"": 1}"\n2,{age}')
     sync_csv_tables(read_folder(spark, str(folder)), {"orders": "id", "campaigns": "id"}, target)
 
@@ -108,6 +134,7 @@ def test_bad_files_and_rows_are_listed_while_the_rest_is_loaded(spark, target, t
     assert tuples(target.table("skipped_files").select("object_key", "reason")) == [
         ("c/orders.csv", "invalid_utf8"),
         ("d/orders.csv", "missing_key_column"),
+        ("e é/orders.csv", "empty_file"),
         ("e/orders.csv", "repeated_column"),
     ]
 
@@ -120,43 +147,63 @@ def test_a_dump_is_ordered_by_its_declared_types(target, tmp_path):
     assert tuples(loaded) == [(1, 10, 'a "b", c\\'), (2, 1, None)]
 
 
-def pdf(*drawings):
-    """A PDF with a page for each drawing; None gives a damaged page. Its font F2 has codes of its own."""
-    kids = b" ".join(b"%d 0 R" % (10 + place) for place in range(len(drawings)))
-    table = b"1 beginbfchar <0001> <0416> endbfchar 1 beginbfrange <0002> <0004> <0061> endbfrange"
-    objects = {
-        1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%s] /Resources 3 0 R >>" % kids,
-        3: b"<< /Font << /F2 4 0 R >> >>",
-        4: b"<< /Type /Font /ToUnicode 5 0 R >>",
-        5: b"<< >>\nstream\n%s\nendstream" % table,
-    }
-    for place, drawing in enumerate(drawings):
-        data = zlib.compress(drawing) if drawing else b"damaged"
-        objects[10 + place] = b"<< /Type /Page /Parent 2 0 R /Contents [%d 0 R] >>" % (20 + place)
-        objects[20 + place] = b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % data
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in reversed(objects.items()))
-    return b"%PDF-1.4\n" + body + b"trailer << /Root 1 0 R >>"
-
-
-def test_plain_pdf_text():
-    literal = rb"BT /F1 9 Tf 9 90 Td [(Caf\351 ) -20 (\(a\) (b))] TJ T* (x) Tj 50 0 Td (y\\) Tj (z) ' ET"
-    coded = b"BT /F2 9 Tf 1 0 0 1 9 90 Tm <0001 0004> Tj ET BT 1 0 0 1 50 90 Tm <0002> Tj ET"
-    assert decode_plain_pdf(pdf(literal, None, coded)) == ["Café (a) (b)\nx\ty\\\nz", None, "Жc\ta"]
-
-
-def test_a_folder_of_pdfs_becomes_pages_tables_and_invoices(target, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_dump_keeps_empty_text_apart_from_null_and_quarantines_bad_rows(target, tmp_path, multi_line):
+    put(tmp_path / "dump", "1.csv", b'id,name,unused\n1,"",x\n2,,x\n3,short\n4,long,x,x\nfive,e,x\n,f,x\n')
+    spec = TableSpec("names", ("id",), {"id": "LONG", "name": "STRING"})
+    assert tuples(sync_csv_dump(str(tmp_path / "dump"), spec, ["id"], target, multi_line)) == [(1, ""), (2, None)]
+    assert tuples(target.table("quarantined_dump_rows")) == [
+        (",f", "missing_key"),
+        ("3,short", "wrong_cell_count"),
+        ("4,long,x,x", "wrong_cell_count"),
+        ("five,e", "bad_value"),
+    ]
+
+
+PLAIN_XML = {
+    '<?xml version="1.0"?>\n<r v="1"><x><a>no</a></x><a> &lt;1&#233;\r\n2 </a><a>again</a></r>\n': {"a": "<1é\n2"},
+    "<r><a/><a>again</a></r>": {"a": None},
+    "<r><a> </a><a>again</a></r>": {"a": None},
+    "<r><a>null</a></r>": {"a": "null"},
+    "<r></r>": {"a": None},
+}
+DOUBTFUL_XML = {
+    "<r><a>North <b>East</b> Field</a></r>": {"a": "North"},
+    "<r><A>other</A><a u='1'><![CDATA[<x>]]></a></r><!-- end -->": {"a": "<x>"},
+    **dict.fromkeys([None, "", "<r><a>1</a>", "<r><a>1</b></r>", "<r><a>&no;</a></r>", "<r/>x", "<html><a>1</a></html>"]),
+    **dict.fromkeys(["<r><a>\x01</a></r>", '<r xmlns="other"><a>1</a></r>']),
+}
+
+
+def read_xml(spark, texts):
+    rows = local_rows(spark, [(text,) for text in texts], "xml string")
+    return dict(tuples(xml_documents.with_xml_fields(rows, "xml", "r", ["a"], "fields")))
+
+
+def test_only_well_formed_xml_with_the_right_root_is_read(spark):
+    assert read_xml(spark, PLAIN_XML | DOUBTFUL_XML) == PLAIN_XML | DOUBTFUL_XML
+
+
+def test_plain_xml_is_parsed_without_python(spark, monkeypatch):
+    monkeypatch.setattr(xml_documents, "_parse_strictly", lambda _text, _root, lists: F.lit(None).cast(lists))
+    assert read_xml(spark, PLAIN_XML) == PLAIN_XML
+
+
+def test_a_folder_of_documents_becomes_pages_tables_and_invoices(target, tmp_path):
+    def plain_text(content):
+        return content.decode().split("\f")
+
     folder = tmp_path / "scans"
-    table = b"0 -9 Td (Shipping) Tj 50 0 Td (2,50) Tj -50 -9 Td (Total amount) Tj 50 0 Td ( 1.012,50) Tj"
-    put(folder, "one.pdf", pdf(b"BT (Invoice No: A-1) Tj %s ET" % table))
-    put(folder, "broken.pdf", b"%PDF-1.4 and nothing else")
+    put(folder, "one.pdf", b"Invoice No: A-1\nShipping\t2,50\nTotal amount\t 1.012,50")
+    put(folder, "broken.pdf", b"\xff")
     put(folder, "notes.txt", b"not a document")
-    ((file_key, page_no, _, tables),) = tuples(sync_pdf_folder(str(folder), target))
+    ((file_key, page_no, _, tables),) = tuples(sync_pdf_folder(str(folder), target, plain_text))
     assert (file_key, page_no) == ("one.pdf", 1)
     assert json.loads(tables) == [[["Shipping", "2,50"], ["Total amount", "1.012,50"]]]
 
+    put(folder, "late.pdf", b"Invoice No: C-3")
     put(folder, "two.pdf", b"Invoice No: B-2", day=2)
-    sync_pdf_folder(str(folder), target, decoder=lambda content: [content.decode()])
+    sync_pdf_folder(str(folder), target, plain_text)
     assert tuples(target.table("skipped_documents").select("file_key")) == [("broken.pdf",)]
     invoices = sync_invoices(target.table("documents"), target).select("invoice_id", "shipping", "total_amount")
     assert tuples(invoices) == [("A-1", 2.5, 1012.5), ("B-2", None, None)]
