@@ -81,14 +81,18 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files of a stored table, or None if `rows` are computed from anything."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else None
+
+
 def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether `rows` fit into `limit_bytes`. They are measured, unless the size of a stored table's files tells."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if plan.nodeName() == "LogicalRelation":
-        stored_bytes = plan.relation().sizeInBytes()
-        if not limit_bytes / _UNPACKING_ALLOWANCE < stored_bytes <= limit_bytes:
-            return stored_bytes <= limit_bytes
-    return measured_bytes(rows) <= limit_bytes
+    size = stored_bytes(rows)
+    if size is None or limit_bytes / _UNPACKING_ALLOWANCE < size <= limit_bytes:
+        size = measured_bytes(rows)
+    return size <= limit_bytes
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
