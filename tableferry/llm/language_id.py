@@ -6,6 +6,7 @@ n-grams are least out of place. N-grams are 1 to 4 bytes of a lower-cased word b
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _LONGEST_GRAM = 4
 _SPACE = ord(" ")
 # Small enough for the processor's cache, and for a row number and a count to share 32 bits of a sort key.
 _SLICE_BYTES = 64 << 10
+_BYTES_PER_COUNT = 1 << 20
 
 
 def fit_profiles(
@@ -131,19 +133,27 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     """How often each n-gram occurs in each group of texts, as groups, n-grams and counts, ordered by group."""
     words = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM ]+", " ")
     data, offsets = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
-    size = len(data)
-    data = np.append(data, np.full(_LONGEST_GRAM, _SPACE, np.uint8))
-    in_word = data != _SPACE
-
-    key = np.repeat(groups.astype(np.uint64) << 32, np.diff(offsets))
-    fits = [in_word[:size], in_word[:size] | in_word[1 : size + 1], in_word[1 : size + 1]]
-    fits.append(fits[-1] & in_word[2 : size + 2])
-    keys = []
-    for place, within_word in enumerate(fits):
+    padded = np.append(data, np.full(_LONGEST_GRAM, _SPACE, np.uint8))
+    steps = (offsets.clip(first, first + _BYTES_PER_COUNT) for first in range(0, len(data), _BYTES_PER_COUNT))
+    keys, counts = reduce(_add_counts, (_count_keys(padded, bounds, groups) for bounds in steps))
+    return (keys >> 32).astype(np.int64), keys & 0xFFFFFFFF, counts
+
+
+def _count_keys(data: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start between the bounds, by a key with the group above and the bytes below."""
+    size, data = bounds[-1] - bounds[0], data[bounds[0] : bounds[-1] + _LONGEST_GRAM]
+    first, second, third = (data[place : place + size] != _SPACE for place in range(3))
+    key, keys = np.repeat(groups.astype(np.uint64) << 32, np.diff(bounds)), []
+    for place, is_within_word in enumerate([first, first | second, second, second & third]):
         key |= data[place : place + size].astype(np.uint64) << 8 * (_LONGEST_GRAM - 1 - place)
-        keys.append(key.compress(within_word))
+        keys.append(key.compress(is_within_word))
     ordered = np.concatenate(keys)
     ordered.sort()
     starts = run_starts(ordered)
-    distinct = ordered[starts]
-    return (distinct >> 32).astype(np.int64), distinct & 0xFFFFFFFF, np.diff(starts, append=len(ordered))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
+def _add_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)

@@ -63,7 +63,8 @@ def test_training_takes_no_more_documents_than_its_bound(labelled):
 
 
 def test_distances_of_odd_rows_and_a_long_text(spark, profiles):
-    rows = with_odd_rows(["Über den Hund", "лиса", "123 !?", "\u0301", "the other dog " * 20_000])
+    long = "the other dog " * 30_000 + "über den faulen Hund " * 35_000
+    rows = with_odd_rows(["Über den Hund", "лиса", "123 !?", "\u0301", long])
     expected = [{"doc_id": doc_id, **nearest_language(text, profiles, 30)} for doc_id, text in rows]
     assert_same_rows(identify_languages(documents(spark, rows), profiles, size=30), expected)
 
