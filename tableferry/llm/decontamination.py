@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
+from tableferry.llm.batches import unused_name
 from tableferry.llm.joins import join_skewed
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 
@@ -33,6 +34,7 @@ def contamination(
     a shorter one, with A to Z lower-cased. It occurs wherever as many document words have `containment` of its
     shingles in the same places: at 1, the very same words. All words of an occurrence are hit. Texts that are null or
     have no word take no part, a repeated item counts once, and an item without an id hits words but is not listed.
+    Each document is judged by its own text, also if its id is null or shared.
     """
     windows = _item_windows(benchmark, window_words)
     found = _occurrences(docs, windows, window_words, containment)
@@ -40,10 +42,10 @@ def contamination(
     items = join_skewed(found.select("doc_id", "window_id").distinct(), owners, "window_id")
     items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
-    rows = docs.select("doc_id", n_words.alias("n_words"))
+    rows = docs.select(_identity(), n_words.alias("n_words"))
     spans = spans_or_none(F.col("spans"))
     return rows.join(merge_spans(found), "doc_id", "left").join(items, "doc_id", "left").select(
-        "doc_id",
+        "doc_id.doc_id",
         "n_words",
         spans.alias("spans"),
         covered(spans).alias("n_hit"),
@@ -57,7 +59,14 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `contamination` finds nothing."""
     found = _occurrences(docs, _item_windows(benchmark, window_words), window_words, containment)
-    return docs.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_anti")
+    name = unused_name(docs, "contaminated")
+    dropped = broadcast_if_small(found.select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(dropped, _identity() == F.col(name), "left_anti")
+
+
+def _identity() -> Column:
+    """Stands in for `doc_id` within this module. It tells rows apart, and joins, even where ids do not."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("doc_id")
 
 
 def _words(text: str) -> Column:
@@ -113,7 +122,7 @@ def _sifted_shingles(docs: DataFrame, sizes: Sequence[int], wanted: DataFrame) -
     """
     slot, bit = F.shiftrightunsigned("shingle", 64 - _SIEVE_SLOT_BITS), F.expr("shiftleft(1L, int(shingle & 63))")
     sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    worded = docs.where(F.isnotnull("doc_id")).select("doc_id", _words("text").alias("words"))
+    worded = docs.select(_identity(), _words("text").alias("words"))
     # The outer forms keep Spark from computing each array a second time, only to see whether it is empty.
     places = worded.select("*", F.posexplode_outer("words").alias("place", "word"))
     hashes = F.array(*(_shingle("words", "place", size) for size in sizes))

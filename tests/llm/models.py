@@ -67,7 +67,7 @@ def contamination(rows, items, size=10):
     lengths = set(map(len, owners))
     for doc_id, text in rows:
         words, hit, found = words_of(text), set(), set()
-        for length in lengths if doc_id is not None else ():
+        for length in lengths:
             for start in range(len(words) - length + 1):
                 if ids := owners.get(words[start : start + length]):
                     hit.update(range(start, start + length))
