@@ -1,17 +1,25 @@
-"""The tables of a corpus, each a Parquet file or folder `<name>.parquet` in a data folder."""
+"""The tables of a corpus, each a Parquet file or folder `<name>.parquet` in a data folder.
+
+    documents   doc_id, text, lang, source, n_chars
+    benchmark   item_id, text
+    pages       page_id, url, html
+    embeddings  vec_id, embedding
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.sources.tables import INPUT_SCHEMAS, table_path
+from tableferry.execution import stored_bytes
+from tableferry.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "benchmark": "item_id bigint, text string",
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": INPUT_SCHEMAS["pages"],
-}
+# Spark gives a scan task at least about this much, but text keeps a task busy with much less.
+_SMALLEST_SCAN_BYTES = 4 << 20
+_SMALLEST_TASK_BYTES = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared columns."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table. One that is too small for its scan to occupy all cores is dealt out by its first column."""
+    rows, cores = spark.read.parquet(table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    size = stored_bytes(rows) or 0
+    if 2 * _SMALLEST_TASK_BYTES <= size < cores * _SMALLEST_SCAN_BYTES:
+        return rows.repartition(min(size // _SMALLEST_TASK_BYTES, cores), rows[0])
+    return rows

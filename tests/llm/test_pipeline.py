@@ -4,11 +4,12 @@ import pytest
 
 import corpus_pipeline
 from tableferry.execution import local_rows, stage
-from tableferry.llm.tables import CORPUS_SCHEMAS
 from tests.llm import models
 from tests.llm.support import with_clashing_columns
 from tests.support import dicts, read_rows
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def test_planted_cases_and_odd_rows(spark, sample_dir):
     words = list(dict.fromkeys(" ".join(row["text"] for row in read_rows(sample_dir, "documents")).split()))
@@ -29,7 +30,7 @@ def test_planted_cases_and_odd_rows(spark, sample_dir):
         None: line[9],
     }
     rows = [(doc_id, text, None if doc_id == 4 else "xx", None, None) for doc_id, text in texts.items()]
-    docs = with_clashing_columns(local_rows(spark, [*rows, rows[0]], CORPUS_SCHEMAS["documents"]).coalesce(2))
+    docs = with_clashing_columns(local_rows(spark, [*rows, rows[0]], DOCUMENTS).coalesce(2))
 
     left = set(texts)
     for (_, step), dropped in zip(corpus_pipeline.STAGES, [{7, 8, 9}, {3}, {5}, {6}], strict=False):
@@ -47,7 +48,7 @@ def test_planted_cases_and_odd_rows(spark, sample_dir):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_rows_of_nulls_and_an_empty_table(spark, sample_dir, name):
     step = dict(corpus_pipeline.STAGES)[name]
-    docs = local_rows(spark, [(None,) * 5, (1, "word", None, None, None)], CORPUS_SCHEMAS["documents"]).coalesce(1)
+    docs = local_rows(spark, [(None,) * 5, (1, "word", None, None, None)], DOCUMENTS).coalesce(1)
     assert len(dicts(step(spark, docs, sample_dir))) == (1 if name == "language_id" else 2)
     assert step(spark, docs.limit(0), sample_dir).isEmpty()
 
