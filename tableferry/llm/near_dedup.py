@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
@@ -124,17 +124,17 @@ class Similarity:
                 labels[np.isin(labels, list(joined))] = labels[row]
         return pa.table({end: pa.array(nodes, pa.int64()) for end, nodes in links.items()})
 
-    def reaches(self, part, whole):
-        """Whether `part / whole` is the threshold or more, in whole numbers. Takes arrays or columns."""
+    def reaches(self, part: np.ndarray | Column, whole: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether `part / whole` is the threshold or more, in whole numbers."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
     def _plausible_pairs(self, tile: pa.Table, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        registers, threshold = _register_matrix(tile["registers"].combine_chunks()), float(self.threshold)
+        sketches, threshold = _register_matrix(tile["registers"].combine_chunks()), float(self.threshold)
         plausible = np.zeros((tile["asks"].to_numpy().sum(), len(tile)), bool)
         for row in range(min(len(plausible), len(tile) - 1)):
             is_open = (labels != labels[row]) & self.reaches(sizes, sizes[row]) & self.reaches(sizes[row], sizes)
             others = row + 1 + np.flatnonzero(is_open[row + 1 :])
-            estimates, used = hyperminhash.estimate_jaccard(registers[row], sizes[row], registers[others], sizes[others])
+            estimates, used = hyperminhash.estimate_jaccard(sketches[row], sizes[row], sketches[others], sizes[others])
             deviations = np.sqrt(threshold * (1 - threshold) / used)
             plausible[row, others] = estimates >= threshold - _ESTIMATE_MARGIN * deviations
         return plausible

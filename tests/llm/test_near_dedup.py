@@ -46,7 +46,8 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 200)), (300, 301), (301, 300)]
     found = connected_components(local_rows(spark, [*edges, (5, None), (400, 400)], "a bigint, b bigint").coalesce(2))
-    assert dict(tuples(found)) == {node: root for node, root in models.smallest_reachable(edges).items() if node != root}
+    roots = models.smallest_reachable(edges)
+    assert dict(tuples(found)) == {node: root for node, root in roots.items() if node != root}
 
 
 def test_the_threshold_chains_short_texts_and_odd_rows(spark):

@@ -1,5 +1,7 @@
 """Token counts against the unigram models of two tokenizer libraries."""
 
+import re
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -35,7 +37,7 @@ def vocabulary():
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.dictionaries(st.text(f"abé{SPACE_MARK}", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.dictionaries(st.text(f"abé{SPACE_MARK}", min_size=1, max_size=4), st.integers(-3, -1).map(float), min_size=1),
     st.lists(st.text("abé ", max_size=14), min_size=1, max_size=5),
     st.booleans(),
     st.booleans(),
@@ -58,7 +60,7 @@ def test_counts_equal_those_of_sentencepiece_in_unigram_mode(vocabulary, sample_
     model.trainer_spec.model_type = proto.TrainerSpec.UNIGRAM
     unigram = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     # That library adds scores in single precision, so only short lines of plain words are free of its rounding.
-    lines = [" ".join(word for word in text.split()[:30] if word.isascii() and word.isalpha()) for _, text in sample_docs]
+    lines = [" ".join(re.findall("[A-Za-z]+", text)[:30]) for _, text in sample_docs]
     assert PieceCounter(*vocabulary).count_texts(pa.array(lines)).tolist() == list(map(len, unigram.encode(lines)))
 
 

@@ -43,7 +43,8 @@ def test_the_longest_rule_decides(spark, rules):
     }
     rows = [(page_id, url, None) for page_id, url in enumerate(cases)]
     rows += [rows[1], (None, "x://net/", "<link " * 100_000)]
-    expected = [dict(zip(("page_id", "host", "path", "rule", "verdict"), (n, *cases[url]), strict=True)) for n, url, _ in rows]
+    columns = ("page_id", "host", "path", "rule", "verdict")
+    expected = [dict(zip(columns, (n, *cases[url]), strict=True)) for n, url, _ in rows]
     assert_same_rows(filter_urls(pages_of(spark, rows), rules).drop("alias_rule"), expected)
 
 
@@ -59,7 +60,8 @@ def test_blocks_reach_aliases_unless_something_allows_them(spark, rules):
         (8, "http://a.test/2?other", canonical("http://a.test/2?other")),
         (9, "http://bare.net?q", None),
     ]
-    hops = [("http://short.test/4", "http://hop.test/"), ("http://hop.test/", "http://a.test/2"), (None, "http://x.net/")]
+    hops = [("http://short.test/4", "http://hop.test/"), ("http://hop.test/", "http://a.test/2")]
+    hops.append((None, "http://x.net/"))
     judged = filter_urls(pages_of(spark, rows), rules, local_rows(spark, hops, "url string, target string"))
     assert tuples(judged.select("page_id", "verdict", "alias_rule")) == [
         *((page_id, "block", "net/") for page_id in (1, 2, 3, 4)),
