@@ -28,7 +28,7 @@ def table_cells(items: DataFrame, page: list[str]) -> DataFrame:
     downwards = Window.partitionBy(*page).orderBy(F.desc("top"), "left")
     in_row = Window.partitionBy(*page, "top").orderBy("left")
     rows = boxes.withColumns({"column_no": F.row_number().over(in_row), "margin": F.first("left").over(in_row)})
-    gaps = (F.abs(F.lag(above).over(downwards) - F.col(own)) for above, own in (("bottom", "top"), ("margin", "margin")))
+    gaps = (F.lag("bottom").over(downwards) - F.col("top"), F.abs(F.lag("margin").over(downwards) - F.col("margin")))
     begins_table = (F.col("column_no") == 1) & F.coalesce(F.greatest(*gaps) > _TOLERANCE, F.lit(True))
     tables = rows.withColumn("begins", begins_table).withColumn("table_no", F.count_if("begins").over(downwards))
     row_no = F.dense_rank().over(Window.partitionBy(*page, "table_no").orderBy(F.desc("top")))

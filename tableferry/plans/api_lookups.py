@@ -155,7 +155,8 @@ def sync_fetched_details(responses: DataFrame, transport: http.Transport, target
     answered = api.successes(http.fetch(requests.toDF(*api.REQUEST), transport), "creature_detail")
     parsed = with_computed(answered, "document", read_json(F.col("body"), _CREATURE_DETAIL))
     members = {"creature_id": "id", "height": "height", "weight": "weight", "species_name": "species.name"}
-    values = (F.when(F.isnotnull("document.id"), F.col(f"document.{path}")).alias(name) for name, path in members.items())
+    has_id = F.isnotnull("document.id")
+    values = (F.when(has_id, F.col(f"document.{path}")).alias(name) for name, path in members.items())
     details = parsed.select(F.col("scope_id").alias("url"), F.isnotnull("document").alias("is_object"), *values)
 
     rules = {

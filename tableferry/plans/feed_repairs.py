@@ -56,7 +56,8 @@ def record_outcomes(target: Destination) -> DataFrame:
     waiting = target.table(QUARANTINE).withColumns({"payload": F.col("tried_payload"), "outcome": F.lit("quarantined")})
     current = target.table(RECORDS).select("record_no", F.lit(True).alias("stored"))
     records = target.table(ACCEPTED).unionByName(waiting, allowMissingColumns=True).join(current, "record_no", "left")
-    return records.fillna({"stored": False}).select("record_no", "table_name", "outcome", "row_key", "payload", "stored")
+    stored = F.isnotnull("stored").alias("stored")
+    return records.select("record_no", "table_name", "outcome", "row_key", "payload", stored)
 
 
 def quarantine_replay_sync(spark: SparkSession, data_dir: str, target: Destination | None = None) -> DataFrame:

@@ -206,7 +206,9 @@ def _row_key(payload: str) -> str:
 
 
 QUARANTINE_REPLAY_SYNC_SQL = f"""
-WITH repairs AS (SELECT record_no, repair_no, payload AS repaired FROM record_repairs {last_of("record_no", "repair_no")}),
+WITH repairs AS (
+    SELECT record_no, repair_no, payload AS repaired FROM record_repairs {last_of("record_no", "repair_no")}
+),
 first_load AS (
     SELECT DISTINCT *, changed_at IS NOT NULL AND {_row_key("payload")} IS NOT NULL AS is_loaded FROM source_records
     WHERE table_name IN ('samples', 'readings', 'posts', 'parks', 'alerts', 'articles', 'park_people')

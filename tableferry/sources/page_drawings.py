@@ -27,8 +27,8 @@ def page_streams(files: DataFrame) -> DataFrame:
     A file that cannot be read keeps one row, with the `reason`.
     """
     carried = [name for name in files.columns if name != "content"]
-    text = _latin1(F.col("content"))
-    framing = {"not_a_pdf": ~text.startswith("%PDF-"), "cut_off": ~F.rtrim(text, F.lit(" \t\r\n\f\0")).endswith("%%EOF")}
+    text = F.rtrim(_latin1(F.col("content")), F.lit(" \t\r\n\f\0"))
+    framing = {"not_a_pdf": ~text.startswith("%PDF-"), "cut_off": ~text.endswith("%%EOF")}
     index = F.when(F.isnull("reason"), F.substring_index(text, "endobj", -1))
     parsed = with_computed(with_computed(files, "reason", first_broken_rule(framing)), "index", index)
     parsed = with_computed(parsed, "objects", _objects(F.col("content"), F.col("index")))
@@ -108,8 +108,10 @@ def _leaves(root: Column) -> Column:
         numbers = F.regexp_extract_all(listed, F.lit(r"(\d+)\s+\d+\s+R")).try_cast("array<int>")
         return F.when(listed != "", numbers).otherwise(F.array(number))
 
-    branches = F.filter("objects", lambda one: one["entries"].contains("/Kids"))
-    return F.aggregate(branches, F.array(root), lambda nodes, _: F.array_distinct(F.flatten(F.transform(nodes, children))))
+    def descend(nodes: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(nodes, children)))
+
+    return F.aggregate(F.filter("objects", lambda one: one["entries"].contains("/Kids")), F.array(root), descend)
 
 
 def _inflated(data: Column, is_packed: Column) -> Column:

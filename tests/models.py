@@ -363,7 +363,8 @@ def paged_runs(data_dir, resumes):
             for user in (user for user in body.get("data") or () if user.get("id") is not None):
                 if time := instant(user.get("updatedAt")):
                     cursors[account] = max(time, cursors.get(account, time))
-                row = dict(zip(request, (run_no, *account), strict=False)) | ({} if resumes else {"updated_since": since})
+                row = dict(zip(request, (run_no, *account), strict=False))
+                row |= {} if resumes else {"updated_since": since}
                 row |= {name: user.get(name) for name in ("id", "name", "email")}
                 users[account, user["id"]] = row | {"updated_at": time}
             if not (token := body.get("data") and next_token(account[0], body)):
@@ -425,7 +426,8 @@ def page_layout(drawing):
     for top, row in groupby(sorted(boxes), key=lambda box: box[0]):
         table_no, row_no = (table_no, row_no + 1) if top == edge else (table_no + 1, 1)
         for column_no, (_, left, edge, right) in enumerate(row, 1):
-            texts[table_no, row_no, column_no] = text([one for one in strings if top < one[0] < edge and left < one[1] < right])
+            inside = [one for one in strings if top < one[0] < edge and left < one[1] < right]
+            texts[table_no, row_no, column_no] = text(inside)
     return texts
 
 

@@ -459,7 +459,8 @@ class OddTables:
 def simple_pdf(drawings, packed):
     """A PDF with nested page lists and its pages stored backwards. None gives a damaged page."""
     pages = [b"%d 0 R" % (4 + 2 * place) for place in reversed(range(len(drawings)))]
-    objects = [b"<< /Pages 2 0 R >>", b"<< /Kids [3 0 R %s] >>" % pages[-1], b"<< /Kids [%s] >>" % b" ".join(pages[:-1])]
+    lists = (b"3 0 R " + pages[-1], b" ".join(pages[:-1]))
+    objects = [b"<< /Pages 2 0 R >>", *(b"<< /Kids [%s] >>" % kids for kids in lists)]
     for drawing in reversed(drawings):
         data = b"endobj damaged" if drawing is None else zlib.compress(drawing) if packed else drawing
         entries = b"/Filter /FlateDecode" if packed or drawing is None else b""

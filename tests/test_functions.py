@@ -188,8 +188,8 @@ def test_flattening(spark):
 
 
 def test_flattening_keeps_numbers_as_written_and_agrees_with_plain_cells(spark):
-    values = ["10000000.5", "0.12345678901234567890123", '[1E+2,"é\\n",2.50]', "true", *map(str, (-(2**31), 2**31, 2**60))]
-    values += [str(2**63), r'"\ud83c"']
+    values = ["10000000.5", "0.12345678901234567890123", '[1E+2,"é\\n",2.50]', "true"]
+    values += [*map(str, (-(2**31), 2**31, 2**60, 2**63)), r'"\ud83c"']
     flat = evaluate(spark, lambda value: flat_cells(F.concat(F.lit('{"v": '), value, F.lit("}")))["v"], values)
     assert [cell["text"] for cell in flat] == [*values[:-1], "?"]
     assert flat == evaluate(spark, cell_of, values)

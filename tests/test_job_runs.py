@@ -312,7 +312,8 @@ def test_each_discovered_collection_is_a_table(spark, target, give):
 
 def test_a_paged_run_starts_where_the_last_one_failed(spark, target, give):
     pages = [(1, "", {"data": [{"id": "1"}], "next_page_url": "2"}), (2, "2", {"data": [{"id": "2"}]})]
-    log, tokens = [(run, run, "users_link", "acme", None, token, 200, json.dumps(body)) for run, token, body in pages], []
+    log = [(run, run, "users_link", "acme", None, token, 200, json.dumps(body)) for run, token, body in pages]
+    tokens = []
     for runs in (1, 2):
         users = api_runs.paged_resume_sync(spark, give("run_responses", *log[:runs]), target)
         tokens += cursors(target, "page_token").values()

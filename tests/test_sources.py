@@ -170,8 +170,8 @@ PLAIN_XML = {
 DOUBTFUL_XML = {
     "<r><a>North <b>East</b> Field</a></r>": {"a": "North"},
     "<r><A>other</A><a u='1'><![CDATA[<x>]]></a></r><!-- end -->": {"a": "<x>"},
-    **dict.fromkeys([None, "", "<r><a>1</a>", "<r><a>1</b></r>", "<r><a>&no;</a></r>", "<r/>x", "<html><a>1</a></html>"]),
-    **dict.fromkeys(["<r><a>\x01</a></r>", '<r xmlns="other"><a>1</a></r>']),
+    **dict.fromkeys([None, "", "<r><a>1</a>", "<r><a>1</b></r>", "<r><a>&no;</a></r>", "<r/>x"]),
+    **dict.fromkeys(["<html><a>1</a></html>", "<r><a>\x01</a></r>", '<r xmlns="other"><a>1</a></r>']),
 }
 
 
