@@ -1,7 +1,5 @@
 """Token counts against the unigram models of two tokenizer libraries."""
 
-import re
-
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -53,15 +51,18 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert PieceCounter(scores, False, False).count("abcd") == 3
 
 
-def test_counts_equal_those_of_sentencepiece_in_unigram_mode(vocabulary, sample_docs):
+def test_counts_equal_those_of_sentencepiece_in_unigram_mode(sample_docs, tmp_path):
     proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     original = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_VOCABULARY))
     model = proto.ModelProto.FromString(original.serialized_model_proto())
     model.trainer_spec.model_type = proto.TrainerSpec.UNIGRAM
-    unigram = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    # That library adds scores in single precision, so only short lines of plain words are free of its rounding.
-    lines = [" ".join(re.findall("[A-Za-z]+", text)[:30]) for _, text in sample_docs]
-    assert PieceCounter(*vocabulary).count_texts(pa.array(lines)).tolist() == list(map(len, unigram.encode(lines)))
+    # That library adds scores in single precision, in which the model's -1e9 for white space would swamp all others.
+    for piece in model.pieces:
+        piece.score = max(piece.score, -40_000)
+    (path := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    texts = [text for _, text in sample_docs]
+    counts = PieceCounter(*UnigramVocabulary.from_sentencepiece(str(path))).count_texts(pa.array(texts))
+    assert counts.tolist() == list(map(len, sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)))
 
 
 def test_odd_rows_and_long_texts(spark, vocabulary):
