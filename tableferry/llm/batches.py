@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.llm.joins import unused_name
+from tableferry.specs import quoted
+
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
@@ -43,7 +46,7 @@ def map_texts(
     """
     computed = StructType.fromDDL(schema)
     kept = docs.select(
-        *(F.col(f"`{name.replace('`', '``')}`") for name in keep if name.lower() not in computed.names),
+        *(quoted(name) for name in keep if name.lower() not in computed.names),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias(unused_name(docs, "input")),
     )
     result = StructType([*kept.schema.fields[:-1], *computed.fields])
@@ -56,14 +59,6 @@ def map_texts(
     return kept.mapInArrow(run, result)
 
 
-def unused_name(rows: DataFrame, wish: str) -> str:
-    """`wish`, with as many underscores in front as it takes to differ from every column of `rows`."""
-    taken = {name.lower() for name in rows.columns}
-    while wish in taken:
-        wish = f"_{wish}"
-    return wish
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with at most `max_bytes` in a column that has no nulls. A longer value goes alone."""
     for batch in batches:

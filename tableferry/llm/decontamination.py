@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
-from tableferry.llm.batches import unused_name
-from tableferry.llm.joins import join_skewed
+from tableferry.llm.joins import join_skewed, unused_name
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 
 WINDOW_WORDS = 10

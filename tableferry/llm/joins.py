@@ -42,3 +42,11 @@ def each_block(blocks: str) -> Column:
 def one_block(blocks: str, *identity: Column | str) -> Column:
     """One block number below the value of column `blocks`, the same whenever the row is computed again."""
     return F.pmod(F.xxhash64(*identity), F.col(blocks))
+
+
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """`wish`, with as many underscores in front as it takes to differ from every column of `rows`."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish = f"_{wish}"
+    return wish

@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import PerWorker, flat_bytes, map_texts, offsets_of, run_starts, slices, unused_name
+from tableferry.execution import stage
+from tableferry.llm.batches import PerWorker, flat_bytes, map_texts, offsets_of, run_starts, slices
+from tableferry.llm.joins import join_skewed, unused_name
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2000
@@ -45,7 +47,7 @@ def fit_profiles(
         turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
         drawn = rows.select("lang", "draw", turn.alias("turn")).where(F.col("turn") <= docs_per_language)
         last_draws = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"))
-        rows = rows.join(F.broadcast(last_draws), "lang").where(F.col("draw") <= F.col("last_draw"))
+        rows = join_skewed(rows, stage(last_draws), "lang").where(F.col("draw") <= F.col("last_draw"))
 
     counts = rows.select("lang", "text").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

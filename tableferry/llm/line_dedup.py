@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import stage
 from tableferry.functions.binding import evaluated_once
-from tableferry.llm.batches import unused_name
-from tableferry.llm.joins import with_group_minimum
+from tableferry.llm.joins import unused_name, with_group_minimum
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 
 WINDOW_LINES = 3

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import local_rows, scratch_path
+from tableferry.execution import scratch_path
 from tableferry.llm import byte_bpe
 from tableferry.llm.decontamination import contamination
 from tableferry.llm.language_id import fit_profiles, identify_languages
@@ -14,7 +14,7 @@ from tableferry.llm.tables import read_corpus_table
 from tableferry.llm.token_counts import UnigramVocabulary, count_tokens
 from tableferry.llm.token_files import read_token_files, write_token_files
 from tableferry.llm.top_k import quantize, top_k_join
-from tableferry.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, filter_urls
+from tableferry.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from tableferry.llm.words import tokenizer_file
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -86,7 +86,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own URL or by those of its aliases."""
-    return filter_urls(read_corpus_table(spark, data_dir, "pages"), local_rows(spark, URL_RULES, RULE_SCHEMA))
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per segment. `first_token` counts within its file, `start` within the whole stream."""
     segments = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     files = segments.groupBy("file_no").agg(F.sum("n_tokens").alias("size"))
+    # This window has one row per file, not per document.
     before = F.sum("size").over(Window.orderBy("file_no")) - F.col("size")
     placed = segments.join(files.select("file_no", before.alias("start")), "file_no")
     return placed.withColumn("start", F.col("start") + F.col("first_token"))

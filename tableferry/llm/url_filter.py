@@ -1,6 +1,8 @@
 """Allowing and blocking pages by URL, so that a block also holds for every alias. DataFrame operations only."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import stage
@@ -12,6 +14,12 @@ ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "action string, host string, path string"
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A few rules `(action, host, path)` as a table. Read long block lists from files instead."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)).cast(f"struct<{RULE_SCHEMA}>") for rule in rules))
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `host`, `path`, `rule`, `verdict` and `alias_rule`.
 
