@@ -91,7 +91,13 @@ class Layout:
 
     def gather(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Read a table of this layout back as one row per non-null value, with `column_name` and `text`."""
-        pairs = (f"{_sql_text(member)}, CAST({quoted(name)} AS STRING)" for member, name in self.names.items())
+
+        def as_text(member: str, declared: str) -> str:
+            text = f"CAST({quoted(self.names[member])} AS STRING)"
+            # JSON has no word for a number too large for a double, but it can write one.
+            return f"replace({text}, 'Infinity', '1e999')" if declared == "DOUBLE" else text
+
+        pairs = (f"{_sql_text(member)}, {as_text(member, declared)}" for member, declared in self.types.items())
         values = F.expr(f"CAST(map({', '.join(pairs)}) AS MAP<STRING, STRING>)")
         return table.select(*carried, F.explode(values).alias("column_name", "text")).where(F.isnotnull("text"))
 

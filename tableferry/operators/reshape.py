@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.cells import Kind, json_cells, text_if
-from tableferry.functions.json_text import read_json, to_json_text
+from tableferry.functions.json_text import mark_numbers, read_json, to_json_text, unmark_numbers
 
 
 def project(
@@ -61,9 +61,9 @@ def normalize_children(rows: DataFrame, document: str = "payload") -> DataFrame:
     nested = text_if(F.col("_cell"), Kind.JSON)
     holds_objects = F.forall(read_json(nested, "array<struct<>>"), F.isnotnull)
     lists = members.where(nested.startswith("[{") & holds_objects).select(
-        *others, "list_name", F.from_json(nested, "array<string>").alias("_elements")
+        *others, "list_name", F.from_json(mark_numbers(nested), "array<string>").alias("_elements")
     )
     elements = lists.withColumn("sibling_count", F.size("_elements")).select(
         *others, "list_name", "sibling_count", F.posexplode("_elements").alias("_index", "_element")
     )
-    return elements.withColumn("cells", json_cells(F.col("_element"))).drop("_element")
+    return elements.withColumn("cells", json_cells(unmark_numbers(F.col("_element")))).drop("_element")

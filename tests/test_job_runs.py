@@ -286,6 +286,19 @@ def test_a_huge_number_and_a_very_long_key_are_loaded(spark, target, give):
     assert tuples(target.table("readings").select("row_key", "amount")) == [("7" * 50, float("inf"))]
 
 
+def test_a_huge_reading_comes_back_as_a_number(spark, target, give):
+    data_dir = give("source_records", (1, 1, "readings", JANUARY, '{"id": 1, "amount": -1e400}'))
+    assert tuples(feed_schemas.schema_change_sync(spark, data_dir)) == [(1, "amount", "DOUBLE", -float("inf"), None)]
+    assert ("readings", "amount", "DOUBLE", 1) in tuples(feed_schemas.inferred_types_sync(spark, data_dir, target))
+
+
+@pytest.mark.parametrize("job", [feed_nested.drug_flatten_sync, feed_nested.drug_child_table_sync])
+def test_nested_numbers_stay_as_they_were_written(spark, give, job):
+    payload = '{"packaging": [{"a": 10000000.5, "b": [0.12345678901234567890123]}]}'
+    cells = job(spark, give("source_records", (1, 1, "drug_ndc", JANUARY, payload))).select("cell")
+    assert tuples(cells) == [("10000000.5",), ("[0.12345678901234567890123]",)]
+
+
 def test_a_table_without_any_time_gets_an_empty_cursor(spark, target, give):
     marks = feed_routing.cursor_advance(spark, give("source_records", (1, 1, "notes", None, "{}")), target)
     assert tuples(marks) == [("notes", None, None, False)]
