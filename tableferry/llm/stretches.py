@@ -101,30 +101,38 @@ class Windows:
     def singles(self, stretches: Stretches) -> Stretches:
         """Every window as a stretch of its own."""
         counts = stretches.places["length"] - self.length + 1
-        places, starts = self._expand(stretches, np.arange(len(counts)), np.zeros_like(counts), counts)
+        shifts, of = ranges(0, counts), np.repeat(stretches.places, counts)
+        places = _places(of["doc_id"], of["start"] + shifts, self.length, of["anchor"] - shifts)
+        starts = np.repeat(stretches.offsets[:-1], counts) + shifts
         return Stretches(places, _gather(stretches.data, starts, places["length"]))
 
     def repeats(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the windows that a smaller document has too, and where each starts in `data`, in order.
+        """The places of the runs of windows that a smaller document has too, and the stretch that each lies in.
 
-        A window has at least half of its other bytes on one side of its anchor. Those with the anchor are its core,
-        and a stretch has only two. Cores are sorted first, and only the windows of repeated cores in full.
+        Equal windows have equally many bytes before their anchor. So there is one sort for each such number, with one
+        window per stretch at most, however much of the text repeats.
         """
-        digits, places = Digits(stretches.data), stretches.places
-        half, counts = (self.length - self.anchor_length + 1) // 2, places["length"] - self.length + 1
-        leftish = np.clip(places["anchor"] - half + 1, 0, counts)
-        sides = np.flatnonzero(np.append(leftish, counts - leftish))
-        rows, is_left = sides % max(len(places), 1), sides < len(places)
-        cores = stretches.offsets[rows] + places["anchor"][rows] - half * is_left
-        shared, _ = shared_prefixes(digits, cores, places["doc_id"][rows], self.anchor_length + half)
-
-        rows, is_left = rows[shared], is_left[shared]
-        firsts, ends = np.where(is_left, 0, leftish[rows]), np.where(is_left, leftish[rows], counts[rows])
-        windows, starts = self._expand(stretches, rows, firsts, ends - firsts)
-        members, is_later = shared_prefixes(digits, starts, windows["doc_id"].copy(), self.length)
-        later = members[is_later]
-        later = later[np.argsort(starts[later])]
-        return windows.take(later), starts[later]
+        digits, lead_count = Digits(stretches.data), self.length - self.anchor_length + 1
+        owners, longest_leads = stretches.places["doc_id"].copy(), stretches.places["anchor"].copy()
+        shortest_leads = longest_leads - (stretches.places["length"] - self.length)
+        anchors = stretches.offsets[:-1] + longest_leads
+        is_repeat = np.zeros((len(owners), lead_count + 2), bool)
+
+        # With the anchor, a window holds `half` bytes before it or as many after it. Few of those cores repeat at all.
+        half = lead_count // 2
+        for leads in (range(half), range(half, lead_count)):
+            rows = np.flatnonzero((longest_leads >= leads.start) & (shortest_leads < leads.stop))
+            cores = anchors[rows] - leads.start
+            suspects = rows[shared_prefixes(digits, cores, owners[rows], self.anchor_length + half)[0]]
+            for lead in leads if len(suspects) else ():
+                rows = suspects[(shortest_leads[suspects] <= lead) & (lead <= longest_leads[suspects])]
+                members, is_later = shared_prefixes(digits, anchors[rows] - lead, owners[rows], self.length)
+                rows = rows[members[is_later]]
+                is_repeat[rows, 1 + longest_leads[rows] - lead] = True
+
+        rows, edges = np.nonzero(is_repeat[:, 1:] != is_repeat[:, :-1])
+        of, firsts, counts = stretches.places.take(rows[::2]), edges[::2], edges[1::2] - edges[::2]
+        return _places(of["doc_id"], of["start"] + firsts, counts + self.length - 1, of["anchor"] - firsts), rows[::2]
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """Where the anchor of each window starts; of equal hashes, the leftmost. Each step doubles the reach."""
@@ -135,15 +143,6 @@ class Windows:
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
         return lowest.astype(np.int32)
 
-    def _expand(
-        self, stretches: Stretches, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For `counts` windows from `firsts` on in some stretches: their places, and where they start in `data`."""
-        shifts, rows = ranges(firsts, counts), np.repeat(rows, counts)
-        of = stretches.places.take(rows)
-        places = _places(of["doc_id"], of["start"] + shifts, self.length, of["anchor"] - shifts)
-        return places, stretches.offsets[rows] + shifts
-
 
 def merge_neighbours(windows: np.ndarray) -> np.ndarray:
     """Make one place of each run of windows that start one byte after another."""

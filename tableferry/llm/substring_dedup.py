@@ -29,7 +29,7 @@ WINDOW_BYTES = 50
 BUCKET_WINDOWS = 4 << 20
 FAN_OUT = 512
 
-_PARCELS = "bucket bigint, sender int, parcel binary"
+_PARCELS = "bucket int, sender int, parcel binary"
 _WINDOWS_PER_STRETCH = 20
 _BUCKETS_PER_RELAY = 16
 _BYTES_PER_DEAL = 16 << 20
@@ -63,7 +63,8 @@ def repeated_byte_spans(
         relayed = parcels.repartition("bucket", relay).sortWithinPartitions("bucket")
         parcels = relayed.mapInArrow(dealer.deal_parcels, _PARCELS)
 
-    ranges = parcels.groupBy("bucket").applyInArrow(
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(
         lambda bucket: _sort_bucket(bucket, windows), "doc_id bigint, start int, end int"
     )
     with _shuffle_files_released(spark):
@@ -98,11 +99,10 @@ class Dealer:
         for stretches in _gathered(parts):
             rows = np.flatnonzero(self._is_crowded(stretches))
             if len(rows):
-                repeats, starts = self.windows.repeats(stretches.take(rows))
+                repeats, which = self.windows.repeats(stretches.take(rows))
                 settled = Stretches(merge_neighbours(repeats), stretches.data[:0])
                 yield _parcels({-1 - TaskContext.get().partitionId(): settled})
-                settled_rows = rows[starts // self.windows.length]
-                stretches = stretches.take(np.delete(np.arange(len(stretches.places)), settled_rows))
+                stretches = stretches.take(np.delete(np.arange(len(stretches.places)), rows[which]))
             yield self._deal(stretches)
 
     def deal_parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +166,13 @@ def _gathered(parts: Iterable[Stretches]) -> Iterator[Stretches]:
 def _parcels(by_bucket: dict[int, Stretches]) -> pa.RecordBatch:
     senders = np.full(len(by_bucket), TaskContext.get().partitionId(), np.int32)
     parcels = pa.array([stretches.pack() for stretches in by_bucket.values()], pa.binary())
-    return pa.record_batch({"bucket": pa.array(list(by_bucket), pa.int64()), "sender": senders, "parcel": parcels})
+    return pa.record_batch({"bucket": pa.array(list(by_bucket), pa.int32()), "sender": senders, "parcel": parcels})
 
 
 def _sort_bucket(bucket: pa.Table, windows: Windows) -> pa.Table:
     stretches = Stretches.join([Stretches.unpack(parcel.as_py()) for parcel in bucket["parcel"]])
     is_settled = bucket["bucket"][0].as_py() < 0
-    places = stretches.places if is_settled else merge_neighbours(windows.repeats(stretches)[0])
+    places = stretches.places if is_settled else windows.repeats(stretches)[0]
     starts = places["start"].copy()
     return pa.table({"doc_id": places["doc_id"].copy(), "start": starts, "end": starts + places["length"]})
 

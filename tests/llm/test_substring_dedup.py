@@ -17,7 +17,8 @@ from tests.llm import models
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows
 
-TEXTS = st.lists(st.sampled_from(["a", "b", "\0", "é", "abababab", "a longer piece of text "]), max_size=12).map("".join)
+PIECES = ["a", "b", "\0", "é", "abababab", "a longer piece of text "]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
 @settings(deadline=None)
@@ -42,7 +43,8 @@ def test_stretches_give_exactly_the_repeated_windows(texts, length):
         if first_owner.setdefault(data[start : start + length], doc_id) < doc_id
     }
     parts = [Stretches.unpack(part.pack()) for part in windows.cut(pa.array(range(len(texts))), pa.array(texts))]
-    found = windows.repeats(Stretches.join(parts))[0][["doc_id", "start"]].tolist() if parts else []
+    runs = windows.repeats(Stretches.join(parts))[0].tolist() if parts else []
+    found = [(doc_id, start + shift) for doc_id, start, size, _ in runs for shift in range(size - length + 1)]
     assert found == sorted(expected)
 
 
