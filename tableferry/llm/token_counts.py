@@ -74,7 +74,7 @@ class PieceCounter:
         # Words can be searched one by one if no piece, and no run of unknowns, reaches from one into the next.
         joins_words = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
         self._by_word = SPACE_MARK in scores and not any(map(joins_words, scores))
-        self._cache = WordCache(lambda words: [self.count(word.decode()) for word in words], pa.int64())
+        self._cache = WordCache(lambda words: (np.fromiter(map(self.count, words), np.int32), np.arange(len(words) + 1)))
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         """The number of pieces in each text."""
@@ -85,7 +85,7 @@ class PieceCounter:
         is_space = data == ord(" ")
         cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1] & self._by_word) + 1
         counts, first_words = self._cache.look_up(data, offsets, cuts)
-        return np.diff(offsets_of(counts.to_numpy())[first_words])
+        return np.diff(offsets_of(counts)[first_words])
 
     def count(self, text: str) -> int:
         """The number of pieces in a text to which no prefix is added."""

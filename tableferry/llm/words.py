@@ -1,27 +1,38 @@
 """Tokenizing each distinct word once.
 
-Tokenizers cut a text at white space before they merge anything, and most words of a corpus are repeats. A "word"
-here is the stretch between two such cuts, with the white space it begins with.
+Tokenizers cut a text at white space and punctuation before they merge anything, and most words of a corpus are
+repeats. A "word" here is the stretch between two such cuts, with the white space it begins with.
 """
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tableferry.llm.batches import cut_bytes, flat_bytes, offsets_of
+from tableferry.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges
 
-CACHE_BYTES = 128 << 20
+# The cache's table has 32 bytes per slot, and a value takes 4.
+CACHE_SLOT_BITS = 22
+CACHE_VALUES = 8 << 20
 
-_BYTES_PER_ENTRY = 110
+# Numbers end to end, and the offsets that part them by word or by text.
+Ragged = tuple[np.ndarray, np.ndarray]
+
+_KEY_BYTES = 24
+# By a word's length, what fills its key up: a byte that UTF-8 never has.
+_KEY_PADDING = (255 * (np.arange(_KEY_BYTES) >= np.arange(_KEY_BYTES + 1)[:, None])).astype(np.uint8).view(np.uint64)
+_ODD_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _WORDS_PER_CALL = 200
-_ASCII_SPACE = b" \t\n\v\f\r"
-# The bytes with which the white space characters beyond ASCII begin in UTF-8.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(_ASCII_SPACE + _WIDE_SPACE_LEADS))
+
+# ASCII white space, and the bytes with which all other white space begins in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
+_IS_SIGN = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?@'))
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# A space and a line feed as byte-level vocabularies spell them.
+_SPELLED_SPACES = ("Ġ", "Ċ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,75 +41,110 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Remembers what `compute` gives for each word, and starts afresh whenever it outgrows `max_bytes`."""
+    """Remembers the numbers that `compute` gives for each word, and looks up all words of a slice at once.
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence], kind: pa.DataType, max_bytes: int = CACHE_BYTES):
-        self._compute, self._kind, self._max_bytes = compute, kind, max_bytes
-        self._known, self._bytes = {}, 0
+    A word of up to 24 bytes has one slot, which holds those bytes and where its numbers are, until another word
+    takes it. Longer words are always computed. Beyond `max_values` numbers, the cache starts afresh.
+    """
 
-    def look_up(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts, given as by `flat_bytes`, at `cuts`. Return each word's value, and each text's first word."""
+    def __init__(
+        self, compute: Callable[[list[str]], Ragged], slot_bits: int = CACHE_SLOT_BITS, max_values: int = CACHE_VALUES
+    ):
+        self._compute, self._slot_bits, self._max_values = compute, slot_bits, max_values
+        self._start_afresh()
+
+    def look_up(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Ragged:
+        """Cut texts, given as by `flat_bytes`, into words at `cuts`, and return each text's numbers."""
+        if self._used > self._max_values:
+            self._start_afresh()
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[cuts] = is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        words = cut_bytes(data, bounds).dictionary_encode()
-        values = self._values(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(values, self._kind).take(words.indices), np.searchsorted(bounds, offsets)
-
-    def _values(self, words: list[bytes]) -> list:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        values = list(map(self._known.get, words))
-        places = [place for place, value in enumerate(values) if value is None]
-        unknown = [words[place] for place in places]
-        for place, word, value in zip(places, unknown, self._compute(unknown), strict=True):
-            values[place] = self._known[word] = value
-        self._bytes += _BYTES_PER_ENTRY * len(unknown) + 3 * sum(map(len, unknown))
-        return values
+        keys, is_short = _keys(data, bounds), np.diff(bounds) <= _KEY_BYTES
+        slots = ((keys ^ keys >> 31) @ _ODD_MULTIPLIERS >> (64 - self._slot_bits)).view(np.int64)
+
+        entries = self._table.take(slots, axis=0)
+        places = entries[:, 3].astype(np.int64)
+        differences = entries[:, :3] ^ keys
+        missing = np.flatnonzero((differences[:, 0] | differences[:, 1] | differences[:, 2] != 0) | ~is_short)
+        places[missing] = self._store(cut_bytes(data, bounds).take(missing))
+        fresh = missing[is_short[missing]]
+        self._table[slots[fresh]] = np.column_stack([keys[fresh], places[fresh].view(np.uint64)])
+
+        counts = places & 0xFFFFFFFF
+        return self._values.take(ranges(places >> 32, counts)), offsets_of(counts)[np.searchsorted(bounds, offsets)]
+
+    def _start_afresh(self) -> None:
+        # An unused slot has the key of the empty word, which is never looked up.
+        self._table = np.full((1 << self._slot_bits, 4), _KEY_PADDING[0, 0])
+        self._values, self._used = np.zeros(0, np.int32), 0
+
+    def _store(self, words: pa.Array) -> np.ndarray:
+        """Compute the distinct words. Return where each word's numbers begin, in the high half, and their count."""
+        coded = words.cast(pa.string()).dictionary_encode()
+        values, offsets = self._compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        first, self._used = self._used, self._used + len(values)
+        if self._used > len(self._values):
+            self._values = np.append(self._values[:first], np.zeros(len(values) + self._used // 2, np.int32))
+        self._values[first : self._used] = values
+        return ((first + offsets[:-1]) << 32 | np.diff(offsets))[coded.indices.to_numpy()]
 
 
 class CachedTokenizer:
     """A tokenizer of the `tokenizers` library, given as JSON, that adds no special tokens and never truncates.
 
-    With `by_word`, it must always begin a new token at the last white space before a word, as byte-level and
-    word-end BPE do. Without, each text goes to the library whole.
+    With `by_word`, it must always begin a new token at the last white space before a word, and at a punctuation mark
+    after a letter, as byte-level and word-end BPE do. Without, each text goes to the library whole.
     """
 
     def __init__(self, definition: str, by_word: bool = True):
+        # Spark runs one worker per core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.post_processor = None
         self._by_word = by_word
-        self._cache = WordCache(self._encode_words, pa.binary())
+        self._cache = WordCache(self._encode_words if by_word else self._encode_apart)
+
+        # A vocabulary marks either the last token of a word or its first.
+        vocabulary, self._suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", "")
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, one in vocabulary.items():
+            self._is_marked[one] = token.endswith(self._suffix) if self._suffix else token.startswith(_SPELLED_SPACES)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between the texts."""
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text."""
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        cuts = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]] & self._by_word]
-        packed, first_words = self._cache.look_up(data, offsets, cuts)
-        ids, word_offsets = flat_bytes(packed)
-        return ids.view(np.int32), word_offsets[first_words] // 4
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words that begin with a cut are sent many to a call, which halves the library's time."""
-        joinable = [word for word in words if self._begins_with_cut(word)]
-        packed = {}
-        for first in range(0, len(joinable), _WORDS_PER_CALL):
-            some = joinable[first : first + _WORDS_PER_CALL]
-            packed.update(zip(some, self._encode_joined(some), strict=True))
-        return [packed[word] if word in packed else self._encode_alone(word) for word in words]
-
-    def _begins_with_cut(self, word: bytes) -> bool:
-        return self._by_word and len(word) > 1 and word[0] in b" \n" and not _MAY_BEGIN_SPACE[word[1]]
-
-    def _encode_alone(self, word: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32).tobytes()
-
-    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
-        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], offsets_of(list(map(len, texts))))
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        return [ids[start:end] for start, end in pairwise((4 * first_tokens).tolist())]
+        return self._cache.look_up(data, offsets, _safe_cuts(data) if self._by_word else offsets)
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Plain words go to the library many to a call, in half the time, and are told apart by their marks."""
+        is_plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in words], bool)
+        plain, others = (np.array(words, object)[chosen].tolist() for chosen in (is_plain, ~is_plain))
+        joined = ["".join(plain[first : first + _WORDS_PER_CALL]) for first in range(0, len(plain), _WORDS_PER_CALL)]
+        ids, offsets = self._encode_apart(joined + others)
+        marks = np.flatnonzero(self._is_marked[ids[: offsets[len(joined)]]])
+        if len(marks) != len(plain):
+            return self._encode_apart(words)
+        bounds = np.append(np.append(0, marks + 1)[:-1] if self._suffix else marks, offsets[len(joined) :])
+        turns = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        counts = np.diff(bounds)[turns]
+        return ids[ranges(bounds[turns], counts)], offsets_of(counts)
+
+    def _encode_apart(self, texts: list[str]) -> Ragged:
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(np.fromiter(map(len, lists), np.int64))
+
+
+def _keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first 24 bytes of each word, filled up, as three numbers."""
+    padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
+    heads = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))[bounds[:-1]]
+    return heads.view(np.uint64).reshape(-1, 3) | _KEY_PADDING.take(np.diff(bounds), axis=0, mode="clip")
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(data < ord("A"))
+    here, before, after = (data.take(places + step, mode="clip") for step in (0, -1, 1))
+    is_last_space = ((here == ord(" ")) | (here == ord("\n"))) & ~_MAY_BEGIN_SPACE.take(after)
+    return places.compress(is_last_space | _IS_SIGN.take(here) & _IS_ASCII_LETTER.take(before))

@@ -5,7 +5,6 @@ from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -46,12 +45,18 @@ def test_cutting_into_words_never_changes_the_ids(tokenizer, by_ranks, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(by_ranks, texts))
 
 
-def test_a_full_cache_starts_afresh():
-    asked = []
-    cache = WordCache(lambda words: asked.extend(words) or list(map(len, words)), pa.int64(), max_bytes=300)
-    for text in ("a bc", "a bc", "d ef", "a bc"):
-        assert cache.look_up(*flat_bytes(pa.array([text])), np.array([1]))[0].to_pylist() == [1, 3]
-    assert asked == [b"a", b" bc", b"d", b" ef", b"a", b" bc"]
+@pytest.mark.parametrize(("slot_bits", "max_values"), [(1, 1000), (16, 0), (16, 1000)])
+def test_the_cache_is_right_despite_shared_slots_and_long_words_and_remembers_if_it_has_room(slot_bits, max_values):
+    def spell(words):
+        asked.append(words)
+        return flat_bytes(pa.array(words, pa.string()))
+
+    asked, words = [], ["a", "a\0", "", "a", "x" * 24, "x" * 25, "x" * 24 + "y", "é"]
+    cache, (data, offsets) = WordCache(spell, slot_bits, max_values), flat_bytes(pa.array(words))
+    for _ in range(2):
+        values, bounds = cache.look_up(data, offsets, offsets)
+        assert (values.tolist(), bounds.tolist()) == (data.tolist(), offsets.tolist())
+    assert (asked[1] == words[5:7]) == (slot_bits > 1 and max_values > 0)
 
 
 def test_ids_and_offsets_of_odd_rows_and_their_way_back(spark, definition, by_ranks):

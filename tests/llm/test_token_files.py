@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tableferry.llm import queries, rans
 from tableferry.llm.token_files import Segment, read_manifest, read_token_files, write_token_files
-from tableferry.llm.words import tokenizer_file
+from tableferry.llm.words import CachedTokenizer, tokenizer_file
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows
 
@@ -22,6 +22,11 @@ def vocabulary():
     return tokenizer_file(queries.WORD_VOCABULARY)
 
 
+@pytest.fixture(scope="module")
+def tokenizers(vocabulary):
+    return CachedTokenizer(Path(vocabulary).read_text(encoding="utf-8")), Tokenizer.from_file(vocabulary)
+
+
 def stream_of(rows, vocabulary):
     tokenizer, start = Tokenizer.from_file(vocabulary), 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
@@ -41,6 +46,13 @@ def test_any_ids_survive_the_coder(values, repeats, steps):
     assert rans.decompress(rans.compress(ids, steps * rans.LANES)).tolist() == ids.tolist()
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"   \n\u00a0'aAs1.,İΣ\u0301\u0344", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+def test_cutting_into_words_never_changes_the_ids(tokenizers, parts):
+    (cached, library), text = tokenizers, "".join(parts)
+    assert cached.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_size_is_close_to_the_entropy():
     ids = skewed_ids(300_000)
     _, counts = np.unique(ids, return_counts=True)
