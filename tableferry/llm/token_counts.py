@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from tableferry.llm.batches import PerWorker, flat_bytes, map_texts, offsets_of
-from tableferry.llm.words import WordCache
+from tableferry.llm.words import Ragged, WordCache
 
 SPACE_MARK = "\u2581"
 # How far below the worst piece the tokenizers score a character that the vocabulary lacks.
@@ -74,7 +74,7 @@ class PieceCounter:
         # Words can be searched one by one if no piece, and no run of unknowns, reaches from one into the next.
         joins_words = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
         self._by_word = SPACE_MARK in scores and not any(map(joins_words, scores))
-        self._cache = WordCache(lambda words: (np.fromiter(map(self.count, words), np.int32), np.arange(len(words) + 1)))
+        self._cache = WordCache()
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         """The number of pieces in each text."""
@@ -84,7 +84,7 @@ class PieceCounter:
         data, offsets = flat_bytes(texts)
         is_space = data == ord(" ")
         cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1] & self._by_word) + 1
-        counts, first_words = self._cache.look_up(data, offsets, cuts)
+        counts, first_words = self._cache.look_up(data, offsets, cuts, self._count_words)
         return np.diff(offsets_of(counts)[first_words])
 
     def count(self, text: str) -> int:
@@ -105,6 +105,9 @@ class PieceCounter:
                     pieces[end], after_unknown[end] = pieces[start] + cost, True
         return pieces[-1]
 
+    def _count_words(self, words: list[str]) -> Ragged:
+        return np.fromiter(map(self.count, words), np.int32), np.arange(len(words) + 1)
+
     def _steps(self, text: str) -> Iterable[tuple[int, tuple[int, float, bool]]]:
         """Every match, by its last character and longest first, so that a strict comparison settles ties."""
         matches = self._matcher.iter(text) if self._scores else ()

@@ -20,6 +20,7 @@ CACHE_VALUES = 8 << 20
 
 # Numbers end to end, and the offsets that part them by word or by text.
 Ragged = tuple[np.ndarray, np.ndarray]
+Compute = Callable[[list[str]], Ragged]
 
 _KEY_BYTES = 24
 # By a word's length, what fills its key up: a byte that UTF-8 never has.
@@ -41,19 +42,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Remembers the numbers that `compute` gives for each word, and looks up all words of a slice at once.
+    """Remembers the numbers that were computed for each word, and looks up all words of a slice at once.
 
     A word of up to 24 bytes has one slot, which holds those bytes and where its numbers are, until another word
     takes it. Longer words are always computed. Beyond `max_values` numbers, the cache starts afresh.
     """
 
-    def __init__(
-        self, compute: Callable[[list[str]], Ragged], slot_bits: int = CACHE_SLOT_BITS, max_values: int = CACHE_VALUES
-    ):
-        self._compute, self._slot_bits, self._max_values = compute, slot_bits, max_values
+    def __init__(self, slot_bits: int = CACHE_SLOT_BITS, max_values: int = CACHE_VALUES):
+        self._slot_bits, self._max_values = slot_bits, max_values
+        self._table = np.empty((1 << slot_bits, 4), np.uint64)
         self._start_afresh()
 
-    def look_up(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Ragged:
+    def look_up(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, compute: Compute) -> Ragged:
         """Cut texts, given as by `flat_bytes`, into words at `cuts`, and return each text's numbers."""
         if self._used > self._max_values:
             self._start_afresh()
@@ -67,7 +67,7 @@ class WordCache:
         places = entries[:, 3].astype(np.int64)
         differences = entries[:, :3] ^ keys
         missing = np.flatnonzero((differences[:, 0] | differences[:, 1] | differences[:, 2] != 0) | ~is_short)
-        places[missing] = self._store(cut_bytes(data, bounds).take(missing))
+        places[missing] = self._store(cut_bytes(data, bounds).take(missing), compute)
         fresh = missing[is_short[missing]]
         self._table[slots[fresh]] = np.column_stack([keys[fresh], places[fresh].view(np.uint64)])
 
@@ -76,13 +76,13 @@ class WordCache:
 
     def _start_afresh(self) -> None:
         # An unused slot has the key of the empty word, which is never looked up.
-        self._table = np.full((1 << self._slot_bits, 4), _KEY_PADDING[0, 0])
+        self._table.fill(_KEY_PADDING[0, 0])
         self._values, self._used = np.zeros(0, np.int32), 0
 
-    def _store(self, words: pa.Array) -> np.ndarray:
+    def _store(self, words: pa.Array, compute: Compute) -> np.ndarray:
         """Compute the distinct words. Return where each word's numbers begin, in the high half, and their count."""
         coded = words.cast(pa.string()).dictionary_encode()
-        values, offsets = self._compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        values, offsets = compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         first, self._used = self._used, self._used + len(values)
         if self._used > len(self._values):
             self._values = np.append(self._values[:first], np.zeros(len(values) + self._used // 2, np.int32))
@@ -103,8 +103,7 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._cache = WordCache(self._encode_words if by_word else self._encode_apart)
+        self._cache = WordCache() if by_word else None
 
         # A vocabulary marks either the last token of a word or its first.
         vocabulary, self._suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", "")
@@ -114,8 +113,10 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
+        if self._cache is None:
+            return self._encode_apart(texts.to_pylist())
         data, offsets = flat_bytes(texts)
-        return self._cache.look_up(data, offsets, _safe_cuts(data) if self._by_word else offsets)
+        return self._cache.look_up(data, offsets, _safe_cuts(data), self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """Plain words go to the library many to a call, in half the time, and are told apart by their marks."""

@@ -52,9 +52,9 @@ def test_the_cache_is_right_despite_shared_slots_and_long_words_and_remembers_if
         return flat_bytes(pa.array(words, pa.string()))
 
     asked, words = [], ["a", "a\0", "", "a", "x" * 24, "x" * 25, "x" * 24 + "y", "é"]
-    cache, (data, offsets) = WordCache(spell, slot_bits, max_values), flat_bytes(pa.array(words))
+    cache, (data, offsets) = WordCache(slot_bits, max_values), flat_bytes(pa.array(words))
     for _ in range(2):
-        values, bounds = cache.look_up(data, offsets, offsets)
+        values, bounds = cache.look_up(data, offsets, offsets, spell)
         assert (values.tolist(), bounds.tolist()) == (data.tolist(), offsets.tolist())
     assert (asked[1] == words[5:7]) == (slot_bits > 1 and max_values > 0)
 
