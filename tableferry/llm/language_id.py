@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.execution import stage
@@ -42,12 +42,10 @@ def fit_profiles(
     None. Rows without a label teach nothing, and a language whose texts have no letters is not learned.
     """
     rows = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
-    rows = rows.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("doc_id").alias("draw"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    rows = rows.select("lang", F.make_valid_utf8("text").alias("text"), draw.alias("draw"))
     if docs_per_language is not None:
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = rows.select("lang", "draw", turn.alias("turn")).where(F.col("turn") <= docs_per_language)
-        last_draws = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"))
-        rows = join_skewed(rows, stage(last_draws), "lang").where(F.col("draw") <= F.col("last_draw"))
+        rows = _lowest_draws(rows, docs_per_language)
 
     counts = rows.select("lang", "text").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -124,6 +122,18 @@ class RankClassifier:
         return np.minimum(np.abs(expected[places] - ranks), self._penalty)
 
 
+def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Each language's rows with the `count` lowest draws. Draws are uniform below 1, so only a few need ranking."""
+
+    def up_to(cutoff: Column, source: DataFrame) -> DataFrame:
+        cutoffs = stage(source.groupBy("lang").agg(cutoff.alias("cutoff")))
+        return join_skewed(rows, cutoffs, "lang").where(F.col("draw") <= F.col("cutoff"))
+
+    shortlist = up_to(F.min("draw") + (2 * count + 50) / F.count("*"), rows)
+    turns = shortlist.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return up_to(F.max("draw"), turns.where(F.col("turn") <= count))
+
+
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text", 8 * _SLICE_BYTES):
         labels = rows["lang"].dictionary_encode()
