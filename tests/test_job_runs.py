@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry import Destination, TableSpec
 from tableferry.errors import MissingSettingError, SchemaError, TableWriteError
+from tableferry.execution import local_rows
 from tableferry.operators.catalog import to_spec
 from tableferry.plans import (
     api_crm,
@@ -382,6 +383,23 @@ def test_a_discovered_table_can_be_declared_for_a_later_sync(spark, target, give
     assert to_spec(declaration["destination"], declaration) == TableSpec("dbo_orders", ("id", "updated_at"), types)
 
 
+def test_a_table_is_loaded_by_its_discovered_declaration_run_after_run(spark, target, give):
+    columns = [("ID", 1, "INTEGER", None, None, 1), ("CREATED_AT", 2, "DATE", None, None, None)]
+    rows = [(n, "DB", "snowflake", "S", "ITEMS", "BASE TABLE", *column) for n, column in enumerate(columns)]
+    catalog = read_table(spark, give("catalog_columns", *rows), "catalog_columns")
+    for settings in ({}, {"tables": ["absent"]}):
+        with pytest.raises(MissingSettingError):
+            catalogs.sync_discovered_tables(catalog, {}.get, settings, target)
+    assert target.table_names == []
+
+    for items in ([("1", "2024-02-01"), (None, "2024-02-01"), ("9", "1990-01-01")], [("2", "2024-02-01")]):
+        warehouse = {"ITEMS": local_rows(spark, items, "ID string, CREATED_AT string")}
+        (spec,) = catalogs.sync_discovered_tables(catalog, warehouse.get, {"tables": ["items"]}, target)
+    assert tuples(target.rows(spec)) == [(1, FEBRUARY.date()), (2, FEBRUARY.date())]
+    assert tuples(target.table("quarantined_items").select("reason")) == [("incomplete_key",)]
+    assert target.state == {"items_cursor": "2024-02-01"}
+
+
 def test_a_second_invoice_run_reads_only_newer_files(spark, target, give):
     invoices.invoice_sync(spark, give("invoice_files", ("a.pdf", FEBRUARY, ["Invoice No 1"])), target)
     files = [("late.pdf", JANUARY, ["Invoice No 2"]), ("b.pdf", MARCH, ["Invoice No 3"]), ("c.pdf", MARCH, None)]
