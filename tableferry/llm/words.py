@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tableferry.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges
 
 # The cache's table has 32 bytes per slot, and a value takes 4.
-CACHE_SLOT_BITS = 22
+CACHE_SLOT_BITS = 21
 CACHE_VALUES = 8 << 20
 
 # Numbers end to end, and the offsets that part them by word or by text.
