@@ -3,6 +3,9 @@
 Vectors are lifted onto a sphere on which a smaller distance means a greater inner product. There, queries and data
 each go to the cell of their nearest pivot. Summaries of the cells bound how far a query's k-th neighbour can be, and
 so which data a group of query cells needs. Only that is sent to it, and scored exactly in tiles of bounded size.
+
+Copies never meet each other in full. Equal queries are searched once and share the answer, and of equal data vectors
+only those with the smallest ids can win the tie between them.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import local_rows, stage
 from tableferry.llm.batches import ranges
-from tableferry.llm.joins import each_block, one_block
+from tableferry.llm.joins import each_block, join_skewed, one_block
 
 MAX_PIVOTS = 512
 SAMPLE_PER_PIVOT = 16
@@ -24,6 +27,7 @@ TILE_QUERIES = 2048
 TILE_ROWS = 8192
 
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _ROWS_PER_STEP = 256
 _REFINEMENTS = 5
 # Far more than the rounding error of a few distances on the unit sphere.
@@ -50,17 +54,40 @@ def top_k_join(
     id, the greatest vector stands for all. Shorter vectors are filled up with zeros, and a score beyond 64 bits is
     clipped. Pivots come from at most `MAX_PIVOTS * SAMPLE_PER_PIVOT` vectors and do not change the result.
     """
+    # One more than `k` is found throughout, because a query's own row may be among them.
+    askers, contenders = stage(_one_per_id(queries)), stage(first_copies(_one_per_id(vectors), k + 1))
+    questions = stage(first_copies(askers, 1))
+    found = _best(_scores(questions, contenders, k + 1, tile_queries, tile_rows), k + 1)
+    answers = stage(questions.withColumnRenamed("vec_id", "query_id").join(found, "query_id").drop("query_id"))
+    others = F.slice(F.filter("best", lambda match: match["vec_id"] != F.col("query_id")), 1, k)
+    return (
+        join_skewed(askers.withColumnRenamed("vec_id", "query_id"), answers, "vector")
+        .select("query_id", F.posexplode(others).alias("place", "match"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "match.vec_id", "match.score")
+    )
+
+
+def first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of the rows that have the same `vector`, the `count` with the smallest `vec_id`.
+
+    Up to `spark.sql.optimizer.windowGroupLimitThreshold`, each task cuts its groups to `count` before the shuffle.
+    """
+    turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return rows.select("vec_id", "vector", turn.alias("turn")).where(F.col("turn") <= count).drop("turn")
+
+
+def _scores(queries: DataFrame, vectors: DataFrame, k: int, tile_queries: int, tile_rows: int) -> DataFrame:
+    """Rows `(query_id, vec_id, score)`: the `k` best of each query in every tile that it has a seat in."""
     spark = vectors.sparkSession
-    queries, vectors = _one_per_id(queries), _one_per_id(vectors)
     count, width, radius = vectors.select(F.count("*"), F.max(F.size("vector")), F.max(_norm("vector"))).first()
     if not count:
-        return _ranked(local_rows(spark, [], _SCORES), k)
+        return local_rows(spark, [], _SCORES)
 
     sphere = Sphere(width, radius or 1.0)
     pivots = _choose_pivots(vectors, sphere, min(math.isqrt(count), MAX_PIVOTS))
     queries, vectors = _in_cells(queries, sphere.lift_queries, pivots), _in_cells(vectors, sphere.lift_data, pivots)
-    query_cells, data_cells = _summaries(queries, 1), _summaries(vectors, k + 1)
-    floors = distance_floors(pivots, query_cells, data_cells, k + 1)
+    query_cells, data_cells = _summaries(queries, 1), _summaries(vectors, k)
+    floors = distance_floors(pivots, query_cells, data_cells, k)
 
     seats, routes = [], []
     for group, cells in enumerate(_group_cells(pivots, query_cells, tile_queries)):
@@ -76,8 +103,9 @@ def top_k_join(
     offered = vectors.join(F.broadcast(local_rows(spark, routes, f"{layout}, floor double")), "cell")
     offered = offered.where(F.col("distance") >= F.col("floor"))
     tiles = _seated(asking, "query", "data").unionByName(_seated(offered, "data", "query"))
-    by_tile = tiles.groupBy("group", "query_block", "data_block")
-    return _ranked(by_tile.applyInArrow(lambda tile: _solve_tile(tile, floors, width, k), _SCORES), k)
+    packed = F.col("vector").cast(f"array<{_narrowest_type([*query_cells, *data_cells])}>")
+    by_tile = tiles.withColumn("vector", packed).groupBy("group", "query_block", "data_block")
+    return by_tile.applyInArrow(lambda tile: _solve_tile(tile, floors, width, k), _SCORES)
 
 
 @dataclass(frozen=True)
@@ -117,7 +145,7 @@ def distance_floors(pivots: np.ndarray, query_cells: list[Row], data_cells: list
 def _one_per_id(rows: DataFrame) -> DataFrame:
     usable = rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
     vec_id, vector = F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
-    return stage(usable.groupBy(vec_id.alias("vec_id")).agg(F.max(vector).alias("vector")))
+    return usable.groupBy(vec_id.alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
 def _norm(vector: str) -> Column:
@@ -149,14 +177,21 @@ def _in_cells(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: n
 
 
 def _summaries(rows: DataFrame, closest: int) -> list[Row]:
-    """Per `cell`: its number of rows `n`, its `radius`, and the distances of its `closest` rows as `nearest`."""
+    """Per `cell`: `n` rows, `radius`, the `low` and `high` component, and its `closest` distances as `nearest`."""
     turn = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     inner = rows.select("cell", "distance", turn.alias("turn")).where(F.col("turn") <= closest)
     nearest = inner.groupBy("cell").agg(F.collect_list("distance").alias("nearest"))
-    extents = rows.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"))
+    low, high = F.min(F.array_min("vector")).alias("low"), F.max(F.array_max("vector")).alias("high")
+    extents = rows.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"), low, high)
     return sorted(extents.join(nearest, "cell").collect())
 
 
+def _narrowest_type(cells: list[Row]) -> str:
+    """The smallest integer type that holds every component, so that the copies sent to tiles are small."""
+    bits = max(max(cell.high or 0, ~(cell.low or 0)) for cell in cells).bit_length()
+    return next(name for name, size in _INTEGER_BITS.items() if bits < size)
+
+
 def _group_cells(pivots: np.ndarray, cells: list[Row], max_queries: int) -> Iterator[list[Row]]:
     """Gather neighbouring cells, which need much the same data, while they have `max_queries` at most."""
     between = _distances(pivots, pivots)
@@ -186,7 +221,7 @@ def _solve_tile(tile: pa.Table, floors: np.ndarray, width: int, k: int) -> pa.Ta
         offered = np.flatnonzero(~asks & (distances >= floors[cells[asking]].min(axis=0)[cells]))
         if len(offered):
             scores = _inner_products(vectors[asking], vectors[offered])
-            rows, columns = _greatest(scores, k + 1)
+            rows, columns = _greatest(scores, k)
             found.append(np.stack([ids[asking[rows]], ids[offered[columns]], scores[rows, columns]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
@@ -204,15 +239,17 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _greatest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of each row's `k` greatest scores; of equal ones, the leftmost."""
     cut = max(scores.shape[1] - k, 0)
-    lowest = np.partition(scores, cut, axis=1)[:, cut, None]
-    above, level = scores > lowest, scores == lowest
-    return np.nonzero(above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    rows, columns = np.nonzero(scores >= np.partition(scores, cut, axis=1)[:, cut, None])
+    best_first = np.lexsort((~scores[rows, columns], rows))
+    chosen = best_first[ranges(0, np.bincount(rows)) < k]
+    return rows[chosen], columns[chosen]
 
 
-def _ranked(scores: DataFrame, k: int) -> DataFrame:
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    """Per `query_id`, its `k` `best` matches in order."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    others = scores.where(F.col("query_id") != F.col("vec_id"))
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best"))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

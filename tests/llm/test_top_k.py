@@ -3,14 +3,15 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import Row
 
 from tableferry.execution import local_rows
 from tableferry.llm import queries
-from tableferry.llm.top_k import distance_floors, quantize, top_k_join
+from tableferry.llm.top_k import distance_floors, first_copies, quantize, top_k_join
 from tests.llm import models
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, read_rows, tuples
+from tests.support import assert_same_rows, plan_of, read_rows, tuples
 
 
 def frame(spark, rows):
@@ -27,6 +28,21 @@ def test_pruning_and_small_tiles_lose_nothing_among_tight_clusters_and_a_hot_vec
     assert_same_rows(found, models.top_k(asked, vectors, 5))
 
 
+def test_a_crowd_of_copies_is_searched_once_and_every_copy_gets_its_own_answer(spark):
+    # Compared in full, these copies would make ten billion pairs.
+    crowd = spark.range(100_000).selectExpr("id AS vec_id", "array(3L, if(id = 99999, 5L, 4L)) AS vector")
+    found = top_k_join(crowd, crowd, 2).groupBy("rank", "vec_id", "score").count()
+    assert tuples(found) == [(1, 0, 29, 1), (1, 99999, 29, 99999), (2, 0, 25, 99998), (2, 1, 25, 1), (2, 1, 29, 1)]
+    assert "WindowGroupLimit" in plan_of(first_copies(crowd, 3)).split("Exchange")[1]
+
+
+@pytest.mark.parametrize("component", [128, -(2**15) - 1])
+def test_a_query_may_need_a_wider_type_than_the_data(spark, component):
+    asked, vectors = {9: [component, 1]}, {1: [127, -128], 2: [-128, 127], 3: [0, 1]}
+    found = top_k_join(frame(spark, asked.items()), frame(spark, vectors.items()), 2)
+    assert_same_rows(found, models.top_k(asked, vectors, 2))
+
+
 def test_a_far_cell_is_needed_only_if_the_near_ones_hold_too_few_vectors():
     pivots = np.array([[1.0, 0.0], [-1.0, 0.0]])
     cells = [Row(cell=cell, radius=0.1, nearest=[0.0, 0.1]) for cell in range(2)]
