@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def saved_instant(target: Destination, name: str) -> datetime | None:
     return datetime.fromisoformat(text) if text else None
 
 
+def saved_mark(target: Destination, spec: TableSpec) -> dict[str, Any] | None:
+    """How far a table that is followed by a `TimeCursor` has been read, or None before it has any row."""
+    return target.state.get(_mark_name(spec))
+
+
 def saved_cursors(target: Destination, initial: DataFrame | None = None) -> DataFrame:
     """The cursor table that the last run saved; before the first run `initial`, or else no cursors."""
     if CURSOR_TABLE in target.table_names:
@@ -47,8 +53,7 @@ def sync_batch(target: Destination, spec: TableSpec, source: DataFrame, cursor:
     The mark is taken from the rows as they were written, so the two agree even if the source changes meanwhile.
     The table must therefore have the cursor's columns. A run that finds nothing new rewrites nothing.
     """
-    name = _mark_name(spec)
-    mark = target.state.get(name)
+    name, mark = _mark_name(spec), saved_mark(target, spec)
     target.upsert(spec, source.where(cursor.unread(mark)))
     target.commit(cursor.next_mark(target.last_written(spec.name), mark, name), last_synced_at=target.now)
 

@@ -6,9 +6,10 @@ Exports share one DataFrame, in which a time column names the export that a row
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.execution import BROADCAST_LIMIT_BYTES, is_small
 from tableferry.functions.keys import lacks_key
 from tableferry.operators.changes import DELETE, UPDATE, UPSERT
 from tableferry.operators.lookups import join_lookup
@@ -24,6 +25,20 @@ def snapshot_at(
     return latest(versions.where(F.col(visible_at) <= instant), key, order)
 
 
+def changed_histories(
+    versions: DataFrame, key: Sequence[str], is_new: Column, broadcast_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """All versions of at least those keys that have a new one, so that quiet keys need not be shuffled.
+
+    Old versions of such a key stay, since one of them may still be the last. If the new versions are too many to
+    broadcast their keys, nothing is left out: a join would shuffle more than reducing the histories does.
+    """
+    changed = versions.where(is_new).select(F.struct(*key).alias("_changed"))
+    if not is_small(changed, broadcast_bytes):
+        return versions
+    return versions.join(F.broadcast(changed), F.struct(*key) == F.col("_changed"), "left_semi")
+
+
 def full_refresh(
     target: DataFrame | None, exports: DataFrame, key: Sequence[str], taken_at: str, order: Sequence[str]
 ) -> DataFrame:

@@ -8,18 +8,18 @@ from the previous run.
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.times import utc_date
-from tableferry.loading import resync, saved_instant, sync_batch
+from tableferry.loading import resync, saved_instant, saved_mark, sync_batch
 from tableferry.operators import incremental
 from tableferry.operators.cleaning import decode_base64, encode_base64
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.merge import keep_history, latest
-from tableferry.operators.snapshots import snapshot_at
+from tableferry.operators.snapshots import changed_histories, snapshot_at
 from tableferry.sources.tables import read_table
 from tableferry.specs import SYNCED_AT, TableSpec, text_columns
 
@@ -54,6 +54,14 @@ def current_customers(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return latest(versions, CUSTOMERS.key, VERSION_ORDER).drop(*VERSION_ORDER)
 
 
+def replica_at(spark: SparkSession, data_dir: str, instant: datetime, unread: Column | None = None) -> DataFrame:
+    """The customers as the replica showed them at an instant. Those without any `unread` version may be left out."""
+    versions = read_table(spark, data_dir, "customer_versions")
+    if unread is not None:
+        versions = changed_histories(versions, CUSTOMERS.key, unread & (F.col("visible_at") <= instant))
+    return snapshot_at(versions, CUSTOMERS.key, VERSION_ORDER, "visible_at", instant)
+
+
 def key_based_replication(
     spark: SparkSession,
     data_dir: str,
@@ -109,7 +117,7 @@ def full_resync_repair(
     cursor = TimeCursor("updated_at")
     before = _replicate(spark, data_dir, target, run_times, VERSIONED_CUSTOMERS, cursor)
     target.now = run_times[-1]
-    resync(target, VERSIONED_CUSTOMERS, _replica_at(spark, data_dir, target.now), cursor)
+    resync(target, VERSIONED_CUSTOMERS, replica_at(spark, data_dir, target.now), cursor)
 
     stored, source = F.col("before.version_id"), F.col("after.version_id")
     return (
@@ -188,11 +196,6 @@ def base64_customer_sync(spark: SparkSession, data_dir: str, target: Destination
     return decode_base64(target.rows(ENCODED_CUSTOMERS), decodings)
 
 
-def _replica_at(spark: SparkSession, data_dir: str, instant: datetime) -> DataFrame:
-    versions = read_table(spark, data_dir, "customer_versions")
-    return snapshot_at(versions, CUSTOMERS.key, VERSION_ORDER, "visible_at", instant)
-
-
 def _replicate(
     spark: SparkSession,
     data_dir: str,
@@ -207,6 +210,7 @@ def _replicate(
         target.reload()
         last_run = saved_instant(target, "last_synced_at")
         if last_run is None or run_time > last_run:
-            target.now = run_time
-            sync_batch(target, spec, _replica_at(spark, data_dir, run_time), cursor)
+            target.now, mark = run_time, saved_mark(target, spec)
+            source = replica_at(spark, data_dir, run_time, cursor.unread(mark) if mark else None)
+            sync_batch(target, spec, source, cursor)
     return target.table(spec.name).select(*spec.columns, SYNCED_AT)

@@ -16,7 +16,8 @@ from tableferry.operators.extract import extract_changes, row_wise
 from tableferry.operators.lookups import join_lookup
 from tableferry.operators.merge import upsert_if_newer
 from tableferry.operators.numbering import assign_ids
-from tableferry.plans import api_audits, csv_loads, feed_schemas, invoices
+from tableferry.operators.snapshots import changed_histories
+from tableferry.plans import api_audits, csv_loads, customers, feed_schemas, invoices
 from tableferry.plans.products import PRODUCTS
 from tableferry.sources.csv_files import parse_csv_files
 from tableferry.sources.tables import read_table
@@ -165,6 +166,20 @@ def test_a_keyset_cursor_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [Or(GreaterThan(updated_at," in plan
 
 
+def test_replication_finds_changed_customers_in_the_scan_and_shuffles_only_those(spark, sample_dir):
+    unread = incremental.TimeCursor("updated_at").unread({"updated_at": "2024-07-01T00:00:00Z"})
+    above, below = plan_of(customers.replica_at(spark, sample_dir, utc(2024, 10, 1), unread)).split("LeftSemi")
+    assert "hashpartitioning" in above and "hashpartitioning" not in below
+    assert "GreaterThan(updated_at," in below
+
+
+def test_a_changed_key_keeps_its_whole_history_and_too_many_changes_keep_every_key(spark):
+    versions = local_rows(spark, [(1, 1), (1, 9), (1, 9), (2, 1), (None, 1), (None, 9)], "id int, at int")
+    is_new = F.col("at") > 5
+    assert tuples(changed_histories(versions, ["id"], is_new)) == tuples(versions.where("id IS DISTINCT FROM 2"))
+    assert changed_histories(versions, ["id"], is_new, broadcast_bytes=0) is versions
+
+
 def test_changes_are_reduced_before_their_only_shuffle(spark, sample_dir):
     table, log = (read_table(spark, sample_dir, name) for name in ("products", "product_changes"))
     plan = plan_of(apply_changes(table, log, PRODUCTS, utc(2025, 1, 1)))
