@@ -3,6 +3,8 @@
 Each window of an item is a set of shingles, ordered by how rare they are in the corpus. A stretch of a document
 that holds enough of the set must hold one of its first few shingles, the prefix, so only those are joined. A joined
 shingle fixes where the window would begin; if it fits into the document there, the words themselves are compared.
+
+The search reads the corpus twice: to count how rare the shingles are, and to find the prefixes.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,7 @@ from tableferry.llm.spans import covered, merge_spans, spans_or_none
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD_PATTERN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 _SIEVE_SLOT_BITS = 20
 
@@ -36,12 +38,10 @@ def contamination(
     Each document is judged by its own text, also if its id is null or shared.
     """
     windows = _item_windows(benchmark, window_words)
-    found = _occurrences(docs, windows, window_words, containment)
+    rows, found = _search(docs, windows, window_words, containment)
     owners = windows.select("window_id", "item_id")
     items = join_skewed(found.select("doc_id", "window_id").distinct(), owners, "window_id")
     items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
-    rows = docs.select(_identity(), n_words.alias("n_words"))
     spans = spans_or_none(F.col("spans"))
     return rows.join(merge_spans(found), "doc_id", "left").join(items, "doc_id", "left").select(
         "doc_id.doc_id",
@@ -57,7 +57,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, containment: float = 1.0
 ) -> DataFrame:
     """The rows, with all their columns, in which `contamination` finds nothing."""
-    found = _occurrences(docs, _item_windows(benchmark, window_words), window_words, containment)
+    _, found = _search(docs, _item_windows(benchmark, window_words), window_words, containment)
     name = unused_name(docs, "contaminated")
     dropped = broadcast_if_small(found.select(F.col("doc_id").alias(name)).distinct())
     return docs.join(dropped, _identity() == F.col(name), "left_anti")
@@ -69,7 +69,8 @@ def _identity() -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD_PATTERN), 0)
+    written, read_as = ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), written, read_as), " "), "")
 
 
 def _shingle(words: str, place: str, size: int) -> Column:
@@ -86,8 +87,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return stage(starts.select("item_id", window.alias("window"), window_id.alias("window_id")).distinct())
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, containment: float) -> DataFrame:
-    """Rows `(doc_id, start, end, window_id)`, in words counted from 0."""
+def _search(docs: DataFrame, windows: DataFrame, window_words: int, containment: float) -> tuple[DataFrame, DataFrame]:
+    """`(doc_id, n_words)` for each row, and the occurrences `(doc_id, start, end, window_id)` in words from 0."""
     length = F.size("window")
     n_shingles = F.greatest(length - SHINGLE_WORDS + 1, F.lit(1))
     needed = F.ceil(n_shingles * F.lit(Decimal(str(containment))))
@@ -102,22 +103,24 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, contain
 
     # A probe takes along only the words that a window around it could cover.
     first = F.greatest(F.col("place") - window_words + 1, F.lit(0))
-    probes = _sifted_shingles(docs, sizes, prefixes).withColumns(
-        {"n_words": F.size("words"), "first": first, "context": F.slice("words", first + 1, 2 * window_words - 1)}
-    )
+    context = F.when(F.isnotnull("shingle"), F.slice("words", first + 1, 2 * window_words - 1))
+    carried = {"n_words": F.size("words").cast("bigint"), "first": first, "context": context}
+    probes = stage(_sifted_shingles(docs, sizes, prefixes).withColumns(carried).drop("words"))
     start = F.col("place") - F.col("offset")
-    joined = join_skewed(stage(probes.drop("words")), prefixes, "shingle")
+    joined = join_skewed(probes.where(F.isnotnull("shingle")), prefixes, "shingle")
     stretch = F.slice("context", start - F.col("first") + 1, length)
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     verified = joined.where(F.when(fits, _shingles_in_place(stretch, F.col("window"), n_shingles) >= needed))
-    return stage(verified.select("doc_id", start.alias("start"), (start + length).alias("end"), "window_id"))
+    found = stage(verified.select("doc_id", start.alias("start"), (start + length).alias("end"), "window_id"))
+    return probes.where("is_head").select("doc_id", "n_words"), found
 
 
 def _sifted_shingles(docs: DataFrame, sizes: Sequence[int], wanted: DataFrame) -> DataFrame:
     """Every `place` in the documents' `words` whose `shingle` is in `wanted`, and very few others.
 
     The sieve is a bitmap of the wanted hashes. It has 2**20 rows at most however large the benchmark is, so it is
-    always broadcast, and the words of the corpus are never shuffled.
+    always broadcast, and the words of the corpus are never shuffled. Each document also has exactly one row that
+    `is_head`, with a null `shingle` unless that is wanted, so that its words are counted in the same pass.
     """
     slot, bit = F.shiftrightunsigned("shingle", 64 - _SIEVE_SLOT_BITS), F.expr("shiftleft(1L, int(shingle & 63))")
     sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
@@ -125,9 +128,12 @@ def _sifted_shingles(docs: DataFrame, sizes: Sequence[int], wanted: DataFrame) -
     # The outer forms keep Spark from computing each array a second time, only to see whether it is empty.
     places = worded.select("*", F.posexplode_outer("words").alias("place", "word"))
     hashes = F.array(*(_shingle("words", "place", size) for size in sizes))
-    shingles = places.withColumn("shingle", F.explode_outer(hashes))
-    sifted = shingles.join(F.broadcast(sieve), (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0))
-    return sifted.select("doc_id", "words", "place", "shingle")
+    shingles = places.select("*", F.posexplode_outer(hashes).alias("size_no", "shingle"))
+    is_wanted = bit.bitwiseAND(F.col("bits")) != 0
+    is_head = (F.coalesce("place", F.lit(0)) == 0) & (F.col("size_no") == 0)
+    sifted = shingles.join(F.broadcast(sieve), slot == F.col("slot"), "left").where(is_wanted | is_head)
+    shingle = F.when(is_wanted, F.col("shingle"))
+    return sifted.select("doc_id", "words", "place", shingle.alias("shingle"), is_head.alias("is_head"))
 
 
 def _shingles_in_place(stretch: Column, window: Column, n_shingles: Column) -> Column:

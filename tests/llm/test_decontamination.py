@@ -3,7 +3,7 @@
 import random
 from hashlib import sha256
 
-from tableferry.execution import local_rows
+from tableferry.execution import local_rows, stage
 from tableferry.llm import queries
 from tableferry.llm.decontamination import contamination
 from tests.llm import models
@@ -34,6 +34,19 @@ def test_windows_short_items_and_odd_rows(spark):
     assert_same_rows(contamination(documents(spark, rows), benchmark(spark, items)), models.contamination(rows, items))
 
 
+def test_only_ascii_signs_part_words_and_only_ascii_letters_lose_their_case(spark):
+    rows = [(code, f"a{chr(code)}k") for code in [*range(256), 0x212A, 0x3000, 0x1F600]]
+    items = [(1, "a k"), (2, "akk"), (3, "aék")]
+    assert_same_rows(contamination(documents(spark, rows), benchmark(spark, items)), models.contamination(rows, items))
+
+
+def test_counting_words_takes_no_further_pass_over_the_corpus(spark):
+    docs = stage(documents(spark, [(1, "a b c"), (2, None)]))
+    found = contamination(docs, benchmark(spark, [(1, "b")]))
+    assert set(found.inputFiles()).isdisjoint(docs.inputFiles())
+    assert tuples(found.select("doc_id", "n_words", "n_hit")) == [(1, 3, 1), (2, 0, 0)]
+
+
 def test_a_lower_containment_tolerates_a_changed_word(spark):
     rows = [(1, "a b c d X f g h i j"), (2, "a b X d e f X h i j"), (3, "c d e f g h i j")]
     found = contamination(documents(spark, rows), benchmark(spark, [(1, "a b c d e f g h i j")]), containment=0.6)
