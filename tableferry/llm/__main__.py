@@ -13,7 +13,7 @@ from tableferry.session import build_session
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All corpus queries, by name."""
     functions = inspect.getmembers(queries, inspect.isfunction)
-    return {name: one for name, one in functions if one.__module__ == queries.__name__}
+    return {name: one for name, one in functions if one.__module__ == queries.__name__ and not name.startswith("_")}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

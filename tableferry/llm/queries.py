@@ -1,13 +1,16 @@
 """Each operator, with its production settings, over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import scratch_path
+from tableferry.execution import scratch_path, stage
 from tableferry.llm import byte_bpe
+from tableferry.llm.conversation_repair import repair_report, repair_segments
 from tableferry.llm.decontamination import contamination
 from tableferry.llm.language_id import fit_profiles, identify_languages
 from tableferry.llm.line_dedup import dedup_lines
+from tableferry.llm.mixing import cyclic_weights, plan_mix
 from tableferry.llm.near_dedup import near_duplicates
 from tableferry.llm.substring_dedup import dedup_substrings
 from tableferry.llm.tables import read_corpus_table
@@ -15,6 +18,7 @@ from tableferry.llm.token_counts import UnigramVocabulary, count_tokens
 from tableferry.llm.token_files import read_token_files, write_token_files
 from tableferry.llm.top_k import quantize, top_k_join
 from tableferry.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from tableferry.llm.whitening import fit_whitening, identity_error, whiten
 from tableferry.llm.words import tokenizer_file
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -27,6 +31,7 @@ URL_RULES = (
     (BLOCK, "example.com", "/de/"),
     (ALLOW, "org", "/fr/"),
 )
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -101,3 +106,60 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest inner product after quantizing."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
     return top_k_join(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def embedding_whitening(
+    spark: SparkSession, data_dir: str, components: int = 32, scale: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Whiten the embeddings, quantized to `floor(scale * entry) + zero_point`: one row per vector and component.
+
+    Beside `whitened` and the share of variance `explained`, a row has what it takes to audit the fit: the number `n`
+    of vectors, the exact squared distance of `n` times its vector from their sum as `deviation` (null beyond a
+    bigint), and the `identity_error` measured on the result. A vector that bigints cannot hold takes no part.
+    """
+
+    def quantized(entry: Column) -> Column:
+        scaled = entry.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(zero_point)))
+
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = stage(embeddings.select("vec_id", F.transform("embedding", quantized).alias("embedding")))
+    model = fit_whitening(vectors, components)
+    dimensions = len(model.centre)
+    fitted = vectors.where((F.size("embedding") == dimensions) & F.forall("embedding", F.isnotnull))
+    measured = fitted.withColumn("deviation", _deviation(fitted, model.count))
+    return whiten(measured, model, keep=("vec_id", "deviation")).select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(identity_error(whiten(vectors, model), model)).alias("identity_error"),
+    )
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that mend it, and a digest of the result."""
+    return repair_report(repair_segments(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes, with sources weighing 5, 2 and 1 in turn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """The sum of `(count * entry - total) ** 2`. Each total is split as `count * whole + rest`, to keep terms small."""
+    entries = vectors.select(F.posexplode("embedding"))
+    totals = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)"))).collect())
+    splits = [divmod(int(total), count) for _, total in totals]
+    wholes, rests = (F.lit(np.array([split[part] for split in splits], np.int64)) for part in range(2))
+
+    def distance(entry: Column, place: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, wholes[place]), F.lit(count)), rests[place])
+
+    distances, zero = F.transform("embedding", distance), F.lit(0).cast("bigint")
+    return F.aggregate(distances, zero, lambda total, one: F.try_add(total, F.try_multiply(one, one)))

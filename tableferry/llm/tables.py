@@ -1,9 +1,10 @@
 """The tables of a corpus, each a Parquet file or folder `<name>.parquet` in a data folder.
 
-    documents   doc_id, text, lang, source, n_chars
-    benchmark   item_id, text
-    pages       page_id, url, html
-    embeddings  vec_id, embedding
+    documents      doc_id, text, lang, source, n_chars
+    benchmark      item_id, text
+    pages          page_id, url, html
+    embeddings     vec_id, embedding
+    conversations  conv_id, turn, role, text
 """
 
 from pyspark.sql import DataFrame, SparkSession

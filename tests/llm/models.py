@@ -2,7 +2,8 @@
 
 import re
 from fractions import Fraction
-from itertools import combinations, groupby
+from hashlib import sha256
+from itertools import combinations, groupby, pairwise, product
 
 
 def ascii_lower(text):
@@ -94,3 +95,58 @@ def top_k(queries, vectors, k):
         scores = {vec_id: sum(map(int.__mul__, query, one)) for vec_id, one in vectors.items() if vec_id != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda one: (-scores[one], one))[:k], 1):
             yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": scores[vec_id]}
+
+
+def cheapest_edits(turns):
+    """The cost, audit and result for turns `(role, text, fault)`, keeping the best way to every sequence of roles."""
+
+    def keep_best(ways):
+        best = {}
+        for way in sorted(ways):
+            initials = "".join((role or "?")[0] for role, _ in way[2])
+            if re.fullmatch("s?(ua)*u?", initials):
+                best.setdefault(initials[-1:], way)
+        return list(best.values())
+
+    def with_inserts(ways):
+        for (cost, audit, done), count in product(ways, range(3)):
+            for roles in product(("user", "assistant"), repeat=count):
+                yield cost + 5 * count, audit + "I" * count, [*done, *((role, "") for role in roles)]
+
+    def edits(way, role, text, fault):
+        (cost, audit, done), extra = way, 5 * (fault == "truncated")
+        yield cost + 2, audit + "D", done
+        if fault in (None, "truncated"):
+            yield cost + extra, audit + "K", [*done, (role or "", text)]
+            yield from ((cost + extra + 1, audit + "R", [*done, (new, text)]) for new in ("user", "assistant"))
+
+    ways = [(0, "", [])]
+    for turn in turns:
+        ways = keep_best(edited for way in with_inserts(ways) for edited in edits(way, *turn))
+    return min(way for way in with_inserts(ways) if re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in way[2])))
+
+
+def conversation_repair(rows, expected=()):
+    """The report on rows `(conv_id, turn, role, text)`, with each conversation's `repaired` turns."""
+    conversations = {conv_id: [] for conv_id in (*expected, *(row[0] for row in rows))}
+    for conv_id, *turn in sorted(rows, key=lambda row: [(value is not None, value) for value in row]):
+        conversations[conv_id].append(turn)
+    for conv_id, turns in conversations.items():
+        judged, seen = [], set()
+        for _, role, text in turns:
+            ending = (text or "").rstrip(" \t\n\v\f\r")[-1:]
+            faults = {"blank": not ending, "duplicate": (role, text) in seen, "truncated": ending not in ".!?"}
+            judged.append((role, text, next(filter(faults.get, faults), None)))
+            seen.add((role, text))
+        numbers, initials = {turn for turn, _, _ in turns} - {None}, [(role or " ")[0] for _, role, _ in turns]
+        cost, audit, repaired = cheapest_edits(judged)
+        yield {
+            "conv_id": conv_id,
+            "gaps": max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+            **{name: sum(fault == name for *_, fault in judged) for name in ("blank", "duplicate", "truncated")},
+            "illegal": sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials)),
+            "cost": cost,
+            "audit": audit,
+            "repaired_sha256": sha256("\n".join(map(":".join, repaired)).encode()).hexdigest(),
+            "repaired": repaired,
+        }

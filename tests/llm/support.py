@@ -24,7 +24,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "spans start end lines words place shingle first component component_id kept score lang_pred n_tokens token_ids "
-    "input registers rank cell address rule count"
+    "input registers rank cell address rule count whitened size origin row rate copies target segment conversation"
 ).split()
 
 
