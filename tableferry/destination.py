@@ -1,9 +1,11 @@
 """Where a sync leaves its work: Parquet tables, and the state that says where the next run starts."""
 
+import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
@@ -13,19 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import ConcurrentSyncError, TableWriteError
-from tableferry.execution import folder_name, run_together, scratch_path
+from tableferry.execution import folder_name, local_rows, run_together, scratch_path
 from tableferry.filesystem import Folder
 from tableferry.functions.json_text import to_exact_json
 from tableferry.functions.times import iso_text
 from tableferry.operators import merge
+from tableferry.operators.key_sets import KeySet
 from tableferry.operators.schema import conform, evolve
-from tableferry.specs import TableSpec, quoted
+from tableferry.specs import TableSpec, quoted, unused_name
 
 # The run time of a sync that is not given one. It is fixed so that trial runs are reproducible.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 # A digest of each quarantined row. It is in the table's files but not in its schema.
 _REJECT_ID = "_reject_id"
+# The end of a folder's path that tells it from all others: its version, and its table if several were written at once.
+_FOLDER_ID = r"[/=](\d{6,}-[0-9a-f]{12}(?:/[^/]+=[^/]+)?)"
 
 
 class _Table(NamedTuple):
@@ -62,7 +67,7 @@ class Destination:
 
     def reload(self) -> None:
         """Drop everything uncommitted and read the last commit, as a new process would."""
-        self._queued: dict[str, Callable[[], _Table]] = {}
+        self._queued: dict[str, Callable[[], Mapping[str, _Table]]] = {}
         newest = self._folder.last_name("_commits/*.json")
         self._last_commit = int(newest.removesuffix(".json")) if newest else 0
         saved = json.loads(self._folder.read_text(_commit_file(self._last_commit))) if newest else {}
@@ -99,6 +104,12 @@ class Destination:
         """Read the declared columns of a table."""
         return self.table(spec.name).select(*map(quoted, spec.columns))
 
+    def common_columns(self, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Read columns that one or more tables all have, with equal types, in a single scan."""
+        self._settle(*names)
+        folders = [folder for name in names for folder in self._tables[name].folders]
+        return self._read(self._tables[names[0]]._replace(folders=folders)).select(*map(quoted, columns))
+
     def last_written(self, name: str) -> DataFrame:
         """Read only the newest folder of a table, which has the rows that were last upserted or appended."""
         self._settle(name)
@@ -122,19 +133,42 @@ class Destination:
         typed = merge.stamp_sync(typed, self.now)
         if spec.key:
             keyed = merge.require_complete_key(typed, spec.key)
-            self._queued[spec.name] = partial(self._merge, spec, stored, keyed, routed_by)
+            self._queue(spec.name, partial(self._merge, spec, stored, keyed, routed_by))
         else:
             self.replace(spec.name, merge.keyless_upsert(stored, typed), routed_by)
 
+    def upsert_alike(self, tables: Mapping[str, str], key: Sequence[str], rows: DataFrame, by: str) -> None:
+        """Upsert into many tables that take the same columns, in about as many Spark jobs as one table needs.
+
+        Each table still has folders of its own, below `alike/`. Tables that are written together also fail together.
+
+        Args:
+            tables: The name of the table for each value of the column `by`, which is not stored.
+            key: The key of every table. It must be distinct within each.
+            rows: The typed rows.
+            by: The text column that routes a row.
+        """
+        self._settle(*tables.values())
+        by_stored_schema = defaultdict(dict)
+        for value, name in tables.items():
+            by_stored_schema[json.dumps(self._tables[name].schema) if name in self._tables else None][value] = name
+        keyed = merge.require_complete_key(merge.stamp_sync(rows, self.now), key)
+        for schema, group in by_stored_schema.items():
+            stored_columns = StructType.fromJson(json.loads(schema)).names if schema else []
+            route = unused_name([*keyed.columns, *stored_columns], "table")
+            labels = self._lookup(((value, _label(name)) for value, name in group.items()), by, route)
+            write = partial(self._merge_alike, list(group.values()), key, keyed.join(labels, by).drop(by), route)
+            self._queued |= dict.fromkeys(group.values(), write)
+
     def replace(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Make `rows` a table's whole content, in one folder per value of the column `routed_by` if given."""
-        self._queued[name] = partial(self._write, name, rows, routed_by)
+        self._queue(name, partial(self._write, name, rows, routed_by))
 
     def append(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Add rows to a table, in one folder per value of the column `routed_by` if given."""
         self._settle(name)
         earlier = self._tables.get(name)
-        self._queued[name] = lambda: self._write(name, rows, routed_by).after(earlier)
+        self._queue(name, lambda: self._write(name, rows, routed_by).after(earlier))
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Add rejects to a table, except those it already has, which are told by a digest and not read again."""
@@ -145,7 +179,7 @@ class Destination:
             known = self._read(earlier._replace(schema=fresh.select(_REJECT_ID).schema.jsonValue()))
             fresh = fresh.join(known, _REJECT_ID, "left_anti")
         shown = rejected.schema.jsonValue()
-        self._queued[name] = lambda: self._write(name, fresh, None)._replace(schema=shown).after(earlier)
+        self._queue(name, lambda: self._write(name, fresh, None)._replace(schema=shown).after(earlier))
 
     def forget(self, *names: str) -> None:
         """Leave tables out from the next commit on, unless they are written anew. Their files stay."""
@@ -154,9 +188,10 @@ class Destination:
     def flush(self) -> None:
         """Run the queued writes. If some fail, the others still finish before `TableWriteError` is raised."""
         writes, self._queued = self._queued, {}
-        outcomes = dict(zip(writes, run_together(self.spark, list(writes.values()))))
-        failures = {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}
-        self._tables |= {name: outcome.result() for name, outcome in outcomes.items() if name not in failures}
+        distinct = list(dict.fromkeys(writes.values()))
+        outcomes = dict(zip(distinct, run_together(self.spark, distinct)))
+        failures = {name: error for name, write in writes.items() if (error := outcomes[write].exception())}
+        self._tables |= {name: outcomes[write].result()[name] for name, write in writes.items() if name not in failures}
         if failures:
             raise TableWriteError(failures) from next(iter(failures.values()))
 
@@ -183,18 +218,23 @@ class Destination:
         self._last_commit += 1
         self.state = json.loads(text)["state"]
 
-    def _settle(self, name: str) -> None:
-        if name in self._queued:
+    def _queue(self, name: str, write: Callable[[], _Table]) -> None:
+        self._queued[name] = lambda: {name: write()}
+
+    def _settle(self, *names: str) -> None:
+        if not self._queued.keys().isdisjoint(names):
             self.flush()
 
+    def _new_version(self) -> str:
+        return f"{self._last_commit + 1:06d}-{uuid.uuid4().hex[:12]}"
+
     def _read(self, table: _Table) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
         return reader.parquet(*(self._folder / folder for folder in table.folders))
 
     def _write(self, name: str, rows: DataFrame, routed_by: str | None) -> _Table:
         """Write rows to folders that nothing has used."""
-        home = re.sub(r"^_|[^A-Za-z0-9_]", "-", name)[:100] or "-"
-        version = f"{self._last_commit + 1:06d}-{uuid.uuid4().hex[:12]}"
+        home, version = _home(name), self._new_version()
         if routed_by is None:
             rows.write.parquet(self._folder / f"{home}/{version}")
             return _Table(rows.schema.jsonValue(), [f"{home}/{version}"])
@@ -206,16 +246,62 @@ class Destination:
     def _merge(self, spec: TableSpec, stored: DataFrame | None, rows: DataFrame, routed_by: str | None) -> _Table:
         """Write new rows, and then the stored rows that they leave standing, unless that is all of them as they are.
 
-        Once written, the new keys have a known size, so Spark broadcasts a small batch and the table stays put.
+        Only stored rows that may have one of the new keys are ever shuffled.
         """
         if stored is None:
             return self._write(spec.name, rows, routed_by)
         evolved, rows = evolve(stored, rows)
         added, earlier = self._write(spec.name, rows, routed_by), self._tables[spec.name]
-        keys = self._read(added).select(*spec.key)
-        if evolved.dtypes == stored.dtypes and stored.join(keys, keys.columns, "semi").isEmpty():
-            return earlier if keys.isEmpty() else added.after(earlier)
-        return added.after(self._write(spec.name, evolved.join(keys, keys.columns, "anti"), routed_by))
+        batch = self._read(added)
+        keys = KeySet(batch, spec.key)
+        if evolved.dtypes == stored.dtypes and keys.matching(stored).isEmpty():
+            return earlier if batch.isEmpty() else added.after(earlier)
+        return added.after(self._write(spec.name, keys.others(evolved), routed_by))
+
+    def _merge_alike(self, names: list[str], key: Sequence[str], rows: DataFrame, route: str) -> dict[str, _Table]:
+        """`_merge` for tables with one stored schema, or none. The column `route` has the label of a row's table."""
+        earlier = {name: self._tables[name] for name in names if name in self._tables}
+        if not earlier:
+            return self._write_alike(names, rows, route)
+        stored = self._read_alike(earlier, route)
+        evolved, rows = evolve(stored, rows)
+        added = self._write_alike(names, rows, route)
+        keys, stale = KeySet(self._read_alike(added, route), [route, *key]), earlier
+        if evolved.dtypes == stored.dtypes:
+            touched = {label for (label,) in keys.matching(stored).select(route).distinct().collect()}
+            stale = {name: table for name, table in earlier.items() if _label(name) in touched}
+            evolved = stale and self._read_alike(stale, route)
+        standing = earlier | (stale and self._write_alike(stale, keys.others(evolved), route))
+        return {name: added[name].after(standing[name]) for name in names}
+
+    def _write_alike(self, names: Iterable[str], rows: DataFrame, route: str) -> dict[str, _Table]:
+        home = f"alike/{self._new_version()}"
+        # Gathering a table's rows keeps every task from writing a file for every table. Spark splits a large one again.
+        rows.hint("rebalance", route).write.partitionBy(route).parquet(self._folder / home)
+        schema, written = rows.drop(route).schema.jsonValue(), set(self._folder.names(f"{home}/*=*"))
+        folders = {name: {f"{route}={_label(name)}"} & written for name in names}
+        return {name: _Table(schema, [f"{home}/{folder}" for folder in own]) for name, own in folders.items()}
+
+    def _read_alike(self, tables: Mapping[str, _Table], route: str) -> DataFrame:
+        """Read tables of one schema in one scan, telling a row's table by its folder."""
+        owners = {folder: _label(name) for name, table in tables.items() for folder in table.folders}
+        rows = self._read(next(iter(tables.values()))._replace(folders=list(owners)))
+        origin, path = unused_name([*rows.columns, route], "folder"), rows.metadataColumn("_metadata")["file_path"]
+        ids = ((re.search(rf"{_FOLDER_ID}\Z", folder)[1], label) for folder, label in owners.items())
+        traced = rows.withColumn(origin, F.regexp_extract(path, rf"{_FOLDER_ID}/[^/]+\z", 1))
+        return traced.join(self._lookup(ids, origin, route), origin).drop(origin)
+
+    def _lookup(self, pairs: Iterable[tuple[str, str]], *columns: str) -> DataFrame:
+        """Pairs of texts for a broadcast join. There is one per table or folder at most, as in the commit file."""
+        return F.broadcast(local_rows(self.spark, pairs, "given string, found string").toDF(*columns))
+
+
+def _home(name: str) -> str:
+    return re.sub(r"^_|[^A-Za-z0-9_]", "-", name)[:100] or "-"
+
+
+def _label(name: str) -> str:
+    return f"{_home(name)}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
 def _commit_file(number: int) -> str:

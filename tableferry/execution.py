@@ -7,6 +7,7 @@ import copy
 import re
 import tempfile
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -27,6 +28,8 @@ MAX_CONCURRENT_JOBS = 8
 
 # A stored table counts as small without being read if it would fit even at this many times the size of its files.
 _UNPACKING_ALLOWANCE = 64
+# This bounds the files that a task writes, and is as many folders as Spark lists without starting a job.
+_SPLIT_FOLDERS = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,6 +90,12 @@ def stored_bytes(rows: DataFrame) -> int | None:
     return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else None
 
 
+def is_surely_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether `rows` are a stored table whose files are so small that it fits into `limit_bytes` unmeasured."""
+    size = stored_bytes(rows)
+    return size is not None and size * _UNPACKING_ALLOWANCE <= limit_bytes
+
+
 def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether `rows` fit into `limit_bytes`. They are measured, unless the size of a stored table's files tells."""
     size = stored_bytes(rows)
@@ -107,13 +116,13 @@ def folder_name(value: Column) -> Column:
 
 
 class SplitRows:
-    """Rows written once into a folder per value of a column, so that each part is read without the rest."""
+    """Rows written once, filed and sorted by a column, so that those of some values are read without most others."""
 
     def __init__(self, rows: DataFrame, column: str):
         spark = rows.sparkSession
         path = scratch_path(spark, "split")
-        filed = rows.withColumn("_folder", folder_name(F.col(column)))
-        filed.write.partitionBy("_folder").parquet(path)
+        filed = rows.withColumn("_folder", F.crc32(F.col(column).cast("string").cast("binary")) % _SPLIT_FOLDERS)
+        filed.sortWithinPartitions("_folder", column).write.partitionBy("_folder").parquet(path)
         self._column = column
         self._filed = spark.read.schema(filed.schema).parquet(path)
 
@@ -129,12 +138,13 @@ class SplitRows:
         return narrowed
 
     def values(self) -> list[str | int]:
-        """The values that have a folder, in order."""
+        """The values that have rows, in order."""
         return sorted(value for (value,) in self._filed.select(self._column).distinct().collect())
 
-    def part(self, value: str | int) -> DataFrame:
-        """The rows that have this value."""
-        return self._filed.where(F.col("_folder") == folder_name(F.lit(value))).drop("_folder")
+    def part(self, *values: str | int) -> DataFrame:
+        """The rows that have one of these values."""
+        folders = {zlib.crc32(str(value).encode()) % _SPLIT_FOLDERS for value in values}
+        return self._filed.where(F.col("_folder").isin(folders) & F.col(self._column).isin(*values)).drop("_folder")
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Future[Result]]:

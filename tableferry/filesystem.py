@@ -26,6 +26,10 @@ class Folder:
         entries = self._client.globStatus(self._hadoop_path(self / pattern))
         return entries[-1].getPath().getName() if entries else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._client.globStatus(self._hadoop_path(self / pattern)) or ()]
+
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         stream = self._client.open(self._hadoop_path(self / name))

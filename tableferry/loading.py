@@ -1,5 +1,6 @@
 """The steps that sync jobs share between reading a source and committing to a `Destination`."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
@@ -14,10 +15,10 @@ from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.inference import Layout, infer_columns, member_kinds
 from tableferry.operators.quality import quarantine
-from tableferry.operators.schema import conform_cells
+from tableferry.operators.schema import conform, conform_cells
 from tableferry.sources.csv_files import parse_csv_files
 from tableferry.sources.feed import NOT_AN_OBJECT, as_rejects
-from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec
+from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec, unused_name
 
 CURSOR_TABLE = "sync_cursors"
 
@@ -99,12 +100,8 @@ def upsert_inferred(target: Destination, spec: TableSpec, records: DataFrame, se
         records: The rows to load: the key columns and `cells`.
         seen: The kinds of each member among the cells, from `member_kinds`.
     """
-    typed = conform_cells(records, spec) if spec.value_columns else records
-    undeclared = {member: kinds for member, kinds in seen.items() if member not in spec.value_columns}
-    reserved = {DELETED, SYNCED_AT, ROW_ID, *typed.columns} - {"cells"}
-    layout = saved_layout(target, spec.name).widened(undeclared, reserved)
-    target.upsert(replace(spec, keeps_undeclared=True), layout.spread(typed))
-    target.state.setdefault("layouts", {})[spec.name] = asdict(layout)
+    layout = _grow_layout(target, spec, records.columns, seen)
+    target.upsert(replace(spec, keeps_undeclared=True), _as_columns(records, spec, layout))
 
 
 def infer_and_upsert(target: Destination, spec: TableSpec, records: DataFrame) -> None:
@@ -114,17 +111,50 @@ def infer_and_upsert(target: Destination, spec: TableSpec, records: DataFrame) -
 
 
 def route_tables(
-    target: Destination, specs: Mapping[str, TableSpec], records: SplitRows, columns: DataFrame | None = None
+    target: Destination,
+    specs: Mapping[str, TableSpec],
+    records: SplitRows,
+    columns: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> None:
     """Upsert records that are split by `table_name` into one table each, with the columns their cells need.
 
+    Tables that come out with the same key, columns and types share one plan and one write, however many they are.
+
     Args:
         target: The destination.
         specs: The destination table for each `table_name`.
         records: Rows with their table's key columns, distinct within the table, and `cells`.
         columns: Their `infer_columns` by `table_name`, from a caller that already has them.
+        carried: Further columns of the records that every table stores.
     """
     columns = infer_columns(records.rows, ["table_name"]) if columns is None else columns
-    seen = member_kinds(columns, "table_name")
+    seen, alike = member_kinds(columns, "table_name"), defaultdict(list)
     for name, spec in specs.items():
-        upsert_inferred(target, spec, records.part(name).select(*spec.key, "cells"), seen.get(name, {}))
+        layout = _grow_layout(target, spec, [*spec.key, *carried], seen.get(name, {}))
+        # A table without a key is merged by its values, and so by itself.
+        alike[spec.key or name, tuple(spec.columns.items()), layout.signature].append(name)
+    for names in alike.values():
+        spec = replace(specs[names[0]], keeps_undeclared=True)
+        layout = saved_layout(target, spec.name)
+        by = unused_name([*spec.key, *spec.columns, *carried, *layout.names.values()], "table_name")
+        routed = records.part(*names).select(F.col("table_name").alias(by), *spec.key, *carried, "cells")
+        if len(names) == 1:
+            target.upsert(spec, _as_columns(routed.drop(by), spec, layout))
+        else:
+            rows = conform(_as_columns(routed, spec, layout), spec)
+            target.upsert_alike({name: specs[name].name for name in names}, spec.key, rows, by)
+
+
+def _grow_layout(target: Destination, spec: TableSpec, others: Sequence[str], seen: Mapping[str, int]) -> Layout:
+    """Widen a table's layout in the state, keeping clear of the names of its declared and `others` columns."""
+    undeclared = {member: kinds for member, kinds in seen.items() if member not in spec.value_columns}
+    declared = [*spec.value_columns, "failed_values"] if spec.value_columns else []
+    reserved = {DELETED, SYNCED_AT, ROW_ID, *others, *declared} - {"cells"}
+    layout = saved_layout(target, spec.name).widened(undeclared, reserved)
+    target.state.setdefault("layouts", {})[spec.name] = asdict(layout)
+    return layout
+
+
+def _as_columns(records: DataFrame, spec: TableSpec, layout: Layout) -> DataFrame:
+    return layout.spread(conform_cells(records, spec) if spec.value_columns else records)

@@ -8,9 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.execution import with_computed
 from tableferry.functions.cells import narrowest_type, narrowest_type_name
 from tableferry.specs import quoted, spark_type
 
+# Up to this many columns, searching a record's cells for each is quicker than lining them up.
+_MAX_SEARCHED_COLUMNS = 16
+
 
 def member_values(records: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per non-null member: the `carried` columns, `column_name`, `kind` and `text`."""
@@ -65,6 +69,11 @@ class Layout:
         """The type of each member's column."""
         return {member: narrowest_type(kinds) for member, kinds in self.kinds.items()}
 
+    @property
+    def signature(self) -> frozenset[tuple[str, str, str]]:
+        """What two layouts have in common if they spread cells into the same columns, in whatever order."""
+        return frozenset((member, self.names[member], declared) for member, declared in self.types.items())
+
     def widened(self, seen: Mapping[str, int], reserved: Iterable[str] = ()) -> "Layout":
         """This layout after members of the given kinds were seen. No column takes a `reserved` name."""
         kinds, names = dict(self.kinds), dict(self.names)
@@ -80,12 +89,19 @@ class Layout:
         return Layout(kinds, names)
 
     def spread(self, records: DataFrame) -> DataFrame:
-        """Replace `cells` by typed columns."""
-        carried = [name for name in records.columns if name != "cells"]
-        values = [
-            f"CAST(cells[{_sql_text(member)}].text AS {spark_type(declared).simpleString()})"
-            for member, declared in self.types.items()
-        ]
+        """Replace `cells` by typed columns, at a cost per cell that does not grow with their number.
+
+        Spark finds a map's key by searching it. So the cells of a wide table are first lined up with its columns, in
+        one pass through a hash table, and each column then takes its value by position.
+        """
+        carried, members = [name for name in records.columns if name != "cells"], list(map(_sql_text, self.kinds))
+        texts = [f"cells[{member}].text" for member in members]
+        if len(members) > _MAX_SEARCHED_COLUMNS:
+            places = f"map_from_arrays(array({', '.join(members)}), sequence(1, {len(members)}))"
+            lined_up = F.expr(f"map_values(map_zip_with({places}, cells, (member, place, cell) -> cell.text))")
+            records, texts = with_computed(records, "cells", lined_up), [f"cells[{n}]" for n in range(len(members))]
+        types = (spark_type(declared).simpleString() for declared in self.types.values())
+        values = [f"CAST({text} AS {data_type})" for text, data_type in zip(texts, types, strict=True)]
         names = [self.names[member] for member in self.kinds]
         return records.selectExpr(*map(quoted, carried), *values).toDF(*carried, *names)
 

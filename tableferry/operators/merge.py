@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import IncompleteKeyError
-from tableferry.execution import broadcast_if_small, stage
+from tableferry.execution import stage
 from tableferry.functions.keys import lacks_key, row_id
+from tableferry.operators.key_sets import KeySet
 from tableferry.operators.lookups import join_lookup
 from tableferry.operators.schema import evolve
 from tableferry.specs import DELETED, ROW_ID, SYNCED_AT, TableSpec, quoted
@@ -56,22 +57,16 @@ def upsert(target: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> Dat
     return rows.unionByName(target.join(rows.select(*key), list(key), "left_anti"))
 
 
-def batch_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of a batch, broadcast if they are few, to part a stored table's rows without shuffling them."""
-    return broadcast_if_small(rows.select(*key))
-
-
 def upsert_if_newer(target: DataFrame | None, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Upsert into a table that stores its `order` columns, so that a late row never replaces a newer one.
 
-    Only the stored rows whose keys are in the batch are compared. Keys must not be null.
+    Only the stored rows whose keys may be in the batch are shuffled and compared. Keys must not be null.
     """
     if target is None:
         return latest(rows, key, order)
     rows = stage(rows)
-    keys = batch_keys(rows, key)
-    contested, untouched = (target.join(keys, list(key), how) for how in ("semi", "anti"))
-    return latest(rows.unionByName(contested), key, order).unionByName(untouched)
+    keys = KeySet(rows, key)
+    return latest(rows.unionByName(keys.candidates(target)), key, order).unionByName(keys.ruled_out(target))
 
 
 def keyless_upsert(target: DataFrame | None, rows: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.execution import BROADCAST_LIMIT_BYTES, is_small
+from tableferry.execution import BROADCAST_LIMIT_BYTES
 from tableferry.functions.keys import lacks_key
 from tableferry.operators.changes import DELETE, UPDATE, UPSERT
+from tableferry.operators.key_sets import KeySet
 from tableferry.operators.lookups import join_lookup
 from tableferry.operators.merge import latest, upsert
 from tableferry.operators.numbering import assign_ids
@@ -31,12 +32,11 @@ def changed_histories(
     """All versions of at least those keys that have a new one, so that quiet keys need not be shuffled.
 
     Old versions of such a key stay, since one of them may still be the last. If the new versions are too many to
-    broadcast their keys, nothing is left out: a join would shuffle more than reducing the histories does.
+    broadcast their keys, some quiet keys stay too, each with all its versions.
     """
-    changed = versions.where(is_new).select(F.struct(*key).alias("_changed"))
-    if not is_small(changed, broadcast_bytes):
-        return versions
-    return versions.join(F.broadcast(changed), F.struct(*key) == F.col("_changed"), "left_semi")
+    # In a struct, a null matches itself.
+    keyed = versions.withColumn("_key", F.struct(*key))
+    return KeySet(keyed.where(is_new), ["_key"], broadcast_bytes).candidates(keyed).drop("_key")
 
 
 def full_refresh(

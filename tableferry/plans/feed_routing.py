@@ -71,13 +71,13 @@ def sync_feed(
         raise MissingSettingError(f"no declaration with a one-column key for {', '.join(undeclared)}")
 
     unread = records_of(feed, *selected).where(since_cursor("record_no", target.state.get("last_record_no")))
-    keyed = with_row_key(unread, {name: spec.key[0] for name, spec in selected.items()})
+    # Redeliveries go first, so that each record is parsed once and a plain count will do.
+    records = unread.select("record_no", "table_name", "payload").distinct()
+    keyed = with_row_key(records, {name: spec.key[0] for name, spec in selected.items()})
     # Each reject is a group of its own, so that one pass gives both the winners and the rejects without repeats.
     keyed = keyed.withColumn("group", F.struct("row_key", F.when(F.isnull("row_key"), F.col("record_no")).alias("own")))
-    group = ["table_name", "group"]
-    winners = latest(keyed.select(*group, "row_key", "record_no", "payload", "reason"), group, FEED_ORDER)
-    upserts = keyed.groupBy(*group).agg(F.count_distinct("record_no").alias("upserts"))
-    parts = SplitRows(with_cells(winners.join(upserts.hint("merge"), group)).drop("group"), "table_name")
+    winners = latest(keyed, ["table_name", "group"], FEED_ORDER, F.count("*").alias("upserts"))
+    parts = SplitRows(with_cells(winners.drop("group")), "table_name")
     tables = parts.where(F.isnull("reason"))
 
     by_row_key = {name: replace(spec, key=("row_key",), keeps_undeclared=True) for name, spec in selected.items()}
@@ -86,7 +86,7 @@ def sync_feed(
     counts = tables.rows.groupBy("table_name").agg(F.sum("upserts").alias("upserts"), F.count("*").alias("rows"))
     target.replace("operation_counts", counts)
     target.commit(parts.rows.agg(F.max("record_no").alias("last_record_no")))
-    return tables.rows.drop("cells", "reason")
+    return tables.rows.select("table_name", "row_key", "record_no", "payload", "upserts")
 
 
 def multi_table_feed_sync(

@@ -1,7 +1,7 @@
 """Table declarations: a name, a primary key and typed columns."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -53,6 +53,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(names: Iterable[str], wish: str) -> str:
+    """`wish`, with as many underscores after it as it takes to differ from all these column names in any case."""
+    taken = {name.casefold() for name in names}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a destination table looks like.

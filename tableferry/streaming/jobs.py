@@ -11,7 +11,8 @@ from tableferry.functions.json_text import is_json_object
 from tableferry.functions.times import iso_instant
 from tableferry.loading import accept_csv_rows
 from tableferry.operators import changes
-from tableferry.operators.merge import batch_keys, keep_history, upsert_if_newer
+from tableferry.operators.key_sets import KeySet
+from tableferry.operators.merge import keep_history, upsert_if_newer
 from tableferry.operators.quality import quarantine
 from tableferry.operators.schema import conform
 from tableferry.sources import responses as api
@@ -28,7 +29,7 @@ def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Des
     its rightful place. The table is written after each batch, and keyless changes are quarantined. Only the rows
     of a batch's own keys are worked out again, unless it brings a later truncate, which concerns them all.
     """
-    ledger, key = f"{spec.name}_net_changes", list(spec.key)
+    ledger = f"{spec.name}_net_changes"
 
     def load(batch: DataFrame, run: Destination) -> None:
         accepted, rejected = changes.screen_changes(batch, spec)
@@ -42,12 +43,12 @@ def stream_changes(log: DataFrame, base: DataFrame, spec: TableSpec, target: Des
             run.replace(spec.name, changes.apply_net_changes(base, net, spec, truncate_seq, run.now))
             return
 
-        keys = batch_keys(net, key)
-        net = stage(changes.merge_net_changes(earlier_net.join(keys, key, "semi"), net, spec))
-        run.replace(ledger, net.unionByName(earlier_net.join(keys, key, "anti")))
+        keys = KeySet(net, spec.key)
+        net = stage(changes.merge_net_changes(keys.matching(earlier_net), net, spec))
+        run.replace(ledger, net.unionByName(keys.others(earlier_net)))
         if truncate_seq == earlier_truncate:
-            changed = changes.apply_net_changes(base.join(keys, key, "semi"), net, spec, truncate_seq, run.now)
-            run.replace(spec.name, changed.unionByName(run.table(spec.name).join(keys, key, "anti")))
+            changed = changes.apply_net_changes(keys.matching(base), net, spec, truncate_seq, run.now)
+            run.replace(spec.name, changed.unionByName(keys.others(run.table(spec.name))))
         else:
             run.replace(spec.name, changes.apply_net_changes(base, run.table(ledger), spec, truncate_seq, run.now))
 

@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+import os
+import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -42,6 +44,27 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action):
+    """How many Spark jobs a function starts, in its own thread or in those that it hands work to."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(group)
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForTag(group))
+
+
+def put(folder, name, content, day=1):
+    """Write a file that last changed on a day of January 2024."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (utc(2024, 1, day).timestamp(),) * 2)
+
+
 def read_rows(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

@@ -24,17 +24,6 @@ from tableferry.sources.tables import read_table
 from tests.support import plan_of, tuples, utc
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Keep Spark from merging small partitions or broadcasting small tables, as it could not with large ones."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.mark.usefixtures("many_tasks")
 def test_ids_have_no_gaps_across_partitions(spark):
     rows = spark.range(1000, numPartitions=5).select((F.col("id") > 900).alias("tied"), (-F.col("id")).alias("rest"))
@@ -173,11 +162,12 @@ def test_replication_finds_changed_customers_in_the_scan_and_shuffles_only_those
     assert "GreaterThan(updated_at," in below
 
 
-def test_a_changed_key_keeps_its_whole_history_and_too_many_changes_keep_every_key(spark):
+def test_a_changed_key_keeps_its_whole_history_whether_or_not_the_keys_are_broadcast(spark):
     versions = local_rows(spark, [(1, 1), (1, 9), (1, 9), (2, 1), (None, 1), (None, 9)], "id int, at int")
     is_new = F.col("at") > 5
-    assert tuples(changed_histories(versions, ["id"], is_new)) == tuples(versions.where("id IS DISTINCT FROM 2"))
-    assert changed_histories(versions, ["id"], is_new, broadcast_bytes=0) is versions
+    changed = tuples(versions.where("id IS DISTINCT FROM 2"))
+    assert tuples(changed_histories(versions, ["id"], is_new)) == changed
+    assert tuples(changed_histories(versions, ["id"], is_new, broadcast_bytes=0)) == changed
 
 
 def test_changes_are_reduced_before_their_only_shuffle(spark, sample_dir):
