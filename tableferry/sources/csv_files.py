@@ -1,8 +1,8 @@
 """CSV with a header and RFC 4180 quoting.
 
-`csv_scan` is Spark's own reader: it splits files of any size, but expects them all to have one header.
-`parse_csv_files` takes files as rows and reads each by its own header, accounting for every row and file
-that it cannot use.
+`csv_scan` reads files that all have one header into columns. `scan_csv_files` reads listed files each by its own
+header, accounting for every row and file that it cannot use, and `parse_csv_files` does so for files that are given as
+rows. A stored file of any size is read by many tasks, also if its cells span lines (see `csv_blocks`).
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.errors import SchemaError
 from tableferry.execution import stage, with_computed
 from tableferry.functions.binding import evaluated_once
 from tableferry.operators.quality import first_broken_rule
+from tableferry.sources.csv_blocks import BLOCK_BYTES, row_chunks
+from tableferry.sources.files import FileTree, list_files
 from tableferry.specs import quoted
 
 # Which of several rows with one key is the newest.
 FILE_ORDER = ("last_modified", "object_key", "row_no")
 MALFORMED = "_malformed_row"
 _ROWS_PER_BLOCK = 1000
+_PACKED_SUFFIXES = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 # Spark reads a cell as null if it equals this. By default that is the empty text, even where it is quoted.
 _NO_CELL = "null-7c1f9e52"
 
@@ -29,7 +33,7 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 class ParsedCsv(NamedTuple):
-    """What became of some CSV files: one outcome per row of a usable file, and one per file that is not usable."""
+    """What became of some CSV files: one outcome per row of a usable file, header included, and one per other file."""
 
     outcomes: DataFrame
 
@@ -40,7 +44,12 @@ class ParsedCsv(NamedTuple):
     @property
     def rows(self) -> DataFrame:
         """The files' other columns, `row_no` from 1, and `fields`, a map from header name to cell."""
-        return self.outcomes.where(F.isnull("reason")).drop("raw_row", "reason")
+        return self.outcomes.where(F.isnull("reason") & (F.col("row_no") > 0)).drop("raw_row", "reason")
+
+    @property
+    def headers(self) -> DataFrame:
+        """One row per usable file, whose `fields` has its column names."""
+        return self.outcomes.where(F.col("row_no") == 0).drop("row_no", "raw_row", "reason")
 
     @property
     def rejected(self) -> DataFrame:
@@ -54,17 +63,26 @@ class ParsedCsv(NamedTuple):
 
 
 def csv_scan(
-    spark: SparkSession, folder: str, glob: str = "*.csv", columns: Sequence[str] = (), multi_line: bool = False
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.csv",
+    columns: Sequence[str] = (),
+    multi_line: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Read CSV files that share a header, as text columns, failing on a file with another header.
 
     An empty cell is null unless it is quoted. A row with too few or too many cells has its text in `_malformed_row`.
-    Pass `multi_line` only if cells may span lines, since each file is then read by a single task.
+    Pass `multi_line` if cells may span lines. Large files are then read twice, `block_bytes` to a task, and must keep
+    the quoting rules. Only a compressed file, which cannot be entered in the middle, is left to a single task.
     """
-    layout = {"header": True, "escape": '"', "nullValue": _NO_CELL, "multiLine": multi_line}
-    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MALFORMED}
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, **layout, **checks)
-    rows = reader.schema(reader.csv(folder).schema.add(MALFORMED, "string")).csv(folder)
+    if multi_line and not glob.endswith(_PACKED_SUFFIXES):
+        rows = _scan_in_blocks(spark, FileTree.at(spark, folder), glob, block_bytes)
+    else:
+        layout = {"header": True, "escape": '"', "nullValue": _NO_CELL, "multiLine": multi_line}
+        checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MALFORMED}
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, **layout, **checks)
+        rows = reader.schema(reader.csv(folder).schema.add(MALFORMED, "string")).csv(folder)
     return rows.select(*map(quoted, columns), MALFORMED) if columns else rows
 
 
@@ -84,40 +102,84 @@ def parse_csv_files(
         columns: The columns to keep in `fields`; by default all.
         key_may_be_empty: Whether to keep rows that have nothing in the key column.
     """
-    key, header, values, reason = F.lit(key), F.col("header"), F.col("_values"), F.col("reason")
-    carried = [name for name in files.columns if name != "content"]
-    file_rules = {
-        "invalid_utf8": ~F.is_valid_utf8(_text()),
+    fault = F.when(~F.is_valid_utf8(_text()), "invalid_utf8").when(F.isnull("content"), "unreadable")
+    headed = _with_header(files, F.regexp_extract(_text(), _ROW, 0), fault, key)
+    return _judged(_data_rows(headed), key, columns, key_may_be_empty)
+
+
+def scan_csv_files(
+    files: DataFrame,
+    tree: FileTree,
+    key: Column | str,
+    columns: Sequence[str] = (),
+    key_may_be_empty: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+) -> ParsedCsv:
+    """Like `parse_csv_files`, for files that `list_files` found in a tree. No file is ever held whole."""
+    chunks = _with_header(row_chunks(files, tree, block_bytes), F.col("header_row"), F.col("fault"), key)
+    is_usable = F.isnull("reason")
+    raw_rows = F.posexplode_outer(F.when(is_usable, F.col("raw_rows"))).alias("place", "raw_row")
+    rows = chunks.where(is_usable | (F.col("first_row") == 0)).select("*", raw_rows)
+    row_no = (F.col("first_row") + F.col("place")).alias("row_no")
+    return _judged(rows.select(*files.columns, "header", "reason", row_no, "raw_row"), key, columns, key_may_be_empty)
+
+
+def pick_fields(rows: DataFrame, *names: str) -> DataFrame:
+    """Replace `fields` by a text column for each of these header names, null where a file lacks it."""
+    return rows.select(*FILE_ORDER, *(f"fields.{quoted(name)}" for name in names))
+
+
+def _scan_in_blocks(spark: SparkSession, tree: FileTree, glob: str, block_bytes: int) -> DataFrame:
+    # Like Spark's reader, pass over hidden files and the working folders of writers.
+    files = list_files(spark, tree, glob).where(~F.col("object_key").rlike(r"(\A|/)(\.|_[^/=]*+(/|\z))"))
+    chunks = row_chunks(files, tree, block_bytes).where(~F.col("fault").eqNullSafe("empty_file"))
+    headed = with_computed(chunks, "header", _cells(F.col("header_row")))
+    first = headed.select("header", "object_key", "fault").first()
+    if first is None or first["fault"]:
+        raise SchemaError(f"{first['object_key']}: {first['fault']}" if first else f"no CSV file below {tree.root}")
+    names = first["header"]
+    refusal = F.raise_error(F.concat_ws(": ", "object_key", F.coalesce("fault", F.lit("another header"))))
+    lines = F.posexplode(F.when(F.col("header") == F.lit(names), F.col("raw_rows")).otherwise(refusal))
+    rows = headed.select("first_row", lines).where(F.col("first_row") + F.col("pos") > 0)
+    parsed = with_computed(rows, "cells", _cells(F.col("col"), empty_is_null=True))
+    malformed = F.when(F.size("cells") != len(names), F.col("col")).alias(MALFORMED)
+    return parsed.select(*(F.get("cells", place).alias(name) for place, name in enumerate(names)), malformed)
+
+
+def _with_header(rows: DataFrame, header_row: Column, fault: Column, key: Column | str) -> DataFrame:
+    """Add the names in the `header`, and the `reason` why the file cannot be used, if there is one."""
+    header = F.col("header")
+    rules = {
         "empty_file": header == F.array(F.lit("")),
-        "missing_key_column": ~F.array_contains(header, key),
+        "missing_key_column": ~F.array_contains(header, F.lit(key)),
         "repeated_column": F.size(F.array_distinct(header)) < F.size(header),
     }
-    row_rules = {"wrong_cell_count": F.size(values) != F.size(header)}
-    if not key_may_be_empty:
-        row_rules["empty_key"] = _cell_named(key) == ""
+    headed = with_computed(rows, "header", evaluated_once(header_row, _cells))
+    return with_computed(headed, "reason", F.coalesce(fault, first_broken_rule(rules)))
+
 
-    headed = with_computed(files, "header", evaluated_once(F.regexp_extract(_text(), _ROW, 0), _cells))
-    lines = _data_rows(with_computed(headed, "reason", first_broken_rule(file_rules)))
+def _judged(lines: DataFrame, key: Column | str, columns: Sequence[str], key_may_be_empty: bool) -> ParsedCsv:
+    """Turn each `raw_row` into `fields` by its `header`, or give it a `reason`."""
+    header, values, reason = F.col("header"), F.col("_values"), F.col("reason")
+    carried = [name for name in lines.columns if name not in ("header", "reason", "row_no", "raw_row")]
+    rules = {"wrong_cell_count": F.size(values) != F.size(header)}
+    if not key_may_be_empty:
+        rules["empty_key"] = _cell_named(F.lit(key)) == ""
     rows = with_computed(lines, "_values", _cells(F.col("raw_row")))
     picked = F.create_map(*(part for name in columns for part in (F.lit(name), _cell_named(F.lit(name)))))
     fields = F.when(reason.isNull(), picked if columns else F.map_from_arrays(header, values)).alias("fields")
     raw_row = F.when(reason.isNotNull(), F.col("raw_row")).alias("raw_row")
-    judged = rows.withColumn("reason", F.coalesce(reason, first_broken_rule(row_rules)))
+    judged = rows.withColumn("reason", F.coalesce(reason, first_broken_rule(rules)))
     return ParsedCsv(judged.select(*carried, "row_no", fields, raw_row, "reason"))
 
 
-def pick_fields(rows: DataFrame, *names: str) -> DataFrame:
-    """Replace `fields` by a text column for each of these header names, null where a file lacks it."""
-    return rows.select(*FILE_ORDER, *(f"fields.{quoted(name)}" for name in names))
-
-
 def _text() -> Column:
     raw = F.col("content").cast("string")
     return F.when(raw.startswith("\N{BYTE ORDER MARK}"), F.substr(raw, F.lit(2))).otherwise(raw)
 
 
 def _data_rows(files: DataFrame) -> DataFrame:
-    """Replace `content` by each `raw_row` after the header, with its `row_no`; by nulls if the file has a `reason`.
+    """Replace `content` by each `raw_row` with its `row_no`, 0 for the header; by nulls if the file has a `reason`.
 
     Only a scan from the start of a file can tell which line breaks are inside quotes. That scan does no more than cut
     the file into blocks of whole rows, which are then spread over all tasks.
@@ -129,7 +191,6 @@ def _data_rows(files: DataFrame) -> DataFrame:
         .repartition("object_key", "block_no")
         .select("*", F.posexplode_outer(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "raw_row"))
         .select(*carried, (F.col("block_no") * _ROWS_PER_BLOCK + F.col("place")).alias("row_no"), "raw_row")
-        .where(~F.col("row_no").eqNullSafe(0))
     )
 
 
@@ -137,10 +198,14 @@ def _cell_named(name: Column) -> Column:
     return F.get("_values", F.array_position("header", name).cast("int") - 1)
 
 
-def _cells(row: Column) -> Column:
+def _cells(row: Column, empty_is_null: bool = False) -> Column:
+    def bare(cell: Column) -> Column:
+        return F.when(cell != "", cell) if empty_is_null else cell
+
     def unquoted(cell: Column) -> Column:
         inner = cell.substr(F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(bare(cell))
 
     quoted_cells = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(row.contains('"'), F.transform(quoted_cells, unquoted)).otherwise(F.split(row, ","))
+    bare_cells = F.transform(F.split(row, ","), bare) if empty_is_null else F.split(row, ",")
+    return F.when(row.contains('"'), F.transform(quoted_cells, unquoted)).otherwise(bare_cells)

@@ -1,30 +1,195 @@
-"""The files of a folder or object store as rows: `object_key`, `last_modified` and `content`."""
+"""The files of a folder or object store as rows: `object_key`, `last_modified`, `size_bytes` and `content`.
 
+Executors list and read the tree. Its names are never gathered in one place, and an empty file is a row like any other.
+"""
+
+import math
+import os
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
+from fnmatch import fnmatchcase
+from itertools import islice
+from typing import NamedTuple, TypeVar
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tableferry.execution import local_rows
+from tableferry.execution import local_rows, stage
 from tableferry.filesystem import Folder
 from tableferry.operators.incremental import since_cursor
 
+Item = TypeVar("Item")
+
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 4 << 20
+# Errors that a second try would not cure. Any other fails the task, so that Spark repeats it.
+UNREADABLE = (FileNotFoundError, PermissionError)
+
+# A task goes down into subfolders by itself until it has seen this many entries, and leaves the rest to others.
+_ENTRIES_BEFORE_SHARING = 64
+_FOLDERS_PER_TASK = 256
+_FILES_PER_TASK = 4096
+_ENTRY_SCHEMA = pa.schema(
+    {
+        "object_key": pa.string(),
+        "is_folder": pa.bool_(),
+        "last_modified": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+    }
+)
+
+
+class Entry(NamedTuple):
+    """A file or folder. One without a size has yet to be looked at. The time is in microseconds since 1970."""
+
+    object_key: str
+    is_folder: bool
+    last_modified: int | None = None
+    size_bytes: int | None = None
+
+
+@dataclass(frozen=True)
+class FileTree:
+    """A folder that tasks can open. Build one directly to use a file system with settings or credentials of its own."""
+
+    storage: fs.FileSystem
+    root: str
 
-def read_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """List the files below a folder. Keys are relative to it; content is read only if it is used.
+    @classmethod
+    def at(cls, spark: SparkSession, folder: "str | FileTree") -> "FileTree":
+        """The folder that Spark means by a path: on a shared disk, HDFS, S3, GCS or Azure."""
+        if isinstance(folder, cls):
+            return folder
+        uri = Folder(spark, folder).uri
+        if uri.startswith("file:"):
+            return cls(fs.LocalFileSystem(), uri.removeprefix("file:"))
+        return cls(*fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@")))
 
-    Spark's scan passes over empty files. They are added from its listing, which does not give their time.
+    def open(self, key: str) -> pa.NativeFile:
+        """Open a file for reads at any offset."""
+        return self.storage.open_input_file(self._path(key))
+
+    def describe(self, key: str) -> Entry | None:
+        """What a key names, or None if that is neither a file nor a folder."""
+        return _as_entry(key, self.storage.get_file_info(self._path(key)))
+
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What lies directly in a folder, if it exists. A disk gives a stream of names, without linked folders."""
+        prefix = folder and f"{folder}/"
+        if not isinstance(self.storage, fs.LocalFileSystem):
+            listed = self.storage.get_file_info(fs.FileSelector(self._path(folder), allow_not_found=True))
+            yield from filter(None, (_as_entry(prefix + info.base_name, info) for info in listed))
+        elif os.path.isdir(self._path(folder)):
+            with os.scandir(self._path(folder)) as names:
+                real = (one for one in names if not (one.is_symlink() and one.is_dir()))
+                yield from (Entry(prefix + one.name, one.is_dir()) for one in real)
+
+    def _path(self, key: str) -> str:
+        return f"{self.root}/{key}" if key else self.root
+
+
+def list_files(
+    spark: SparkSession, folder: str | FileTree, glob: str = "*", below: str = "", since: datetime | None = None
+) -> DataFrame:
+    """List a tree once, now: `object_key`, relative to `folder`, `last_modified` and `size_bytes`.
+
+    Each step deals the folders found so far out to tasks. So are the names of a crowded folder on a disk, where
+    every time and size is a call of its own.
+
+    Args:
+        spark: The session to list with.
+        folder: The root of the tree, which must exist.
+        glob: The pattern, in exact case, that a file's name must match.
+        below: A subfolder, if only that is to be entered.
+        since: An instant, if only files that changed strictly after it are wanted.
     """
-    root = Folder(spark, folder).uri
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(folder)
-    listed = local_rows(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        "content",
-    )
+    tree = FileTree.at(spark, folder)
+    if tree.describe("") is None:
+        raise FileNotFoundError(f"there is no folder {tree.root}")
+
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = (Entry(**row) for batch in batches for row in batch.to_pylist())
+        entries = (entry._asdict() for start in starts for entry in _visit(tree, start, glob) if entry)
+        while rows := list(islice(entries, _FILES_PER_TASK)):
+            yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
+
+    schema, is_pending = from_arrow_schema(_ENTRY_SCHEMA), F.isnull("size_bytes")
+    pending, tasks = local_rows(spark, [Entry(below.strip("/"), True)], schema), 1
+    listed = pending.limit(0)
+    while tasks:
+        visited = pending.repartition(tasks, "object_key").mapInArrow(visit, schema)
+        found = stage(visited.where(is_pending | since_cursor("last_modified", since)))
+        listed, pending = listed.union(found.where(~is_pending)), found.where(is_pending)
+        folders, files = pending.agg(F.count_if("is_folder"), F.count_if(~F.col("is_folder"))).first()
+        needed = math.ceil(folders / _FOLDERS_PER_TASK + files / _FILES_PER_TASK)
+        tasks = max(needed, min(folders + files, spark.sparkContext.defaultParallelism))
+    return listed.drop("is_folder")
+
+
+def one_file(spark: SparkSession, path: str) -> tuple[FileTree, DataFrame]:
+    """The folder that a file lies in, and a listing of that file alone."""
+    folder, _, name = Folder(spark, path).uri.rpartition("/")
+    tree = FileTree.at(spark, folder)
+    entry = tree.describe(name)
+    if entry is None or entry.is_folder:
+        raise FileNotFoundError(f"there is no file {path}")
+    return tree, local_rows(spark, [entry], from_arrow_schema(_ENTRY_SCHEMA)).drop("is_folder")
+
+
+def read_folder(
+    spark: SparkSession, folder: str | FileTree, glob: str = "*", since: datetime | None = None
+) -> DataFrame:
+    """The files of `list_files` with their `content`, which is null for one that is gone or may not be read."""
+    tree = FileTree.at(spark, folder)
+    files = list_files(spark, tree, glob, since=since)
+
+    def content(key: str) -> bytes | None:
+        try:
+            with tree.open(key) as file:
+                return file.read()
+        except UNREADABLE:
+            return None
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for contents in gathered(map(content, batch["object_key"].to_pylist()), lambda data: len(data or b"")):
+                yield batch[: len(contents)].append_column("content", pa.array(contents, pa.binary()))
+                batch = batch[len(contents) :]
+
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return deal_reads(files, reading_tasks(files), F.lit(0)).mapInArrow(read, schema)
+
+
+def reading_tasks(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
+    """How many tasks should read the files of a listing: enough for their bytes, their number, and every core."""
+    size, count = files.agg(F.sum("size_bytes"), F.count("*")).first()
+    needed = math.ceil((size or 0) / bytes_per_task + count / _FILES_PER_TASK)
+    return max(needed, files.sparkSession.sparkContext.defaultParallelism)
+
+
+def deal_reads(parts: DataFrame, tasks: int, part_no: Column) -> DataFrame:
+    """Deal the parts of files out to tasks, those of one file in turn."""
+    first = F.pmod(F.xxhash64("object_key"), F.lit(tasks))
+    return parts.repartitionById(tasks, ((first + part_no) % tasks).cast("int"))
+
+
+def gathered(items: Iterable[Item], size: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """Consecutive items in lists that close as soon as they hold `BYTES_PER_BATCH`."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= BYTES_PER_BATCH:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting
 
 
 def files_like(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
@@ -36,3 +201,28 @@ def files_like(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
 def new_files(files: DataFrame, suffix: str, cursor: datetime | None, key: str = "object_key") -> DataFrame:
     """The files with a suffix, in exact case, that changed strictly after the cursor."""
     return files.where(F.col(key).endswith(suffix) & since_cursor("last_modified", cursor))
+
+
+def _visit(tree: FileTree, start: Entry, glob: str) -> Iterator[Entry | None]:
+    """Describe a file, or list a folder and as much below it as is quickly done."""
+    if not start.is_folder:
+        yield tree.describe(start.object_key)
+        return
+    folders, seen = [start], 0
+    while folders and seen < _ENTRIES_BEFORE_SHARING:
+        for entry in tree.entries(folders.pop().object_key):
+            seen += 1
+            if entry.is_folder and seen < _ENTRIES_BEFORE_SHARING:
+                folders.append(entry)
+            elif entry.is_folder:
+                yield entry
+            elif fnmatchcase(entry.object_key.rpartition("/")[2], glob):
+                is_due = entry.size_bytes is None and seen <= _FILES_PER_TASK
+                yield tree.describe(entry.object_key) if is_due else entry
+    yield from folders
+
+
+def _as_entry(key: str, info: fs.FileInfo) -> Entry | None:
+    if info.is_file:
+        return Entry(key, False, info.mtime_ns // 1000, info.size)
+    return Entry(key, True) if info.type == fs.FileType.Directory else None

@@ -162,6 +162,28 @@ def large_csv_sync(data_dir):
     ]
 
 
+def folder_runs(*listings):
+    """What runs report that each see a listing: a dict from a file's path to its time and bytes."""
+    cursor, report, winners = datetime(1990, 1, 1, tzinfo=UTC), [], {}
+    for run_no, listing in enumerate(listings, 1):
+        new = sorted((at, path, data) for path, (at, data) in listing.items() if at > cursor and path.endswith(".csv"))
+        for at, path, data in new:
+            table = path.rpartition("/")[2].removesuffix(".csv")
+            key, text = table.removesuffix("s") + "_id", data.decode("utf-8-sig", "surrogateescape")
+            header, *rows = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
+            faults = {"empty": not data, "invalid_utf8": re.search("[\udc80-\udcff]", text)}
+            outcome = next(filter(faults.get, faults), "loaded" if key in header else "no_key_column")
+            cursor, rows = (at, rows) if outcome == "loaded" else (cursor, [])
+            keys = [row[header.index(key)] for row in rows if len(row) == len(header) and row[header.index(key)]]
+            file = {"run_no": run_no, "object_key": path, "table_name": table, "last_modified": at}
+            counts = {"accepted_rows": len(keys), "rejected_rows": len(rows) - len(keys), "stored_rows": 0}
+            report.append(file | {"size_bytes": len(data), "outcome": outcome} | counts)
+            winners |= {(table, value): report[-1] for value in keys}
+    for file in winners.values():
+        file["stored_rows"] += 1
+    return report
+
+
 def csv_folder_sync(data_dir):
     rows = {
         (table, row[key]): row

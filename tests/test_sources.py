@@ -1,7 +1,6 @@
 """Reading from APIs, folders, PDF files and databases. All of their content is made up for the tests."""
 
 import json
-import os
 import uuid
 
 import pytest
@@ -20,7 +19,7 @@ from tableferry.plans.invoices import sync_invoices
 from tableferry.sources import http, xml_documents
 from tableferry.sources.files import read_folder
 from tableferry.sources.jdbc import Database, SourceTable
-from tests.support import plan_of, tuples, utc
+from tests.support import plan_of, put, tuples, utc
 
 
 def first_requests(spark, endpoint, *scopes):
@@ -108,13 +107,6 @@ def test_repeated_lookups_are_fetched_once(spark):
     assert tuples(log.select("scope_id", "http_status")) == [("25", 200), ("3", 200)]
 
 
-def put(folder, name, content, day=1):
-    path = folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (utc(2024, 1, day).timestamp(),) * 2)
-
-
 def test_bad_files_and_rows_are_listed_while_the_rest_is_loaded(spark, target, tmp_path):
     folder = tmp_path / "drop box"
     put(folder, "b/orders.csv", b"id,total\n1,old\n2,kept\n,9\n3\n")
