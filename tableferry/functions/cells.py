@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.json_text import NUMBER_MARKER, mark_numbers, minimal_escapes, read_json, unmark_numbers
+from tableferry.functions import json_tokens as tokens
+from tableferry.functions.binding import evaluated_once
+from tableferry.functions.json_text import read_json, within_parser_depth
 from tableferry.functions.numbers import plain_number
 from tableferry.functions.text import from_base64
 from tableferry.functions.times import iso_instant, iso_local_time, parse_date
@@ -66,30 +68,47 @@ def make_cell(kind: Column | Kind, text: Column) -> Column:
 
 
 def json_cells(document: Column) -> Column:
-    """The cells of a JSON object, with numbers as they were written; null for any other text.
+    """The cells of a JSON object of any depth, with numbers as they were written; null for any other text."""
+    is_object = F.isnotnull(read_json(within_parser_depth(document), "struct<>"))
+    return F.when(is_object, object_cells(tokens.labelled(document)))
 
-    `from_json` keeps the order of nested members and the point in `2.0`, but does not tell `"7"` from `7`. The
-    strict parse does, because only strings convert to binary.
-    """
 
-    def cell(_: Column, text: Column, string: Column) -> Column:
-        is_nested = text.startswith("{") | text.startswith("[")
-        return (
-            F.when(F.isnotnull(string), make_cell(Kind.STRING, text))
-            .when(is_nested, make_cell(Kind.JSON, unmark_numbers(minimal_escapes(text))))
-            .when(text.startswith(NUMBER_MARKER), make_cell(Kind.DOUBLE, F.substring_index(text, NUMBER_MARKER, -1)))
-            .when(F.isnotnull(text), make_cell(_kind_of_scalar(text), text))
-        )
+def object_cells(value: Column) -> Column:
+    """The cells of an object that `json_tokens` has cut out of a valid document."""
+    return cell_map(tokens.members(value, named_cell))
+
+
+def named_cell(name: Column, value: Column) -> Column:
+    """A `name` with the `cell` of a value that `json_tokens` has cut out."""
+    cell = (
+        F.when(value.startswith('"'), make_cell(Kind.STRING, tokens.string_value(value)))
+        .when(tokens.is_nested(value), make_cell(Kind.JSON, tokens.compact(value)))
+        .when(value != "null", make_cell(_kind_of_scalar(value), value))
+    )
+    return F.struct(name.alias("name"), cell.alias("cell"))
+
 
-    texts = F.from_json(mark_numbers(document), "map<string,string>")
-    return F.map_zip_with(texts, read_json(document, "map<string,binary>"), cell)
+def cell_map(entries: Column) -> Column:
+    """Cells from a list of `named_cell`. Of several with one name, the last counts."""
+
+    def distinct(listed: Column) -> Column:
+        def last_places(ordered: Column) -> Column:
+            lasts = F.filter(ordered, lambda one, place: ~one["name"].eqNullSafe(F.get(ordered, place + 1)["name"]))
+            return F.sort_array(lasts["place"])
+
+        placed = F.transform(listed, lambda one, place: F.struct(one["name"].alias("name"), place.alias("place")))
+        kept = F.transform(evaluated_once(F.sort_array(placed), last_places), lambda place: listed[place])
+        return F.when(F.size(F.array_distinct(listed["name"])) < F.size(listed), kept).otherwise(listed)
+
+    return F.map_from_entries(evaluated_once(entries, distinct))
 
 
 def _kind_of_scalar(text: Column) -> Column:
-    """Classify a boolean, or a number without fraction or exponent."""
+    """Classify a boolean or a number."""
     whole = text.try_cast("bigint")
     return (
         F.when(text.isin("true", "false"), Kind.BOOLEAN.value)
+        .when(text.contains(".") | text.contains("e") | text.contains("E"), Kind.DOUBLE.value)
         .when(whole.between(-(2**31), 2**31 - 1), Kind.INT.value)
         .when(whole.between(-MAX_EXACT_DOUBLE, MAX_EXACT_DOUBLE), Kind.LONG.value)
         .when(F.isnotnull(whole), Kind.LONG_BEYOND_DOUBLE.value)
@@ -132,13 +151,13 @@ def declared_value(cell: Column, declared: str) -> Column:
 def stringify_nested(cells: Column, separator: str = "; ") -> Column:
     """Make nested cells plain text: a list's items joined, an object's JSON, and nothing if it is empty."""
 
+    def item_text(item: Column) -> Column:
+        return F.when(item.startswith('"'), tokens.string_value(item)).when(item != "null", tokens.compact(item))
+
     def as_text(_: Column, cell: Column) -> Column:
         json = cell["text"]
-        text = (
-            F.when(json.startswith("["), F.array_join(F.from_json(json, "array<string>"), separator, ""))
-            .when(json == "{}", "")
-            .otherwise(json)
-        )
+        items = F.transform(tokens.parts(tokens.labelled(json)), item_text)
+        text = F.when(json.startswith("["), F.array_join(items, separator, "")).when(json == "{}", "").otherwise(json)
         return F.when(cell["kind"] == Kind.JSON.value, make_cell(Kind.STRING, text)).otherwise(cell)
 
     return F.transform_values(cells, as_text)

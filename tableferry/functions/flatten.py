@@ -1,26 +1,11 @@
-"""Flattening JSON of any depth, which takes recursion that Spark's expressions do not have."""
+"""Flattening JSON of any depth with column expressions, one level of nesting at a time."""
 
-import json
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.cells import MAX_EXACT_DOUBLE, Kind
-from tableferry.functions.json_text import MARKED_NUMBER, NUMBER_MARKER
-
-_CELLS = pa.map_(pa.string(), pa.struct({"kind": pa.int32(), "text": pa.string()}))
-
-
-@dataclass(frozen=True)
-class _Written:
-    """A number with a fraction or an exponent, as it was written."""
-
-    text: str
+from tableferry.functions import json_tokens as tokens
+from tableferry.functions.binding import evaluated_once
+from tableferry.functions.cells import Kind, cell_map, named_cell
 
 
 def flat_cells(document: Column, separator: str = "_", count_child_lists: bool = False) -> Column:
@@ -37,61 +22,36 @@ def flat_cells(document: Column, separator: str = "_", count_child_lists: bool =
             whose lists go to child tables.
     """
 
-    def flatten(text: str) -> list[tuple[str, tuple[int, str]]]:
-        record = json.loads(text, parse_float=_Written)
-        if count_child_lists:
-            record = dict(
-                (f"{name}{separator}count", len(value)) if _is_object_list(value) else (name, value)
-                for name, value in record.items()
-            )
-        return list({_encodable(name): _cell(value) for name, value in _leaves(record, separator)}.items())
-
-    @F.arrow_udf("map<string, struct<kind: int, text: string>>")
-    def flatten_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([text and flatten(text) for text in texts.to_pylist()], _CELLS)
-
-    return flatten_batch(document)
-
-
-def _leaves(record: dict[str, Any], separator: str) -> Iterator[tuple[str, Any]]:
-    """Yield the named values of a record in document order."""
-    pending = list(reversed(record.items()))
-    while pending:
-        name, value = pending.pop()
-        if _is_object_list(value):
-            value = dict(enumerate(value))
-        if isinstance(value, dict):
-            pending.extend((f"{name}{separator}{part}", inner) for part, inner in reversed(value.items()))
-        elif value is not None and value != []:
-            yield name, value
+    def opened(parent: Column, level: Column) -> Column:
+        def child(name: Column, value: Column) -> Column:
+            return _node(F.concat_ws(separator, parent["path"], name), value, tokens.is_nested(value))
 
+        def listed(items: Column) -> Column:
+            children = F.transform(items, lambda item, place: child(place.cast("string"), item))
+            if count_child_lists:
+                count = child(F.lit("count"), F.size(items).cast("string"))
+                children = F.when(level == 1, F.array(count)).otherwise(children)
+            return F.when(items.isNull(), F.array(parent.withField("is_open", F.lit(False)))).otherwise(children)
 
-def _is_object_list(value: Any) -> bool:
-    return isinstance(value, list) and bool(value) and all(isinstance(item, dict) for item in value)
+        return (
+            F.when(~parent["is_open"], F.array(parent))
+            .when(parent["value"].startswith("["), evaluated_once(tokens.object_items(parent["value"]), listed))
+            .otherwise(tokens.members(parent["value"], child))
+        )
 
+    def descend(nodes: Column, level: Column) -> Column:
+        return F.flatten(F.transform(nodes, lambda node: opened(node, level)))
 
-def _cell(value: Any) -> tuple[Kind, str]:
-    match value:
-        case str():
-            return Kind.STRING, _encodable(value)
-        case bool():
-            return Kind.BOOLEAN, json.dumps(value)
-        case int():
-            return _kind_of_whole(value), str(value)
-        case _Written():
-            return Kind.DOUBLE, value.text
-    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=lambda one: NUMBER_MARKER + one.text)
-    return Kind.JSON, _encodable(re.sub(MARKED_NUMBER, r"\1", text))
+    def leaves_of(text: Column) -> Column:
+        root = _node(F.lit(None).cast("string"), text, F.lit(True))
+        return F.aggregate(F.sequence(F.lit(0), tokens.depth(text) - 1), F.array(root), descend)
 
+    def is_filled(entry: Column) -> Column:
+        return (entry["cell"]["kind"] != Kind.JSON.value) | (entry["cell"]["text"] != "[]")
 
-def _kind_of_whole(number: int) -> Kind:
-    if -(2**31) <= number < 2**31:
-        return Kind.INT
-    if abs(number) <= MAX_EXACT_DOUBLE:
-        return Kind.LONG
-    return Kind.LONG_BEYOND_DOUBLE if -(2**63) <= number < 2**63 else Kind.DOUBLE
+    leaves = evaluated_once(tokens.labelled(document), leaves_of)
+    return cell_map(F.filter(F.transform(leaves, lambda leaf: named_cell(leaf["path"], leaf["value"])), is_filled))
 
 
-def _encodable(text: str) -> str:
-    """JSON can spell half of a surrogate pair, which UTF-8 cannot. Like Spark, write `?` for it."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+def _node(path: Column, value: Column, is_open: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), is_open.alias("is_open"))

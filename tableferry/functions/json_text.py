@@ -9,19 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.binding import evaluated_once
+from tableferry.functions.json_tokens import bracket_tokens, is_shallow
 from tableferry.functions.text import if_matches, non_empty
 from tableferry.functions.times import ISO_LOCAL_MICROSECONDS, ISO_MICROSECONDS
 
-# Parsers rewrite numbers with a fraction or an exponent, so those travel as strings with this in front.
-NUMBER_MARKER = "number-7c1f9e52:"
-MARKED_NUMBER = f'"{NUMBER_MARKER}([^"]*)"'
-
 _END_MARKER = "end-7c1f9e52"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Consecutive pieces of JSON text: a run of \uXXXX escapes, any other escape, or text without escapes.
-_ESCAPE_PIECES = r"(?:\\u\p{XDigit}{4})++|\\.|[^\\]++"
-# Strings, signs and whole numbers from the end of the last match on, and then any other number.
-_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+# Spark's parser refuses a document from a depth of about 1,000 on.
+_PARSER_DEPTH = 900
 
 
 def _enclosed(text: Column) -> Column:
@@ -35,8 +30,32 @@ def is_valid_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object. False for null."""
-    return text.rlike(r"\A\s*+\{") & is_valid_json(text)
+    """Whether the text is exactly one JSON object, of any depth. False for null."""
+    return text.rlike(r"\A\s*+\{") & is_valid_json(within_parser_depth(text))
+
+
+def within_parser_depth(text: Column) -> Column:
+    """A text that is valid exactly if this one is, with null for each value that lies too deep for Spark's parser.
+
+    The tokens are sorted into bands of depth, each of which the parser can take. The deeper bands are only validated.
+    """
+
+    def banded(token: Column, before: Column, after: Column, place: Column) -> Column:
+        def piece(band: Column, content: Column) -> Column:
+            return F.struct(band.alias("band"), place.alias("place"), content.alias("text"))
+
+        own = F.greatest(F.floor((F.greatest(before, after) - 1) / _PARSER_DEPTH), F.lit(0))
+        opens_band = (own > 0) & (after > before) & (before % _PARSER_DEPTH == 0)
+        moved = F.array(piece(own - 1, F.lit(" null ")), piece(own, F.concat(F.lit(","), token)))
+        return F.when(opens_band, moved).otherwise(F.array(piece(own, token)))
+
+    def top_if_valid(pieces: Column) -> Column:
+        top = F.array_join(F.filter(pieces, lambda piece: piece["band"] == 0)["text"], "")
+        deeper = F.array_join(F.filter(pieces, lambda piece: piece["band"] > 0)["text"], "")
+        return F.when(is_valid_json(F.concat(F.lit("[0"), deeper, F.lit("]"))), top)
+
+    pruned = evaluated_once(F.sort_array(F.flatten(bracket_tokens(text, banded))), top_if_valid)
+    return F.when((F.octet_length(text) > 2 * _PARSER_DEPTH) & ~is_shallow(text), pruned).otherwise(text)
 
 
 def is_bare_object(text: Column) -> Column:
@@ -75,16 +94,6 @@ def key_text(value: Column, written: Column) -> Column:
     )
 
 
-def mark_numbers(json: Column) -> Column:
-    """Turn each number with a fraction or an exponent into a string that begins with `NUMBER_MARKER`."""
-    return F.regexp_replace(json, _NEXT_FRACTION, f'$1"{NUMBER_MARKER}$2"')
-
-
-def unmark_numbers(json: Column) -> Column:
-    """The inverse of `mark_numbers`."""
-    return F.regexp_replace(json, MARKED_NUMBER, "$1")
-
-
 def string_only(value: Column) -> Column:
     """A variant as text if it is a JSON string. Strings are the only variants that convert to binary."""
     return value.try_cast("binary").cast("string")
@@ -99,15 +108,3 @@ def to_exact_json(values: Column) -> Column:
     """Write a struct as JSON without its null fields, and with times to the microsecond rather than millisecond."""
     times = {"timeZone": "UTC", "timestampFormat": ISO_MICROSECONDS, "timestampNTZFormat": ISO_LOCAL_MICROSECONDS}
     return F.to_json(values, {"ignoreNullFields": "true", **times})
-
-
-def minimal_escapes(json: Column) -> Column:
-    """Undo the `\\u` escapes that Spark gives emoji and the like when it returns part of a document."""
-
-    def rewrite(piece: Column) -> Column:
-        characters = F.get_json_object(F.concat(F.lit('["'), piece, F.lit('"]')), "$[0]")
-        rewritten = F.regexp_extract(F.to_json(F.array(characters)), r'(?s)\["(.*)"\]', 1)
-        return F.when(piece.startswith("\\u"), rewritten).otherwise(piece)
-
-    pieces = F.regexp_extract_all(json, F.lit(_ESCAPE_PIECES), 0)
-    return F.when(json.contains("\\uD"), F.array_join(F.transform(pieces, rewrite), "")).otherwise(json)

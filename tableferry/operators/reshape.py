@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.cells import Kind, json_cells, text_if
-from tableferry.functions.json_text import mark_numbers, read_json, to_json_text, unmark_numbers
+from tableferry.functions import json_tokens as tokens
+from tableferry.functions.cells import object_cells
+from tableferry.functions.json_text import to_json_text
 
 
 def project(
@@ -50,20 +51,19 @@ def split_columns(rows: DataFrame, key: Sequence[str], groups: Mapping[str, Sequ
 
 
 def normalize_children(rows: DataFrame, document: str = "payload") -> DataFrame:
-    """One row per element of each top-level list of objects in a JSON document.
+    """One row per element of each top-level list of objects in a valid JSON object.
 
     Returns:
         The other columns of `rows`; `list_name`; `_index` from 0; `sibling_count`, the list's length; and
         the element's `cells`.
     """
+
+    def child_list(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("list_name"), tokens.object_items(value).alias("_elements"))
+
     others = [name for name in rows.columns if name != document]
-    members = rows.select(*others, F.explode(json_cells(rows[document])).alias("list_name", "_cell"))
-    nested = text_if(F.col("_cell"), Kind.JSON)
-    holds_objects = F.forall(read_json(nested, "array<struct<>>"), F.isnotnull)
-    lists = members.where(nested.startswith("[{") & holds_objects).select(
-        *others, "list_name", F.from_json(mark_numbers(nested), "array<string>").alias("_elements")
-    )
+    lists = rows.select(*others, F.inline(tokens.members(tokens.labelled(F.col(document)), child_list)))
     elements = lists.withColumn("sibling_count", F.size("_elements")).select(
         *others, "list_name", "sibling_count", F.posexplode("_elements").alias("_index", "_element")
     )
-    return elements.withColumn("cells", json_cells(unmark_numbers(F.col("_element")))).drop("_element")
+    return elements.withColumn("cells", object_cells(F.col("_element"))).drop("_element")

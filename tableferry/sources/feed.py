@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import with_computed
 from tableferry.functions.cells import json_cells
-from tableferry.functions.json_text import key_text, read_json
+from tableferry.functions.json_text import key_text, read_json, within_parser_depth
 from tableferry.specs import quoted
 
 FEED_ORDER = ("record_no",)
@@ -24,7 +24,7 @@ def records_of(feed: DataFrame, *tables: str) -> DataFrame:
 
 def with_record(records: DataFrame, members: str) -> DataFrame:
     """Add `record`, a struct of the members given in DDL. It is null unless the payload is a JSON object."""
-    return with_computed(records, "record", read_json(F.col("payload"), f"struct<{members}>"))
+    return with_computed(records, "record", read_json(within_parser_depth(F.col("payload")), f"struct<{members}>"))
 
 
 def with_cells(records: DataFrame) -> DataFrame:
