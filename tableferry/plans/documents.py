@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tableferry.destination import Destination
 from tableferry.execution import stage
 from tableferry.loading import saved_instant
-from tableferry.operators.merge import batch_keys
+from tableferry.operators.key_sets import KeySet
 from tableferry.operators.page_layout import CELL, page_texts, table_cells
 from tableferry.sources.documents import Decoder, decode_documents, page_tables
 from tableferry.sources.files import new_files, read_folder
-from tableferry.sources.page_drawings import drawn_items, page_streams
+from tableferry.sources.page_drawings import drawn_items
+from tableferry.sources.pdf_objects import page_streams
 from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec
 
@@ -21,13 +22,12 @@ def sync_pdf_folder(folder: str, target: Destination, decoder: Decoder, max_task
     """Decode the PDF files that changed since the last run, with a library of your choice, into the table `documents`.
 
     That table is what `invoices.sync_invoices` takes. A file that fails is listed in `skipped_documents` with its
-    error, and does not stop the others. Spark gives a task only a few dozen files, so set `max_tasks` for a
-    folder of very many small ones.
+    error, and does not stop the others. With `max_tasks`, no more files than that are decoded at once.
 
     Returns:
         One row per stored page: `file_key`, `page_no` from 1, its `text`, and its `tables` as JSON.
     """
-    files = new_files(read_folder(target.spark, folder), ".pdf", saved_instant(target, "documents_cursor"))
+    files = read_folder(target.spark, folder, "*.pdf", saved_instant(target, "documents_cursor")).drop("size_bytes")
     if max_tasks:
         files = files.coalesce(max_tasks)
     decoded = stage(decode_documents(files.withColumnRenamed("object_key", "file_key"), decoder))
@@ -47,16 +47,16 @@ def pdf_text_decode(spark: SparkSession, data_dir: str, target: Destination | No
     """
     target, page = target or Destination(spark), ["file_key", "page_no"]
     files = new_files(read_table(spark, data_dir, "pdf_files"), ".pdf", saved_instant(target, "pdf_cursor"), "file_key")
-    streams = stage(page_streams(files))
-    decoded = streams.where(F.isnull("reason"))
-    items = stage(drawn_items(decoded, page))
-    texts = decoded.select(*page).dropna().join(page_texts(items, page), page, "left").fillna({"text": ""})
+    (pages, failed), listed = page_streams(files), files.drop("content")
+    decoded = listed.join(failed, "file_key", "anti")
+    items = stage(drawn_items(pages, page))
+    texts = pages.select(*page).join(page_texts(items, page), page, "left").fillna({"text": ""})
 
     for name, rows in {"pdf_pages": texts, "pdf_table_cells": table_cells(items, page)}.items():
         if (stored := target.stored(name)) is not None:
-            rows = rows.unionByName(stored.join(batch_keys(decoded, ["file_key"]), "file_key", "anti"))
+            rows = rows.unionByName(KeySet(decoded, ["file_key"]).others(stored))
         target.replace(name, rows)
-    target.quarantine("failed_files", streams.dropna(subset="reason").select("file_key", "last_modified", "reason"))
+    target.quarantine("failed_files", listed.join(failed, "file_key"))
     target.commit(decoded.agg(F.max("last_modified").alias("pdf_cursor")))
     whole_pages = target.table("pdf_pages").withColumns(dict.fromkeys(CELL, F.lit(0)))
     return target.table("pdf_table_cells").unionByName(whole_pages)

@@ -1,62 +1,32 @@
-"""What is drawn on the pages of simple, generated PDF files, found with column expressions and window sums.
+"""What is drawn on the pages that `pdf_objects` finds, read with column expressions and window sums.
 
-Simple means unencrypted, with one cross-reference table and at most one content stream per page, which places WinAnsi
-strings with `Td` and `Tj` and rules cells with `re`. Python only inflates streams. Any other document needs a full PDF
-library, which `documents.decode_documents` takes as its decoder.
+A drawing places WinAnsi strings with `Td` and `Tj`, and rules cells with `re`.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.execution import with_computed
-from tableferry.functions.binding import evaluated_once
-from tableferry.operators.quality import first_broken_rule
+from tableferry.sources.pdf_objects import STRING, latin1, simplified
 
 _COORDINATE = "decimal(14,6)"
-_MAX_BRACKET_DEPTH = 16
+# A string, a name, the start of a text block, or a run of numbers together with the operator that takes them.
+_STEP = rf"(?s){STRING}|<[^<>]*+>|/[^\s\x00/()<>\[\]]*+|BT|[-+.\d][-+.\d\s\x00]*+(?:Td|re)?+"
 # The codes at which WinAnsi differs from Latin-1, and what they stand for.
 _WIN_ANSI = {chr(code): text for code in range(0x80, 0xA0) if (text := bytes([code]).decode("cp1252", "ignore"))}
 
 
-def page_streams(files: DataFrame) -> DataFrame:
-    """Replace `content` by one row per page, with `page_no` from 1 and its `drawing`, which is null if it is damaged.
-
-    A file that cannot be read keeps one row, with the `reason`.
-    """
-    carried = [name for name in files.columns if name != "content"]
-    text = F.rtrim(_latin1(F.col("content")), F.lit(" \t\r\n\f\0"))
-    framing = {"not_a_pdf": ~text.startswith("%PDF-"), "cut_off": ~text.endswith("%%EOF")}
-    index = F.when(F.isnull("reason"), F.substring_index(text, "endobj", -1))
-    parsed = with_computed(with_computed(files, "reason", first_broken_rule(framing)), "index", index)
-    parsed = with_computed(parsed, "objects", _objects(F.col("content"), F.col("index")))
-
-    tree = _link(_object(_link(F.col("index"), "Root"))["entries"], "Pages")
-    is_supported = tree.isNotNull() & ~F.col("index").contains("/Encrypt")
-    parsed = with_computed(parsed, "reason", F.coalesce("reason", F.when(~is_supported, "unsupported")))
-    leaves = F.posexplode_outer(F.when(F.isnull("reason"), _leaves(tree))).alias("place", "page")
-    pages = parsed.select(*carried, "reason", "objects", leaves)
-    pages = with_computed(pages, "stream", _object(_link(_object(F.col("page"))["entries"], "Contents")))
-    drawing = _latin1(_inflated(F.col("stream.data"), F.col("stream.entries").contains("/FlateDecode")))
-    return pages.select(*carried, "reason", (F.col("place") + 1).alias("page_no"), drawing.alias("drawing"))
-
-
 def drawn_items(pages: DataFrame, page: list[str]) -> DataFrame:
     """The `page` columns with `x` and `y` of each string, which has a `text`, and of each rectangle's corner.
 
     A rectangle has a `width` and a `height`. A string lies at the sum of all moves since its text block began.
     """
-    literal = r"\((?:[^()\\]++|\\.)*+\)"
-    for _ in range(_MAX_BRACKET_DEPTH):
-        literal = rf"\((?:[^()\\]++|\\.|{literal})*+\)"
-    steps = rf"(?s){literal}|<[\s\p{{XDigit}}]*+>|%[^\r\n]*+|/\w++|BT|[-+.\d][-+.\d\s]*+(?:Td|re)"
     step = F.col("step")
-    numbers = F.when(step.endswith("Td") | step.endswith("re"), F.split(step, r"\s+"))
+    numbers = F.when(step.endswith("Td") | step.endswith("re"), F.split(step, r"[\s\x00]+"))
     sizes = ("x", "y", "width", "height")
-    rows = pages.select(*page, F.posexplode(F.regexp_extract_all("drawing", F.lit(steps), 0)).alias("turn", "step"))
-    rows = with_computed(rows.where(~step.rlike("^[%/]")), "numbers", numbers).withColumns(
+    steps = F.regexp_extract_all(simplified(F.col("drawing")), F.lit(_STEP), 0)
+    rows = pages.select(*page, F.posexplode(steps).alias("turn", "step"))
+    rows = with_computed(rows.where(step.rlike(r"\A(?:[(<B]|[^/a-zA-Z]++[Tr])")), "numbers", numbers).withColumns(
         {name: F.get("numbers", place).try_cast(_COORDINATE) for place, name in enumerate(sizes)}
     )
 
@@ -69,65 +39,6 @@ def drawn_items(pages: DataFrame, page: list[str]) -> DataFrame:
     return items.select(*page, *sizes, F.when(is_string, _shown_text(step)).alias("text"))
 
 
-def _latin1(data: Column) -> Column:
-    return F.decode(data, "ISO-8859-1")
-
-
-def _objects(content: Column, index: Column) -> Column:
-    """The `number`, dictionary `entries` and stream `data` of each object, cut out at the offsets in the index."""
-
-    def read(data: Column) -> Column:
-        entries = F.regexp_extract(_latin1(data), r"(?s)\A.*?(?:>>\s*+stream\r?\n|\z)", 0)
-        number = F.regexp_extract(entries, r"\d+", 0).try_cast("int")
-        stream = F.substr(data, F.length(entries) + 1)
-        return F.struct(number.alias("number"), entries.alias("entries"), stream.alias("data"))
-
-    def cut(offsets: Column) -> Column:
-        def piece(offset: Column, place: Column) -> Column:
-            return F.substr(content, offset + 1, F.coalesce(F.get(offsets, place + 1), F.length(content)) - offset)
-
-        return F.transform(F.transform(offsets, piece), read)
-
-    offsets = F.regexp_extract_all(index, F.lit(r"(\d{10}) \d{5} n")).try_cast("array<int>")
-    return evaluated_once(F.sort_array(offsets), cut)
-
-
-def _object(number: Column) -> Column:
-    return evaluated_once(number, lambda wanted: F.get(F.filter("objects", lambda one: one["number"] == wanted), 0))
-
-
-def _link(entries: Column, name: str) -> Column:
-    return F.regexp_extract(entries, rf"/{name}[\s\[]++(\d+)\s+\d+\s+R", 1).try_cast("int")
-
-
-def _leaves(root: Column) -> Column:
-    """The pages in order: every node is replaced by its children, as often as there are nodes with children."""
-
-    def children(number: Column) -> Column:
-        listed = F.regexp_extract(_object(number)["entries"], r"/Kids\s*(\[[^\]]*)", 1)
-        numbers = F.regexp_extract_all(listed, F.lit(r"(\d+)\s+\d+\s+R")).try_cast("array<int>")
-        return F.when(listed != "", numbers).otherwise(F.array(number))
-
-    def descend(nodes: Column, _: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(nodes, children)))
-
-    return F.aggregate(F.filter("objects", lambda one: one["entries"].contains("/Kids")), F.array(root), descend)
-
-
-def _inflated(data: Column, is_packed: Column) -> Column:
-    def inflate(stream: bytes | None, packed: bool | None) -> bytes | None:
-        try:
-            return zlib.decompress(stream) if packed else stream and stream.rpartition(b"endstream")[0]
-        except zlib.error:
-            return None
-
-    @F.arrow_udf("binary")
-    def inflate_batch(streams: pa.Array, flags: pa.Array) -> pa.Array:
-        return pa.array(map(inflate, streams.to_pylist(), flags.to_pylist()), pa.binary())
-
-    return inflate_batch(data, is_packed)
-
-
 def _shown_text(string: Column) -> Column:
     def unescaped(piece: Column) -> Column:
         rest = F.substr(piece, F.lit(2))
@@ -140,7 +51,7 @@ def _shown_text(string: Column) -> Column:
     inner = string.substr(F.lit(2), F.length(string) - 2)
     pieces = F.regexp_extract_all(inner, F.lit(r"(?s)\\(?:[0-7]{1,3}|\r\n|.)|[^\\]++"), 0)
     # An odd last digit counts as if a zero followed.
-    digits = F.regexp_extract(F.concat(F.regexp_replace(inner, r"\s", ""), F.lit("0")), r"\A(?:..)*+", 0)
+    digits = F.regexp_extract(F.concat(F.regexp_replace(inner, r"[\s\x00]", ""), F.lit("0")), r"\A(?:..)*+", 0)
     literal = F.array_join(F.transform(pieces, unescaped), "")
-    codes = F.when(string.startswith("<"), _latin1(F.unhex(digits))).otherwise(literal)
+    codes = F.when(string.startswith("<"), latin1(F.unhex(digits))).otherwise(literal)
     return F.translate(codes, "".join(_WIN_ANSI), "".join(_WIN_ANSI.values()))

@@ -466,6 +466,11 @@ def simple_pdf(drawings, packed):
         entries = b"/Filter /FlateDecode" if packed or drawing is None else b""
         objects.append(b"<< /Type /Page /Contents %d 0 R >>" % (len(objects) + 2))
         objects.append(b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(data), entries, data))
+    return pdf_of(objects)
+
+
+def pdf_of(objects):
+    """A PDF with these objects, numbered from 1. The first is its catalog."""
     content, index = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)
     for number, body in enumerate(objects, 1):
         index += b"%010d 00000 n \n" % len(content)
