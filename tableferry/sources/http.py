@@ -11,35 +11,45 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.execution import stage
-from tableferry.functions.json_text import read_json
 from tableferry.operators.chains import walk_chains
 from tableferry.sources.responses import HTTP_OK, REQUEST, SCOPE
 
-_ATTEMPT_SCHEMA = pa.schema(
-    {
-        "endpoint": pa.string(),
-        "scope_id": pa.string(),
-        "page_token": pa.string(),
-        "updated_since": pa.timestamp("us", "UTC"),
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "http_status": pa.int32(),
-        "body": pa.string(),
-        "next_token": pa.string(),
-    }
-)
-_RESPONSES_PER_BATCH = 100
-# How many pages of one scope are requested at once on the word of one page, whose total may be wrong.
+# How many requests a scope may make in vain, beyond one for each page that it has received.
+SPARE_REQUESTS = 30
+# The most pages of one scope in one wave.
 MAX_PLANNED_PAGES = 100_000
 
+ATTEMPT_FIELDS = {
+    "endpoint": pa.string(),
+    "scope_id": pa.string(),
+    "page_token": pa.string(),
+    "updated_since": pa.timestamp("us", "UTC"),
+    "fetched_at": pa.timestamp("us", "UTC"),
+    "http_status": pa.int32(),
+    "body": pa.string(),
+}
+_PROGRESS_FIELDS = {
+    "next_token": pa.string(),
+    "step": pa.int64(),
+    "last": pa.int64(),
+    "received": pa.int64(),
+    "requested": pa.int64(),
+    "is_break": pa.bool_(),
+    "advances": pa.bool_(),
+}
+_RESPONSES_PER_BATCH = 100
+_ASKED = (*SCOPE, "updated_since")
+
 
 class Request(NamedTuple):
     """What to ask for. The token is empty for a first page, and without `updated_since` everything is wanted."""
@@ -57,13 +67,38 @@ class Response(NamedTuple):
     body: str | None
 
 
+class Onward(NamedTuple):
+    """What a page says of those after it: the next token, how far tokens lie apart, and the last that it claims."""
+
+    next_token: str | None = None
+    step: int | None = None
+    last: int | None = None
+
+
 Transport = Callable[[Request], Response]
 NextToken = Callable[[dict[str, Any]], str | None]
+Paging = Callable[[Request, dict[str, Any]], Onward]
+
+
+def offset_paging(_: Request, body: dict[str, Any], max_rows: int = sys.maxsize) -> Onward:
+    """Pages of `data`, `offset` and `total`."""
+    return _counted(body.get("offset") or 0, len(body.get("data") or ()), min(body.get("total") or 0, max_rows) - 1)
+
+
+def endless_offset_paging(request: Request, body: dict[str, Any]) -> Onward:
+    """Pages of `data` that go on until one is empty, whatever total they claim."""
+    return _counted(int(request.page_token or 0), len(body.get("data") or ()), sys.maxsize)
+
+
+def numbered_paging(_: Request, body: dict[str, Any]) -> Onward:
+    """Pages of `data`, `page` from 1 and `total_pages`."""
+    page = body.get("page") or 0
+    return _counted(page, 1, body.get("total_pages") or 0) if body.get("data") and page > 0 else Onward()
 
 
 def fetch(requests: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
     """Make each distinct request once, in `concurrency` tasks (by default one per core)."""
-    return _as_log(_Client(transport, lambda _: None, concurrency).get(requests))
+    return _as_log(Client(transport, lambda *_: Onward(), concurrency).get(requests))
 
 
 def chain_scan(
@@ -73,60 +108,91 @@ def chain_scan(
 
     A chain can only be read page by page; different chains are read in parallel.
     """
-    return _as_log(_Client(transport, next_token, concurrency).get(starts, follow=True))
+    client = Client(transport, lambda _, body: Onward(next_token(body) or None), concurrency)
+    return _as_log(client.get(starts, follow=True))
 
 
 def offset_scan(
     starts: DataFrame, transport: Transport, max_rows: int | None = None, concurrency: int | None = None
 ) -> DataFrame:
-    """Read pages of `data`, `offset`, `limit` and `total`, asking for all of a scope's later offsets at once.
-
-    With `max_rows`, no page is requested that starts beyond that many records.
-    """
-    cap = sys.maxsize if max_rows is None else max_rows
-
-    def next_offset(body: dict[str, Any]) -> str | None:
-        offset = (body.get("offset") or 0) + len(body.get("data") or ())
-        return str(offset) if body.get("data") and offset < min(body.get("total") or 0, cap) else None
-
-    page = read_json(F.col("body"), "struct<limit: bigint, total: bigint>")
-    last = F.least(F.greatest(page["total"], F.lit(0)), F.lit(cap)) - 1
-    return _scan_counted(starts, _Client(transport, next_offset, concurrency), last, step=page["limit"])
+    """A `counted_scan` by offset. With `max_rows`, no page is requested that starts beyond that many records."""
+    paging = offset_paging if max_rows is None else partial(offset_paging, max_rows=max_rows)
+    return counted_scan(starts, transport, paging, concurrency)
 
 
 def page_scan(starts: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
-    """Read pages of `data`, `page` and `total_pages`, asking for all of a scope's later pages at once."""
+    """A `counted_scan` by page number."""
+    return counted_scan(starts, transport, numbered_paging, concurrency)
 
-    def next_page(body: dict[str, Any]) -> str | None:
-        page = body.get("page") or 0
-        return str(page + 1) if body.get("data") and 0 < page < (body.get("total_pages") or 0) else None
 
-    last = read_json(F.col("body"), "struct<total_pages: bigint>")["total_pages"]
-    return _scan_counted(starts, _Client(transport, next_page, concurrency), last, step=F.lit(1))
+def counted_scan(starts: DataFrame, transport: Transport, paging: Paging, concurrency: int | None = None) -> DataFrame:
+    """Read pages whose tokens count upwards, many of a scope at once, without trusting the total that they claim.
+
+    Pages are asked for in waves, each about as large as all before it. A wave is cut into runs, one to a task, and a
+    run ends at its first empty or failed page. A scope thus usually makes one request per task past its end, and never
+    more in vain than `SPARE_REQUESTS` plus the pages it received. After a short page, the next wave starts where that
+    run ended. A listing that turns back is read on page by page, and may then be asked for a page a second time.
+    """
+    client = Client(transport, paging, concurrency)
+    fetched = wave = opening = client.get(starts)
+    is_open, has_turned_back = F.col("advances"), False
+    while True:
+        progress = _progress(wave)
+        advancing, going_on = progress.agg(F.count_if(is_open), F.count("next_token")).first()
+        has_turned_back |= going_on > advancing
+        if not advancing:
+            break
+        wave = client.get_runs(_next_wave(progress.where(is_open), client.tasks(starts)))
+        fetched = fetched.unionByName(wave)
+    if has_turned_back:
+        visits = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(opening.select(*_ASKED), list(SCOPE))
+        strays = visits.join(fetched.select(*REQUEST), list(REQUEST), "left_anti")
+        fetched = fetched.unionByName(client.get(strays, follow=True))
+    return _as_log(fetched)
 
 
 @dataclass(frozen=True)
-class _Client:
+class Client:
+    """Makes requests on the executors, in at most `concurrency` tasks, and stores what comes back."""
+
     transport: Transport
-    next_token: NextToken
-    concurrency: int | None
+    paging: Paging
+    concurrency: int | None = None
+
+    def tasks(self, requests: DataFrame) -> int:
+        """How many tasks share the requests."""
+        return self.concurrency or requests.sparkSession.sparkContext.defaultParallelism
 
     def get(self, requests: DataFrame, follow: bool = False) -> DataFrame:
-        """Make the requests, and with `follow` those that they lead to."""
+        """Make each distinct request, and with `follow` those that it leads to."""
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            starts = (Request(**row) for batch in batches for row in batch.to_pylist())
-            attempts = (one for start in starts for one in islice(self._chain(start), None if follow else 1))
-            while rows := list(islice(attempts, _RESPONSES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(rows, _ATTEMPT_SCHEMA)
+        def attempts(row: dict[str, Any]) -> Iterator[dict[str, Any]]:
+            opening = {"received": 1, "requested": 0, "is_break": True}
+            return (attempt | opening for attempt in islice(self.chain(Request(**row)), None if follow else 1))
 
-        tasks = self.concurrency or requests.sparkSession.sparkContext.defaultParallelism
         if "updated_since" not in requests.columns:
             requests = requests.withColumn("updated_since", F.lit(None).cast("timestamp"))
-        spread = requests.select(*Request._fields).repartition(tasks, *REQUEST).distinct()
-        return stage(spread.mapInArrow(run, from_arrow_schema(_ATTEMPT_SCHEMA)))
-
-    def _chain(self, request: Request) -> Iterator[dict[str, Any]]:
+        spread = requests.select(*Request._fields).repartition(self.tasks(requests), *REQUEST)
+        return _store(spread.distinct(), attempts)
+
+    def get_runs(self, runs: DataFrame) -> DataFrame:
+        """Read the runs of a wave. The last page of one `is_break`, unless it leads to the first of the next."""
+
+        def attempts(run: dict[str, Any]) -> Iterator[dict[str, Any]]:
+            for count, attempt in enumerate(self.chain(Request(*map(run.get, Request._fields))), 1):
+                is_last = count == run["pages"] or not attempt["advances"]
+                connects = attempt["advances"] and attempt["next_token"] == run["until"]
+                tally = {"received": run["received"] + count, "requested": run["requested"]}
+                yield attempt | tally | {"is_break": is_last and not connects}
+                if is_last:
+                    return
+
+        tasks = self.tasks(runs)
+        task = (F.pmod(F.xxhash64(*SCOPE), F.lit(tasks)) + F.col("run_no")) % tasks
+        return _store(runs.repartitionById(tasks, task.cast("int")), attempts)
+
+    def chain(self, request: Request) -> Iterator[dict[str, Any]]:
+        """Make a request and those that it leads to, one by one and each only when its result is asked for."""
         seen = {None}
         while request.page_token not in seen:
             seen.add(request.page_token)
@@ -134,43 +200,75 @@ class _Client:
                 response = self.transport(request)
             except OSError as error:
                 response = Response(None, str(error))
-            token = self._successor(response)
-            yield {**request._asdict(), "fetched_at": datetime.now(UTC), **response._asdict(), "next_token": token}
-            request = request._replace(page_token=token)
+            onward = self._onward(request, response)
+            answer = {"fetched_at": datetime.now(UTC), **response._asdict(), **onward._asdict()}
+            yield request._asdict() | answer | {"advances": _advances(request.page_token, onward.next_token)}
+            request = request._replace(page_token=onward.next_token)
 
-    def _successor(self, response: Response) -> str | None:
-        """The next token, unless the request failed or its body is not what a page looks like."""
+    def _onward(self, request: Request, response: Response) -> Onward:
+        """Nothing follows a request that failed, or whose body is not what a page looks like."""
         try:
             body = json.loads(response.body) if response.http_status == HTTP_OK else None
-            return (self.next_token(body) or None) if isinstance(body, dict) else None
+            return self.paging(request, body) if isinstance(body, dict) else Onward()
         except (TypeError, ValueError):
-            return None
+            return Onward()
 
 
-def _scan_counted(starts: DataFrame, client: _Client, last: Column, step: Column) -> DataFrame:
-    """Fetch first pages, and then in parallel every token from their successor to `last`.
+def _counted(token: int, step: int, last: int) -> Onward:
+    last = int(min(last, sys.maxsize))
+    return Onward(str(token + step), step, last) if step and -sys.maxsize <= token + step <= last else Onward()
 
-    Pages are planned in waves of `MAX_PLANNED_PAGES`, the last page of one wave vouching for the next. Where a source
-    departs from the plan, say with a short page, the rest of its chain is read page by page.
-    """
-    fetched = vouching = opening = client.get(starts)
-    asked = (*SCOPE, "updated_since")
-    horizon = F.try_add("first", F.try_multiply("step", F.lit(MAX_PLANNED_PAGES - 1)))
-    while True:
-        plans = vouching.select(*asked, F.col("next_token").try_cast("bigint"), last, step)
-        plans = plans.toDF(*asked, "first", "last", "step").where("step > 0 AND first <= last")
-        tokens = plans.withColumn("token", F.explode(F.sequence("first", F.least("last", horizon), "step")))
-        wave = client.get(tokens.withColumn("page_token", F.col("token").cast("string")))
-        fetched = fetched.unionByName(wave)
-        unfinished = plans.where(horizon < F.col("last")).select(*SCOPE, horizon.cast("string").alias("page_token"))
-        if unfinished.isEmpty():
-            break
-        advances = F.col("next_token").try_cast("bigint") > F.col("page_token").try_cast("bigint")
-        vouching = stage(wave.join(unfinished, list(REQUEST), "semi").where(advances))
-    visits = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(opening.select(*asked), list(SCOPE))
-    strays = visits.join(fetched.select(*REQUEST), list(REQUEST), "left_anti")
-    return _as_log(fetched.unionByName(client.get(strays, follow=True)))
+
+def _advances(token: str, next_token: str | None) -> bool:
+    try:
+        return int(next_token) > int(token or -1)
+    except (TypeError, ValueError):
+        return False
+
+
+def _store(rows: DataFrame, attempts: Callable[[dict[str, Any]], Iterable[dict[str, Any]]]) -> DataFrame:
+    schema = pa.schema(ATTEMPT_FIELDS | _PROGRESS_FIELDS)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (attempt for batch in batches for row in batch.to_pylist() for attempt in attempts(row))
+        while results := list(islice(made, _RESPONSES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(results, schema)
+
+    return stage(rows.mapInArrow(run, from_arrow_schema(schema)))
+
+
+def _progress(wave: DataFrame) -> DataFrame:
+    """Where each scope stands: at its first break, up to which the runs of the wave connect."""
+    place = F.struct("received", "next_token", "advances", "last")
+    totals = wave.groupBy(*_ASKED).agg(
+        F.min(F.when(F.col("is_break"), place)).alias("place"),
+        F.max("step").alias("step"),
+        (F.max("requested") + F.count("*")).alias("requested"),
+    )
+    return totals.select(*_ASKED, "place.*", "step", "requested")
+
+
+def _next_wave(progress: DataFrame, tasks: int) -> DataFrame:
+    """Cut each scope's next pages into runs. All but the first start at a guess, and have only what it can spare."""
+    first, step, received, run_no = F.col("next_token").cast("bigint"), *map(F.col, ("step", "received", "run_no"))
+    claimed = F.call_function("div", F.col("last") - first, step)
+    size = F.least(claimed, received + SPARE_REQUESTS - 1, F.lit(MAX_PLANNED_PAGES - 1)) + 1
+    length, spare = F.ceil(size / tasks), SPARE_REQUESTS + received - (F.col("requested") - received)
+    guesses = F.floor(F.greatest(F.least(size - 1, spare), F.lit(0)) / length)
+    planned = progress.withColumns({"size": size, "length": length, "guesses": guesses})
+    runs = planned.withColumn("run_no", F.explode(F.sequence(F.lit(0), "guesses")))
+    end = F.col("size") - (F.col("guesses") - run_no) * F.col("length")
+    start = F.when(run_no == 0, 0).otherwise(end - F.col("length"))
+    return runs.select(
+        *_ASKED,
+        "run_no",
+        "requested",
+        (first + start * step).cast("string").alias("page_token"),
+        F.when(run_no < F.col("guesses"), first + end * step).cast("string").alias("until"),
+        (end - start).alias("pages"),
+        (received + start).alias("received"),
+    )
 
 
 def _as_log(fetched: DataFrame) -> DataFrame:
-    return fetched.select(F.monotonically_increasing_id().alias("response_id"), "*").drop("next_token")
+    return fetched.select(F.monotonically_increasing_id().alias("response_id"), *ATTEMPT_FIELDS)

@@ -58,6 +58,8 @@ def _next_page_number(body: Column, _: Column) -> Column:
 
 UNPAGED = Pagination((), lambda *_: F.lit(None))
 BY_OFFSET = Pagination(("offset: bigint", "total: bigint"), _next_offset)
+# Offsets that count the records received, from the one that was asked for, until a page is empty.
+BY_RECEIVED_ROWS = Pagination((), lambda _, count: F.try_add(F.col("page_token").try_cast("bigint"), count))
 BY_PAGE_NUMBER = Pagination(("page: bigint", "total_pages: bigint"), _next_page_number)
 
 
