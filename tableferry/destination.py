@@ -88,7 +88,7 @@ class Destination:
         if is_part and name not in self.table_names:
             folder = F.concat(F.lit("/_route="), folder_name(F.lit(value)), F.lit("/"))
             return self.table(whole).where(F.col("_metadata.file_path").contains(folder))
-        self._settle(name)
+        self.settle(name)
         return self._read(self._tables[name])
 
     def part_names(self, name: str) -> list[str]:
@@ -106,13 +106,13 @@ class Destination:
 
     def common_columns(self, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Read columns that one or more tables all have, with equal types, in a single scan."""
-        self._settle(*names)
+        self.settle(*names)
         folders = [folder for name in names for folder in self._tables[name].folders]
         return self._read(self._tables[names[0]]._replace(folders=folders)).select(*map(quoted, columns))
 
     def last_written(self, name: str) -> DataFrame:
         """Read only the newest folder of a table, which has the rows that were last upserted or appended."""
-        self._settle(name)
+        self.settle(name)
         table = self._tables[name]
         return self._read(table._replace(folders=table.folders[-1:]))
 
@@ -148,7 +148,7 @@ class Destination:
             rows: The typed rows.
             by: The text column that routes a row.
         """
-        self._settle(*tables.values())
+        self.settle(*tables.values())
         by_stored_schema = defaultdict(dict)
         for value, name in tables.items():
             by_stored_schema[json.dumps(self._tables[name].schema) if name in self._tables else None][value] = name
@@ -166,13 +166,13 @@ class Destination:
 
     def append(self, name: str, rows: DataFrame, routed_by: str | None = None) -> None:
         """Add rows to a table, in one folder per value of the column `routed_by` if given."""
-        self._settle(name)
+        self.settle(name)
         earlier = self._tables.get(name)
         self._queue(name, lambda: self._write(name, rows, routed_by).after(earlier))
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Add rejects to a table, except those it already has, which are told by a digest and not read again."""
-        self._settle(name)
+        self.settle(name)
         earlier = self._tables.get(name)
         fresh = rejected.distinct().withColumn(_REJECT_ID, F.unhex(F.md5(to_exact_json(F.struct("*")))))
         if earlier:
@@ -195,6 +195,11 @@ class Destination:
         if failures:
             raise TableWriteError(failures) from next(iter(failures.values()))
 
+    def settle(self, *names: str) -> None:
+        """Flush if a write to one of these tables is queued. Writes to them may then be queued from many threads."""
+        if any(name in self._queued for name in names):
+            self.flush()
+
     def commit(self, *summaries: DataFrame, **state: Any) -> None:
         """Finish all writes, then save the state and publish the tables in one step.
 
@@ -221,10 +226,6 @@ class Destination:
     def _queue(self, name: str, write: Callable[[], _Table]) -> None:
         self._queued[name] = lambda: {name: write()}
 
-    def _settle(self, *names: str) -> None:
-        if not self._queued.keys().isdisjoint(names):
-            self.flush()
-
     def _new_version(self) -> str:
         return f"{self._last_commit + 1:06d}-{uuid.uuid4().hex[:12]}"
 

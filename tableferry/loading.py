@@ -4,13 +4,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import SplitRows, local_rows
+from tableferry.execution import SplitRows, local_rows, run_together
 from tableferry.operators.cursors import CURSOR_SCHEMA
 from tableferry.operators.incremental import TimeCursor
 from tableferry.operators.inference import Layout, infer_columns, member_kinds
@@ -134,7 +135,8 @@ def route_tables(
         layout = _grow_layout(target, spec, [*spec.key, *carried], seen.get(name, {}))
         # A table without a key is merged by its values, and so by itself.
         alike[spec.key or name, tuple(spec.columns.items()), layout.signature].append(name)
-    for names in alike.values():
+
+    def queue(names: list[str]) -> None:
         spec = replace(specs[names[0]], keeps_undeclared=True)
         layout = saved_layout(target, spec.name)
         by = unused_name([*spec.key, *spec.columns, *carried, *layout.names.values()], "table_name")
@@ -145,6 +147,11 @@ def route_tables(
             rows = conform(_as_columns(routed, spec, layout), spec)
             target.upsert_alike({name: specs[name].name for name in names}, spec.key, rows, by)
 
+    target.settle(*(spec.name for spec in specs.values()))
+    # Analysing a wide table's plan takes about as long as writing a small one.
+    for planned in run_together(target.spark, [partial(queue, names) for names in alike.values()]):
+        planned.result()
+
 
 def _grow_layout(target: Destination, spec: TableSpec, others: Sequence[str], seen: Mapping[str, int]) -> Layout:
     """Widen a table's layout in the state, keeping clear of the names of its declared and `others` columns."""

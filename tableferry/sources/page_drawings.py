@@ -25,7 +25,9 @@ def drawn_items(pages: DataFrame, page: list[str]) -> DataFrame:
     numbers = F.when(step.endswith("Td") | step.endswith("re"), F.split(step, r"[\s\x00]+"))
     sizes = ("x", "y", "width", "height")
     steps = F.regexp_extract_all(simplified(F.col("drawing")), F.lit(_STEP), 0)
-    rows = pages.select(*page, F.posexplode(steps).alias("turn", "step"))
+    # Dealing out whole pages is cheaper than shuffling their steps for the windows, and spreads a long document.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = pages.repartition(tasks, *page).select(*page, F.posexplode(steps).alias("turn", "step"))
     rows = with_computed(rows.where(step.rlike(r"\A(?:[(<B]|[^/a-zA-Z]++[Tr])")), "numbers", numbers).withColumns(
         {name: F.get("numbers", place).try_cast(_COORDINATE) for place, name in enumerate(sizes)}
     )
