@@ -18,8 +18,9 @@ from tableferry.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges, ru
 from tableferry.llm.hyperminhash import scramble
 from tableferry.llm.radix import DIGIT_BYTES, Digits, shared_prefixes
 
-# Where a stretch lies in its document, and where its anchor lies in the stretch.
-PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<i4")])
+# Where a stretch lies in its document, and where its anchor lies in the stretch. A window may also stand for copies of
+# itself that follow without a gap, and `echo` is how many more bytes those cover.
+PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<i4"), ("echo", "<i4")])
 
 _WINDOWS_PER_STEP = 1 << 15
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
@@ -106,6 +107,18 @@ class Windows:
         starts = np.repeat(stretches.offsets[:-1], counts) + shifts
         return Stretches(places, _gather(stretches.data, starts, places["length"]))
 
+    def collapsed(self, singles: Stretches) -> Stretches:
+        """Of equal windows that overlap or touch, as in a run of one byte, keep the first. Singles must be in order."""
+        order = np.argsort(self.window_keys(singles), kind="stable")
+        places, texts = singles.places.take(order), singles.data.reshape(-1, self.length)[order]
+        is_near = (np.diff(places["doc_id"]) == 0) & (np.diff(places["start"]) <= self.length)
+        heads = np.flatnonzero(np.append(True, ~is_near | (texts[1:] != texts[:-1]).any(axis=1)))
+        echoes = np.maximum.reduceat(places["start"], heads) - places["start"][heads]
+        in_order = np.argsort(order[heads])
+        kept = singles.take(order[heads][in_order])
+        kept.places["echo"] = echoes[in_order]
+        return kept
+
     def repeats(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
         """The places of the runs of windows that a smaller document has too, and the stretch that each lies in.
 
@@ -132,7 +145,8 @@ class Windows:
 
         rows, edges = np.nonzero(is_repeat[:, 1:] != is_repeat[:, :-1])
         of, firsts, counts = stretches.places.take(rows[::2]), edges[::2], edges[1::2] - edges[::2]
-        return _places(of["doc_id"], of["start"] + firsts, counts + self.length - 1, of["anchor"] - firsts), rows[::2]
+        lengths = counts + self.length - 1 + of["echo"]
+        return _places(of["doc_id"], of["start"] + firsts, lengths, of["anchor"] - firsts), rows[::2]
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """Where the anchor of each window starts; of equal hashes, the leftmost. Each step doubles the reach."""
@@ -148,13 +162,13 @@ def merge_neighbours(windows: np.ndarray) -> np.ndarray:
     """Make one place of each run of windows that start one byte after another."""
     heads = run_starts(windows["doc_id"], windows["start"] - np.arange(len(windows)))
     merged = windows.take(heads)
-    merged["length"] += np.diff(heads, append=len(windows)) - 1
+    merged["length"] = np.maximum.reduceat(windows["start"] + windows["length"], heads) - merged["start"]
     return merged
 
 
 def _places(*fields: np.ndarray | int) -> np.ndarray:
     places = np.empty(len(fields[0]), PLACE)
-    for name, values in zip(PLACE.names, fields, strict=True):
+    for name, values in zip(PLACE.names, (*fields, 0), strict=True):
         places[name] = values
     return places
 

@@ -4,11 +4,13 @@ The leading digits of the sort are shuffles: they deal windows into buckets by t
 `FAN_OUT` ways at a time, so that a task's parcels stay large enough to compress. One task then sorts a bucket on the
 bytes themselves (see `radix`). Hashes only ever choose the bucket, so the result is exact.
 
-An anchor that would fill a bucket alone is crowded. Its windows are sorted within each task first, which leaves one
-of each kind, and are then dealt by all their bytes.
+An anchor that would fill a bucket alone, by a count over all the text, is crowded. Of its windows, a periodic run
+collapses into one period. The rest are sorted within each task, which leaves those of the first document that has
+each, and are then dealt by all their bytes.
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import stage
 from tableferry.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes, offsets_of, run_starts, slices
+from tableferry.llm.hyperminhash import scramble
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 from tableferry.llm.stretches import Stretches, Windows, merge_neighbours
 
@@ -33,7 +36,7 @@ _PARCELS = "bucket int, sender int, parcel binary"
 _WINDOWS_PER_STRETCH = 20
 _BUCKETS_PER_RELAY = 16
 _BYTES_PER_DEAL = 16 << 20
-_SIGHTINGS_WHEN_CROWDED = 20
+_UNITS_WHEN_CROWDED = 20
 _MAX_CROWDED_ANCHORS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -49,12 +52,15 @@ def repeated_byte_spans(
     spark, windows = docs.sparkSession, Windows(window_bytes)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
     total_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(math.ceil(total_bytes / bucket_windows), min(spark.sparkContext.defaultParallelism, fan_out))
+    crowded, crowded_windows = _crowded_anchors(texts, windows, bucket_windows)
+    # A window that travels alone weighs as much as a whole stretch.
+    load = total_bytes + crowded_windows * _WINDOWS_PER_STRETCH
+    buckets = max(math.ceil(load / bucket_windows), min(spark.sparkContext.defaultParallelism, fan_out))
     width = 1
     while width * fan_out < buckets:
         width *= fan_out
 
-    dealer = Dealer(windows, _crowded_anchors(texts, windows, bucket_windows), buckets, width)
+    dealer = Dealer(windows, crowded, buckets, width)
     # Which copy of a crowded window travels depends on the order of the rows, so a retried task must see the same.
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(dealer.deal_texts, _PARCELS)
     while dealer.width > 1:
@@ -123,7 +129,7 @@ class Dealer:
         is_crowded = self._is_crowded(stretches)
         if not is_crowded.any():
             return stretches
-        singles = self.windows.singles(stretches.take(np.flatnonzero(is_crowded)))
+        singles = self.windows.collapsed(self.windows.singles(stretches.take(np.flatnonzero(is_crowded))))
         return Stretches.join([stretches.take(np.flatnonzero(~is_crowded)), singles])
 
     def _deal(self, stretches: Stretches) -> pa.RecordBatch:
@@ -136,19 +142,28 @@ class Dealer:
         return _parcels({int(targets[a]): Stretches(places[a:b], data[offsets[a] : offsets[b]]) for a, b in runs})
 
 
-def _crowded_anchors(texts: DataFrame, windows: Windows, bucket_windows: int) -> np.ndarray:
-    """The sorted keys of the anchors that a sample shows to be crowded. They steer the work, not the result."""
+def _crowded_anchors(texts: DataFrame, windows: Windows, bucket_windows: int) -> tuple[np.ndarray, int]:
+    """The sorted keys of the crowded anchors, and about how many windows they have. They steer work, not results.
+
+    Tasks count every anchor, and report in whole units, rounding up or down at random so that no small count is lost
+    on average. Nearly all counts come to nothing, and are never shuffled.
+    """
+    unit = max(bucket_windows // (_WINDOWS_PER_STRETCH * _UNITS_WHEN_CROWDED), 1)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in _gathered(part for batch in batches for part in windows.cut(*batch.columns)):
-            keys, counts = np.unique(windows.anchor_keys(stretches), return_counts=True)
-            yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
-
-    one_in = max(bucket_windows // (_WINDOWS_PER_STRETCH * _SIGHTINGS_WHEN_CROWDED), 1)
-    sightings = texts.where(F.xxhash64("doc_id") % one_in == 0).mapInArrow(count, "key bigint, n bigint")
-    frequent = sightings.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= _SIGHTINGS_WHEN_CROWDED)
-    keys = frequent.orderBy(F.desc("n")).limit(_MAX_CROWDED_ANCHORS).toArrow()["key"]
-    return np.sort(keys.to_numpy().view(np.uint64))
+            keys, which, counts = np.unique(windows.anchor_keys(stretches), return_inverse=True, return_counts=True)
+            held = np.bincount(which, stretches.places["length"] - windows.length + 1)
+            dice = scramble(keys + zlib.crc32(stretches.places[:1].tobytes())) % unit
+            units = (counts + dice.astype(np.int64)) // unit
+            report = {"key": keys.view(np.int64), "units": units, "windows": held / counts * units * unit}
+            yield pa.record_batch(report).filter(units > 0)
+
+    reports = texts.mapInArrow(count, "key bigint, units bigint, windows double")
+    totals = reports.groupBy("key").agg(F.sum("units").alias("units"), F.sum("windows").alias("windows"))
+    heaviest = totals.where(F.col("units") >= _UNITS_WHEN_CROWDED).orderBy(F.desc("units"))
+    found = heaviest.limit(_MAX_CROWDED_ANCHORS).toArrow()
+    return np.sort(found["key"].to_numpy().view(np.uint64)), int(found["windows"].to_numpy().sum())
 
 
 def _gathered(parts: Iterable[Stretches]) -> Iterator[Stretches]:

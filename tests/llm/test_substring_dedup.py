@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 from tableferry.llm import queries
 from tableferry.llm.radix import Digits, shared_prefixes
 from tableferry.llm.stretches import Stretches, Windows
-from tableferry.llm.substring_dedup import dedup_substrings
+from tableferry.llm.substring_dedup import Dealer, dedup_substrings
 from tests.llm import models
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 PIECES = ["a", "b", "\0", "é", "abababab", "a longer piece of text "]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
@@ -44,7 +44,7 @@ def test_stretches_give_exactly_the_repeated_windows(texts, length):
     }
     parts = [Stretches.unpack(part.pack()) for part in windows.cut(pa.array(range(len(texts))), pa.array(texts))]
     runs = windows.repeats(Stretches.join(parts))[0].tolist() if parts else []
-    found = [(doc_id, start + shift) for doc_id, start, size, _ in runs for shift in range(size - length + 1)]
+    found = [(doc_id, start + shift) for doc_id, start, size, *_ in runs for shift in range(size - length + 1)]
     assert found == sorted(expected)
 
 
@@ -53,10 +53,27 @@ def test_hot_passages_odd_rows_and_long_texts(spark, sizes):
     rng, passage, long = random.Random(0), f"{prose(1, 30)} Zoë 漢字 {prose(2, 10)}", prose(3, 15_000)
     texts = [f"{prose(seed, rng.randrange(9))}{passage[rng.randrange(60) :]}{prose(-seed, 3)}" for seed in range(9, 99)]
     texts += [long, long[20_000:60_000], long[100:149], long[200:250], "z" * 300, "z" * 70, prose(4, 20) * 2]
+    # Periodic runs, of which earlier documents have one phase, all phases, or less than a window.
+    for unit in ("=", "-+", "é漢", "~" * 30 + " ", prose(5, 10)[:49], prose(6, 20)[:50], prose(7, 20)[:51]):
+        texts += [(unit * 50)[:20], (unit * 50)[1:51], f"{unit * 90}#{unit * 60}", f"x{unit * 120}y"]
     rows = with_odd_rows(texts)
     assert_same_rows(dedup_substrings(documents(spark, rows), **sizes), models.substring_dedup(rows, 50))
 
 
+def test_a_long_run_of_one_byte_travels_as_a_few_windows(spark, monkeypatch, tmp_path):
+    deal = Dealer._deal
+
+    def noting(dealer, stretches):
+        with open(tmp_path / "dealt", "a") as notes:
+            notes.write(f"{len(stretches.places)}\n")
+        return deal(dealer, stretches)
+
+    monkeypatch.setattr(Dealer, "_deal", noting)
+    found = dedup_substrings(documents(spark, [(1, "=" * 1_000_000), (2, f"a{'=' * 400_000}b"), (3, "=" * 49)]))
+    assert tuples(found.select("doc_id", "n_removed")) == [(1, 0), (2, 400_000), (3, 0)]
+    assert sum(map(int, (tmp_path / "dealt").read_text().split())) < 100
+
+
 def test_an_empty_table(spark):
     assert dedup_substrings(documents(spark, [])).isEmpty()
 
