@@ -7,11 +7,13 @@
    links that join two components, never all pairs.
 4. A group too large for one tile is first compared within random blocks, which is enough to join a crowd of near
    copies. Whoever is then outside the group's main component, and might still link, is compared with all of it.
+5. Where both a component and the rest of its group are large, only those meet whom a bound allows (see `crowds`).
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
-from tableferry.llm import hyperminhash
+from tableferry.llm import crowds, hyperminhash
 from tableferry.llm.batches import SLICE_BYTES, flat_bytes, map_texts, slices
 from tableferry.llm.components import connected_components, to_component
 from tableferry.llm.joins import each_block, join_skewed, one_block, with_group_minimum
@@ -81,7 +83,7 @@ class Similarity:
         """The size, a 128-bit fingerprint and the sketch of each text's set."""
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            sets = self._sets(texts)
+            sets = self.sets(texts)
             fingerprints = [xxhash.xxh3_128_digest(one) for one in sets]
             registers = [hyperminhash.sketch(one).tobytes() for one in sets]
             return [pa.array(map(len, sets), pa.int64()), pa.array(fingerprints), pa.array(registers)]
@@ -99,7 +101,7 @@ class Similarity:
     def shingle_owners(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per slice of documents, each shingle with the number of documents that have it, and one of them."""
         for rows in slices(batches, "text", SLICE_BYTES):
-            sets = self._sets(rows["text"])
+            sets = self.sets(rows["text"])
             shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
             owners = np.repeat(rows["doc_id"].to_numpy(), list(map(len, sets)))[places]
             yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": owners, "n": counts})
@@ -113,7 +115,7 @@ class Similarity:
         is_involved[: len(plausible)] |= plausible.any(axis=1)
         links = {"a": [], "b": []}
         if is_involved.any():
-            bits, bit_rows = _shared_bits(self._sets(tile["text"].filter(is_involved))), np.cumsum(is_involved) - 1
+            bits, bit_rows = _shared_bits(self.sets(tile["text"].filter(is_involved))), np.cumsum(is_involved) - 1
         for row in np.flatnonzero(plausible.any(axis=1)):
             others = np.flatnonzero(plausible[row] & (labels != labels[row]))
             shared = np.bitwise_count(bits[bit_rows[others]] & bits[bit_rows[row]]).sum(axis=1, dtype=np.int64)
@@ -128,6 +130,10 @@ class Similarity:
         """Whether `part / whole` is the threshold or more, in whole numbers."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
+    def sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        """Each text's distinct shingle hashes, sorted."""
+        return [hyperminhash.shingle_set(text, self.shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
+
     def _plausible_pairs(self, tile: pa.Table, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         sketches, threshold = _register_matrix(tile["registers"].combine_chunks()), float(self.threshold)
         plausible = np.zeros((tile["asks"].to_numpy().sum(), len(tile)), bool)
@@ -139,9 +145,6 @@ class Similarity:
             plausible[row, others] = estimates >= threshold - _ESTIMATE_MARGIN * deviations
         return plausible
 
-    def _sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-        return [hyperminhash.shingle_set(text, self.shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
-
 
 def _link_groups(docs: DataFrame, members: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """The components that all links within the groups `(leader, doc_id)` make."""
@@ -165,21 +168,27 @@ def _link_groups(docs: DataFrame, members: DataFrame, similarity: Similarity, bl
     split = stage(to_component(sized.where(F.col("blocks") > 1).drop("blocks"), "component", components))
     if split.isEmpty():
         return components
-    seats = _seats_for_strays(stage(_sharing_enough(split, candidates, similarity)), block_weight)
-    further = stage(links_in(seats, "leader", "stray_block", "block"))
+    loose, links = stage(_sharing_enough(split, candidates, similarity)), []
+    crowded = stage(crowds.find_crowds(loose, block_weight))
+    if not crowded.isEmpty():
+        texts = candidates.select("doc_id", "text", "n_shingles")
+        seats = crowds.seats_around_crowds(loose, crowded, texts, similarity.sets, similarity.threshold, block_weight)
+        loose, links = join_skewed(loose, crowded, crowded.columns, "anti"), [links_in(seats, *crowds.TILE)]
+    links.append(links_in(_seats_for_strays(loose, block_weight), "leader", "stray_block", "block"))
+    further = stage(reduce(DataFrame.union, links))
     return components if further.isEmpty() else connected_components(further.union(components))
 
 
 def _sharing_enough(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members with too many shingles that no other has, such as texts that only share some boilerplate."""
+    """Count the `private` shingles that no other member has, and drop the members that have too many to link."""
     involved = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     owners = involved.select("doc_id", "text").mapInArrow(
         similarity.shingle_owners, "shingle bigint, doc_id bigint, n bigint"
     )
     totals = owners.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("n").alias("n"))
-    private = totals.where(F.col("n") == 1).groupBy("doc_id").count().join(candidates, "doc_id")
-    apart = private.where(~similarity.reaches(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
-    return members.join(apart.select("doc_id"), "doc_id", "left_anti")
+    private = totals.where(F.col("n") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
+    counted, size = members.join(private, "doc_id", "left").fillna({"private": 0}), F.col("weight") - _DOCUMENT_WEIGHT
+    return counted.where(similarity.reaches(size - F.col("private"), size))
 
 
 def _seats_for_strays(members: DataFrame, block_weight: int) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tableferry.execution import local_rows
-from tableferry.llm import hyperminhash, queries
+from tableferry.llm import crowds, hyperminhash, queries
 from tableferry.llm.components import connected_components
 from tableferry.llm.near_dedup import near_duplicates
 from tests.llm import models
@@ -71,6 +71,21 @@ def test_groups_larger_than_a_tile_lose_no_link(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), block_weight=9000), models.near_dedup(rows, 5, 0.8))
 
 
+def test_two_crowds_meet_only_where_a_bound_allows_and_lose_no_link(spark, monkeypatch):
+    shared, bridge, seats = prose(5, 170, 10**6), prose(6, 12, 10**6), []
+    templates = [f"{shared} {prose(seed, 22, 10**6)}" for seed in (7, 8, 9)]
+    pages = [edited(template, f"{template}{seed}", 1) for template in templates for seed in range(100)]
+    # The only link between the first two crowds, by a passage that lies in neither core.
+    rows = list(enumerate([*pages, *(f"{bridge} {template}" for template in templates[:2]), *templates]))
+    expected = list(models.near_dedup(rows, 5, 0.8))
+    assert {row["component_id"] for row in expected} == {0, 200}
+
+    seat = crowds.seats_around_crowds
+    monkeypatch.setattr(crowds, "seats_around_crowds", lambda *given: seats.append(seat(*given)) or seats[0])
+    assert_same_rows(near_duplicates(documents(spark, rows), block_weight=60_000), expected)
+    assert seats[0].count() < len(rows) and seats[0].where("NOT asks").count() <= 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
