@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.llm.joins import unused_name
 from tableferry.specs import quoted
 
 SLICE_BYTES = 2 << 20
@@ -47,7 +46,7 @@ def map_texts(
     computed = StructType.fromDDL(schema)
     kept = docs.select(
         *(quoted(name) for name in keep if name.lower() not in computed.names),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias(unused_name(docs, "input")),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))),
     )
     result = StructType([*kept.schema.fields[:-1], *computed.fields])
 
@@ -56,7 +55,8 @@ def map_texts(
             *passed, texts = rows.columns
             yield pa.record_batch([*passed, *compute(texts)], names=result.names)
 
-    return kept.mapInArrow(run, result)
+    # PySpark looks the columns up by their bare names, which fails for a name with a dot in it.
+    return kept.toDF(*(f"column_{place}" for place in range(len(kept.columns)))).mapInArrow(run, result)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tableferry.execution import stage
 from tableferry.llm.batches import PerWorker, flat_bytes, map_texts, offsets_of, run_starts, slices
 from tableferry.llm.joins import join_skewed, unused_name
+from tableferry.specs import quoted
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2000
@@ -74,13 +75,21 @@ def identify_languages(
 
 
 def keep_languages(
-    docs: DataFrame, profiles: Profiles, wanted: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    profiles: Profiles,
+    wanted: Sequence[str] | None = None,
+    min_score: float = MIN_SCORE,
+    fill: str | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, that score `min_score` in a wanted language, by default in any known one."""
+    """The rows, with all their columns, that score `min_score` in a wanted language, by default in any known one.
+
+    If `fill` names a column, its nulls are replaced by the language that was found.
+    """
     language, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
     judged = identify_languages(docs, profiles, keep=docs.columns, names=(language, score))
     is_wanted = F.col(language) != UNDETERMINED if wanted is None else F.col(language).isin(list(wanted))
-    return judged.where(is_wanted & (F.col(score) >= min_score)).drop(language, score)
+    filled = judged.withColumn(fill, F.coalesce(quoted(fill), language)) if fill else judged
+    return filled.where(is_wanted & (F.col(score) >= min_score)).drop(language, score)
 
 
 class RankClassifier:

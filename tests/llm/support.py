@@ -21,10 +21,11 @@ ODD_TEXTS = [
     "<|endoftext|> and <s> in \u2581a \u2581 text",
 ]
 
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and some that need quoting.
 CLASHING_NAMES = (
     "spans start end lines words place shingle first component component_id kept score lang_pred n_tokens token_ids "
-    "input registers rank cell address rule count whitened size origin row rate copies target segment conversation"
+    "input registers rank cell address rule count whitened size origin row rate copies target segment conversation "
+    "meta.url back`tick"
 ).split()
 
 

@@ -41,7 +41,7 @@ def test_planted_cases_and_odd_rows(spark, sample_dir):
     assert docs.where("doc_id = 2").select("text", "n_chars", "spans").first() == (line[4], len(line[4]), "unrelated")
 
     tokens = dicts(corpus_pipeline.tokenize(spark, docs, sample_dir))
-    assert len(tokens) == len(left) + 1
+    assert [row["lang"] for row in tokens] == ["xx"] * (len(left) + 1)
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in tokens)
 
 
