@@ -28,9 +28,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that resemble any language of the corpus's own labels, whatever their own label says.
 
     Texts that are null or have no letter go. If no row has a label, nothing can be learned and only those go.
+    Otherwise a document without a label gets the language that was found.
     """
     profiles = fit_profiles(docs)
-    return keep_languages(docs, profiles) if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, profiles, fill="lang") if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder and read by the next stage."""
+    """Apply all stages to the documents. Each reads what the one before it has written to the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
+    *earlier, last = (step for _, step in STAGES)
+    for step in earlier:
         docs = stage(step(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
