@@ -71,10 +71,10 @@ def plan_mix(
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("max_copies must be 1 or more, and budget must not be negative")
-    kept = [quoted(name) for name in keep if name.lower() not in PLAN_COLUMNS]
+    row = F.struct(*(quoted(name) for name in keep if name.lower() not in PLAN_COLUMNS))
     tokens = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0)).alias("size")
     draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    sized = stage(docs.select(_origin(), tokens, draw, F.struct(*kept).alias("row")))
+    sized = stage(docs.select(_origin(), tokens, draw, F.xxhash64(F.to_json(row)).alias("tie"), row.alias("row")))
 
     classes = stage(sized.groupBy("origin", "size").agg(F.count("*").alias("members")))
     targets = _with_targets(_sources(classes, weights), budget, max_copies)
@@ -84,7 +84,7 @@ def plan_mix(
     quotas = stage(rated.groupBy("origin").applyInArrow(_round_source, schema))
 
     # The members of a class have consecutive numbers, so their remainders are all different.
-    numbered = join_lookup(assign_ids(sized, ["origin", "size", "draw", "row"], "number"), quotas, ["origin", "size"])
+    numbered = join_lookup(assign_ids(sized, ["origin", "size", "draw", "tie"], "number"), quotas, ["origin", "size"])
     copies = F.floor("rate") + (F.col("number") % F.col("members") < F.col("rounded_up")).cast("bigint")
     return numbered.withColumns({"copies": copies, "taken": copies * F.col("size")}).select("row.*", *PLAN_COLUMNS)
 

@@ -93,8 +93,9 @@ def test_other_budgets_and_sources_without_weight(spark, odd_rows, budget, max_c
 
 def test_the_mix_repeats_whole_rows_and_takes_any_measure_of_size(spark):
     docs = corpus(spark, [(n, "rare" if n < 10 else "common", "12345") for n in range(40)])
-    mixed = mix_documents(docs, weight_table(spark, {"rare": 1, "common": 1}), size=F.length("text"))
-    assert mixed.columns == docs.columns and set(tuples(mixed)) <= set(tuples(docs))
+    tagged = docs.withColumn("tags", F.create_map("doc_id", "source"))
+    mixed = mix_documents(tagged, weight_table(spark, {"rare": 1, "common": 1}), size=F.length("text"))
+    assert mixed.dtypes == tagged.dtypes and set(tuples(mixed.drop("tags"))) <= set(tuples(docs))
     copies = Counter(tuples(mixed.groupBy("source", "doc_id").count().drop("doc_id")))
     assert copies == {("rare", 2): 10, ("common", 1): 20}
 
