@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
 
-Vectors are lifted onto a sphere on which a smaller distance means a greater inner product. There, queries and data
-each go to the cell of their nearest pivot. Summaries of the cells bound how far a query's k-th neighbour can be, and
-so which data a group of query cells needs. Only that is sent to it, and scored exactly in tiles of bounded size.
+1. Queries and data each go to the cell of their nearest pivot (see `voronoi`). Neighbouring query cells form groups.
+2. The data of its own cell and summaries of all others bound how far each query's k-th neighbour can be. That gives
+   the routes: which cells a group needs, and from what distance to their pivots on.
+3. Only that data is copied to the group, and scored exactly in tiles of bounded size.
 
 Copies never meet each other in full. Equal queries are searched once and share the answer, and of equal data vectors
 only those with the smallest ids can win the tie between them.
@@ -10,28 +11,27 @@ only those with the smallest ids can win the tie between them.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tableferry.execution import local_rows, stage
+from tableferry.execution import local_rows, stage, with_computed
 from tableferry.llm.batches import ranges
 from tableferry.llm.joins import each_block, join_skewed, one_block
+from tableferry.llm.voronoi import ROWS_PER_STEP, Cells, Sphere, distances, nearest_pivots, refined_pivots
 
-MAX_PIVOTS = 512
+# There are as many pivots as the square root of the number of vectors, within these bounds on what tasks are sent.
+MAX_PIVOTS = 4096
+MAX_PIVOT_ENTRIES = 1 << 19
 SAMPLE_PER_PIVOT = 16
 TILE_QUERIES = 2048
 TILE_ROWS = 8192
+TILE = ("group", "query_block", "data_block")
 
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
-_ROWS_PER_STEP = 256
-_REFINEMENTS = 5
-# Far more than the rounding error of a few distances on the unit sphere.
-_SLACK = 1e-5
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -49,19 +49,23 @@ def top_k_join(
 ) -> DataFrame:
     """For each query, the `k` vectors with the greatest inner product: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and `vector`, an array of whole numbers. A query never finds the vector with its own id,
-    and ties go to the smaller `vec_id`. Rows with a null id, vector or component take no part; of rows that share an
-    id, the greatest vector stands for all. Shorter vectors are filled up with zeros, and a score beyond 64 bits is
-    clipped. Pivots come from at most `MAX_PIVOTS * SAMPLE_PER_PIVOT` vectors and do not change the result.
+    Both inputs have `vec_id` and `vector`, an array of whole numbers. Ties go to the smaller `vec_id`. Rows that
+    repeat or share an id each count, as queries and as candidates. A query passes over only its own row: one with its
+    id that scores as the query itself does. Rows with a null id, vector or component take no part. Shorter vectors
+    are filled up with zeros, and a score beyond 64 bits is clipped. Pivots come from at most
+    `MAX_PIVOTS * SAMPLE_PER_PIVOT` vectors and do not change the result.
     """
     # One more than `k` is found throughout, because a query's own row may be among them.
-    askers, contenders = stage(_one_per_id(queries)), stage(first_copies(_one_per_id(vectors), k + 1))
-    questions = stage(first_copies(askers, 1))
+    askers, contenders = stage(_usable(queries)), stage(first_copies(_usable(vectors), k + 1))
+    questions = stage(askers.select("vector").distinct().select(F.monotonically_increasing_id().alias("vec_id"), "*"))
     found = _best(_scores(questions, contenders, k + 1, tile_queries, tile_rows), k + 1)
     answers = stage(questions.withColumnRenamed("vec_id", "query_id").join(found, "query_id").drop("query_id"))
-    others = F.slice(F.filter("best", lambda match: match["vec_id"] != F.col("query_id")), 1, k)
+
+    answered = join_skewed(askers.withColumnRenamed("vec_id", "query_id"), answers, "vector")
+    own = F.struct(F.col("query_id").alias("vec_id"), _own_score("vector").alias("score"))
+    others = F.slice(F.filter("best", lambda _, place: place + 1 != F.col("own")), 1, k)
     return (
-        join_skewed(askers.withColumnRenamed("vec_id", "query_id"), answers, "vector")
+        with_computed(answered, "own", F.array_position("best", own))
         .select("query_id", F.posexplode(others).alias("place", "match"))
         .select("query_id", (F.col("place") + 1).alias("rank"), "match.vec_id", "match.score")
     )
@@ -76,114 +80,128 @@ def first_copies(rows: DataFrame, count: int) -> DataFrame:
     return rows.select("vec_id", "vector", turn.alias("turn")).where(F.col("turn") <= count).drop("turn")
 
 
-def _scores(queries: DataFrame, vectors: DataFrame, k: int, tile_queries: int, tile_rows: int) -> DataFrame:
-    """Rows `(query_id, vec_id, score)`: the `k` best of each query in every tile that it has a seat in."""
+def seat_in_tiles(
+    queries: DataFrame, vectors: DataFrame, k: int, tile_queries: int = TILE_QUERIES, tile_rows: int = TILE_ROWS
+) -> DataFrame | None:
+    """What a search shuffles: a row for each seat of a query, which `asks`, or of a vector in a `TILE`.
+
+    Every query shares exactly one tile with each vector that may be among its `k` best. Both inputs have only `vec_id`
+    and `vector`, without nulls. If there are no vectors, the result is None.
+    """
     spark = vectors.sparkSession
     count, width, radius = vectors.select(F.count("*"), F.max(F.size("vector")), F.max(_norm("vector"))).first()
     if not count:
-        return local_rows(spark, [], _SCORES)
+        return None
 
     sphere = Sphere(width, radius or 1.0)
-    pivots = _choose_pivots(vectors, sphere, min(math.isqrt(count), MAX_PIVOTS))
-    queries, vectors = _in_cells(queries, sphere.lift_queries, pivots), _in_cells(vectors, sphere.lift_data, pivots)
-    query_cells, data_cells = _summaries(queries, 1), _summaries(vectors, k)
-    floors = distance_floors(pivots, query_cells, data_cells, k)
-
-    seats, routes = [], []
-    for group, cells in enumerate(_group_cells(pivots, query_cells, tile_queries)):
-        floor = floors[[cell.cell for cell in cells]].min(axis=0)
-        needed = [cell for cell in data_cells if cell.radius >= floor[cell.cell]]
-        blocks = [math.ceil(sum(cell.n for cell in cells) / tile_queries)]
-        blocks.append(math.ceil(sum(cell.n for cell in needed) / tile_rows))
-        seats += [(cell.cell, group, *blocks) for cell in cells]
-        routes += [(cell.cell, group, *blocks, floor[cell.cell]) for cell in needed]
-
-    layout = "cell int, group int, query_blocks bigint, data_blocks bigint"
-    asking = queries.join(F.broadcast(local_rows(spark, seats, layout)), "cell")
-    offered = vectors.join(F.broadcast(local_rows(spark, routes, f"{layout}, floor double")), "cell")
-    offered = offered.where(F.col("distance") >= F.col("floor"))
-    tiles = _seated(asking, "query", "data").unionByName(_seated(offered, "data", "query"))
+    pivots = _choose_pivots(vectors, sphere, min(math.isqrt(count), MAX_PIVOTS, MAX_PIVOT_ENTRIES // (width + 1) or 1))
+    queries = _in_cells(queries, sphere.lift_queries, pivots)
+    vectors = _in_cells(vectors, sphere.lift_data, pivots)
+    query_cells, data_cells = sorted(_extents(queries).collect()), _summaries(vectors, k)
     packed = F.col("vector").cast(f"array<{_narrowest_type([*query_cells, *data_cells])}>")
-    by_tile = tiles.withColumn("vector", packed).groupBy("group", "query_block", "data_block")
-    return by_tile.applyInArrow(lambda tile: _solve_tile(tile, floors, width, k), _SCORES)
-
+    queries, vectors = queries.withColumn("vector", packed), vectors.withColumn("vector", packed)
 
-@dataclass(frozen=True)
-class Sphere:
-    """The unit sphere with one dimension more than data of `width` components and of length `radius` at most."""
+    sizes, homes = np.zeros(len(pivots), np.int64), []
+    sizes[[cell.cell for cell in data_cells]] = [cell.n for cell in data_cells]
+    for group, cells in enumerate(_group_cells(pivots, query_cells, tile_queries)):
+        query_blocks = math.ceil(sum(cell.n for cell in cells) / tile_queries)
+        for cell in cells:
+            parts = math.ceil(max(cell.n / tile_queries, sizes[cell.cell] / tile_rows))
+            homes.append((cell.cell, group, query_blocks, parts))
+    layout = F.broadcast(local_rows(spark, homes, "cell int, group int, query_blocks bigint, parts bigint"))
 
-    width: int
-    radius: float
+    routes = stage(_routes(queries, vectors, layout, sphere, _as_cells(pivots, data_cells, k), sizes))
+    # Like the layout, this has at most one row per pivot.
+    loads = F.broadcast(routes.groupBy("group").agg(F.ceil(F.sum("n") / tile_rows).alias("data_blocks")))
+    groups = F.broadcast(layout.select("group", "query_blocks").distinct().join(loads, "group"))
+    asking = queries.join(layout, "cell").join(loads, "group")
+    offered = join_skewed(vectors, routes, "cell").where(F.col("distance") >= F.col("floor")).join(groups, "group")
+    return _seated(asking, "query", "data").unionByName(_seated(offered, "data", "query"))
 
-    def lift_data(self, vectors: pa.Array) -> np.ndarray:
-        """Scale all vectors alike, and let the added component make up each one's length."""
-        points = _matrix(vectors, self.width) / self.radius
-        return np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
 
-    def lift_queries(self, vectors: pa.Array) -> np.ndarray:
-        """Scale each query to length 1, which keeps its ranking. The zero vector stays in the centre."""
-        points = _matrix(vectors, self.width).astype(np.float64)
-        return np.pad(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1), ((0, 0), (0, 1)))
+def _scores(queries: DataFrame, vectors: DataFrame, k: int, tile_queries: int, tile_rows: int) -> DataFrame:
+    """Rows `(query_id, vec_id, score)`: the `k` best of each query in every tile that it has a seat in."""
+    seats = seat_in_tiles(queries, vectors, k, tile_queries, tile_rows)
+    if seats is None:
+        return local_rows(vectors.sparkSession, [], _SCORES)
+    return seats.groupBy(*TILE).applyInArrow(lambda tile: _solve_tile(tile, k), _SCORES)
 
 
-def distance_floors(pivots: np.ndarray, query_cells: list[Row], data_cells: list[Row], k: int) -> np.ndarray:
-    """By query cell and data cell: how far from its pivot a vector must lie to be among some query's `k` nearest.
+def _routes(
+    queries: DataFrame, vectors: DataFrame, layout: DataFrame, sphere: Sphere, cells: Cells, sizes: np.ndarray
+) -> DataFrame:
+    """Each `cell` that a `group` needs, with its size `n` and the `floor` on the needed distances from its pivot.
 
-    By the triangle inequality, the vectors closest to their pivots put a ceiling on the distance of the `k`-th
-    neighbour of any query in a cell. A vector whose least possible distance is above that ceiling is not needed.
+    A large cell is dealt into `parts` and nothing is copied, since any `k` vectors give a valid bound.
     """
-    between, floors = _distances(pivots, pivots), np.full((len(pivots), len(pivots)), np.inf)
-    owners = np.repeat([cell.cell for cell in data_cells], [len(cell.nearest) for cell in data_cells])
-    nearest = np.concatenate([cell.nearest for cell in data_cells])
-    for cell in query_cells:
-        farthest = cell.radius + between[cell.cell, owners] + nearest
-        ceiling = np.partition(farthest, k - 1)[k - 1] if len(farthest) >= k else np.inf
-        floors[cell.cell] = between[cell.cell] - cell.radius - ceiling - _SLACK
-    return floors
 
-
-def _one_per_id(rows: DataFrame) -> DataFrame:
+    def bound(part: pa.Table) -> pa.Table:
+        asks, home, group = part["asks"].to_numpy(), part["cell"][0].as_py(), part["group"][0].as_py()
+        rows = _matrix(part["vector"].combine_chunks(), sphere.width)
+        asking, neighbours = sphere.lift_queries(rows[asks]), sphere.lift_data(rows[~asks])
+        floors = np.full(len(sizes), np.inf)
+        for first in range(0, len(asking), ROWS_PER_STEP):
+            some = asking[first : first + ROWS_PER_STEP]
+            floors = np.minimum(floors, cells.floors(some, home, cells.ceilings(some, home, neighbours)))
+        needed = np.flatnonzero(floors < np.inf).astype(np.int32)
+        groups = np.full_like(needed, group)
+        return pa.table({"group": groups, "cell": needed, "n": sizes[needed], "floor": floors[needed]})
+
+    both = queries.withColumn("asks", F.lit(True)).union(vectors.withColumn("asks", F.lit(False)))
+    parts = both.join(layout, "cell").withColumn("part", one_block("parts", "vec_id", "vector"))
+    needs = parts.groupBy("cell", "part").applyInArrow(bound, "group int, cell int, n bigint, floor double")
+    return needs.groupBy("group", "cell", "n").agg(F.min("floor").alias("floor"))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     usable = rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    vec_id, vector = F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
-    return usable.groupBy(vec_id.alias("vec_id")).agg(F.max(vector).alias("vector"))
+    return usable.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
 
 
 def _norm(vector: str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
+def _own_score(vector: str) -> Column:
+    exact = F.aggregate(vector, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return F.coalesce(exact, F.lit(np.iinfo(np.int64).max))
+
+
 def _choose_pivots(vectors: DataFrame, sphere: Sphere, count: int) -> np.ndarray:
-    """The centres that a few steps of k-means find in a sample."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow()
-    sample = sphere.lift_data(drawn["vector"].combine_chunks())
-    pivots = sample[:count].copy()
-    for _ in range(_REFINEMENTS):
-        cells = _distances(sample, pivots).argmin(axis=1)
-        for cell in np.unique(cells):
-            pivots[cell] = sample[cells == cell].mean(axis=0)
-    return pivots
-
-
-def _in_cells(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: np.ndarray) -> DataFrame:
+    drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(count * SAMPLE_PER_PIVOT).toArrow()
+    return refined_pivots(sphere.lift_data(_matrix(drawn["vector"].combine_chunks(), sphere.width)), count)
+
+
+def _in_cells(rows: DataFrame, lift: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_STEP):
-                some = batch.slice(first, _ROWS_PER_STEP)
-                distances = _distances(lift(some["vector"]), pivots)
-                some = some.append_column("cell", pa.array(distances.argmin(axis=1), pa.int32()))
-                yield some.append_column("distance", pa.array(distances.min(axis=1)))
+            for first in range(0, len(batch), ROWS_PER_STEP):
+                some = batch.slice(first, ROWS_PER_STEP)
+                cells, lengths = nearest_pivots(lift(_matrix(some["vector"], pivots.shape[1] - 1)), pivots)
+                yield some.append_column("cell", pa.array(cells)).append_column("distance", pa.array(lengths))
 
     return stage(rows.mapInArrow(place, "vec_id bigint, vector array<bigint>, cell int, distance double"))
 
 
+def _extents(rows: DataFrame) -> DataFrame:
+    """Per `cell`: `n` rows, `radius`, and the `low` and `high` component."""
+    low, high = F.min(F.array_min("vector")).alias("low"), F.max(F.array_max("vector")).alias("high")
+    return rows.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"), low, high)
+
+
 def _summaries(rows: DataFrame, closest: int) -> list[Row]:
-    """Per `cell`: `n` rows, `radius`, the `low` and `high` component, and its `closest` distances as `nearest`."""
+    """The `_extents` of each cell, and its `closest` distances as `nearest`."""
     turn = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     inner = rows.select("cell", "distance", turn.alias("turn")).where(F.col("turn") <= closest)
-    nearest = inner.groupBy("cell").agg(F.collect_list("distance").alias("nearest"))
-    low, high = F.min(F.array_min("vector")).alias("low"), F.max(F.array_max("vector")).alias("high")
-    extents = rows.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"), low, high)
-    return sorted(extents.join(nearest, "cell").collect())
+    return _extents(rows).join(inner.groupBy("cell").agg(F.collect_list("distance").alias("nearest")), "cell").collect()
+
+
+def _as_cells(pivots: np.ndarray, summaries: list[Row], k: int) -> Cells:
+    cells = Cells(pivots, np.full(len(pivots), -np.inf), np.full((len(pivots), k), np.inf))
+    for summary in summaries:
+        cells.radii[summary.cell] = summary.radius
+        cells.nearest[summary.cell, : len(summary.nearest)] = summary.nearest
+    return cells
 
 
 def _narrowest_type(cells: list[Row]) -> str:
@@ -194,35 +212,33 @@ def _narrowest_type(cells: list[Row]) -> str:
 
 def _group_cells(pivots: np.ndarray, cells: list[Row], max_queries: int) -> Iterator[list[Row]]:
     """Gather neighbouring cells, which need much the same data, while they have `max_queries` at most."""
-    between = _distances(pivots, pivots)
-    while cells:
-        from_seed = between[cells[0].cell, [cell.cell for cell in cells]]
-        cells = [cells[place] for place in np.argsort(from_seed, kind="stable")]
-        size = max(np.searchsorted(np.cumsum([cell.n for cell in cells]), max_queries, "right"), 1)
-        yield cells[:size]
-        cells = cells[size:]
+    points, counts = pivots[[cell.cell for cell in cells]], np.array([cell.n for cell in cells])
+    left = np.arange(len(cells))
+    while len(left):
+        left = left[np.argsort(distances(points[left[:1]], points[left])[0], kind="stable")]
+        size = max(np.searchsorted(np.cumsum(counts[left]), max_queries, "right"), 1)
+        yield [cells[place] for place in left[:size]]
+        left = left[size:]
 
 
 def _seated(rows: DataFrame, side: str, other: str) -> DataFrame:
     """Put each row into one block of its own side, and with that into a tile with every block of the other."""
-    own, others = one_block(f"{side}_blocks", "vec_id"), each_block(f"{other}_blocks")
+    own, others = one_block(f"{side}_blocks", "vec_id", "vector"), each_block(f"{other}_blocks")
     blocks = [own.alias(f"{side}_block"), others.alias(f"{other}_block")]
-    return rows.select("vec_id", "vector", "cell", "distance", F.lit(side == "query").alias("asks"), "group", *blocks)
+    return rows.select("vec_id", "vector", F.lit(side == "query").alias("asks"), "group", *blocks)
 
 
-def _solve_tile(tile: pa.Table, floors: np.ndarray, width: int, k: int) -> pa.Table:
+def _solve_tile(tile: pa.Table, k: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
-    ids, cells, distances, asks = (tile[name].to_numpy() for name in ("vec_id", "cell", "distance", "asks"))
-    vectors = _matrix(tile["vector"].combine_chunks(), width)
+    ids, asks, lists = tile["vec_id"].to_numpy(), tile["asks"].to_numpy(), tile["vector"].combine_chunks()
+    vectors = _matrix(lists, lists.value_lengths().to_numpy().max())
+    askers, offered, offered_ids = np.flatnonzero(asks), vectors[~asks], ids[~asks]
     found = [np.zeros((3, 0), np.int64)]
-    by_cell = np.flatnonzero(asks)[np.argsort(cells[asks])]
-    for first in range(0, len(by_cell), _ROWS_PER_STEP):
-        asking = by_cell[first : first + _ROWS_PER_STEP]
-        offered = np.flatnonzero(~asks & (distances >= floors[cells[asking]].min(axis=0)[cells]))
-        if len(offered):
-            scores = _inner_products(vectors[asking], vectors[offered])
-            rows, columns = _greatest(scores, k)
-            found.append(np.stack([ids[asking[rows]], ids[offered[columns]], scores[rows, columns]]))
+    for first in range(0, len(askers) if len(offered) else 0, ROWS_PER_STEP):
+        asking = askers[first : first + ROWS_PER_STEP]
+        scores = _inner_products(vectors[asking], offered)
+        rows, columns = _greatest(scores, k)
+        found.append(np.stack([ids[asking[rows]], offered_ids[columns], scores[rows, columns]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 
@@ -249,7 +265,8 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     """Per `query_id`, its `k` `best` matches in order."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
-    return top.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct("vec_id", "score").alias("match"))))
+    return top.groupBy("query_id").agg(ranked["match"].alias("best"))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -258,8 +275,3 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()[ranges(0, lengths) < width]
     return matrix
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))

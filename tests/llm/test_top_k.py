@@ -4,11 +4,14 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tableferry.execution import local_rows
 from tableferry.llm import queries
-from tableferry.llm.top_k import distance_floors, first_copies, quantize, top_k_join
+from tableferry.llm.top_k import TILE, first_copies, quantize, seat_in_tiles, top_k_join
+from tableferry.llm.voronoi import Cells, Sphere, nearest_pivots, refined_pivots
 from tests.llm import models
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, plan_of, read_rows, tuples
@@ -44,16 +47,61 @@ def test_a_query_may_need_a_wider_type_than_the_data(spark, component):
 
 
 def test_a_far_cell_is_needed_only_if_the_near_ones_hold_too_few_vectors():
-    pivots = np.array([[1.0, 0.0], [-1.0, 0.0]])
-    cells = [Row(cell=cell, radius=0.1, nearest=[0.0, 0.1]) for cell in range(2)]
-    near, far = distance_floors(pivots, cells[:1], cells, 2)[0]
+    def floors(nearest):
+        cells = Cells(np.array([[1.0, 0.0], [-1.0, 0.0]]), np.array([0.1, 0.1]), np.array([nearest, nearest]))
+        return cells.floors(cells.pivots[:1], 0, cells.ceilings(cells.pivots[:1], 0, np.zeros((0, 2))))
+
+    near, far = floors([0.0, 0.1])
     assert near < 0 and far > 0.1
-    assert distance_floors(pivots, cells[:1], cells, 3)[0, 1] < 0
+    assert floors([0.0, 0.1, np.inf])[1] < 0
+
+
+def test_the_plane_between_two_pivots_rules_out_a_wide_cell():
+    cells = Cells(np.array([[0.0, 0.0], [1.0, 0.0]]), np.array([0.1, 5.0]), np.zeros((2, 1)))
+    query = np.array([[0.1, 0.0]])
+    assert cells.floors(query, 0, np.array([0.39]))[1] == np.inf
+    assert cells.floors(query, 0, np.array([0.41]))[1] == pytest.approx(0.49)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 4), st.integers(1, 60), st.integers(1, 6), st.sampled_from([1, 3, 1000]))
+def test_no_bound_excludes_a_vector_that_ties_with_the_kth_best(seed, width, count, k, span):
+    rng = np.random.default_rng(seed)
+    data, asked = rng.integers(-span, span + 1, (count, width)), rng.integers(-span, span + 1, (8, width))
+    sphere = Sphere(width, np.linalg.norm(data, axis=1).max() or 1.0)
+    points, lifted = sphere.lift_data(data), sphere.lift_queries(asked)
+    pivots = refined_pivots(points, math.isqrt(count))
+    owners, lengths = nearest_pivots(points, pivots)
+    members = [np.sort(lengths[owners == cell]) for cell in range(len(pivots))]
+    radii, nearest = [one.max(initial=-np.inf) for one in members], [[*one, *[np.inf] * k][:k] for one in members]
+    cells = Cells(pivots, np.array(radii), np.array(nearest))
+    for scores, query, home in zip(asked @ data.T, lifted[:, None], nearest_pivots(lifted, pivots)[0], strict=True):
+        floors = cells.floors(query, home, cells.ceilings(query, home, points[owners == home]))
+        assert (lengths >= floors[owners])[scores >= np.sort(scores)[-k:][0]].all()
+
+
+def test_most_clustered_vectors_are_never_copied_to_a_group(spark):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(40, 32))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres[rng.integers(40, size=20_000)] + rng.normal(0, 20, (20_000, 32))).astype(int)
+    vectors = local_rows(spark, enumerate(points.tolist()), "vec_id bigint, vector array<bigint>")
+    seats = seat_in_tiles(vectors.where("vec_id % 20 = 0"), vectors, 21, tile_queries=50)
+    tiles = seats.groupBy(*TILE).agg(F.count_if("asks").alias("asking"), F.count_if(~seats.asks).alias("offered"))
+    groups, copies, pairs = tiles.selectExpr("count(DISTINCT group)", "sum(offered)", "sum(asking * offered)").first()
+    assert groups >= 20 and copies < 0.15 * groups * 20_000 and pairs < 0.15 * 1000 * 20_000
+
+
+def test_rows_that_share_an_id_each_count(spark):
+    rows = frame(spark, [(0, [1, 0]), (1, [2, 0]), (1, [2, 0]), (2, [0, 1]), (2, [3, 3])])
+    assert tuples(top_k_join(rows.where("vec_id = 0"), rows, 3)) == [(0, 1, 2, 3), (0, 2, 1, 2), (0, 3, 1, 2)]
+    found = tuples(top_k_join(rows.where("vec_id > 0"), rows, 2))
+    assert found == [*[(1, 1, 2, 6)] * 2, *[(1, 2, 1, 4)] * 2, (2, 1, 1, 6), (2, 1, 2, 3), (2, 2, 0, 0), (2, 2, 1, 6)]
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     vectors = {-1: [0, 0, 0], 2: [], 3: [5], 4: [1, -2, 3], 5: [1, -2, 3], 6: [2**30 + 1, 0, 1], 7: [2**30 + 3, 1, 1]}
-    rows = frame(spark, [*vectors.items(), (4, vectors[4]), (8, None), (9, [1, None, 1]), (None, [9, 9, 9])])
+    rows = frame(spark, [*vectors.items(), (8, None), (9, [1, None, 1]), (None, [9, 9, 9])])
     assert_same_rows(top_k_join(rows, rows, 20), models.top_k(vectors, vectors, 20))
 
 
