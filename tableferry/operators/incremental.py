@@ -73,6 +73,10 @@ class TimeCursor:
             return replay_since(self.column, self._time(mark), self.replay)
         return self._beyond(mark)
 
+    def earliest(self, mark: dict[str, Any] | None) -> datetime | None:
+        """A time before which the run that starts from `mark` reads nothing; None if it reads from the beginning."""
+        return datetime.fromisoformat(mark[self.column]) - (self.replay or timedelta()) if mark else self.start
+
     def next_mark(self, rows: DataFrame, mark: dict[str, Any] | None, name: str) -> DataFrame:
         """The mark after reading `rows`, as a struct column `name`; no row if it has not moved forward."""
         columns = (self.column, *self.tie_breakers)
