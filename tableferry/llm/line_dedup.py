@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import stage
 from tableferry.functions.binding import evaluated_once
+from tableferry.llm.identity import with_text_ids
 from tableferry.llm.joins import unused_name, with_group_minimum
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 
@@ -16,6 +17,7 @@ def repeated_line_spans(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
 
     A window is `window` consecutive lines, compared exactly by a 128-bit hash; one of blank lines only never
     counts. Its first occurrence is that in the smallest `doc_id`, and there the topmost. Lines end at LF.
+    Each `doc_id` must have one text; `with_text_ids` gives ids that do.
     """
     lined = docs.where(F.isnotnull("doc_id")).select("doc_id", _lines(F.col("text")).alias("lines"))
     starts = lined.select("doc_id", "lines", F.posexplode_outer("lines").alias("start", "line"))
@@ -34,9 +36,10 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """Per row: `doc_id`, `text` without the lines of `repeated_line_spans`, those `spans`, `n_lines`, `n_removed`.
 
     Windows are judged on the input, not on what is left. A text with fewer lines than a window is unchanged. A
-    null text stays null and, like the empty one, has no lines.
+    null text stays null and, like the empty one, has no lines. A repeated row is one document, and different texts
+    under one id are several, in the order of their SHA-256.
     """
-    found = docs.select("doc_id", "text").join(repeated_line_spans(docs, window), "doc_id", "left")
+    found = _with_spans(docs.select("doc_id", "text"), window, "spans")
     text, spans = F.col("text"), spans_or_none(F.col("spans"))
     return found.select(
         "doc_id",
@@ -50,11 +53,18 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """The rows with all their columns and the text of `dedup_lines`. A row that the removal leaves blank goes."""
     spans = unused_name(docs, "spans")
-    found = docs.join(repeated_line_spans(docs, window).withColumnRenamed("spans", spans), "doc_id", "left")
+    found = _with_spans(docs, window, spans)
     cleaned = found.withColumn("text", _without_lines(F.col("text"), F.col(spans)))
     return cleaned.where(F.isnull(spans) | F.col("text").rlike(r"\S")).drop(spans)
 
 
+def _with_spans(docs: DataFrame, window: int, name: str) -> DataFrame:
+    text_id = unused_name(docs, "text_id")
+    numbered = with_text_ids(docs, text_id).rows
+    spans = repeated_line_spans(numbered.select(F.col(text_id).alias("doc_id"), "text"), window)
+    return numbered.join(spans.toDF(text_id, name), text_id, "left").drop(text_id)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 

@@ -64,9 +64,13 @@ class Stretches(NamedTuple):
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of `length` bytes in documents: how they are cut, keyed and compared."""
+    """The windows of `length` bytes in documents: how they are cut, keyed and compared.
+
+    Ids that differ only in their lowest `variant_bits` are texts of one document.
+    """
 
     length: int
+    variant_bits: int = 0
 
     @property
     def anchor_length(self) -> int:
@@ -126,7 +130,7 @@ class Windows:
         window per stretch at most, however much of the text repeats.
         """
         digits, lead_count = Digits(stretches.data), self.length - self.anchor_length + 1
-        owners, longest_leads = stretches.places["doc_id"].copy(), stretches.places["anchor"].copy()
+        owners, longest_leads = stretches.places["doc_id"] >> self.variant_bits, stretches.places["anchor"].copy()
         shortest_leads = longest_leads - (stretches.places["length"] - self.length)
         anchors = stretches.offsets[:-1] + longest_leads
         is_repeat = np.zeros((len(owners), lead_count + 2), bool)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tableferry.execution import stage
 from tableferry.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes, offsets_of, run_starts, slices
 from tableferry.llm.hyperminhash import scramble
+from tableferry.llm.identity import with_text_ids
 from tableferry.llm.spans import covered, merge_spans, spans_or_none
 from tableferry.llm.stretches import Stretches, Windows, merge_neighbours
 
@@ -42,14 +43,19 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def repeated_byte_spans(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS, fan_out: int = FAN_OUT
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    bucket_windows: int = BUCKET_WINDOWS,
+    fan_out: int = FAN_OUT,
+    variant_bits: int = 0,
 ) -> DataFrame:
     """`doc_id` and the `spans` of UTF-8 bytes covered by a window that also occurs in a document with a smaller id.
 
     Windows never cross documents, and repeats within one document do not count. `bucket_windows` and `fan_out` size
-    the tasks and do not change the result.
+    the tasks and do not change the result. Each `doc_id` must have one text; `with_text_ids` gives ids that do, and
+    their `variant_bits`.
     """
-    spark, windows = docs.sparkSession, Windows(window_bytes)
+    spark, windows = docs.sparkSession, Windows(window_bytes, variant_bits)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
     total_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0
     crowded, crowded_windows = _crowded_anchors(texts, windows, bucket_windows)
@@ -81,10 +87,14 @@ def dedup_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES, **sizes:
     """Per row: `doc_id`, `n_bytes`, the `spans` of `repeated_byte_spans`, the bytes `kept`, and `n_removed`.
 
     Windows are judged on the input, not on what is left. A null text is empty, and one shorter than a window is
-    unchanged. A span may cut a character in two, so `kept` is binary.
+    unchanged. A span may cut a character in two, so `kept` is binary. Different texts under one id are each judged
+    against the smaller ids, and never against each other.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
-    found = docs.select("doc_id", "text").join(repeated_byte_spans(docs, window_bytes, **sizes), "doc_id", "left")
+    numbered, variant_bits = with_text_ids(docs.select("doc_id", "text"), "text_id")
+    texts = numbered.select(F.col("text_id").alias("doc_id"), "text")
+    repeated = repeated_byte_spans(texts, window_bytes, variant_bits=variant_bits, **sizes)
+    found = numbered.join(repeated.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
     n_bytes, spans = F.length(data).cast("bigint"), spans_or_none(F.col("spans"))
     rows = found.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), data.alias("kept"))
     return rows.mapInArrow(_cut_spans, rows.schema).withColumn("n_removed", covered("spans"))

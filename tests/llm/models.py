@@ -17,7 +17,8 @@ def runs(positions):
 
 
 def named(rows):
-    return sorted({doc_id: text or "" for doc_id, text in rows if doc_id is not None}.items())
+    distinct = {(doc_id, text or "") for doc_id, text in rows if doc_id is not None}
+    return sorted(distinct, key=lambda row: (row[0], sha256(row[1].encode()).digest()))
 
 
 def smallest_reachable(edges):
@@ -35,10 +36,10 @@ def line_dedup(rows, window=3):
         for start in range(len(lines) - window + 1):
             content = tuple(lines[start : start + window])
             if content in seen and "".join(content).encode().strip():
-                removed.setdefault(doc_id, set()).update(range(start, start + window))
+                removed.setdefault((doc_id, text), set()).update(range(start, start + window))
             seen.add(content)
     for doc_id, text in rows:
-        gone, lines = removed.get(doc_id, set()), text.split("\n") if text else []
+        gone, lines = removed.get((doc_id, text), set()), text.split("\n") if text else []
         rest = text and "\n".join(line for place, line in enumerate(lines) if place not in gone)
         yield {"doc_id": doc_id, "text": rest, "spans": runs(gone), "n_lines": len(lines), "n_removed": len(gone)}
 
@@ -83,9 +84,9 @@ def substring_dedup(rows, size):
         data = text.encode()
         for start in range(len(data) - size + 1):
             if first_owner.setdefault(data[start : start + size], doc_id) < doc_id:
-                removed.setdefault(doc_id, set()).update(range(start, start + size))
+                removed.setdefault((doc_id, text), set()).update(range(start, start + size))
     for doc_id, text in rows:
-        data, gone = (text or "").encode(), removed.get(doc_id, set())
+        data, gone = (text or "").encode(), removed.get((doc_id, text), set())
         kept = bytes(byte for place, byte in enumerate(data) if place not in gone)
         yield {"doc_id": doc_id, "n_bytes": len(data), "spans": runs(gone), "kept": kept, "n_removed": len(gone)}
 

@@ -25,7 +25,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "spans start end lines words place shingle first component component_id kept score lang_pred n_tokens token_ids "
     "input registers rank cell address rule count whitened size origin row rate copies target segment conversation "
-    "meta.url back`tick"
+    "text_id text_id_key meta.url back`tick"
 ).split()
 
 

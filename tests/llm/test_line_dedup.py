@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm import queries
 from tableferry.llm.joins import with_group_minimum
-from tableferry.llm.line_dedup import dedup_lines
+from tableferry.llm.line_dedup import dedup_lines, remove_repeated_lines
 from tests.llm import models
 from tests.llm.support import documents, with_odd_rows
 from tests.support import assert_same_rows, tuples
@@ -25,6 +25,14 @@ def test_overlapping_windows_odd_rows_and_a_long_text(spark):
     assert_same_rows(dedup_lines(documents(spark, rows)), models.line_dedup(rows))
 
 
+def test_different_texts_under_one_id_are_each_cut_at_their_own_lines(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nx\ny"), (2, "p\nq\nr\na\nb\nc"), (2, None), (3, "p\nq\nr\nz")]
+    cleaned = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert tuples(cleaned) == [(1, "a\nb\nc"), (2, None), (2, "p\nq\nr"), (2, "x\ny"), (3, "z")]
+    rows += [(4, f"{number}\nk\nl\nm") for number in range(5)]
+    assert_same_rows(dedup_lines(documents(spark, rows)), models.line_dedup(rows))
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

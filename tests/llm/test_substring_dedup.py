@@ -74,6 +74,12 @@ def test_a_long_run_of_one_byte_travels_as_a_few_windows(spark, monkeypatch, tmp
     assert sum(map(int, (tmp_path / "dealt").read_text().split())) < 100
 
 
+def test_different_texts_under_one_id_are_each_cut_at_their_own_bytes(spark):
+    first, second = prose(1, 20), prose(2, 20)
+    rows = [(1, first), (2, f"{first}|"), (2, f"{second}|{first}"), (2, f"|{second}"), (2, prose(3, 40)), (2, None)]
+    assert_same_rows(dedup_substrings(documents(spark, rows)), models.substring_dedup(rows, 50))
+
+
 def test_an_empty_table(spark):
     assert dedup_substrings(documents(spark, [])).isEmpty()
 
