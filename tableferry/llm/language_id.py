@@ -24,6 +24,8 @@ LANGUAGE_PROFILE_SIZE = 2000
 DOCUMENT_PROFILE_SIZE = 400
 TRAINING_DOCS_PER_LANGUAGE = 1000
 MIN_SCORE = 0.3
+# All profiles go to every worker. At the default size, this allows 2,000 languages.
+MAX_PROFILE_ENTRIES = 4_000_000
 
 Profiles = Mapping[str, Sequence[int]]
 
@@ -41,6 +43,9 @@ def fit_profiles(
 
     Each language is learned from the `docs_per_language` documents whose ids hash lowest, or from all if that is
     None. Rows without a label teach nothing, and a language whose texts have no letters is not learned.
+
+    Raises:
+        ValueError: The profiles could exceed `MAX_PROFILE_ENTRIES`, as when `lang` holds something other than labels.
     """
     rows = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
@@ -53,7 +58,11 @@ def fit_profiles(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = totals.withColumn("rank", rank).where(F.col("rank") <= size)
     grams = F.sort_array(F.collect_list(F.struct("rank", "gram"))).getField("gram")
-    return dict(ranked.groupBy("lang").agg(grams).collect())
+    most = MAX_PROFILE_ENTRIES // size
+    profiles = dict(ranked.groupBy("lang").agg(grams).take(most + 1))
+    if len(profiles) > most:
+        raise ValueError(f"more than {most} languages do not fit into profiles of size {size}")
+    return profiles
 
 
 def identify_languages(

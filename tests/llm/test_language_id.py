@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from tableferry.execution import local_rows
-from tableferry.llm import queries
+from tableferry.llm import language_id, queries
 from tableferry.llm.language_id import fit_profiles, identify_languages, keep_languages
 from tests.llm.support import documents, with_odd_rows
 from tests.support import assert_same_rows, dicts, read_rows, tuples
@@ -89,3 +89,11 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     assert {row["doc_id"]: row["held_out"] for row in predicted} == folds
     hits = [row["lang_pred"] == labels[row["doc_id"]] for row in predicted if row["held_out"]]
     assert sum(hits) >= 0.95 * len(hits)
+
+
+def test_more_languages_than_a_worker_should_hold_are_refused(spark, monkeypatch):
+    labelled = local_rows(spark, LABELLED, "doc_id bigint, text string, lang string")
+    monkeypatch.setattr(language_id, "MAX_PROFILE_ENTRIES", 30)
+    assert len(fit_profiles(labelled, 10, None)) == 3
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_profiles(labelled, 11, None)
