@@ -1,5 +1,7 @@
 """URL rules, and how their verdicts reach aliases. All addresses are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tableferry.execution import local_rows
 from tableferry.llm import queries, queries_sql
 from tableferry.llm.url_filter import RULE_SCHEMA, filter_urls
 from tableferry.llm.urls import declared_aliases
+from tests.llm import models
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, evaluate, run_sql, tuples
 
@@ -73,6 +76,26 @@ def test_blocks_reach_aliases_unless_something_allows_them(spark, rules):
     ]
 
 
+def test_random_links_and_redirects_against_a_search_from_every_page(spark, rules):
+    rng = random.Random(0)
+    sites = {"a.test/": None, "b.net/": ("block", "net/"), "c.org/fr/": ("allow", "org/fr/")}
+    own = {f"http://{site}{n}": sites[site] for n, site in enumerate(rng.choices(list(sites), [12, 3, 1], k=400))}
+    urls = list(own)
+    links = {url: rng.choice(urls) for url in rng.sample(urls[:300], 70)}
+    hops = [tuple(rng.sample(urls, 2)) for _ in range(70)] + [(url, urls[-1]) for url in urls[:60]]
+    roots = models.smallest_reachable([*links.items(), *hops])
+
+    def judged(url):
+        ruled = [own[other] for other in urls if own[other] and roots.get(other, other) == roots.get(url, url)]
+        return (own[url][0], None) if own[url] else min(ruled, default=("allow", None))
+
+    pages = [(n, url, canonical(links[url]) if url in links else None) for n, url in enumerate(urls[:300])]
+    expected = [(n, *judged(url)) for n, url, _ in pages]
+    assert {rule for _, _, rule in expected} == {None, "net/", "org/fr/"}
+    found = filter_urls(pages_of(spark, pages), rules, local_rows(spark, hops, "url string, target string"))
+    assert tuples(found.select("page_id", "verdict", "alias_rule")) == expected
+
+
 def test_aliases_are_found_and_resolved(spark):
     cases = {
         canonical("../up/./x?a=1&amp;b=2#f"): ["://s.test/a/up/x?a=1&b=2"],
