@@ -4,12 +4,34 @@ An update solves a secular equation (Bunch, Nielsen and Sorensen, 1978). Its eig
 for which the roots found are exact (Gu and Eisenstat, 1994), which keeps them orthogonal however close the roots lie.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 _TOLERANCE = 8 * np.finfo(np.float64).eps
 _MAX_STEPS = 200
+# A triangle's updates cost the fourth power of the dimension, so it stands for this many rows per matrix entry.
+_ROWS_PER_ENTRY = 8
+
+
+class Triangle(NamedTuple):
+    """Some vectors' `count` and `mean`, and at most one direction per dimension, which have their centred scatter."""
+
+    count: int
+    mean: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, earlier: "Triangle | None" = None) -> "Triangle":
+        """Centre one or more vectors and rotate them into a triangle, together with an `earlier` one."""
+        count, mean = len(rows), rows[0] + (rows - rows[0]).mean(axis=0)
+        centred = rows - mean
+        if earlier:
+            share, shift = count / (earlier.count + count), mean - earlier.mean
+            centred = np.vstack([earlier.directions, centred, np.sqrt(earlier.count * share) * shift])
+            count, mean = earlier.count + count, earlier.mean + share * shift
+        return cls(count, mean, np.linalg.qr(centred, mode="r"))
 
 
 class Spectrum(NamedTuple):
@@ -26,13 +48,17 @@ class Spectrum(NamedTuple):
         return cls(0, np.zeros(dimensions), np.zeros(dimensions), np.eye(dimensions))
 
     def with_rows(self, rows: np.ndarray) -> "Spectrum":
-        """Add one or more vectors.
-
-        Their centred rows are first rotated into a triangle with the same scatter, so that a block takes no more
-        updates than it has dimensions.
-        """
-        mean = rows[0] + (rows - rows[0]).mean(axis=0)
-        return self._absorbing(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+        """Add one or more vectors, by one update for each direction of their `Triangle`."""
+        return self._absorbing(*Triangle.of(rows))
+
+    def with_blocks(self, blocks: Iterable[np.ndarray]) -> "Spectrum":
+        """Add blocks of vectors, holding one at a time. Per vector, that costs only the square of the dimension."""
+        spectrum, waiting = self, None
+        for rows in blocks:
+            waiting = Triangle.of(rows, waiting)
+            if waiting.count >= _ROWS_PER_ENTRY * self.vectors.size:
+                spectrum, waiting = spectrum._absorbing(*waiting), None
+        return spectrum._absorbing(*waiting) if waiting else spectrum
 
     def merged(self, other: "Spectrum") -> "Spectrum":
         """The spectrum of both sets of vectors, by one update for each eigenpair of the other."""

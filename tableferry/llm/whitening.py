@@ -1,7 +1,7 @@
 """Whitening embeddings: centre them, turn them onto their principal components, and scale each to variance 1.
 
 1. Each partition folds its vectors into a `Spectrum` by centred rank-one updates.
-2. The spectra are merged up a tree, `FAN_IN` at a time, again by rank-one updates.
+2. The spectra are merged up a tree, again by rank-one updates: `FAN_IN` at a time, or large ones in pairs.
 3. A second pass projects all vectors on the leading eigenvectors. The eigenpairs of that small covariance, the Ritz
    pairs, are free of the rounding that the updates have piled up within that subspace.
 
@@ -26,6 +26,8 @@ from tableferry.specs import quoted
 FAN_IN = 16
 
 _BLOCK_ENTRIES = 1 << 21
+# From here on, one merge takes longer than one more level of the tree.
+_PAIRWISE_DIMENSIONS = 192
 # Eigenvectors beyond the wanted ones that take part in the refinement, in case the order of close ones changes.
 _GUARD_VECTORS = 8
 # A variance below this share of the greatest cannot be told from rounding.
@@ -69,7 +71,7 @@ def usual_length(vectors: DataFrame, column: str = "embedding") -> int:
 
 
 def fit_whitening(
-    vectors: DataFrame, components: int | None = None, column: str = "embedding", fan_in: int = FAN_IN
+    vectors: DataFrame, components: int | None = None, column: str = "embedding", fan_in: int | None = None
 ) -> Whitening:
     """Fit on all usable vectors, and keep the leading `components`, by default all.
 
@@ -78,6 +80,7 @@ def fit_whitening(
     than vectors, and none for an empty table. Equal eigenvalues get any orthonormal basis of their space.
     """
     dimensions = usual_length(vectors, column)
+    fan_in = fan_in or (FAN_IN if dimensions < _PAIRWISE_DIMENSIONS else 2)
     spectrum = _spectrum_of(vectors.select(column), dimensions, fan_in)
     wanted = dimensions if components is None else components
     basis = spectrum.vectors[:, ::-1][:, : wanted + _GUARD_VECTORS]
@@ -118,7 +121,7 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
 
 def _spectrum_of(vectors: DataFrame, dimensions: int, fan_in: int) -> Spectrum:
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spectrum = reduce(Spectrum.with_rows, _blocks(batches, dimensions), Spectrum.empty(dimensions))
+        spectrum = Spectrum.empty(dimensions).with_blocks(_blocks(batches, dimensions))
         if spectrum.count:
             yield from _as_row(TaskContext.get().partitionId(), spectrum).to_batches()
 

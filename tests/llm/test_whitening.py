@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tableferry.execution import local_rows
 from tableferry.llm import queries
+from tableferry.llm import spectrum as updates
 from tableferry.llm.spectrum import Spectrum, rank_one_update
 from tableferry.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.support import with_clashing_columns
@@ -46,6 +47,15 @@ def test_blocks_and_merges_give_the_spectrum_of_all_rows(block):
     assert spectrum.values / 500 == pytest.approx(np.linalg.eigvalsh(np.cov((rows - 1e6).T, bias=True)), rel=1e-6)
 
 
+@pytest.mark.parametrize("block", [1, 40])
+def test_the_number_of_updates_does_not_grow_with_the_number_of_blocks(monkeypatch, block):
+    rows, made = np.random.default_rng(0).normal(size=(3000, 12)) + np.linspace(1e6, 1e6 + 9, 3000)[:, None], []
+    monkeypatch.setattr(updates, "rank_one_update", lambda *given: made.append(1) or rank_one_update(*given))
+    spectrum = Spectrum.empty(12).with_blocks(np.split(rows, 3000 // block))
+    assert spectrum.count == 3000 and len(made) == 3 * 13
+    assert spectrum.values / 3000 == pytest.approx(np.linalg.eigvalsh(np.cov((rows - 1e6).T, bias=True)), rel=1e-7)
+
+
 def test_vectors_far_from_the_origin_are_whitened_through_a_tree_of_merges(spark):
     rng = np.random.default_rng(1)
     near = np.round(rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6)) * 50)
