@@ -5,12 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tableferry.execution import with_computed
 from tableferry.functions.cells import narrowest_type, narrowest_type_name
-from tableferry.specs import quoted, spark_type
+from tableferry.specs import quoted, spark_type, unused_name
 
 # Up to this many columns, searching a record's cells for each is quicker than lining them up.
 _MAX_SEARCHED_COLUMNS = 16
@@ -92,18 +92,23 @@ class Layout:
         """Replace `cells` by typed columns, at a cost per cell that does not grow with their number.
 
         Spark finds a map's key by searching it. So the cells of a wide table are first lined up with its columns, in
-        one pass through a hash table, and each column then takes its value by position.
+        one pass through a hash table, and converted in one loop per type. Each column then only takes its value by
+        position, which also keeps the code that Spark generates for it small.
         """
-        carried, members = [name for name in records.columns if name != "cells"], list(map(_sql_text, self.kinds))
-        texts = [f"cells[{member}].text" for member in members]
-        if len(members) > _MAX_SEARCHED_COLUMNS:
-            places = f"map_from_arrays(array({', '.join(members)}), sequence(1, {len(members)}))"
-            lined_up = F.expr(f"map_values(map_zip_with({places}, cells, (member, place, cell) -> cell.text))")
-            records, texts = with_computed(records, "cells", lined_up), [f"cells[{n}]" for n in range(len(members))]
-        types = (spark_type(declared).simpleString() for declared in self.types.values())
-        values = [f"CAST({text} AS {data_type})" for text, data_type in zip(texts, types, strict=True)]
-        names = [self.names[member] for member in self.kinds]
-        return records.selectExpr(*map(quoted, carried), *values).toDF(*carried, *names)
+        carried = [name for name in records.columns if name != "cells"]
+        names = [*carried, *(self.names[member] for member in self.kinds)]
+        if len(self.kinds) <= _MAX_SEARCHED_COLUMNS:
+            types = {_sql_text(member): spark_type(declared).simpleString() for member, declared in self.types.items()}
+            values = (f"CAST(cells[{member}].text AS {data_type})" for member, data_type in types.items())
+            return records.selectExpr(*map(quoted, carried), *values).toDF(*names)
+
+        by_type, holders, values = defaultdict(list), {}, []
+        for member, declared in self.types.items():
+            holder = holders.setdefault(declared, unused_name(carried, f"{declared.lower()}_values"))
+            values.append(f"get({holder}, {len(by_type[declared])})")
+            by_type[declared].append(member)
+        lists = _typed_lists(by_type).alias(*holders.values())
+        return records.select(*map(quoted, carried), lists).selectExpr(*map(quoted, carried), *values).toDF(*names)
 
     def gather(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Read a table of this layout back as one row per non-null value, with `column_name` and `text`."""
@@ -118,6 +123,22 @@ class Layout:
         return table.select(*carried, F.explode(values).alias("column_name", "text")).where(F.isnotnull("text"))
 
 
+def _typed_lists(by_type: Mapping[str, Sequence[str]]) -> Column:
+    """Generates from `cells` one column per type: the list of the values of that type's members."""
+    members = [_sql_text(member) for alike in by_type.values() for member in alike]
+    places = f"map_from_arrays(array({', '.join(members)}), sequence(1, {len(members)}))"
+    lined_up = F.expr(f"map_values(map_zip_with({places}, cells, (member, place, cell) -> cell.text))")
+
+    def converted(texts: Column) -> Column:
+        lists, first = [], 1
+        for declared, alike in by_type.items():
+            lists.append(F.slice(texts, first, len(alike)).cast(ArrayType(spark_type(declared))).alias(declared))
+            first += len(alike)
+        return F.struct(*lists)
+
+    return F.inline(F.transform(F.array(lined_up), converted))
+
+
 def _sql_text(text: str) -> str:
     """A SQL constant for a name that came from the data. Hex leaves nothing to escape."""
     return f"CAST(X'{text.encode().hex()}' AS STRING)"

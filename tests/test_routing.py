@@ -7,7 +7,7 @@ import pytest
 
 from tableferry import Destination, TableSpec
 from tableferry.errors import TableWriteError
-from tableferry.execution import SplitRows, local_rows
+from tableferry.execution import SplitRows, local_rows, stage
 from tableferry.functions.cells import Kind
 from tableferry.loading import route_tables
 from tableferry.operators.inference import Layout
@@ -87,3 +87,15 @@ def test_a_wide_layout_takes_its_values_by_position(spark):
     spread = layout.spread(records(spark, [("t", key, record) for key, record in enumerate(sparse)]))
     assert tuples(spread) == [("t", key, *map(record.get, members)) for key, record in enumerate(sparse)]
     assert "[m7]" not in plan_of(spread) and plan_of(spread).count("map_zip_with") == 1
+
+
+def test_a_wide_layout_converts_once_per_type_and_as_a_narrow_one_does(spark):
+    samples = {Kind.BOOLEAN: True, Kind.INT: -7, Kind.LONG: 2**40, Kind.DOUBLE: 0.5, Kind.STRING: "é", Kind.JSON: [1]}
+    kinds = {f"{kind.name}{number}": kind for number in range(9) for kind in samples}
+    full = {member: samples[kind] for member, kind in kinds.items()}
+    rows = records(spark, [("t", 1, full), ("t", 2, dict(list(full.items())[::5])), ("t", 3, {})])
+    rows = stage(rows.withColumnRenamed("table_name", "int_values"))
+    wide, narrow = (Layout().widened(dict(list(kinds.items())[-count:])).spread(rows) for count in (54, 12))
+    assert wide.select(*narrow.columns).dtypes == narrow.dtypes
+    assert tuples(wide.select(*narrow.columns)) == tuples(narrow)
+    assert plan_of(wide).count("slice(") == len(samples)
