@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from tableferry.destination import Destination
+from tableferry.execution import WorkFolder
 from tableferry.plans import Job, find_jobs
 from tableferry.session import build_session
 
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if writes:
         settings["target"] = Destination(spark, options.destination, options.now)
-    job(spark, options.data, **settings).show(options.show)
+    with WorkFolder(spark):
+        job(spark, options.data, **settings).show(options.show)
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:

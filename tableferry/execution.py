@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any, Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MissingSettingError
+from tableferry.filesystem import Folder
 
 Result = TypeVar("Result")
 
@@ -30,6 +31,8 @@ MAX_CONCURRENT_JOBS = 8
 _UNPACKING_ALLOWANCE = 64
 # This bounds the files that a task writes, and is as many folders as Spark lists without starting a job.
 _SPLIT_FOLDERS = 32
+# The thread-local Spark property that names the open `WorkFolder`.
+_WORK_FOLDER = "tableferry.workFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,9 +61,34 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Spark then knows the true size. A checkpoint keeps the estimate, which every self-join in a loop squares.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, _intermediate_path(rows.sparkSession, "stage"))
+
+
+class WorkFolder(Folder):
+    """A new folder for the intermediate results of one piece of work, which is removed when that work ends.
+
+    Within `with WorkFolder(spark):`, it takes what `stage` and `SplitRows` write in this thread and in those of
+    `run_together`. Other threads and destinations are left alone. Rows that are built on such a result cannot be read
+    after the block, so write them to a destination, or `stage` them in another work folder, before it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, _intermediate_path(spark, "work"))
+        self._context = spark.sparkContext
+        self._outer: str | None = None
+
+    def __enter__(self) -> Self:
+        self._outer = self._context.getLocalProperty(_WORK_FOLDER)
+        self._context.setLocalProperty(_WORK_FOLDER, self.path)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._context.setLocalProperty(_WORK_FOLDER, self._outer)
+        self._client.delete(self._hadoop_path(self.path), True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store rows in this folder, whether or not its block has begun."""
+        return _written(rows, self / f"stage-{uuid.uuid4().hex}")
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -120,7 +148,7 @@ class SplitRows:
 
     def __init__(self, rows: DataFrame, column: str):
         spark = rows.sparkSession
-        path = scratch_path(spark, "split")
+        path = _intermediate_path(spark, "split")
         filed = rows.withColumn("_folder", F.crc32(F.col(column).cast("string").cast("binary")) % _SPLIT_FOLDERS)
         filed.sortWithinPartitions("_folder", column).write.partitionBy("_folder").parquet(path)
         self._column = column
@@ -151,3 +179,13 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     """Run independent Spark actions concurrently and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def _intermediate_path(spark: SparkSession, label: str) -> str:
+    work_folder = spark.sparkContext.getLocalProperty(_WORK_FOLDER)
+    return f"{work_folder}/{label}-{uuid.uuid4().hex}" if work_folder else scratch_path(spark, label)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.destination import Destination
+from tableferry.execution import WorkFolder
 from tableferry.sources.tables import INPUT_SCHEMAS
 
 BatchLoader = Callable[[DataFrame, Destination], None]
@@ -22,7 +23,8 @@ def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode:
     """Load everything that has arrived, batch by batch, then stop. The next call resumes from the checkpoint.
 
     Each batch is committed together with its number. Spark repeats a batch if it stops before noting that
-    the batch is done, and the number then shows that there is nothing left to do.
+    the batch is done, and the number then shows that there is nothing left to do. The tables that a batch stages
+    are removed after its commit, so they do not pile up over the life of the stream.
 
     Args:
         stream: The rows to load.
@@ -37,8 +39,9 @@ def sync_stream(stream: DataFrame, target: Destination, load: BatchLoader, mode:
             # A stateful stream must still see the batch computed, or its own state would lack it.
             batch.write.format("noop").mode("append").save()
             return
-        load(batch, run)
-        run.commit(batch_id=batch_id)
+        with WorkFolder(run.spark):
+            load(batch, run)
+            run.commit(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target.path}/_stream")
     writer.foreachBatch(commit_batch).trigger(availableNow=True).start().awaitTermination()
