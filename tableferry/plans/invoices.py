@@ -1,4 +1,4 @@
-"""Jobs that read invoices out of the page texts in `invoice_files`."""
+"""Jobs that read invoices out of the page texts in `invoice_files`, or out of a folder of PDF files."""
 
 from datetime import datetime
 
@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.destination import Destination
-from tableferry.execution import with_computed
+from tableferry.execution import WorkFolder, stage, with_computed
 from tableferry.functions.numbers import parse_amount
 from tableferry.functions.text import first_match, labelled_value, strip, text_lines
 from tableferry.functions.times import parse_written_date
 from tableferry.loading import saved_instant
 from tableferry.operators.merge import latest
 from tableferry.operators.quality import quarantine
-from tableferry.sources.documents import assemble_text
-from tableferry.sources.files import new_files
+from tableferry.sources.documents import Decoder, assemble_text, decode_pdfs
+from tableferry.sources.files import FileTree, new_files, read_folder
 from tableferry.sources.tables import read_table
 from tableferry.specs import TableSpec
 
@@ -84,6 +84,25 @@ def sync_invoices(files: DataFrame, target: Destination) -> DataFrame:
     return target.table(INVOICES.name)
 
 
+def sync_invoice_folder(folder: str | FileTree, target: Destination, fallback: Decoder | None = None) -> DataFrame:
+    """One scheduled run from a tree of PDF files to the table `invoices`, which it returns. See `sync_invoices`.
+
+    Executors list the tree and fetch each new file once. A file that cannot be decoded, an empty one too, is also
+    listed in `failed_files` with its `error`. Tables and cursor are published by one commit.
+
+    Args:
+        folder: The root of the tree.
+        target: The destination, whose state has the cursor.
+        fallback: A PDF library for the files that are beyond `decode_pdfs`.
+    """
+    with WorkFolder(target.spark):
+        files = read_folder(target.spark, folder, "*.pdf", saved_instant(target, "invoices_cursor"))
+        fetched = stage(files.select(F.col("object_key").alias("file_key"), "last_modified", "content"))
+        documents = stage(decode_pdfs(fetched, fallback))
+        target.quarantine("failed_files", documents.dropna(subset="error").drop("page_texts"))
+        return sync_invoices(documents, target)
+
+
 def extract_invoices(documents: DataFrame) -> DataFrame:
     """Add the dates, contact fields and totals found in `full_text`, which is kept as `raw_text`.
 

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.text import strip
+from tableferry.operators.page_layout import page_texts
+from tableferry.sources.page_drawings import drawn_items
+from tableferry.sources.pdf_objects import page_streams
 
 # Turns a file's bytes into the text of each page, with a tab between the cells of a table row.
 Decoder = Callable[[bytes], Sequence[str | None]]
@@ -17,6 +20,26 @@ Decoder = Callable[[bytes], Sequence[str | None]]
 _DECODED = pa.struct({"page_texts": pa.list_(pa.string()), "error": pa.string()})
 
 
+def decode_pdfs(files: DataFrame, fallback: Decoder | None = None) -> DataFrame:
+    """Replace the `content` of files with a distinct `file_key` by their `page_texts`, or by an `error`.
+
+    Simple PDFs are read by Spark itself, page by page across the cluster, and a damaged page of one is empty. Only the
+    files that this refuses go to the `fallback`; without one, their error is the reason for the refusal. The files are
+    read more than once, so store them first if they come from a folder.
+    """
+    (pages, failed), page = page_streams(files), ["file_key", "page_no"]
+    texts = pages.select(*page).join(page_texts(drawn_items(pages, page), page), page, "left").fillna({"text": ""})
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "text"))).getField("text")
+    gathered = texts.groupBy("file_key").agg(in_order.alias("page_texts"))
+    accepted = files.drop("content").join(failed, "file_key", "anti").join(gathered, "file_key", "left")
+    decoded = accepted.withColumn("page_texts", F.coalesce("page_texts", F.array()))
+    if fallback:
+        refused = decode_documents(files.join(failed, "file_key", "semi"), fallback)
+    else:
+        refused = files.drop("content").join(failed.withColumnRenamed("reason", "error"), "file_key")
+    return decoded.unionByName(refused, allowMissingColumns=True)
+
+
 def decode_documents(files: DataFrame, decoder: Decoder) -> DataFrame:
     """Replace each file's `content` by its `page_texts`, or by the `error` that the decoder raised."""
 

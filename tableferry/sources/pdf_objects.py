@@ -2,7 +2,7 @@
 
 Simple means unencrypted, with one cross-reference table and at most one content stream per page, plain or deflated.
 A file that is not, or whose references lead nowhere, is refused with a reason and never read in part. Python only
-inflates streams. Any other document needs a full PDF library, which `documents.decode_documents` takes as its decoder.
+inflates streams. Any other document needs a full PDF library, which `documents.decode_pdfs` takes as its fallback.
 """
 
 import zlib
