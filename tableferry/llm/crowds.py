@@ -27,8 +27,8 @@ _BINS_PER_CORE = 50
 
 
 def find_crowds(members: DataFrame, block_weight: int) -> DataFrame:
-    """The `leader` and `component` of each part of a group that outweighs a block, as does the rest of that group."""
-    parts = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    """The `leader` and `component` of each part of a group whose askers outweigh a block, as does the group's rest."""
+    parts = members.where("asks").groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     heavy = parts.where(F.col("weight") > block_weight).join(totals, "leader")
     return heavy.where(F.col("total") - F.col("weight") > block_weight).select("leader", "component")

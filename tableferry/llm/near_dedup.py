@@ -8,6 +8,7 @@
 4. A group too large for one tile is first compared within random blocks, which is enough to join a crowd of near
    copies. Whoever is then outside the group's main component, and might still link, is compared with all of it.
 5. Where both a component and the rest of its group are large, only those meet whom a bound allows (see `crowds`).
+6. A group that still has very many components is first parted anew by its rarest shingles (see `rare_shingles`).
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import broadcast_if_small, stage
-from tableferry.llm import crowds, hyperminhash
+from tableferry.llm import crowds, hyperminhash, rare_shingles
 from tableferry.llm.batches import SLICE_BYTES, flat_bytes, map_texts, slices
 from tableferry.llm.components import connected_components, to_component
 from tableferry.llm.joins import each_block, join_skewed, one_block, with_group_minimum
@@ -34,6 +35,8 @@ BLOCK_WEIGHT = 1_000_000
 
 _DOCUMENT_WEIGHT = 1000
 _RANDOM_BLOCKS_PER_BLOCK = 10
+# Ordering a text's shingles by rarity moves about as much data as sending the text to this many blocks.
+_TRIPS_PER_REGROUPING = 8
 # A pair is verified unless its estimate lies this many standard deviations below the threshold.
 _ESTIMATE_MARGIN = 5.5
 
@@ -168,7 +171,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, similarity: Similarity, bl
     split = stage(to_component(sized.where(F.col("blocks") > 1).drop("blocks"), "component", components))
     if split.isEmpty():
         return components
-    loose, links = stage(_sharing_enough(split, candidates, similarity)), []
+    loose = stage(_sharing_enough(split, candidates, similarity)).withColumn("asks", F.lit(True))
+    loose, links = _narrowed(loose, candidates, similarity, block_weight), []
     crowded = stage(crowds.find_crowds(loose, block_weight))
     if not crowded.isEmpty():
         texts = candidates.select("doc_id", "text", "n_shingles")
@@ -191,17 +195,51 @@ def _sharing_enough(members: DataFrame, candidates: DataFrame, similarity: Simil
     return counted.where(similarity.reaches(size - F.col("private"), size))
 
 
+def _narrowed(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Replace the groups whose texts would travel often by groups of rare shingles, if those cost less."""
+
+    def costs(rows: DataFrame) -> DataFrame:
+        # A group is sent once to each of its crowds, and once to each block of its other askers.
+        trips = F.ceil(F.sum(F.least("asking", F.lit(block_weight))) / block_weight)
+        cost = trips.cast("double") * F.sum("weight")
+        return _parts(rows).groupBy("leader").agg(trips.alias("trips"), cost.alias("cost"))
+
+    def total(groups: DataFrame) -> float:
+        return groups.agg(F.sum("cost")).first()[0] or 0.0
+
+    wide = stage(costs(members).where(F.col("trips") > _TRIPS_PER_REGROUPING))
+    if wide.isEmpty():
+        return members
+    scattered = stage(join_skewed(members, wide, "leader", "semi").drop("leader", "asks").distinct())
+    regrouped = stage(rare_shingles.regroup(scattered, candidates, similarity.sets, similarity.threshold))
+    if total(costs(regrouped)) >= total(wide):
+        return members
+    # The hash keeps a new group apart from an old one with the same leader.
+    renamed = regrouped.withColumn("leader", F.xxhash64("leader"))
+    return stage(join_skewed(members, wide, "leader", "anti").unionByName(renamed))
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """Per group and component, the `weight` of its members and that of those who are `asking`."""
+    asking = F.sum(F.when(F.col("asks"), F.col("weight")).otherwise(0)).alias("asking")
+    return members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"), asking)
+
+
 def _seats_for_strays(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which every member outside its group's heaviest component meets every member of the group."""
-    parts = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
-    heaviest, total = F.max(F.struct("weight", "component")), F.sum("weight")
-    groups = parts.groupBy("leader").agg(
-        heaviest["component"].alias("main"),
-        F.ceil((total - heaviest["weight"]) / block_weight).alias("stray_blocks"),
+    """Tiles in which a group's strays meet all its members.
+
+    Strays are those outside the heaviest component, or those who ask if they weigh less. A new link has one of each.
+    """
+    heaviest, total, asking = F.max(F.struct("weight", "component")), F.sum("weight"), F.sum("asking")
+    outside = total - heaviest["weight"]
+    groups = _parts(members).groupBy("leader").agg(
+        F.when(outside <= asking, heaviest["component"]).alias("main"),
+        F.ceil(F.least(outside, asking) / block_weight).alias("stray_blocks"),
         F.ceil(total / block_weight).alias("blocks"),
     )
     mixed = join_skewed(members, stage(groups.where(F.col("stray_blocks") > 0)), "leader")
-    strays = mixed.where(F.col("component") != F.col("main")).withColumn("block", each_block("blocks"))
+    is_stray = F.coalesce(F.col("component") != F.col("main"), "asks")
+    strays = mixed.where(is_stray).withColumn("block", each_block("blocks"))
     strays = strays.withColumns({"stray_block": one_block("stray_blocks", "doc_id"), "asks": F.lit(True)})
     everyone = mixed.withColumn("stray_block", each_block("stray_blocks"))
     return strays.unionByName(everyone.withColumns({"block": one_block("blocks", "doc_id"), "asks": F.lit(False)}))

@@ -1,14 +1,17 @@
 """HyperMinHash estimates, connected components, and near dedup against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tableferry.execution import local_rows
-from tableferry.llm import crowds, hyperminhash, queries
+from tableferry.llm import crowds, hyperminhash, near_dedup, queries, rare_shingles
 from tableferry.llm.components import connected_components
-from tableferry.llm.near_dedup import near_duplicates
+from tableferry.llm.near_dedup import Similarity, near_duplicates
 from tests.llm import models
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, tuples
@@ -86,6 +89,35 @@ def test_two_crowds_meet_only_where_a_bound_allows_and_lose_no_link(spark, monke
     assert seats[0].count() < len(rows) and seats[0].where("NOT asks").count() <= 2
 
 
+def test_every_link_has_a_group_of_rare_shingles_in_which_one_of_its_ends_asks(spark):
+    rng, similarity = random.Random(0), Similarity(1, Fraction(4, 5))
+    words = [f"w{number}" for number in range(24)]
+    # Some ids have two texts, and many pairs lie right at the threshold.
+    sets = [(n % 280, set(rng.choices(words, [0.75**k for k in range(24)], k=rng.randint(1, 40)))) for n in range(300)]
+    docs = documents(spark, [(doc_id, " ".join(sorted(one))) for doc_id, one in sets])
+    texts = similarity.sketches(docs.select("doc_id", "text").distinct(), ("doc_id", "text"))
+    members = docs.selectExpr("doc_id", "doc_id AS component").distinct()
+    regrouped = rare_shingles.regroup(members, texts, similarity.sets, similarity.threshold)
+    within, asking = defaultdict(set), defaultdict(set)
+    for doc_id, leader, asks in tuples(regrouped.select("doc_id", "leader", "asks")):
+        within[doc_id].add(leader)
+        asking[doc_id].update([leader] * asks)
+    pairs = [(a, b, 5 * len(x & y) - 4 * len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if a != b]
+    assert sum(margin == 0 for *_, margin in pairs) > 100
+    assert all(asking[a] & within[b] or asking[b] & within[a] for a, b, margin in pairs if margin >= 0)
+
+
+def test_many_small_components_of_one_template_do_not_meet_each_with_each(spark, monkeypatch):
+    template, seats = prose(11, 170, 10**6), []
+    pages = [f"{template} {prose(seed, 26, 10**6)}" for seed in range(100, 190)]
+    # The last text is the bare template, which links with every page, though no two pages link with each other.
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages), template]))
+    seat = near_dedup._seats_for_strays
+    monkeypatch.setattr(near_dedup, "_seats_for_strays", lambda *given: seats.append(seat(*given)) or seats[0])
+    assert_same_rows(near_duplicates(documents(spark, rows), block_weight=4000), models.near_dedup(rows, 5, 0.8))
+    assert seats[0].count() < 6 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
