@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import stage
+from tableferry.execution import WorkFolder
 from tableferry.llm import byte_bpe
 from tableferry.llm.decontamination import drop_contaminated
 from tableferry.llm.language_id import fit_profiles, keep_languages
@@ -68,14 +68,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each reads what the one before it has written to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents. Each reads what the one before it has written to the shared folder.
+
+    What a stage has read there and worked out is removed once its output is written.
+    """
+    docs, work = read_corpus_table(spark, sf_dir, "documents"), WorkFolder(spark)
     *earlier, last = (step for _, step in STAGES)
     for step in earlier:
-        docs = stage(step(spark, docs, sf_dir))
+        following = WorkFolder(spark)
+        with work:
+            docs = following.stage(step(spark, docs, sf_dir))
+        work = following
     return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
     data_dir, output_dir = sys.argv[1:]
-    run(build_session(), data_dir).write.parquet(output_dir)
+    session = build_session()
+    with WorkFolder(session):
+        run(session, data_dir).write.parquet(output_dir)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.execution import WorkFolder
 from tableferry.llm import queries
 from tableferry.session import build_session
 
@@ -23,7 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="the folder with the corpus tables")
     parser.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
     options = parser.parse_args(arguments)
-    find_queries()[options.query](build_session(), options.data).write.parquet(options.output)
+    spark = build_session()
+    with WorkFolder(spark):
+        find_queries()[options.query](spark, options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline catches what is planted for it, and leaves clean documents alone."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from tableferry.execution import local_rows, stage
+from tableferry.execution import WorkFolder, local_rows, stage
 from tests.llm import models
 from tests.llm.support import with_clashing_columns
 from tests.support import dicts, read_rows
@@ -58,5 +60,8 @@ def test_the_whole_pipeline_keeps_what_the_brute_force_versions_keep(spark, samp
     rows = [row for row, found in zip(rows, models.near_dedup(rows, 5, 0.8), strict=True) if found["kept"]]
     items = [(row["item_id"], row["text"]) for row in read_rows(sample_dir, "benchmark")]
     clean = [row["doc_id"] for row in models.contamination(rows, items) if not row["contaminated"]]
-    tokens = dicts(corpus_pipeline.run(spark, sample_dir))
+    with WorkFolder(spark) as work:
+        tokens = dicts(corpus_pipeline.run(spark, sample_dir))
+        # Only the last stage's input is left.
+        assert len(list(Path(work.uri.removeprefix("file:")).rglob("stage-*"))) == 1
     assert sorted(row["doc_id"] for row in tokens if row["round_trips"]) == sorted(clean)
