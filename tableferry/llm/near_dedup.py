@@ -216,7 +216,10 @@ def _narrowed(members: DataFrame, candidates: DataFrame, similarity: Similarity,
         return members
     # The hash keeps a new group apart from an old one with the same leader.
     renamed = regrouped.withColumn("leader", F.xxhash64("leader"))
-    return stage(join_skewed(members, wide, "leader", "anti").unionByName(renamed))
+    # The new groups hold all links among these texts, so in the old ones only the other texts need to ask.
+    covered = scattered.select("doc_id", F.lit(False).alias("asks")).distinct()
+    remaining = join_skewed(members, wide, "leader", "anti").drop("asks").join(covered, "doc_id", "left")
+    return stage(remaining.fillna({"asks": True}).unionByName(renamed))
 
 
 def _parts(members: DataFrame) -> DataFrame:
