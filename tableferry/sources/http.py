@@ -16,11 +16,11 @@ from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tableferry.execution import stage
+from tableferry.execution import is_surely_small, stage
 from tableferry.operators.chains import walk_chains
 from tableferry.sources.responses import HTTP_OK, REQUEST, SCOPE
 
@@ -28,6 +28,8 @@ from tableferry.sources.responses import HTTP_OK, REQUEST, SCOPE
 SPARE_REQUESTS = 30
 # The most pages of one scope in one wave.
 MAX_PLANNED_PAGES = 100_000
+# The counters of a wave with at most this many pages are added up by one task, which reads none of the bodies.
+MAX_PAGES_IN_TALLY = 100_000
 
 ATTEMPT_FIELDS = {
     "endpoint": pa.string(),
@@ -135,14 +137,17 @@ def counted_scan(starts: DataFrame, transport: Transport, paging: Paging, concur
     """
     client = Client(transport, paging, concurrency)
     fetched = wave = opening = client.get(starts)
-    is_open, has_turned_back = F.col("advances"), False
+    is_open, has_turned_back, is_short = F.col("advances"), False, is_surely_small(opening)
+    progress_of, next_wave = _progress_tally(), _wave_planner(client.tasks(starts))
+    outlook = F.count_if(is_open), F.count("next_token"), F.sum(F.when(is_open, _most_pages()))
     while True:
-        progress = _progress(wave)
-        advancing, going_on = progress.agg(F.count_if(is_open), F.count("next_token")).first()
+        # Shuffling the counters of a short wave would take longer than fetching it.
+        progress = progress_of(wave.coalesce(1) if is_short else wave)
+        advancing, going_on, most_pages = progress.agg(*outlook).first()
         has_turned_back |= going_on > advancing
         if not advancing:
             break
-        wave = client.get_runs(_next_wave(progress.where(is_open), client.tasks(starts)))
+        wave, is_short = client.get_runs(next_wave(progress.where(is_open))), most_pages <= MAX_PAGES_IN_TALLY
         fetched = fetched.unionByName(wave)
     if has_turned_back:
         visits = walk_chains(opening.select(*REQUEST), fetched, SCOPE).join(opening.select(*_ASKED), list(SCOPE))
@@ -237,37 +242,42 @@ def _store(rows: DataFrame, attempts: Callable[[dict[str, Any]], Iterable[dict[s
     return stage(rows.mapInArrow(run, from_arrow_schema(schema)))
 
 
-def _progress(wave: DataFrame) -> DataFrame:
-    """Where each scope stands: at its first break, up to which the runs of the wave connect."""
+def _progress_tally() -> Callable[[DataFrame], DataFrame]:
+    """Tells where each scope stands after a wave: at its first break, up to which the runs connect."""
     place = F.struct("received", "next_token", "advances", "last")
-    totals = wave.groupBy(*_ASKED).agg(
+    totals = (
         F.min(F.when(F.col("is_break"), place)).alias("place"),
         F.max("step").alias("step"),
         (F.max("requested") + F.count("*")).alias("requested"),
     )
-    return totals.select(*_ASKED, "place.*", "step", "requested")
+    return lambda wave: wave.groupBy(*_ASKED).agg(*totals).select(*_ASKED, "place.*", "step", "requested")
 
 
-def _next_wave(progress: DataFrame, tasks: int) -> DataFrame:
-    """Cut each scope's next pages into runs. All but the first start at a guess, and have only what it can spare."""
+def _most_pages() -> Column:
+    return F.least(F.col("received") + SPARE_REQUESTS, F.lit(MAX_PLANNED_PAGES))
+
+
+def _wave_planner(tasks: int) -> Callable[[DataFrame], DataFrame]:
+    """Cuts each scope's next pages into runs. All but the first start at a guess, and have only what it can spare.
+
+    The expressions are slow to build, so all waves of a scan share them.
+    """
     first, step, received, run_no = F.col("next_token").cast("bigint"), *map(F.col, ("step", "received", "run_no"))
     claimed = F.call_function("div", F.col("last") - first, step)
-    size = F.least(claimed, received + SPARE_REQUESTS - 1, F.lit(MAX_PLANNED_PAGES - 1)) + 1
+    size = F.least(claimed, _most_pages() - 1) + 1
     length, spare = F.ceil(size / tasks), SPARE_REQUESTS + received - (F.col("requested") - received)
     guesses = F.floor(F.greatest(F.least(size - 1, spare), F.lit(0)) / length)
-    planned = progress.withColumns({"size": size, "length": length, "guesses": guesses})
-    runs = planned.withColumn("run_no", F.explode(F.sequence(F.lit(0), "guesses")))
+    plan, run_numbers = {"size": size, "length": length, "guesses": guesses}, F.explode(F.sequence(F.lit(0), "guesses"))
     end = F.col("size") - (F.col("guesses") - run_no) * F.col("length")
     start = F.when(run_no == 0, 0).otherwise(end - F.col("length"))
-    return runs.select(
-        *_ASKED,
-        "run_no",
-        "requested",
+    run = (
+        *map(F.col, (*_ASKED, "run_no", "requested")),
         (first + start * step).cast("string").alias("page_token"),
         F.when(run_no < F.col("guesses"), first + end * step).cast("string").alias("until"),
         (end - start).alias("pages"),
         (received + start).alias("received"),
     )
+    return lambda progress: progress.withColumns(plan).withColumn("run_no", run_numbers).select(*run)
 
 
 def _as_log(fetched: DataFrame) -> DataFrame:

@@ -163,7 +163,9 @@ def follow_pages(pages: DataFrame, starts: DataFrame, keep_unreached: bool = Fal
         visits are included too, with a null position.
     """
     pages = materialize(pages)
-    visits = walk_chains(starts, pages, SCOPE).join(pages, list(REQUEST), "full" if keep_unreached else "left")
+    walked = walk_chains(starts, pages, SCOPE)
+    # A chain's tokens come out of one task. If the pages were broadcast, all its records would end up there too.
+    visits = walked.join(pages.hint("merge"), list(REQUEST), "full" if keep_unreached else "left")
     return materialize(visits.fillna({"end_reason": "unanswered", "record_count": 0}))
 
 

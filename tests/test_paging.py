@@ -4,14 +4,16 @@ import json
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tableferry import Destination, TableSpec
 from tableferry.execution import local_rows
 from tableferry.plans.api_offsets import load_listing, sync_from_offset
 from tableferry.plans.api_users import OFFSET_USERS, sync_paged_users
 from tableferry.sources import http
+from tableferry.sources import responses as api
 from tableferry.sources.paged_source import paged_source
-from tests.support import dicts, tuples, utc
+from tests.support import count_jobs, dicts, tuples, utc
 
 ITEMS = TableSpec("items", ("id",), {"id": "LONG", "name": "STRING"})
 REQUESTS = "endpoint string, scope_id string, page_token string"
@@ -71,6 +73,43 @@ def test_pages_of_uneven_length_lose_no_row_and_waste_a_bounded_number_of_reques
     assert log.count() <= 2 * pages + http.SPARE_REQUESTS + 1
 
 
+def test_a_further_wave_of_one_listing_takes_three_jobs(spark, monkeypatch):
+    def jobs(pages):
+        starts = local_rows(spark, [("users_offset", "a", "")], REQUESTS)
+        transport = boastful_api(lambda _, offset: 10 * (offset < 10 * pages))
+        return count_jobs(spark, lambda: http.offset_scan(starts, transport, concurrency=2))
+
+    monkeypatch.setattr(http, "MAX_PLANNED_PAGES", 10)
+    assert jobs(35) - jobs(15) <= 2 * 3
+
+
+def test_long_and_short_waves_make_the_same_requests(spark, monkeypatch):
+    def requests():
+        starts = local_rows(spark, [("users_offset", rows, "") for rows in ("0", "25", "404")], REQUESTS)
+        transport = boastful_api(lambda rows, offset: max(min(10, int(rows) - offset), 0))
+        return tuples(http.offset_scan(starts, transport, concurrency=4).select("scope_id", "page_token"))
+
+    when_short = requests()
+    monkeypatch.setattr(http, "MAX_PAGES_IN_TALLY", 0)
+    assert requests() == when_short
+    assert {("404", str(offset)) for offset in (*range(10, 404, 10), 404)} <= set(when_short)
+
+
+def test_the_pages_of_one_long_chain_stay_spread_over_tasks(spark):
+    pages = spark.range(4000).selectExpr(
+        "'items' AS endpoint",
+        "'a' AS scope_id",
+        "string(id) AS page_token",
+        "transform(sequence(1, 25), place -> sha2(string(25 * id + place), 256)) AS records",
+        "25 AS record_count",
+        "if(id < 3999, string(id + 1), NULL) AS next_token",
+        "'complete' AS end_reason",
+    )
+    visits = api.follow_pages(pages, local_rows(spark, [("items", "a", "0")], REQUESTS))
+    assert tuples(visits.select("position", "page_token")) == [(n, str(n)) for n in range(4000)]
+    assert visits.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_listing_that_turns_back_is_followed_until_it_repeats(spark):
     def transport(request):
         page = {"": 4, "5": 1, "2": 2, "3": 4}.get(request.page_token, 0)
